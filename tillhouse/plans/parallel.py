@@ -1,0 +1,19 @@
+"""Run independent steps at the same time, so that their Spark jobs share the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run every step to its end, then return their results in order or raise the first failure."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -38,53 +38,26 @@ class ChangeRule:
         return cls(key, "loaded_at", tuple(compared))
 
 
-def next_versions(open_versions: DataFrame, export: DataFrame, rule: ChangeRule) -> DataFrame:
-    """What becomes of the open versions when an export, with one row per key, is applied.
+def build_versions(
+    exports: DataFrame, rule: ChangeRule, open_versions: DataFrame | None = None
+) -> DataFrame:
+    """The versions that applying ``exports``, with one row per key and load, in turn gives.
 
-    Returns the versions that stay open, those that close and those that open; ``is_new`` marks the
-    last. Versions that were closed before play no part, so they are never read.
+    To continue a history, pass its ``open_versions``. They come back, closed where one follows,
+    and ``is_new`` tells the others from them. Versions closed before play no part.
     """
-    key, start, columns = rule.key, rule.time_column, open_versions.columns
-    offered = export.where(f"{key} IS NOT NULL AND {start} IS NOT NULL").withColumns(
-        {
-            "valid_from": F.col(start),
-            "valid_to": F.lit(None).cast(export.schema[start].dataType),
-            "is_open": F.lit(True),
-        }
-    )
-    packed = ", ".join(columns)
-    old = open_versions.selectExpr(key, f"struct({packed}, false AS is_new) AS old")
-    new = offered.selectExpr(key, f"struct({packed}, true AS is_new) AS new")
-
-    differs = " OR ".join(f"NOT new.{name} <=> old.{name}" for name in rule.compared) or "true"
-    closed = F.col("old").withField("valid_to", F.col("new.valid_from"))
-    outcome = (
-        F.when(F.isnull("old"), F.array("new"))
-        .when(
-            F.expr(f"new.valid_from > old.valid_from AND ({differs})"),
-            F.array(closed.withField("is_open", F.lit(False)), "new"),
-        )
-        .otherwise(F.array("old"))
-    )
-    return old.join(new, key, "full").select(F.inline(outcome))
-
-
-def versions_by_timestamp(winners: DataFrame, key: str) -> DataFrame:
-    """The history that applying every load by timestamp gives, computed in one pass.
+    rows = exports.withColumns({"valid_from": F.col(rule.time_column), "is_new": F.lit(True)})
+    rows = rows.dropna(subset=[rule.key, "valid_from"])
+    if open_versions is not None:
+        rows = rows.unionByName(open_versions.withColumn("is_new", F.lit(False)), True)
 
-    ``winners`` has one row per key and load.
-    """
-    loads = Window.partitionBy(key).orderBy("loaded_at")
-    newest_before = F.max("updated_at").over(loads.rowsBetween(Window.unboundedPreceding, -1))
-    opened = (
-        winners.where("updated_at IS NOT NULL")
-        .withColumn("newest_before", newest_before)
-        .where("newest_before IS NULL OR updated_at > newest_before")
-        .drop("newest_before")
-    )
-    return opened.withColumns(
-        {"valid_from": F.col("updated_at"), "valid_to": F.lead("updated_at").over(loads)}
-    )
+    in_turn = Window.partitionBy(rule.key).orderBy("is_new", "loaded_at")
+    latest_before = F.max("valid_from").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    opened = _keep(rows, F.coalesce(F.col("valid_from") > latest_before, F.lit(True)))
+    if rule.compared:
+        values = F.struct(*rule.compared)
+        opened = _keep(opened, ~values.eqNullSafe(F.lag(values).over(in_turn)))
+    return opened.withColumn("valid_to", F.lead("valid_from").over(in_turn))
 
 
 def select_versions(
@@ -112,3 +85,7 @@ def attribute_changes(history: DataFrame, key: str, column: str) -> DataFrame:
     )
     changes = steps.where(f"change_no = 1 OR NOT {column} <=> previous")
     return changes.withColumn("change_no", F.row_number().over(in_order).cast("bigint") - 1)
+
+
+def _keep(rows: DataFrame, window_condition: Column) -> DataFrame:
+    return rows.withColumn("_kept", window_condition).where("_kept").drop("_kept")

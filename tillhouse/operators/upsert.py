@@ -15,27 +15,27 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class UpsertRule:
-    """How source rows meet target rows. Unknown keys are inserted, and nothing is deleted.
+    """How source rows meet target rows. Nothing is ever deleted, and a null key matches nothing.
 
-    ``update_if`` is a SQL condition on ``source`` and ``target`` under which a matched row is
-    updated. ``update_columns`` limits what is overwritten, nulls included; by default all is. A
-    null key matches nothing, so such rows are always inserted.
+    ``update_if`` and ``insert_if`` are SQL conditions on ``source`` and ``target``, for matched and
+    unmatched rows. ``update_columns`` limits what an update overwrites, nulls included.
     """
 
     key: str
     update_if: str = "true"
+    insert_if: str = "true"
     update_columns: Sequence[str] | None = None
 
     @classmethod
-    def newer(cls, key: str, version: str = "updated_at") -> UpsertRule:
+    def newer(cls, key: str, version: str = "updated_at", insert_if: str = "true") -> UpsertRule:
         """Update only to a strictly greater version; a null on either side keeps the target."""
-        return cls(key, update_if=f"source.{version} > target.{version}")
+        return cls(key, f"source.{version} > target.{version}", insert_if)
 
 
 def accepted_changes(
     target: DataFrame, source: DataFrame, rule: UpsertRule, partition_by: str | None = None
 ) -> DataFrame:
-    """The rows that the upsert writes. ``source`` must have one row per non-null key at most.
+    """The rows that the upsert writes. The rule must accept at most one per non-null key.
 
     ``is_update`` tells whether a row replaces one of the target, and ``old_partition`` where that
     one lies. ``source`` is read twice.
@@ -52,7 +52,7 @@ def accepted_changes(
         matched.alias("target"), F.expr(f"source.{key} = target.{key}"), "left"
     )
     is_update = f"target.{key} IS NOT NULL"
-    return pairs.where(f"NOT {is_update} OR ({rule.update_if})").selectExpr(
+    return pairs.where(f"IF({is_update}, {rule.update_if}, {rule.insert_if})").selectExpr(
         *[
             f"source.{name}" if name in overwritten
             else f"IF({is_update}, target.{name}, source.{name}) AS {name}"

@@ -109,12 +109,37 @@ def with_merge_outcome(winners: DataFrame, key: str) -> DataFrame:
     return winners.withColumn("outcome", outcome.otherwise("ignored"))
 
 
-def merged_rows(versions: DataFrame, key: str) -> DataFrame:
-    """What merging all loads one by one leaves, computed in one pass.
+def merge_candidates(keyed: DataFrame, key: str) -> DataFrame:
+    """Reduce any number of loads to the versions that can stand once all are merged in turn.
 
-    Keyless rows match nothing, so they are all kept. ``versions`` is read twice.
+    Against a stored row, only a key's newest version has a chance. Without one, the newest stands
+    too, unless the key first arrives without an update time: nothing can replace that version.
+    ``stands_alone`` marks the one candidate per key that stands if no row is stored.
     """
-    winners = first_per_key(versions.where(f"{key} IS NOT NULL"), [key, "loaded_at"], newest_first())
-    accepted = with_merge_outcome(winners, key).where("outcome != 'ignored'").drop("outcome")
-    standing = first_per_key(accepted, [key], [F.desc("loaded_at")])
-    return standing.unionByName(versions.where(f"{key} IS NULL"))
+    newness = f"(updated_at, -unix_micros(loaded_at), ~{DOCUMENT_HASH})"
+    arrival = f"(loaded_at, {DOCUMENT_HASH})"
+    keys = keyed.groupBy(key).agg(
+        F.expr(f"max_by(struct(*), {newness}) AS newest"),
+        F.expr(f"min_by(struct(*), {arrival}) FILTER (WHERE updated_at IS NULL) AS undated"),
+        F.expr("min(loaded_at) FILTER (WHERE updated_at IS NOT NULL) AS dated_since"),
+    )
+    candidates = "IF(undated.loaded_at < dated_since, array(undated, newest), array(newest))"
+    listed = keys.selectExpr(f"posexplode({candidates}) AS (position, version)")
+    return listed.selectExpr("version.*", "position = 0 AS stands_alone")
+
+
+def merged_rows(versions: DataFrame, key: str) -> DataFrame:
+    """What merging all loads in turn leaves in an empty table. ``versions`` is read twice."""
+    candidates = merge_candidates(versions.where(F.isnotnull(key)), key)
+    standing = candidates.where("stands_alone").drop("stands_alone")
+    return standing.unionByName(versions.where(F.isnull(key)))
+
+
+def overlay_loads(keyed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Per key, the winner of its first load, with ``columns`` taken from that of its last."""
+    winning = f"updated_at, ~{DOCUMENT_HASH}"
+    ends = keyed.groupBy(key).agg(
+        F.expr(f"max_by(struct(*), (-unix_micros(loaded_at), {winning})) AS first"),
+        F.expr(f"max_by(struct(*), (loaded_at, {winning})) AS last"),
+    )
+    return ends.selectExpr(*[f"{'last' if c in columns else 'first'}.{c}" for c in keyed.columns])

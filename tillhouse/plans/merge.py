@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import from_micros
 from tillhouse.operators.upsert import UpsertRule, accepted_changes, unchanged_rows
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Marks, Table
@@ -34,7 +30,7 @@ def merge_into(
     inserts: DataFrame | None = None,
     marks: Marks | None = None,
 ) -> MergeCounts:
-    """Upsert ``source``, which has one row per key, and publish the result in one step.
+    """Upsert ``source`` by ``rule``, and publish the result in one step.
 
     ``inserts`` are added as they are. Pass keyless rows there: in the join they would all meet in
     one task. A partition that only gains rows gets new files and is not read beyond its keys.
@@ -43,8 +39,8 @@ def merge_into(
     inserts = (source.limit(0) if inserts is None else inserts).selectExpr(*table.columns)
     seen = Observation()
     if not table.partitions:
-        rows = clustered(source.selectExpr(*table.columns).union(inserts), table)
-        rows = rows.observe(seen, F.count("*").alias("inserted"))
+        rows = source.alias("source").where(rule.insert_if).selectExpr(*table.columns)
+        rows = clustered(rows.union(inserts), table).observe(seen, F.count("*").alias("inserted"))
         table.append(rows, marks=marks, audit=lambda: seen.get["inserted"] > 0)
         return MergeCounts(seen.get["inserted"])
 
@@ -70,18 +66,6 @@ def clustered(rows: DataFrame, table: Table) -> DataFrame:
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
 
 
-@contextmanager
-def staged_loads(rows: DataFrame) -> Iterator[dict[datetime, DataFrame]]:
-    """Compute ``rows`` once, and offer them by ``loaded_at``, in order, for the ``with`` block."""
-    seen = Observation()
-    tagged = rows.withColumn("load", F.unix_micros("loaded_at"))
-    with staged(tagged.observe(seen, F.collect_set("load").alias("loads")), ["load"]) as stored:
-        yield {
-            from_micros(micros): stored.where(f"load = {micros}").drop("load")
-            for micros in sorted(seen.get["loads"])
-        }
-
-
 def months_of(rows: DataFrame) -> set[str | None]:
     """The month keys that occur in ``rows``."""
     return {row.ym for row in rows.select("ym").distinct().collect()}

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.marts import Mart
+from tillhouse.functions.dates import from_micros
 from tillhouse.operators.versions import comparable_versions
 from tillhouse.plans.gold import refresh_mart
-from tillhouse.plans.merge import staged_loads
-from tillhouse.plans.silver import merge_load
+from tillhouse.plans.silver import merge_loads
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Layers
 
 
@@ -22,7 +24,7 @@ def replay_loads(
     """For each load of the mart's sources, in order: update Silver, refresh the mart, yield it."""
     with ExitStack() as stack:
         sources = {
-            source: stack.enter_context(staged_loads(comparable_versions(bronze[source.name], source)))
+            source: stack.enter_context(_staged_loads(comparable_versions(bronze[source.name], source)))
             for source in mart.reads
         }
         for loaded_at in sorted(set().union(*sources.values())):
@@ -30,6 +32,18 @@ def replay_loads(
                 if loaded_at in loads and source.full_export:
                     layers.silver(source).overwrite(loads[loaded_at])
                 elif loaded_at in loads:
-                    merge_load(layers.silver(source), loads[loaded_at], source.key, loaded_at)
+                    merge_loads(layers.silver(source), loads[loaded_at], source.key)
             refresh_mart(layers, mart)
             yield loaded_at, layers.gold(mart).read()
+
+
+@contextmanager
+def _staged_loads(rows: DataFrame) -> Iterator[dict[datetime, DataFrame]]:
+    """Compute ``rows`` once, and offer them by ``loaded_at``, in order, for the ``with`` block."""
+    seen = Observation()
+    tagged = rows.withColumn("load", F.unix_micros("loaded_at"))
+    with staged(tagged.observe(seen, F.collect_set("load").alias("loads")), ["load"]) as stored:
+        yield {
+            from_micros(micros): stored.where(f"load = {micros}").drop("load")
+            for micros in sorted(seen.get["loads"])
+        }

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,10 +16,11 @@ from tillhouse.operators.versions import (
     comparable_versions,
     current_rows,
     first_per_key,
-    merged_rows,
+    merge_candidates,
     newest_first,
+    overlay_loads,
 )
-from tillhouse.plans.merge import MergeCounts, clustered, merge_into, staged_loads
+from tillhouse.plans.merge import MergeCounts, clustered, merge_into
 from tillhouse.plans.parallel import run_together
 from tillhouse.plans.refresh import refresh
 from tillhouse.schemas import COLLECTIONS, MEMBERS, Collection
@@ -46,31 +46,24 @@ def expose_members(warehouse: Warehouse, view: str = MEMBERS_VIEW) -> None:
     warehouse.bronze(MEMBERS).expose(view, typed_members)
 
 
-def merge_newer(
-    silver: Table, keyed: DataFrame, keyless: DataFrame, key: str, marks: Marks | None = None
-) -> MergeCounts:
-    """Merge each key's newest version if it is strictly newer, and add every keyless row."""
-    newest = first_per_key(keyed, [key], newest_first())
-    return merge_into(silver, newest, UpsertRule.newer(key), keyless, marks)
-
-
-def merge_load(silver: Table, versions: DataFrame, key: str, loaded_at: datetime) -> MergeCounts:
-    """Merge the ``comparable_versions`` of one whole load.
+def merge_loads(silver: Table, versions: DataFrame, key: str) -> MergeCounts:
+    """Merge the stored ``comparable_versions`` of whole loads, accepting only strictly newer ones.
 
-    Merging it again changes nothing: its versions are then no longer newer, and its keyless rows
-    are recognised by their load stamps, of which there is one per load and day.
+    The result is that of merging the loads one after the other, but however long the backlog,
+    Silver is rewritten once. Merging a load again changes nothing: its versions are no longer
+    newer, and its keyless rows are known by their load stamps, of which there is one per load.
     """
     stamps = ["load_date", "loaded_at"]
-    stored = silver.read().where(F.isnull(key) & (F.col("loaded_at") == loaded_at))
-    merged_before = F.broadcast(stored.select(*stamps).distinct())
+    merged_before = F.broadcast(silver.read().where(F.isnull(key)).select(*stamps).distinct())
     keyless = versions.where(F.isnull(key)).join(merged_before, stamps, "left_anti")
-    return merge_newer(silver, versions.where(F.isnotnull(key)), keyless, key)
+    candidates = merge_candidates(versions.where(F.isnotnull(key)), key)
+    return merge_into(silver, candidates, UpsertRule.newer(key, insert_if="stands_alone"), keyless)
 
 
-def rebuild_merged(silver: Table, bronze: DataFrame, collection: Collection) -> None:
-    """Replace Silver by what merging every load in turn would leave, but in a single pass."""
-    with staged(comparable_versions(bronze, collection)) as versions:
-        silver.overwrite(clustered(merged_rows(versions, collection.key), silver))
+def merge_batch(silver: Table, versions: DataFrame, key: str, marks: Marks) -> MergeCounts:
+    """Like ``merge_loads``, but all rows count as one batch, whatever their load stamps say."""
+    newest = first_per_key(versions.where(F.isnotnull(key)), [key], newest_first())
+    return merge_into(silver, newest, UpsertRule.newer(key), versions.where(F.isnull(key)), marks)
 
 
 def full_refresh(silver: Table, bronze: DataFrame, collection: Collection) -> None:
@@ -90,12 +83,10 @@ def increment(silver: Table, bronze: DataFrame, collection: Collection) -> Merge
 def upsert_columns(
     table: Table, bronze: DataFrame, collection: Collection, key: str, columns: Sequence[str]
 ) -> MergeCounts:
-    """Upsert load by load, overwriting only ``columns`` of known keys. Keyless rows are left out."""
-    rule, counts = UpsertRule(key, update_columns=columns), MergeCounts()
-    with staged_loads(comparable_versions(bronze, collection).dropna(subset=key)) as loads:
-        for versions in loads.values():
-            counts += merge_into(table, first_per_key(versions, [key], newest_first()), rule)
-    return counts
+    """Upsert loads as if in turn, overwriting only ``columns`` of known keys; skip keyless rows."""
+    keyed = comparable_versions(bronze, collection).where(F.isnotnull(key))
+    with staged(overlay_loads(keyed, key, columns)) as source:
+        return merge_into(table, source, UpsertRule(key, update_columns=columns))
 
 
 @dataclass(frozen=True)

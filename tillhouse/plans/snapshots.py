@@ -12,23 +12,25 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_micros
-from tillhouse.operators.history import ChangeRule, next_versions
+from tillhouse.operators.history import ChangeRule, build_versions
 from tillhouse.operators.versions import load_winners
-from tillhouse.plans.merge import staged_loads
 from tillhouse.schemas import MEMBERS
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import MEMBER_HISTORY, Warehouse
 
+_OPEN = {"true"}
 
-def apply_export(history: Table, export: DataFrame, rule: ChangeRule) -> int:
-    """Apply one export, with one row per key; return how many versions it opened.
 
-    Applying it again opens none, and then nothing is published.
+def apply_exports(history: Table, exports: DataFrame, rule: ChangeRule) -> int:
+    """Apply one or more exports, with one row per key and load; return the versions opened.
+
+    Applying an export again opens none, and then nothing is published.
     """
     seen = Observation()
-    versions = next_versions(history.read({"true"}), export, rule)
+    versions = build_versions(exports, rule, history.read(_OPEN))
+    versions = versions.withColumn("is_open", F.isnull("valid_to"))
     versions = versions.observe(seen, F.count_if("is_new").alias("opened"))
-    history.write(versions, replace={"true"}, audit=lambda: seen.get["opened"] > 0)
+    history.write(versions, replace=_OPEN, audit=lambda: seen.get["opened"] > 0)
     return seen.get["opened"]
 
 
@@ -39,7 +41,8 @@ def snapshot_members(warehouse: Warehouse, bronze: DataFrame) -> Table:
     exports = load_winners(bronze, MEMBERS).withColumns(
         {"scd_id": version_id, "scd_updated_at": F.col("updated_at")}
     )
-    return _apply_in_order(history, exports, ChangeRule.by_timestamp(MEMBERS.key))
+    apply_exports(history, exports, ChangeRule.by_timestamp(MEMBERS.key))
+    return history
 
 
 def snapshot_member_columns(
@@ -56,11 +59,5 @@ def snapshot_member_columns(
         f"{values}, valid_from timestamp, valid_to timestamp, is_open boolean",
         partition_by="is_open",
     )
-    return _apply_in_order(history, load_winners(bronze, MEMBERS, compared), rule)
-
-
-def _apply_in_order(history: Table, exports: DataFrame, rule: ChangeRule) -> Table:
-    with staged_loads(exports) as loads:
-        for export in loads.values():
-            apply_export(history, export, rule)
+    apply_exports(history, load_winners(bronze, MEMBERS, compared), rule)
     return history

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.marts import Mart
 from tillhouse.operators.changes import union_all
-from tillhouse.operators.history import versions_by_timestamp
+from tillhouse.operators.history import ChangeRule, build_versions
 from tillhouse.schemas import COLLECTIONS, MEMBERS, SUMMARIES, TRANSACTIONS, Collection
 from tillhouse.sources.archive import Archive
 
@@ -36,7 +36,8 @@ def members(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 def member_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Every version of every member, with its validity interval."""
-    return versions_by_timestamp(Archive(spark, data_dir).winners(MEMBERS, *columns), MEMBERS.key)
+    exports = Archive(spark, data_dir).winners(MEMBERS, *columns)
+    return build_versions(exports, ChangeRule.by_timestamp(MEMBERS.key))
 
 
 def mart_sources(spark: SparkSession, data_dir: str, mart: Mart) -> dict[str, DataFrame]:

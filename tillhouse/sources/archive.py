@@ -14,7 +14,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators.conform import conform
 from tillhouse.operators.versions import current_rows, load_times, load_winners

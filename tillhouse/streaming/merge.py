@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import inserts_only
 from tillhouse.operators.versions import comparable_versions
-from tillhouse.plans.merge import MergeCounts, staged_loads
-from tillhouse.plans.silver import merge_load, merge_newer
+from tillhouse.plans.merge import MergeCounts
+from tillhouse.plans.silver import merge_batch, merge_loads
 from tillhouse.schemas import Collection
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
@@ -26,9 +25,8 @@ def merge_new_loads(
     silver, merged = warehouse.stream.silver(collection), []
 
     def apply(batch: MicroBatch) -> None:
-        with staged_loads(comparable_versions(batch.rows, collection)) as loads:
-            for loaded_at, versions in loads.items():
-                merged.append(merge_load(silver, versions, collection.key, loaded_at))
+        with staged(comparable_versions(batch.rows, collection)) as versions:
+            merged.append(merge_loads(silver, versions, collection.key))
 
     stream = warehouse.bronze(collection).read_stream() if bronze is None else bronze
     drain(stream, silver, "bronze_loads", apply)
@@ -41,12 +39,11 @@ def merge_change_feed(warehouse: Warehouse, collection: Collection, feed: DataFr
     Only inserts count, those of in-place corrections included, so a purge of Bronze never removes
     a Silver row. They keep their old load stamps, and are therefore merged as one batch.
     """
-    silver, key = warehouse.stream.silver(collection), collection.key
+    silver = warehouse.stream.silver(collection)
 
     def apply(batch: MicroBatch) -> None:
         if batch.is_pending(silver):
             with staged(comparable_versions(batch.rows, collection)) as versions:
-                keyed, keyless = versions.where(F.isnotnull(key)), versions.where(F.isnull(key))
-                merge_newer(silver, keyed, keyless, key, batch.marks)
+                merge_batch(silver, versions, collection.key, batch.marks)
 
     drain(inserts_only(feed), silver, "change_feed", apply)

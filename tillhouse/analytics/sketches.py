@@ -56,7 +56,7 @@ def heavy_values(rows: DataFrame, min_share: float = 0.0045) -> DataFrame:
     """The values that make up about ``min_share`` or more of their column's non-null rows."""
     texts = rows.selectExpr(*[f"CAST({name} AS STRING) AS {name}" for name in rows.columns])
     values = texts.unpivot([], None, "column_name", "value").dropna()
-    parts = values.groupBy("column_name", F.pmod(F.hash("value"), F.lit(_MERGE_GROUPS))).agg(
+    parts = values.groupBy("column_name", _merge_group()).agg(
         F.count("*").alias("rows"),
         F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch"),
     )
@@ -107,7 +107,7 @@ def store_overlap(lines: DataFrame) -> DataFrame:
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact numbers of rows and nulls and the estimated distinct values."""
     names = rows.columns
-    parts = rows.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
+    parts = rows.groupBy(_merge_group()).agg(
         F.count("*").alias("rows"),
         *[F.count(name).alias(f"filled_{name}") for name in names],
         *[_distinct_sketch(name).alias(f"sketch_{name}") for name in names],
@@ -124,6 +124,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
+
+
 def _distinct_sketch(column: str) -> Column:
     # Hashing first makes every type countable, and the empty string too, which a sketch skips.
     value = f"IF({column} IS NULL, NULL, xxhash64({column}))"

@@ -61,13 +61,12 @@ def value_sql(field: Field, parsed: str, document: str) -> str:
 
 
 def fault_sql(field: Field, parsed: str, document: str) -> str:
-    """SQL for why ``field`` is unfit, ``too_long`` or ``not_convertible``; null if it is not."""
+    """SQL that explains a null value: ``too_long``, ``not_convertible``, or null if it is absent."""
     text = _leaf_sql(field, parsed)
     reason = "'not_convertible'"
     if field.kind.sql_type == "string":
         reason = f"IF({_is_scalar_sql(field, text, document)}, 'too_long', {reason})"
-    unfit = f"{text} IS NOT NULL AND {value_sql(field, parsed, document)} IS NULL"
-    return f"IF({unfit}, {reason}, NULL)"
+    return f"IF({text} IS NULL, NULL, {reason})"
 
 
 def document_field(document: str, field: Field) -> Column:

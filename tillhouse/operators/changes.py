@@ -32,8 +32,9 @@ def with_previous_load(states: DataFrame, loads: Sequence[datetime]) -> DataFram
     roles = [(load, load, False) for load in loads]
     roles += [(earlier, later, True) for earlier, later in pairwise(loads)]
     schema = "own_load timestamp, loaded_at timestamp, is_previous boolean"
+    two_rows_per_load = F.broadcast(literal_rows(states.sparkSession, roles, schema))
     own = states.withColumnRenamed("loaded_at", "own_load")
-    return own.join(literal_rows(states.sparkSession, roles, schema), "own_load").drop("own_load")
+    return own.join(two_rows_per_load, "own_load").drop("own_load")
 
 
 def before_and_after(states: DataFrame, loads: Sequence[datetime], key: Sequence[str]) -> DataFrame:
@@ -76,14 +77,13 @@ def reload_changes(states: DataFrame, loads: Sequence[datetime], key: str) -> Da
     return repeat_rows(changes, "copies")
 
 
-def unseen_rows(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+def unseen_rows(rows: DataFrame, seen: DataFrame) -> DataFrame:
     """The distinct ``rows`` that are not in ``seen``; null equals null. ``rows`` is read twice.
 
-    ``seen`` is first narrowed by the non-null ``key``, so that little of it is compared in full.
+    ``seen`` is first narrowed by fingerprint, so that little of it is compared in full.
     """
-    related = seen.join(rows.select(key).distinct(), key, "left_semi")
-    flagged = rows.withColumn("_seen", F.lit(False)).unionByName(
-        related.withColumn("_seen", F.lit(True))
-    )
-    compared = flagged.groupBy(*rows.columns).agg(F.max("_seen").alias("_seen"))
-    return compared.where("NOT _seen").drop("_seen")
+    fingerprint = f"xxhash64({', '.join(rows.columns)}) AS _fingerprint"
+    offered = rows.selectExpr(fingerprint).distinct()
+    related = seen.selectExpr("*", fingerprint).join(offered, "_fingerprint", "left_semi")
+    compared = union_all([rows, related]).groupBy(*rows.columns)
+    return compared.agg(F.count("_fingerprint").alias("_seen")).where("_seen = 0").drop("_seen")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.dates import ym_sql, ymd_sql
 from tillhouse.functions.fields import fault_sql, parse_sql, value_sql
-from tillhouse.schemas import Collection
+from tillhouse.schemas import Collection, Field
 
 DOCUMENT_HASH = "document_hash"
 FAULTS = "faults"
@@ -29,25 +29,31 @@ def conform(
     wanted = list(dict.fromkeys(columns or collection.columns))
     needed = {*wanted, collection.period_field} if {"ym", "ymd"} & set(wanted) else set(wanted)
     fields = [field for field in collection.fields if field.name in needed]
-
-    values = [f"{value_sql(field, 'parsed', 'raw_data')} AS {field.name}" for field in fields]
-    if FAULTS in needed:
-        verdicts = ", ".join(
-            f"struct('{field.name}' AS column_name, {fault_sql(field, 'parsed', 'raw_data')} AS reason)"
-            for field in fields
-        )
-        values.append(f"filter(array({verdicts}), fault -> fault.reason IS NOT NULL) AS {FAULTS}")
-
-    # Filters are never pushed below a generator, so none is rewritten to parse the document once
-    # more. The lambda keeps the rules out of the stage's generated method, which would otherwise
-    # outgrow the size that the JVM compiles.
-    parsed = parse_sql("raw_data", fields)
-    typing = f"inline(transform(array({parsed}), parsed -> struct({', '.join(values)})))"
-    typed = bronze.selectExpr("*", typing) if fields else bronze
-
+    typed = bronze.selectExpr("*", _typing_sql(fields, FAULTS in needed)) if fields else bronze
     derived = {
         "ym": ym_sql(collection.period_field),
         "ymd": ymd_sql(collection.period_field),
         DOCUMENT_HASH: "xxhash64(raw_data)",
     }
     return typed.selectExpr(*[f"{derived.get(name, name)} AS {name}" for name in wanted])
+
+
+def _typing_sql(fields: list[Field], with_faults: bool) -> str:
+    """A generator that parses ``raw_data`` once and yields the typed fields as one row.
+
+    Filters are never pushed below a generator, so none is rewritten to parse the document again.
+    The lambda keeps the rules out of the stage's generated method, which would otherwise outgrow
+    the size that the JVM compiles.
+    """
+    values = ", ".join(f"{value_sql(f, 'parsed', 'raw_data')} AS {f.name}" for f in fields)
+    row = f"struct({values})"
+    if with_faults:
+        verdicts = ", ".join(
+            f"IF(typed.{f.name} IS NULL, named_struct("
+            f"'column_name', '{f.name}', 'reason', {fault_sql(f, 'parsed', 'raw_data')}), NULL)"
+            for f in fields
+        )
+        faults = f"filter(array({verdicts}), fault -> fault.reason IS NOT NULL) AS {FAULTS}"
+        kept = ", ".join(f"typed.{f.name} AS {f.name}" for f in fields)
+        row = f"transform(array({row}), typed -> struct({kept}, {faults}))[0]"
+    return f"inline(transform(array({parse_sql('raw_data', fields)}), parsed -> {row}))"

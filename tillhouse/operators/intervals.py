@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_micros
@@ -14,15 +14,7 @@ from tillhouse.sources.scratch import materialize
 _OFFSET = 1 << 57
 _LEVELS = 59
 
-# The aligned blocks that tile the ticks from lo up to hi: at most two per power of two.
-_COVERING_BLOCKS = f"""
-    flatten(transform(sequence(0, {_LEVELS - 1}), level -> filter(
-        array(
-            struct(level, shiftright(lo - 1, level) + 1 AS block, 1 AS parity),
-            struct(level, shiftright(hi, level) - 1 AS block, 0 AS parity)),
-        edge -> (edge.block & 1) = edge.parity
-            AND shiftright(lo - 1, level) + 1 < shiftright(hi, level))))
-"""
+_EACH_LEVEL = f"explode(sequence(0, {_LEVELS - 1})) AS level"
 
 
 def validity_timeline(versions: DataFrame, key: str, owner: str, value: str) -> DataFrame:
@@ -54,23 +46,37 @@ def _overlapping_timeline(versions: DataFrame, key: str, owner: str, value: str)
     interval is tiled with power-of-two blocks of time, as in a segment tree, each block keeps its
     best version, and a boundary looks up the one block per size that contains it.
     """
-    spans = versions.withColumns(
-        {
-            "lo": wall_micros("valid_from") + _OFFSET,
-            "hi": F.coalesce(wall_micros("valid_to") + _OFFSET, F.lit(1 << _LEVELS)),
-        }
+    spans = versions.repartition(_tasks(versions), key, owner).withColumns(
+        {"lo": _tick("valid_from"), "hi": F.coalesce(_tick("valid_to"), F.lit(1 << _LEVELS))}
+    )
+    # Of the whole blocks of a size within a span, only those at its edges can lack their sibling.
+    blocks = (
+        spans.selectExpr("*", _EACH_LEVEL)
+        .selectExpr("*", "shiftright(lo - 1, level) + 1 AS head", "shiftright(hi, level) - 1 AS tail")
+        .where("head <= tail")
+        .selectExpr(key, "level", "lo", owner, value, "stack(2, head, 1, tail, 0) AS (block, odd)")
+        .where("(block & 1) = odd")
     )
     preference = [F.desc("lo"), F.asc(owner)]
-    blocks = spans.selectExpr(key, "lo", owner, value, f"inline({_COVERING_BLOCKS})")
-    best = materialize(first_per_key(blocks.drop("parity"), [key, "level", "block"], preference))
-
-    boundaries = versions.selectExpr(key, "explode(array(valid_from, valid_to)) AS time")
-    lookups = (
-        boundaries.where("time IS NOT NULL")
-        .distinct()
-        .withColumn("tick", wall_micros("time") + _OFFSET)
-        .selectExpr("*", f"explode(sequence(0, {_LEVELS - 1})) AS level")
-        .selectExpr(key, "time", "level", "shiftright(tick, level) AS block")
+    best = first_per_key(blocks, [key, "level", "block"], preference)
+
+    boundaries = versions.selectExpr(key, "explode(array(valid_from, valid_to)) AS time").dropna()
+    boundaries = boundaries.distinct().repartition(_tasks(versions), key, "time")
+    found = (
+        boundaries.withColumn("tick", _tick("time"))
+        .selectExpr("*", _EACH_LEVEL)
+        .selectExpr("*", "shiftright(tick, level) AS block")
+        .join(materialize(best), [key, "level", "block"])
     )
-    found = lookups.join(best, [key, "level", "block"], "left")
-    return first_per_key(found, [key, "time"], preference).select(key, "time", value)
+    # A boundary that lies in no block still needs its row, to end the value before it.
+    steps = first_per_key(found.unionByName(boundaries, True), [key, "time"], preference)
+    return steps.select(key, "time", value)
+
+
+def _tick(moment: str) -> Column:
+    return wall_micros(moment) + _OFFSET
+
+
+def _tasks(rows: DataFrame) -> int:
+    """Rows that are about to be copied per level deserve every core, however few bytes they are."""
+    return rows.sparkSession.sparkContext.defaultParallelism

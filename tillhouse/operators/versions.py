@@ -86,15 +86,28 @@ def current_rows(
     return first_per_key(versions, [collection.key], last_loaded_first()).selectExpr(*columns)
 
 
+def current_rows_where(
+    bronze: DataFrame, collection: Collection, condition: Column, reads: Sequence[str]
+) -> DataFrame:
+    """The current rows of a merged collection that meet a rare ``condition`` on columns ``reads``.
+
+    Only those rows carry their document through the shuffle, and only they are typed in full.
+    """
+    versions = comparable_versions(bronze, collection, [*reads, "raw_data", "load_date"])
+    versions = versions.withColumn("raw_data", F.when(condition, F.col("raw_data")))
+    current = first_per_key(versions, [collection.key], last_loaded_first())
+    return conform(current.select("raw_data", "load_date", "loaded_at").dropna(), collection)
+
+
 def load_winners(
     bronze: DataFrame, collection: Collection, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Each non-null key's winner in each load, with its key, ``updated_at`` and ``loaded_at``.
+    """Each non-null key's winner in each load, with the columns of ``comparable_versions``.
 
     A key then has at most one row per load, so windows over a key are small whatever the skew.
     """
     keyed = comparable_versions(bronze, collection, columns).where(f"{collection.key} IS NOT NULL")
-    return first_per_key(keyed, [collection.key, "loaded_at"], newest_first()).drop(DOCUMENT_HASH)
+    return first_per_key(keyed, [collection.key, "loaded_at"], newest_first())
 
 
 def with_merge_outcome(winners: DataFrame, key: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -30,20 +31,18 @@ def merge_into(
     inserts: DataFrame | None = None,
     marks: Marks | None = None,
 ) -> MergeCounts:
-    """Upsert ``source`` by ``rule``, and publish the result in one step.
+    """Upsert ``source`` by ``rule``, and publish the result in one step if anything changed.
 
     ``inserts`` are added as they are. Pass keyless rows there: in the join they would all meet in
     one task. A partition that only gains rows gets new files and is not read beyond its keys.
-    Nothing is published if no row is accepted.
+    Unless the table is empty, ``source`` is read twice.
     """
     inserts = (source.limit(0) if inserts is None else inserts).selectExpr(*table.columns)
-    seen = Observation()
     if not table.partitions:
         rows = source.alias("source").where(rule.insert_if).selectExpr(*table.columns)
-        rows = clustered(rows.union(inserts), table).observe(seen, F.count("*").alias("inserted"))
-        table.append(rows, marks=marks, audit=lambda: seen.get["inserted"] > 0)
-        return MergeCounts(seen.get["inserted"])
+        return _fill(table, rows.union(inserts), marks)
 
+    seen = Observation()
     changes = accepted_changes(table.read(), source, rule, table.partition_by)
     changes = changes.union(inserts.selectExpr("*", "false", "NULL")).observe(
         seen,
@@ -61,6 +60,12 @@ def merge_into(
     return counts
 
 
+def stage_and_merge(table: Table, source: DataFrame, rule: UpsertRule) -> MergeCounts:
+    """``merge_into`` for a source that is too costly to compute twice."""
+    with staged(source) if table.partitions else nullcontext(source) as rows:
+        return merge_into(table, rows, rule)
+
+
 def clustered(rows: DataFrame, table: Table) -> DataFrame:
     """Arrange rows so that each partition gets few, well-sized files; a hot one is split."""
     return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
@@ -69,3 +74,10 @@ def clustered(rows: DataFrame, table: Table) -> DataFrame:
 def months_of(rows: DataFrame) -> set[str | None]:
     """The month keys that occur in ``rows``."""
     return {row.ym for row in rows.select("ym").distinct().collect()}
+
+
+def _fill(table: Table, rows: DataFrame, marks: Marks | None) -> MergeCounts:
+    seen = Observation()
+    counted = clustered(rows, table).observe(seen, F.count("*").alias("inserted"))
+    table.append(counted, marks=marks, audit=lambda: seen.get["inserted"] > 0)
+    return MergeCounts(seen.get["inserted"])

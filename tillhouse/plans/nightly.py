@@ -27,7 +27,7 @@ from tillhouse.quality.suite import check_tables
 from tillhouse.schemas import COLLECTIONS, MEMBERS, MERGED_COLLECTIONS
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import literal_rows
-from tillhouse.sources.warehouse import BUILD_LOG, Warehouse
+from tillhouse.sources.warehouse import BUILD_LOG, Layers, Warehouse
 from tillhouse.streaming.merge import merge_new_loads
 
 SKIPPED = "skipped"
@@ -50,6 +50,7 @@ def run_initial_load(
     warehouse.create_tables()
     loads = load_all(warehouse, landing, day, now)
     _advance_stream_path(warehouse, merge=True)
+    warehouse.expose_tables()
     return loads
 
 
@@ -161,6 +162,14 @@ def build_models(
     return results + run_together(warehouse.spark, [partial(build_dependent, n) for n in BUILT_FROM])
 
 
+def stored_models(warehouse: Warehouse, layers: Layers) -> dict[str, DataFrame]:
+    """One path's Silver and Gold as they now stand, by the names that the assertions use."""
+    models = {name: layers.silver(c).read() for name, c in COLLECTIONS.items()}
+    if layers is warehouse.batch:
+        models[MEMBERS.name] = silver.typed_members(warehouse.bronze(MEMBERS).read())
+    return models | {name: layers.gold(mart).read() for name, mart in MARTS.items()}
+
+
 def _assess(name: str, models: dict[str, DataFrame], now: datetime | None) -> ModelResult:
     status = overall_status(check_tables(models, only=[name], now=now))
     control_total = f"sum({MARTS[name].control_total})" if name in MARTS else "NULL"

@@ -20,7 +20,7 @@ from tillhouse.operators.versions import (
     newest_first,
     overlay_loads,
 )
-from tillhouse.plans.merge import MergeCounts, clustered, merge_into
+from tillhouse.plans.merge import MergeCounts, clustered, merge_into, stage_and_merge
 from tillhouse.plans.parallel import run_together
 from tillhouse.plans.refresh import refresh
 from tillhouse.schemas import COLLECTIONS, MEMBERS, Collection
@@ -76,8 +76,8 @@ def increment(silver: Table, bronze: DataFrame, collection: Collection) -> Merge
 
     The mark is read from Silver itself, so it advances exactly when the rows are published.
     """
-    with staged(current_rows(after_high_water(bronze, silver.read()), collection)) as latest:
-        return merge_into(silver, latest, UpsertRule(collection.key))
+    latest = current_rows(after_high_water(bronze, silver.read()), collection)
+    return stage_and_merge(silver, latest, UpsertRule(collection.key))
 
 
 def upsert_columns(
@@ -85,8 +85,8 @@ def upsert_columns(
 ) -> MergeCounts:
     """Upsert loads as if in turn, overwriting only ``columns`` of known keys; skip keyless rows."""
     keyed = comparable_versions(bronze, collection).where(F.isnotnull(key))
-    with staged(overlay_loads(keyed, key, columns)) as source:
-        return merge_into(table, source, UpsertRule(key, update_columns=columns))
+    rule = UpsertRule(key, update_columns=columns)
+    return stage_and_merge(table, overlay_loads(keyed, key, columns), rule)
 
 
 @dataclass(frozen=True)

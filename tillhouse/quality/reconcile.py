@@ -12,11 +12,14 @@ from tillhouse.analytics.entities import card_holders
 from tillhouse.analytics.marts import Mart
 from tillhouse.functions.measures import member_number, sale_day, total
 from tillhouse.operators.changes import union_all
+from tillhouse.operators.conform import DOCUMENT_HASH, conform
 from tillhouse.operators.versions import (
     comparable_versions,
     first_per_key,
     last_loaded_first,
+    load_winners,
     merged_rows,
+    with_merge_outcome,
 )
 from tillhouse.quality.monitoring import row_counts
 from tillhouse.schemas import Collection
@@ -40,6 +43,30 @@ class SilverPaths:
         batch = first_per_key(versions, [collection.key], last_loaded_first())
         return cls(collection, merged_rows(versions, collection.key), batch)
 
+    @classmethod
+    def disputed(cls, bronze: DataFrame, collection: Collection) -> SilverPaths:
+        """Like ``replayed``, but only the keys for which the paths keep rows of different loads.
+
+        Those are few, and are found from keys and times alone; only they are typed in full.
+        """
+        key, document = collection.key, ["loaded_at", DOCUMENT_HASH]
+        latest = f"max(struct({', '.join(document)}))"
+        picks = materialize(
+            with_merge_outcome(load_winners(bronze, collection, [key]), key)
+            .groupBy(key)
+            .agg(
+                F.expr(f"{latest} FILTER (WHERE outcome != 'ignored') AS stream"),
+                F.expr(f"{latest} AS batch"),
+            )
+            .where("stream != batch")
+            .unpivot(key, None, "path", "pick")
+            .select(key, "path", "pick.*")
+        )
+        hashed = conform(bronze, collection, [*bronze.columns, DOCUMENT_HASH])
+        winners = load_winners(hashed.join(picks, document, "left_semi"), collection)
+        rows = materialize(winners.join(picks, [key, *document]))
+        return cls(collection, rows.where("path = 'stream'"), rows.where("path = 'batch'"))
+
     def row_counts(self) -> DataFrame:
         """Each path's size. Only the stream path keeps every keyless row."""
         return row_counts({"stream": self.stream, "batch": self.batch}).toDF("path", "row_count")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.marts import MARTS, Mart
 from tillhouse.functions.measures import member_number
+from tillhouse.operators.versions import current_rows_where
 from tillhouse.quality.assertions import (
     WARN,
     AcceptedValues,
@@ -84,3 +85,9 @@ def failing_rows(rows: DataFrame, collection: Collection) -> DataFrame:
         F.inline(F.array_compact(F.array(*breaches))),
         "load_date",
     )
+
+
+def future_dated_lines(bronze: DataFrame, now: datetime | None = None) -> DataFrame:
+    """The current receipt lines dated after ``now``, by default the current time."""
+    rule = NoFutureDates("transaction_date")
+    return current_rows_where(bronze, TRANSACTIONS, rule.is_broken(Scope(now=now)), [rule.column])

@@ -14,7 +14,7 @@ from tillhouse.operators.changes import union_all
 from tillhouse.operators.versions import comparable_versions
 from tillhouse.plans.parallel import run_together
 from tillhouse.quality import documents, monitoring, reconcile, suite
-from tillhouse.quality.assertions import NoFutureDates, Scope, outcome_table
+from tillhouse.quality.assertions import outcome_table
 from tillhouse.quality.receipts import broken_receipts
 from tillhouse.queries import reporting_period as period
 from tillhouse.queries.inputs import AMOUNT, lines, members, per_table, summaries
@@ -52,8 +52,8 @@ def failing_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def future_dated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current receipt lines that are dated after the reporting time."""
-    scope = Scope(now=period.REPORTING_TIME)
-    return NoFutureDates("transaction_date").offenders(lines(spark, data_dir), scope)
+    bronze = Archive(spark, data_dir).bronze(TRANSACTIONS)
+    return suite.future_dated_lines(bronze, period.REPORTING_TIME)
 
 
 def receipt_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def reconcile_silver_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
 
     def differences(collection: Collection) -> DataFrame:
-        return reconcile.SilverPaths.replayed(archive.bronze(collection), collection).differences()
+        return reconcile.SilverPaths.disputed(archive.bronze(collection), collection).differences()
 
     return per_table(differences, MERGED_COLLECTIONS)
 

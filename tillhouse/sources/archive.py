@@ -14,6 +14,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators.conform import conform
 from tillhouse.operators.versions import current_rows, load_times, load_winners
@@ -21,6 +22,7 @@ from tillhouse.schemas import BRONZE_SCHEMA, COLLECTIONS, Collection
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import literal_rows, new_scratch_folder
+from tillhouse.sources.splits import spread
 
 RAW_TABLES = {
     "members": "raw_members",
@@ -42,10 +44,8 @@ SCHEMAS = {
     ),
 }
 
-# Spark cuts no split smaller than this, although so many bytes of compressed JSON take seconds
-# to parse. A table too small to give every core a split is shuffled into finer parts.
+# By default, Spark cuts a file into splits no smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_BYTES_WORTH_A_TASK = 128 * 1024
 
 
 class Archive:
@@ -110,17 +110,9 @@ class Archive:
                 raise ValueError(f"{path!r} is not a plain path inside the landing folder")
 
         scratch = new_scratch_folder(self.spark, "landing")
-        files = FileSystem(self.spark, scratch)
-        for codec, gzipped in (("gzip", True), ("none", False)):
-            numbered = [(n, path) for n, path in enumerate(paths) if path.endswith(".gz") == gzipped]
-            if not numbered:
-                continue
-            numbers = literal_rows(self.spark, numbered, "file int, file_path string")
-            pieces = lines.join(numbers, "file_path").repartitionByRange("file", "line_id")
-            pieces = pieces.sortWithinPartitions("file", "line_id").select("file", "line_text")
-            pieces.write.partitionBy("file").text(f"{scratch}/{codec}", compression=codec)
-            for number, path in numbered:
-                files.rename(f"{scratch}/{codec}/file={number}", f"{scratch}/files/{path}")
+        gzipped = [path for path in paths if path.endswith(".gz")]
+        _write_files(lines, gzipped, "gzip", scratch)
+        _write_files(lines, sorted(set(paths) - set(gzipped)), "none", scratch)
         return LandingFolder(self.spark, f"{scratch}/files")
 
     def _path(self, name: str) -> str:
@@ -128,6 +120,24 @@ class Archive:
 
     def _spread(self, rows: DataFrame, name: str) -> DataFrame:
         size = FileSystem(self.spark, self.folder).size(self._path(name))
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-        splits = 1 + size // _SMALLEST_SPLIT_BYTES
-        return rows.repartition(tasks) if tasks >= 2 * splits else rows
+        return spread(rows, size, splits=1 + size // _SMALLEST_SPLIT_BYTES)
+
+
+def _write_files(lines: DataFrame, paths: list[str], codec: str, scratch: str) -> None:
+    """Write the files in one job, under numbers, and then give each its path below ``files``."""
+    if not paths:
+        return
+    spark = lines.sparkSession
+    numbers = literal_rows(spark, enumerate(paths), "file int, file_path string")
+    (
+        lines.where(F.col("file_path").isin(paths))
+        .join(numbers, "file_path")
+        .repartitionByRange("file", "line_id")
+        .sortWithinPartitions("file", "line_id")
+        .select("file", "line_text")
+        .write.partitionBy("file")
+        .text(f"{scratch}/{codec}", compression=codec)
+    )
+    files = FileSystem(spark, scratch)
+    for number, path in enumerate(paths):
+        files.rename(f"{scratch}/{codec}/file={number}", f"{scratch}/files/{path}")

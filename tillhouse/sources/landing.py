@@ -17,13 +17,11 @@ from tillhouse.functions.fields import is_blank
 from tillhouse.schemas import COLLECTIONS
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.scratch import literal_rows
+from tillhouse.sources.splits import spread
 
 # Its groups are the month, the day and the collection.
 _EXPORT_PATH = rf"ym=([0-9]{{6}})/ymd=(\1[0-9]{{2}})/({'|'.join(COLLECTIONS)})\.json\.gz"
 
-# The gzipped bytes that one task should validate and write; they unpack to some ten times that.
-_BYTES_PER_TASK = 32 * 1024 * 1024
-
 
 def day_folder(day: date) -> str:
     digits = day.isoformat().replace("-", "")
@@ -63,9 +61,7 @@ class LandingFolder:
         """The non-blank lines of one export file, as ``line_text``."""
         path = f"{self.root}/{export_path(collection_name, day)}"
         lines = self.spark.read.text(escape_glob(path), lineSep="\n")
-        tasks = self._files.size(path) // _BYTES_PER_TASK
-        if tasks > 2 * len(lines.inputFiles()):
-            lines = lines.repartition(tasks)
+        lines = spread(lines, self._files.size(path), splits=len(lines.inputFiles()))
         return lines.toDF("line_text").where(~is_blank("line_text"))
 
     def stream_exports(self, max_files_per_batch: int | None = None) -> DataFrame:

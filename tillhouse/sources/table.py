@@ -82,11 +82,17 @@ class Table:
         changed = self._manifest(since).folders ^ self._manifest(self.version).folders
         return {partition for _, partition in changed}
 
-    def superseded_folders(self, keep_from: int) -> list[str]:
-        """Data folders that no version from ``keep_from`` on reads, for a retention job to expire."""
-        written = {folder for v in range(keep_from) for folder in self._manifest(v).folders}
-        unread = written - self._manifest(keep_from).folders
-        return sorted(self._folder_path(*folder) for folder in unread)
+    def superseded_files(self, keep_versions: int) -> list[str]:
+        """Patterns for the data files that none of the last ``keep_versions`` versions reads.
+
+        A retention job may expire them. The manifests beside them are tiny, and must stay.
+        """
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        oldest_kept = max(self.version - keep_versions + 1, 0)
+        written = {folder for v in range(oldest_kept) for folder in self._manifest(v).folders}
+        unread = written - self._manifest(oldest_kept).folders
+        return sorted(f"{self._folder_path(*folder)}/part-*" for folder in unread)
 
     def create(self) -> None:
         """Make the table's folder and record its schema, unless that was done before."""

@@ -26,8 +26,9 @@ def collect_line_versions(warehouse: Warehouse, bronze: DataFrame) -> Table:
     def apply(batch: MicroBatch) -> None:
         if not batch.is_pending(table):
             return
-        with staged(conform(batch.rows, TRANSACTIONS, columns).dropna(subset=TRANSACTIONS.key)) as lines:
-            unseen = unseen_rows(lines, table.read(months_of(lines)), TRANSACTIONS.key)
+        keyed = conform(batch.rows, TRANSACTIONS, columns).dropna(subset=TRANSACTIONS.key)
+        with staged(keyed) as lines:
+            unseen = unseen_rows(lines, table.read(months_of(lines)))
             table.append(clustered(unseen, table), marks=batch.marks)
 
     drain(bronze, table, "line_versions", apply)

@@ -9,10 +9,9 @@ from tillhouse.functions.measures import line_amount, total
 from tillhouse.operators.conform import DOCUMENT_HASH
 from tillhouse.operators.upsert import UpsertRule
 from tillhouse.operators.versions import current_rows
-from tillhouse.plans.merge import merge_into
+from tillhouse.plans.merge import stage_and_merge
 from tillhouse.plans.refresh import refresh_by_month
 from tillhouse.schemas import TRANSACTIONS
-from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, drain
@@ -46,8 +45,7 @@ def track_hourly_sales(warehouse: Warehouse, bronze: DataFrame) -> Table:
     sales = warehouse.declare("gold.store_hourly_sales", _SALES_SCHEMA)
 
     def apply(batch: MicroBatch) -> None:
-        with staged(_contributions(batch.rows)) as lines:
-            merge_into(contributions, lines, _LATER_VERSION)
+        stage_and_merge(contributions, _contributions(batch.rows), _LATER_VERSION)
         refresh_by_month(sales, contributions, _sum_hours)
 
     drain(bronze, sales, "hourly_sales", apply)

@@ -39,7 +39,7 @@ def track_trips(warehouse: Warehouse, bronze: DataFrame) -> Table:
             return
         checkouts = conform(batch.rows, TRANSACTIONS, _CHECKOUT_COLUMNS).dropna().distinct()
         with staged(checkouts) as seen:
-            new = unseen_rows(seen, counted.read(months_of(seen)), "transaction_id")
+            new = unseen_rows(seen, counted.read(months_of(seen)))
             # What is new depends on the counted checkouts, so those are published last.
             if batch.is_pending(trips):
                 months = _months_within_reach(trips, seen)

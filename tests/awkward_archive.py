@@ -16,7 +16,8 @@ from pathlib import Path
 from tests.support import feb, night, write_archive
 from tillhouse.sources.landing import export_path
 
-_CARDS = ["house"] * 6 + ["a", "A", " a", "", "b", "c", "d", "ｅ", "😀", "[x", None, None, 7, {"n": 1}]
+_CARDS = ["house"] * 6 + ["a", "A", " a", "", "b", "c", "d", "ｅ", "😀", "[x"]
+_CARDS += [None, None, 7, {"n": 1}]
 _MEMBER_IDS = [*map(str, range(1, 15)), "007", "c0de", "", "99999999999999999999", 3]
 _RANKS = ["REGULAR", "SILVER", "GOLD", "GOLD", "PLATINUM", "gold", "GOLD ", None]
 
@@ -64,9 +65,12 @@ class _Documents:
             "category_code": self.pick([1, 2]),
             "subcategory_code": self.pick([1, 2]),
             "transaction_date": self.time(),
-            "jan_code": self.pick([{"$numberLong": str(min(n, 12) % 12)} for n in range(16)], [4, None]),
+            "jan_code": self.pick(
+                [{"$numberLong": str(min(n, 12) % 12)} for n in range(16)], [4, None]
+            ),
             "product_name": self.pick(["tea", "Tea", "ﾃｨｰ", "😀"]),
             "unit_price": self.pick([100, 110, 150, "120"], [None, "n/a", 2**33]),
+            "original_price": 120 if net % 7 else None,
             "quantity": self.pick([1, 1, 2, 3, -1], [None, 0, 2.5, -1.5, "", True, 10**20]),
             "weight": self.pick([0.25, 3], ["1.5", "heavy"]),
             "discount_amount": self.pick([0, 5]),
@@ -95,11 +99,14 @@ class _Documents:
     def member(self) -> dict:
         return {
             "_id": self.pick(_MEMBER_IDS),
-            "email": self.pick([f"{n}@mail.example" for n in range(3000)], [" É@X ", "É@x", "é@x", "", None]),
+            "email": self.pick(
+                [f"{n}@mail.example" for n in range(3000)], [" É@X ", "É@x", "é@x", "", None]
+            ),
             "member_name": self.pick(["Aoi", "Aoi", "Ren"]),
             "gender": self.pick(["F", "M"], [None, "not answered"]),
             "birth_year": self.pick([1957, 1984, 2026, 1907], [None, 1906, 2027]),
-            "zip_code": self.pick(["100", "100", "200"]),
+            "zip_code": (zip_code := self.pick(["100", "100", "200"])),
+            "home_store_id": zip_code and int(zip_code[0]),
             "card_number": self.rng.choice(_CARDS + [None] * 40),
             "is_active": self.pick([True, False]),
             "member_rank": self.rng.choice(_RANKS),
@@ -127,9 +134,10 @@ def write_awkward_archive(folder: Path, seed: int) -> str:
         return [(text, *stamp) for stamp in stamps for text in dirty.load(make, size)]
 
     nights = [(feb(15), night(15)), (feb(18), night(18)), (feb(17), night(19))]
+    changes = [("INSERT", nights[0]), ("INSERT", (feb(22), night(22))), ("DELETE", nights[1])]
     feed = [
         (*row, action, action == "DELETE")
-        for action, stamp in (("INSERT", nights[0]), ("INSERT", (feb(22), night(22))), ("DELETE", nights[1]))
+        for action, stamp in changes
         for row in raw(dirty.line, 40, [stamp])
     ]
     names = ["members", "transactions", "daily_member_summary"]
@@ -144,7 +152,13 @@ def write_awkward_archive(folder: Path, seed: int) -> str:
         for call_id in range(14)
     ]
     log = [
-        (rng.choice([*names, "Members"]), None, feb(day), rng.choice(["SUCCESS", "success"]), night(day))
+        (
+            rng.choice([*names, "Members"]),
+            None,
+            feb(day),
+            rng.choice(["SUCCESS", "success"]),
+            night(day),
+        )
         for day in rng.choices(range(14, 19), k=20)
     ]
     return write_archive(
@@ -166,7 +180,9 @@ def _landing_lines(clean: _Documents, dirty: _Documents) -> list[tuple]:
         files[export_path("members", feb(day))] = [*source.load(source.member, 6), " \t", ""]
         files[export_path("transactions", feb(day))] = source.load(source.line, 80)
         files[export_path("daily_member_summary", feb(day))] = source.load(source.summary, 50)
-    files[export_path("daily_member_summary", feb(26))] += ['{"_id": "cut', '{"_id": "a"} {}', "1,2"]
+    files[export_path("daily_member_summary", feb(26))] += [
+        '{"_id": "cut', '{"_id": "a"} {}', "1,2"
+    ]
     for stray in (
         "ym=202602/ymd=20260230/members.json.gz",
         "ym=202603/ymd=20260227/members.json.gz",

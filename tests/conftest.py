@@ -63,7 +63,7 @@ def many_partitions(spark):
 
 @pytest.fixture
 def with_stops(monkeypatch):
-    """Run a job that is stopped right after its first write to each table, until it completes."""
+    """Run a job that is stopped right after it first publishes each table, until it completes."""
     write = Table.write
 
     def run(job) -> int:
@@ -71,7 +71,7 @@ def with_stops(monkeypatch):
 
         def write_then_stop(table, *args, **kwargs):
             published = write(table, *args, **kwargs)
-            if table.path not in stopped_at:
+            if published and table.path not in stopped_at:
                 stopped_at.add(table.path)
                 raise InterruptedError("stopped by the test")
             return published

@@ -145,7 +145,9 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         return repr([value for value in row if not isinstance(value, float)])
 
     def tolerant(row: tuple) -> tuple:
-        return tuple(pytest.approx(v, rel=1e-9, abs=1e-7) if isinstance(v, float) else v for v in row)
+        return tuple(
+            pytest.approx(v, rel=1e-9, abs=1e-7) if isinstance(v, float) else v for v in row
+        )
 
     assert sorted(actual, key=order) == [tolerant(row) for row in sorted(expected, key=order)]
 

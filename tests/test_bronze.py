@@ -1,8 +1,23 @@
 """The landing folder and loads into Bronze. The cut-off lines are made up for the tests."""
 
+import time
+
 import pytest
 
-from tests.support import bag, exact, feb, land, line, member, night, summary, tuples, write_archive, write_gzip
+from tests.support import (
+    bag,
+    exact,
+    feb,
+    land,
+    line,
+    member,
+    night,
+    summary,
+    tuples,
+    write_archive,
+    write_gzip,
+)
+from tillhouse.parallel import side_by_side
 from tillhouse.plans.bronze import load_all, load_collection
 from tillhouse.plans.silver import MEMBERS_VIEW, expose_members, refresh_members
 from tillhouse.queries.loading import landing_file_inventory
@@ -29,7 +44,13 @@ def landing(spark, folder) -> LandingFolder:
         transactions=[line("a", unknown_field=1), " \t", "[1, 2]"],
         daily_member_summary=[summary(1, "02-10")],
     )
-    land(folder, 16, members=[member("3")], transactions=[line("b"), CUT_OFF], daily_member_summary=[])
+    land(
+        folder,
+        16,
+        members=[member("3")],
+        transactions=[line("b"), CUT_OFF],
+        daily_member_summary=[],
+    )
     return LandingFolder(spark, str(folder))
 
 
@@ -58,7 +79,9 @@ def test_a_malformed_line_fails_the_load_and_ends_the_day(warehouse, landing):
 
 
 def test_a_failed_full_load_keeps_the_old_rows(warehouse, landing):
-    results = [load_collection(warehouse, landing, "transactions", "FULL", feb(d)) for d in (15, 16, 17)]
+    results = [
+        load_collection(warehouse, landing, "transactions", "FULL", feb(d)) for d in (15, 16, 17)
+    ]
     assert [(r.message, r.table_rows) for r in results] == [
         ("OK: transactions (FULL) for 2026-02-15", 2),
         (None, 2),
@@ -73,6 +96,15 @@ def test_an_unreadable_file_is_logged_and_raised(warehouse, landing, folder):
     assert tuples(warehouse.read(LOAD_LOG), "status") == [("FAILED",)]
 
 
+def test_files_after_a_failed_one_leave_no_trace(warehouse, landing, folder):
+    land(folder, 15, members=[CUT_OFF])
+    (folder / export_path("daily_member_summary", feb(15))).write_text("not gzip")
+
+    assert [result.status for result in load_all(warehouse, landing, feb(15))] == ["FAILED"]
+    assert tuples(warehouse.read(LOAD_LOG), "collection_name") == [("members",)]
+    assert warehouse.bronze(TRANSACTIONS).version == 0
+
+
 def test_an_export_may_come_in_pieces_and_go_to_another_table(warehouse, landing, folder):
     for n in range(3):
         write_gzip(folder / export_path("members", feb(17)) / f"part-{n}.gz", [member(str(n))])
@@ -133,3 +165,24 @@ def test_continuous_ingestion_survives_stops(warehouse, landing, folder, with_st
     )
     quarantined = tuples(warehouse.read(QUARANTINE), "file_path", "line_text")
     assert quarantined == [(export_path("transactions", feb(16)), CUT_OFF)]
+
+
+def test_ingestion_can_keep_running_while_files_land(spark, warehouse, landing, folder, tmp_path):
+    land(tmp_path / "upload", 17, members=[member("late")])
+    late_day = export_path("members", feb(17)).removesuffix("/members.json.gz")
+
+    with side_by_side(spark) as start:
+        running = start(lambda: ingest_landing(warehouse, landing, every="1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "upload" / late_day).rename(folder / late_day)
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    running.result()
+    assert warehouse.bronze(MEMBERS).read().count() == 4

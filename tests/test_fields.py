@@ -26,9 +26,13 @@ CONVERSIONS = {
         "0.00001": 0,
         "9223372036854775807": 2**63 - 1,
         "-9223372036854775808": -(2**63),
-        **dict.fromkeys(["9223372036854775808", "1e400", '" 5"', '"5\\n"', '"２"', '""', "true", "[1]", "null"]),
+        **dict.fromkeys(
+            ["9223372036854775808", "1e400", '" 5"', '"5\\n"', '"２"', '""', "true", "[1]", "null"]
+        ),
+    },
+    Kind.DOUBLE: {
+        "0.25": 0.25, "3": 3.0, '"-1.5"': -1.5, "1e-7": 1e-7, '"NaN"': None, '"1d"': None
     },
-    Kind.DOUBLE: {"0.25": 0.25, "3": 3.0, '"-1.5"': -1.5, "1e-7": 1e-7, '"NaN"': None, '"1d"': None},
     Kind.BOOL: {"true": True, '"false"': False, '"TRUE"': None, "1": None, '"yes"': None},
     Kind.TEXT: {
         '" Ａb "': " Ａb ",
@@ -59,7 +63,9 @@ CONVERSIONS = {
 @pytest.mark.parametrize("kind", Kind)
 def test_values_convert_by_their_kind(spark, kind):
     cases = CONVERSIONS[kind]
-    documents = literal_rows(spark, [(v, f'{{"x": {v}}}') for v in cases], "value string, doc string")
+    documents = literal_rows(
+        spark, [(v, f'{{"x": {v}}}') for v in cases], "value string, doc string"
+    )
     typed = documents.select("value", document_field("doc", Field("x", kind, max_length=5)))
     assert dict(tuples(typed)) == cases
 
@@ -80,7 +86,12 @@ def test_one_odd_field_leaves_the_others_intact(spark):
 
 def test_faults_name_unfit_values_but_not_missing_ones(spark):
     document = member(
-        "1", gender="not answered", email={"at": 1}, birth_year="x", zip_code=None, last_visit_at="bare"
+        "1",
+        gender="not answered",
+        email={"at": 1},
+        birth_year="x",
+        zip_code=None,
+        last_visit_at="bare",
     )
     typed = conform(bronze(spark, {15: [document]}), MEMBERS, [*MEMBERS.columns, FAULTS])
     assert dict(typed.first().faults) == {
@@ -92,7 +103,9 @@ def test_faults_name_unfit_values_but_not_missing_ones(spark):
 
 def test_a_line_must_be_exactly_one_json_value(spark):
     valid = ["{}", " [1, {}] ", '"text"', "-1.5", "null", '{"a": 1, "a": 2}', "{}\r"]
-    broken = ['{"a": 1', "{} {}", "{} x", "1,2", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '"\t"', "　"]
+    broken = [
+        '{"a": 1', "{} {}", "{} x", "1,2", "{}]", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '"\t"', "　"
+    ]
     lines = literal_rows(spark, [(text,) for text in (*valid, *broken, "", " \t")], "text string")
     verdicts = lines.where(~is_blank("text")).select("text", is_json_value("text"))
     assert dict(tuples(verdicts)) == dict.fromkeys(valid, True) | dict.fromkeys(broken, False)
@@ -101,7 +114,9 @@ def test_a_line_must_be_exactly_one_json_value(spark):
 def test_amount_and_member_number_are_null_beyond_64_bits(spark):
     schema = "unit_price bigint, quantity bigint, member_id string"
     rows = literal_rows(spark, [(2**40, -4, "007"), (2**62, 2, "9" * 20), (None, 1, "+7")], schema)
-    assert tuples(rows.select(line_amount(), member_number())) == [(-(2**42), 7), (None, None), (None, None)]
+    assert tuples(rows.select(line_amount(), member_number())) == [
+        (-(2**42), 7), (None, None), (None, None)
+    ]
 
 
 def test_sql_helpers_work_on_any_column_and_field(spark):

@@ -38,7 +38,8 @@ def test_lapse_prediction_beats_recency_and_is_calibrated(spark, large_archive):
     result = estimates.member_lapse_prediction(spark, large_archive).toArrow()
     expected = exact(
         large_archive,
-        """SELECT member_id, DATE '2025-12-15' - max(day) FILTER (day <= DATE '2025-12-15') AS recency,
+        """SELECT member_id,
+                  DATE '2025-12-15' - max(day) FILTER (day <= DATE '2025-12-15') AS recency,
                   NOT bool_or(day - DATE '2025-12-15' BETWEEN 1 AND 60)
            FROM purchase_dates GROUP BY member_id HAVING recency IS NOT NULL""",
     )
@@ -52,7 +53,8 @@ def test_lapse_prediction_beats_recency_and_is_calibrated(spark, large_archive):
 
 def test_the_forecast_beats_last_week(spark, large_archive):
     result = tuples(estimates.store_sales_forecast(spark, large_archive))
-    daily = "SELECT store_code, sale_day, coalesce(sum(amount), 0)::BIGINT FROM sold_lines GROUP BY ALL"
+    daily = """SELECT store_code, sale_day, coalesce(sum(amount), 0)::BIGINT
+               FROM sold_lines GROUP BY ALL"""
     sales = defaultdict(int, {row[:2]: row[2] for row in exact(large_archive, daily)})
 
     assert len(result) == 14 * len({store for store, _ in sales} - {None})
@@ -73,7 +75,9 @@ def test_recommendations_beat_popularity(spark, large_archive):
         for card in {card for card, _ in owned}
         for product in [p for p in popular if (card, p) not in owned][:10]
     }
-    offers = set(tuples(estimates.product_recommendations(spark, large_archive), "card_number", "jan_code"))
+    offers = set(
+        tuples(estimates.product_recommendations(spark, large_archive), "card_number", "jan_code")
+    )
 
     assert not offers & owned and len(offers) == len(baseline)
     assert len(offers & later) > 1.2 * len(baseline & later)
@@ -83,15 +87,22 @@ def test_recommendations_equal_scoring_every_product(spark, awkward_archive):
     owned = exact(awkward_archive, _PURCHASES.format("<"))
     buyers = Counter(product for _, product, _ in owned)
     votes = {p: Counter(d for _, q, d in owned if q == p and d is not None) for p in buyers}
-    department = {p: min(seen, key=lambda d: (-seen[d], d), default=None) for p, seen in votes.items()}
+    department = {
+        p: min(seen, key=lambda d: (-seen[d], d), default=None) for p, seen in votes.items()
+    }
     usual = Counter(department[product] for _, product, _ in owned)
 
     expected = []
     for card in {card for card, _, _ in owned}:
         bought = {product for c, product, _ in owned if c == card}
         own = Counter(department[product] for product in bought)
-        taste = {d: (own[d] * len(owned) / n + PRIOR_PRODUCTS) / (len(bought) + PRIOR_PRODUCTS) for d, n in usual.items()}
-        scores = sorted((buyers[p] * taste[department[p]] for p in buyers.keys() - bought), reverse=True)
+        taste = {
+            d: (own[d] * len(owned) / n + PRIOR_PRODUCTS) / (len(bought) + PRIOR_PRODUCTS)
+            for d, n in usual.items()
+        }
+        scores = sorted(
+            (buyers[p] * taste[department[p]] for p in buyers.keys() - bought), reverse=True
+        )
         expected += [(card, position, score) for position, score in enumerate(scores[:2], 1)]
 
     offers = recommend_products(inputs.lines(spark, awkward_archive), date(2026, 1, 1), top=2)
@@ -116,8 +127,9 @@ def test_later_rows_do_not_reach_a_model(spark, data_root, model, source, time,
 def test_segments_are_a_stable_partition(spark, large_archive):
     sums = exact(
         large_archive,
-        """SELECT card_number, coalesce(department_code, -1), sum(amount)::BIGINT AS spend
-           FROM sold_lines WHERE card_number IS NOT NULL GROUP BY ALL HAVING spend > 0""",
+        """SELECT card_number, department_code, sum(amount)::BIGINT AS spend FROM sold_lines
+           WHERE card_number IS NOT NULL AND department_code IS NOT NULL
+           GROUP BY ALL HAVING spend > 0""",
     )
     spends = pd.DataFrame(sums).pivot(index=0, columns=1, values=2).fillna(0)
     cards = estimates.member_segments(spark, large_archive).toPandas().set_index("card_number")
@@ -142,7 +154,10 @@ def test_planted_misuse_ranks_first(spark):
     receipts += [("refunds", day, 1, -1, -10) for day in range(6)]
     lines = literal_rows(
         spark,
-        [(n, card, start + timedelta(days=day), 1000, *rest) for n, (card, day, *rest) in enumerate(receipts)],
+        [
+            (n, card, start + timedelta(days=day), 1000, *rest)
+            for n, (card, day, *rest) in enumerate(receipts)
+        ],
         "transaction_id bigint, card_number string, transaction_date timestamp_ntz, "
         "unit_price bigint, store_code bigint, quantity bigint, points_earned bigint",
     )
@@ -163,7 +178,9 @@ def test_planted_misuse_ranks_first(spark):
     assert all(math.isfinite(row[4]) for row in ranked)
 
 
-@pytest.mark.parametrize("name", [n for n, query in QUERIES.items() if query.__module__ == estimates.__name__])
+@pytest.mark.parametrize(
+    "name", [n for n, query in QUERIES.items() if query.__module__ == estimates.__name__]
+)
 def test_estimates_cope_with_little_or_no_data(spark, awkward_archive, empty_archive, name):
     assert tuples(QUERIES[name](spark, awkward_archive))
     assert len(tuples(QUERIES[name](spark, empty_archive))) == (61 if "profile" in name else 0)

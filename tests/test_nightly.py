@@ -5,7 +5,8 @@ import pytest
 from tests.support import bag, feb, land, line, member, night, summary, tuples
 from tillhouse.analytics.marts import MEMBER_PURCHASES, MONTHLY_ACTIVE, MONTHLY_SALES
 from tillhouse.cli import main
-from tillhouse.plans.nightly import layer_counts, run_batch_night, run_initial_load, run_stream_night
+from tillhouse.plans.nightly import run_batch_night, run_initial_load, run_stream_night
+from tillhouse.quality.monitoring import layer_counts
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.warehouse import MEMBER_HISTORY, QUALITY_LOG, Warehouse
@@ -29,7 +30,11 @@ FIRST_NIGHT = dict(
 )
 # Line a is newer and leaves January empty; b is stale, c equally new, and e was stored undated.
 SECOND_NIGHT = dict(
-    members=[member("1", "Aoi", "GOLD", "02-15"), member("2", "Renn", "GOLD"), member("4", "Yui", "TRIAL")],
+    members=[
+        member("1", "Aoi", "GOLD", "02-15"),
+        member("2", "Renn", "GOLD"),
+        member("4", "Yui", "TRIAL"),
+    ],
     transactions=[
         line("a", "02-01", "02-15", price=100, quantity=3),
         line("b", "01-31 15:00:00", "02-13", price=200, quantity=9),
@@ -56,7 +61,9 @@ def landing(spark, folder) -> LandingFolder:
 def assert_marts_after_two_nights(layers, sales: int) -> None:
     assert tuples(layers.gold(MONTHLY_SALES).read()) == [("202602", 2, 6, sales)]
     assert bag(layers.gold(MONTHLY_ACTIVE).read()) == bag([("202601", 1), ("202602", 4)])
-    assert bag(layers.gold(MEMBER_PURCHASES).read()) == bag([(1, "Aoi", 2, 2, 1), (2, "Renn", 1, 1, 0)])
+    assert bag(layers.gold(MEMBER_PURCHASES).read()) == bag(
+        [(1, "Aoi", 2, 2, 1), (2, "Renn", 1, 1, 0)]
+    )
 
 
 def statuses(results) -> list[str]:
@@ -66,21 +73,29 @@ def statuses(results) -> list[str]:
 def test_the_initial_load_can_be_run_twice(warehouse, landing):
     for _ in range(2):
         run_initial_load(warehouse, landing, feb(15))
-        assert [count for _, _, count in tuples(layer_counts(warehouse))] == [3, 5, 5, 3, 5, 5, 2, 2, 3]
+        counts = [count for _, _, count in tuples(layer_counts(warehouse))]
+        assert counts == [3, 5, 5, 3, 5, 5, 2, 2, 3]
     sales = warehouse.stream.gold(MONTHLY_SALES).read()
-    assert tuples(MONTHLY_SALES.in_key_order(sales)) == [("202601", 1, 1, 200), ("202602", 2, 4, 780)]
+    assert tuples(MONTHLY_SALES.in_key_order(sales)) == [
+        ("202601", 1, 1, 200), ("202602", 2, 4, 780)
+    ]
 
 
 def test_the_stream_path_survives_a_stop_after_every_write(spark, warehouse, landing, with_stops):
     run_stream_night(warehouse, landing, now=night(15))
-    stops = with_stops(lambda: run_stream_night(Warehouse(spark, warehouse.root), landing, now=night(16)))
+    stops = with_stops(
+        lambda: run_stream_night(Warehouse(spark, warehouse.root), landing, now=night(16))
+    )
     assert stops == 11
     assert_marts_after_two_nights(warehouse.stream, sales=580)
 
 
 def test_the_batch_path_survives_a_stop_after_every_write(spark, warehouse, landing, with_stops):
-    assert statuses(run_batch_night(warehouse, landing, now=night(15))) == ["pass", "pass", "warn"] + ["pass"] * 4
-    stops = with_stops(lambda: run_batch_night(Warehouse(spark, warehouse.root), landing, now=night(16)))
+    first_night = run_batch_night(warehouse, landing, now=night(15))
+    assert statuses(first_night) == ["pass", "pass", "warn"] + ["pass"] * 4
+    stops = with_stops(
+        lambda: run_batch_night(Warehouse(spark, warehouse.root), landing, now=night(16))
+    )
     assert stops == 11
     assert_marts_after_two_nights(warehouse.batch, sales=2310)
     assert bag(warehouse.read(MEMBER_HISTORY), "is_open") == {(True,): 4, (False,): 1}
@@ -91,7 +106,11 @@ def test_merges_wait_for_a_night_without_a_failed_load(warehouse, landing, folde
     assert statuses(run_stream_night(warehouse, landing, feb(14), night(14)))[-1] == "FAILED"
     assert warehouse.stream.silver(TRANSACTIONS).version == 0
     assert bag(warehouse.read(QUALITY_LOG), "table_name", "status") == bag(
-        [("BRONZE.MEMBERS", "OK"), ("BRONZE.TRANSACTIONS", "OK"), ("BRONZE.DAILY_MEMBER_SUMMARY", "ALERT")]
+        [
+            ("BRONZE.MEMBERS", "OK"),
+            ("BRONZE.TRANSACTIONS", "OK"),
+            ("BRONZE.DAILY_MEMBER_SUMMARY", "ALERT"),
+        ]
     )
     run_stream_night(warehouse, landing, feb(15), night(15))
     assert warehouse.stream.silver(TRANSACTIONS).read().count() == 6
@@ -134,9 +153,26 @@ def test_the_command_line_runs_both_paths(warehouse, landing, capsys):
     assert "Renn" in run("history", "--member", "2", "--open-only")
     assert "202601" in run("sql", "SELECT ym_key(registered_at) FROM silver_members")
     assert "bronze/members/version=1" in run("superseded", "--keep-versions", "1")
+    assert "refreshed: member_purchase_summary" in run("merge")
+    assert "refreshed: nothing" in run("merge")
+    assert "monitoring.load_log" in run("compact", "--max-folders", "1")
+    assert "refused: nothing" in run("strict-refresh")
+    assert "monthly_sales_summary: pass" in run("build", "--now", night(16).isoformat())
+    assert "live/card_trips" in run("live")
+    assert "|up" in run("sql", "SELECT direction AS d FROM live_rank_changes").replace(" ", "")
 
 
 def test_the_command_line_writes_a_query_result(spark, awkward_archive, tmp_path):
     output = str(tmp_path / "result")
-    assert main(["query", "top_members_by_purchase_days", "--archive", awkward_archive, "--output", output]) == 0
+    query = ["query", "top_members_by_purchase_days", "--data", awkward_archive]
+    assert main([*query, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 10
+    with pytest.raises(SystemExit, match="does not depend on a day"):
+        main([*query, "--day", "2026-02-01"])
+
+
+def test_the_command_line_lists_queries_and_passes_a_day_on(spark, awkward_archive, capsys):
+    assert main(["queries"]) == 0
+    assert "load_log_audit" in capsys.readouterr().out
+    assert main(["query", "load_log_audit", "--data", awkward_archive, "--day", "2030-01-07"]) == 0
+    assert "2030-01-01" in capsys.readouterr().out

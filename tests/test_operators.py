@@ -33,7 +33,8 @@ def test_running_totals_carry_across_ranges(spark, rng):
 
     expected = [(g, p, n, sum(m for h, q, m in rows if h == g and q >= p)) for g, p, n in rows]
     assert bag(result) == bag(expected)
-    assert len(bag(result.where("g = 'hot'").select(F.spark_partition_id(), "total").drop("total"))) > 2
+    hot_tasks = result.where("g = 'hot'").select(F.spark_partition_id(), "total").drop("total")
+    assert len(bag(hot_tasks)) > 2
 
 
 def test_as_of_join_finds_the_latest_row_at_or_before(spark, rng):
@@ -67,7 +68,11 @@ def test_a_timeline_follows_the_version_that_began_last(spark, rng):
     result = validity_timeline(literal_rows(spark, versions, schema), "card", "owner", "v")
 
     def holding(card, time):
-        valid = [(s, -o, v) for c, o, s, e, v in versions if c == card and s <= time < (e or datetime.max)]
+        valid = [
+            (s, -o, v)
+            for c, o, s, e, v in versions
+            if c == card and s <= time < (e or datetime.max)
+        ]
         return max(valid)[2] if valid else None
 
     boundaries = {(card, time) for card, _, *times, _ in versions for time in times if time}
@@ -76,7 +81,9 @@ def test_a_timeline_follows_the_version_that_began_last(spark, rng):
 
 def test_group_aggregates_reach_every_row(spark, rng):
     rows = [(rng.choice(GROUPS), rng.randrange(50)) for _ in range(200)]
-    result = with_group_aggregates(literal_rows(spark, rows, "g string, n bigint"), ["g"], {"s": (F.sum, "n")})
+    result = with_group_aggregates(
+        literal_rows(spark, rows, "g string, n bigint"), ["g"], {"s": (F.sum, "n")}
+    )
     assert bag(result) == bag((g, n, sum(m for h, m in rows if h == g)) for g, n in rows)
 
 
@@ -91,7 +98,9 @@ def test_components_follow_long_chains_and_hubs(spark, rng):
     chain, star = nodes[:150], nodes[150:]
     edges = [*pairwise(chain), *[(star[0], node) for node in star], (2000, 2000)]
     result = connected_components(literal_rows(spark, edges * 2, "a bigint, b bigint"))
-    assert bag(result) == bag((n, min(part)) for part in (chain, star) for n in part if n != min(part))
+    assert bag(result) == bag(
+        (n, min(part)) for part in (chain, star) for n in part if n != min(part)
+    )
 
 
 def contents(spark, baskets):

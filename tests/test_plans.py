@@ -21,9 +21,12 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["store_daily_sales", "category_sales_rollup", "price_elasticity", "rolling_active_members"]
+    "name",
+    ["store_daily_sales", "category_sales_rollup", "price_elasticity", "rolling_active_members"],
 )
-def test_documents_are_parsed_once_and_only_for_the_fields_used(spark, awkward_archive, plan_of, name):
+def test_documents_are_parsed_once_and_only_for_the_fields_used(
+    spark, awkward_archive, plan_of, name
+):
     plan = plan_of(QUERIES[name](spark, awkward_archive))
     assert plan.count("from_json(") == 1
     assert "points_earned" not in plan

@@ -12,19 +12,25 @@ from tillhouse.schemas import COLLECTIONS, TRANSACTIONS
 
 
 def silver(spark, **documents):
-    return {name: conform(bronze(spark, {15: texts}), COLLECTIONS[name]) for name, texts in documents.items()}
+    return {
+        name: conform(bronze(spark, {15: texts}), COLLECTIONS[name])
+        for name, texts in documents.items()
+    }
 
 
 def test_every_kind_of_assertion_counts_its_failures(spark):
     tables = silver(
         spark,
-        members=[member("007"), member("007"), member("007"), member("c0de", rank="gold", email=None)],
+        members=[
+            member("007"), member("007"), member("007"), member("c0de", rank="gold", email=None)
+        ],
         transactions=[line(None), line(None), line("a", sold="02-15 16:00:01")],
         daily_member_summary=[summary(7, "02-01"), summary(8, "02-01"), summary(8, "02-02")],
     )
     outcomes = check_tables(tables, now=night(15))
 
-    assert {(o.table_name, o.column_name, o.assertion): o.failures for o in outcomes if o.failures} == {
+    failed = [outcome for outcome in outcomes if outcome.failures]
+    assert {(o.table_name, o.column_name, o.assertion): o.failures for o in failed} == {
         ("members", "member_id", "unique"): 1,
         ("members", "email", "not_null"): 1,
         ("members", "member_rank", "accepted_values"): 1,
@@ -46,7 +52,13 @@ def test_only_current_lines_strictly_after_now_are_in_the_future(spark):
 
 
 def test_freshness_limits_are_inclusive(spark):
-    ages = [timedelta(hours=-1), timedelta(0), timedelta(hours=35, minutes=59), timedelta(hours=36), timedelta(hours=48)]
+    ages = [
+        timedelta(hours=-1),
+        timedelta(0),
+        timedelta(hours=35, minutes=59),
+        timedelta(hours=36),
+        timedelta(hours=48),
+    ]
     grades = freshness({"members": bronze(spark, {15: ["{}"]})}, [night(15) + age for age in ages])
     assert [status for (status,) in tuples(grades.orderBy("checked_at"), "status")] == [
         "error",
@@ -58,9 +70,22 @@ def test_freshness_limits_are_inclusive(spark):
 
 
 def test_tax_is_checked_exactly_even_for_huge_amounts(spark):
-    cases = {1: (100, 10, 111), 2: (100, 10, 112), 3: (2**62, 0, 2**62 + 1), 4: (2**62, 0, 2**62 + 2), 5: (2**62, 2**62, 1)}
+    cases = {
+        1: (100, 10, 111),
+        2: (100, 10, 112),
+        3: (2**62, 0, 2**62 + 1),
+        4: (2**62, 0, 2**62 + 2),
+        5: (2**62, 2**62, 1),
+    }
     documents = [
-        line(str(n), transaction_id=n, item_index=1, amount_exclude_tax=net, tax_rate=rate, amount_include_tax=gross)
+        line(
+            str(n),
+            transaction_id=n,
+            item_index=1,
+            amount_exclude_tax=net,
+            tax_rate=rate,
+            amount_include_tax=gross,
+        )
         for n, (net, rate, gross) in cases.items()
     ]
     broken = broken_receipts(conform(bronze(spark, {15: documents}), TRANSACTIONS))

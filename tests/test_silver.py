@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import bag, bronze, feb, line, member, summary, tuples
 from tillhouse.operators.upsert import UpsertRule, upsert
-from tillhouse.operators.versions import comparable_versions
-from tillhouse.plans import silver
+from tillhouse.operators.versions import comparable_versions, merge_candidates
+from tillhouse.plans import merge, silver
 from tillhouse.plans.merge import MergeCounts
 from tillhouse.schemas import BRONZE_SCHEMA, MEMBERS, SUMMARIES, TRANSACTIONS
 from tillhouse.sources.scratch import literal_rows
@@ -22,7 +22,9 @@ SOURCE += [("from_null", 6, "new"), ("added", None, "new"), (None, 6, "new")]
 
 
 def upserted(spark, rule: UpsertRule):
-    return bag(upsert(literal_rows(spark, TARGET, SCHEMA), literal_rows(spark, SOURCE, SCHEMA), rule))
+    return bag(
+        upsert(literal_rows(spark, TARGET, SCHEMA), literal_rows(spark, SOURCE, SCHEMA), rule)
+    )
 
 
 def test_upsert_newer_takes_only_strictly_greater_versions(spark):
@@ -45,7 +47,9 @@ def merged_by_hand(loads: dict[int, list[tuple]]) -> list[tuple]:
     stored, keyless = {}, []
     for day, versions in loads.items():
         keyless += [(key, price, feb(day)) for key, _, price in versions if key is None]
-        winners = {key: (at, price) for key, at, price in sorted(versions, key=lambda v: v[1] or "") if key}
+        winners = {
+            key: (at, price) for key, at, price in sorted(versions, key=lambda v: v[1] or "") if key
+        }
         for key, (at, price) in winners.items():
             if key not in stored or (at and stored[key][0] and at > stored[key][0]):
                 stored[key] = (at, price, feb(day))
@@ -53,13 +57,21 @@ def merged_by_hand(loads: dict[int, list[tuple]]) -> list[tuple]:
 
 
 @pytest.mark.parametrize("runs_after", [(18,), (15, 18), (15, 16, 17, 18)])
-def test_the_stream_merge_does_not_depend_on_when_it_runs(spark, warehouse, many_partitions, runs_after):
+def test_the_stream_merge_does_not_depend_on_when_it_runs(
+    spark, warehouse, many_partitions, runs_after
+):
     rng = random.Random(3)
-    possible = [(key, at) for key in [None, *"abcdefghijklmnop"] for at in (None, "02-01", "02-02", "02-03")]
-    loads = {day: [(*v, rng.randrange(999)) for v in rng.sample(possible, 16)] for day in range(15, 19)}
+    possible = [
+        (key, at) for key in [None, *"abcdefghijklmnop"] for at in (None, "02-01", "02-02", "02-03")
+    ]
+    loads = {
+        day: [(*v, rng.randrange(999)) for v in rng.sample(possible, 16)] for day in range(15, 19)
+    }
 
     for day, versions in loads.items():
-        documents = [line(key, f"0{1 + price % 3}-10", at, price=price) for key, at, price in versions]
+        documents = [
+            line(key, f"0{1 + price % 3}-10", at, price=price) for key, at, price in versions
+        ]
         warehouse.bronze(TRANSACTIONS).append(bronze(spark, {day: documents}))
         if day in runs_after:
             merge_new_loads(warehouse, TRANSACTIONS)
@@ -76,7 +88,8 @@ def test_nothing_is_written_without_new_rows_or_on_replay(spark, warehouse):
 
     assert merge_new_loads(warehouse, TRANSACTIONS) == MergeCounts(inserted=3)
     assert merge_new_loads(warehouse, TRANSACTIONS) == MergeCounts()
-    assert silver.merge_loads(table, comparable_versions(load, TRANSACTIONS), "_id_str") == MergeCounts()
+    replayed = comparable_versions(load, TRANSACTIONS)
+    assert silver.merge_loads(table, replayed, "_id_str") == MergeCounts()
     assert (table.version, table.read().count()) == (1, 3)
 
 
@@ -92,9 +105,34 @@ def test_a_merge_rewrites_only_months_that_lose_a_row(spark, warehouse):
     assert february < set(table.read().inputFiles())
 
 
+def test_too_many_updates_to_broadcast_give_the_same_table(
+    spark, warehouse, many_partitions, monkeypatch
+):
+    monkeypatch.setattr(merge, "BROADCAST_LIMIT_BYTES", 0)
+    table = warehouse.batch.silver(TRANSACTIONS)
+    loads = {15: [line("moves", "01-10"), line("stays", "01-10"), line(None), line("dated", None)]}
+    silver.increment(table, bronze(spark, loads), TRANSACTIONS)
+    loads[16] = [line("moves", "02-11"), line("dated", "02-01")]
+    silver.increment(table, bronze(spark, loads), TRANSACTIONS)
+
+    assert bag(table.read(), "_id_str", "ym") == bag(
+        [("moves", "202602"), ("stays", "202601"), (None, "202602"), ("dated", "202602")]
+    )
+
+
+def test_identical_keyless_rows_all_stand_and_never_meet_in_one_task(spark, many_partitions):
+    copies = bronze(spark, {15: [line(None)] * 800 + [line("hot")] * 800}).repartition(16)
+    candidates = merge_candidates(comparable_versions(copies, TRANSACTIONS), "_id_str")
+
+    assert bag(candidates, "_id_str", "stands_alone") == {(None, True): 800, ("hot", True): 1}
+    assert max(bag(candidates.select(F.spark_partition_id())).values()) <= 400
+
+
 def test_increments_continue_from_a_full_refresh_and_from_an_emptied_table(spark, warehouse):
     table = warehouse.batch.silver(TRANSACTIONS)
-    loads = {15: [line("a", price=1), line("b", price=1)], 16: [line("a", updated="01-01", price=2)]}
+    loads = {
+        15: [line("a", price=1), line("b", price=1)], 16: [line("a", updated="01-01", price=2)]
+    }
     expected = bag([("a", 2), ("b", 1)])
 
     silver.full_refresh(table, bronze(spark, {15: loads[15]}), TRANSACTIONS)
@@ -108,7 +146,8 @@ def test_increments_continue_from_a_full_refresh_and_from_an_emptied_table(spark
 
 
 def test_tied_versions_have_the_same_winner_in_any_order(spark, warehouse):
-    tied, table, winners = [line("a", price=n) for n in range(9)], warehouse.batch.silver(TRANSACTIONS), []
+    tied = [line("a", price=n) for n in range(9)]
+    table, winners = warehouse.batch.silver(TRANSACTIONS), []
     for documents in (tied, tied[::-1]):
         silver.full_refresh(table, bronze(spark, {15: documents}), TRANSACTIONS)
         winners.append(tuples(table.read()))
@@ -126,9 +165,13 @@ def test_a_recount_changes_only_listed_columns_of_a_stored_row(spark, warehouse)
 
 def test_a_change_feed_deletes_nothing_and_is_applied_once(spark, warehouse, with_stops):
     feed = warehouse.declare("bronze.feed", f"{BRONZE_SCHEMA}, change_action string")
-    warehouse.bronze(TRANSACTIONS).append(bronze(spark, {15: [line("purged"), line("fixed"), line(None)]}))
+    warehouse.bronze(TRANSACTIONS).append(
+        bronze(spark, {15: [line("purged"), line("fixed"), line(None)]})
+    )
     merge_new_loads(warehouse, TRANSACTIONS)
-    changes = {"DELETE": [line("purged")], "INSERT": [line("fixed", updated="02-15", price=5), line(None)]}
+    changes = {
+        "DELETE": [line("purged")], "INSERT": [line("fixed", updated="02-15", price=5), line(None)]
+    }
     for action, documents in changes.items():
         feed.append(bronze(spark, {15: documents}).withColumn("change_action", F.lit(action)))
 
@@ -140,7 +183,8 @@ def test_a_change_feed_deletes_nothing_and_is_applied_once(spark, warehouse, wit
 
 def test_the_strict_gate_refuses_only_tables_with_a_live_unfit_value(spark, warehouse):
     layers = warehouse.batch
-    assert silver.publish_strictly(layers, {"members": bronze(spark, {15: [member("1")]})}).refused == []
+    clean = {"members": bronze(spark, {15: [member("1")]})}
+    assert silver.publish_strictly(layers, clean).refused == []
     sources = {
         "members": bronze(spark, {16: [member("2", gender="not answered")]}),
         "transactions": bronze(spark, {15: [line("a", quantity="x")], 16: [line("a")]}),

@@ -38,24 +38,32 @@ def test_receipt_quantiles(spark, archive):
            FROM whole_receipts WHERE sales > 0 AND store_code IS NOT NULL AND ym IS NOT NULL
            GROUP BY ALL""",
     )
-    actual = {row[:2]: row[2:] for row in tuples(estimates.approx_receipt_quantiles(spark, archive))}
+    actual = {
+        row[:2]: row[2:] for row in tuples(estimates.approx_receipt_quantiles(spark, archive))
+    }
     assert len(actual) == len(groups)
     for store, month, amounts in groups:
         n, *quantiles = actual[store, month]
         assert n == len(amounts)
         for q, value in zip((0.5, 0.9, 0.99), quantiles):
-            assert value in amounts[max(math.floor((q - 0.005) * n) - 1, 0) : math.ceil((q + 0.005) * n)]
+            first, last = math.floor((q - 0.005) * n), math.ceil((q + 0.005) * n)
+            assert value in amounts[max(first - 1, 0) : last]
 
 
 @pytest.mark.parametrize("column", ["card_number", "jan_code"])
 def test_heavy_keys(spark, archive, column):
-    counts = dict(exact(archive, f"SELECT {column}::VARCHAR AS v, count(*) FROM typed_lines WHERE v IS NOT NULL GROUP BY v"))
+    sql = f"SELECT {column}::VARCHAR AS v, count(*) FROM typed_lines WHERE v IS NOT NULL GROUP BY v"
+    counts = dict(exact(archive, sql))
     n = sum(counts.values())
-    found = [row[1:] for row in tuples(estimates.approx_heavy_keys(spark, archive)) if row[0] == column]
+    found = [
+        row[1:] for row in tuples(estimates.approx_heavy_keys(spark, archive)) if row[0] == column
+    ]
 
-    assert {value for value, count in counts.items() if count >= 0.005 * n} <= {row[0] for row in found}
+    heavy = {value for value, count in counts.items() if count >= 0.005 * n}
+    assert heavy <= {row[0] for row in found}
     for value, estimate, total in found:
-        assert counts[value] >= 0.004 * n and abs(estimate - counts[value]) <= 0.001 * n and total == n
+        assert counts[value] >= 0.004 * n and total == n
+        assert abs(estimate - counts[value]) <= 0.001 * n
 
 
 def test_store_overlap(spark, archive):
@@ -79,7 +87,8 @@ def test_column_profile(spark, archive):
         rows = exact(archive, f"SELECT * FROM current_{table}")
         for column, values in zip(collection.columns, zip(*rows)):
             expected[name, column] = (len(rows), values.count(None), near(len({*values} - {None})))
-    assert {row[:2]: row[2:] for row in tuples(estimates.approx_column_profile(spark, archive))} == expected
+    profile = tuples(estimates.approx_column_profile(spark, archive))
+    assert {row[:2]: row[2:] for row in profile} == expected
 
 
 def test_estimates_hold_once_the_sketches_are_full(spark):
@@ -95,5 +104,9 @@ def test_estimates_hold_once_the_sketches_are_full(spark):
     rollup = sketches.buyer_rollup(sketches.buyer_sketches(visits)).where("grain = 'total'")
     assert tuples(rollup, "line_count", "buyer_estimate") == [(600_000, near(400_000))]
 
-    values = cards.selectExpr("CASE WHEN id % 1000 < 5 THEN -1 WHEN id % 1000 < 8 THEN -2 ELSE id END AS v")
-    assert tuples(sketches.heavy_values(values)) == [("v", "-1", pytest.approx(2000, abs=400), 400_000)]
+    values = cards.selectExpr(
+        "CASE WHEN id % 1000 < 5 THEN -1 WHEN id % 1000 < 8 THEN -2 ELSE id END AS v"
+    )
+    assert tuples(sketches.heavy_values(values)) == [
+        ("v", "-1", pytest.approx(2000, abs=400), 400_000)
+    ]

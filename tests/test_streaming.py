@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bronze, duck, line, tuples
+from tests.support import assert_same_rows, bronze, duck, line, member, tuples
 from tillhouse.queries.cross_check import statement
 from tillhouse.schemas import MEMBERS, TRANSACTIONS
 from tillhouse.sources.archive import Archive
@@ -52,12 +52,20 @@ def test_trips(check, shuffled_lines):
 
 
 def test_unknown_cards(check, shuffled_lines, archive):
-    check(track_unknown_cards, TRANSACTIONS, shuffled_lines, "stream_unknown_cards", archive.bronze(MEMBERS))
+    check(
+        track_unknown_cards,
+        TRANSACTIONS,
+        shuffled_lines,
+        "stream_unknown_cards",
+        archive.bronze(MEMBERS),
+    )
 
 
 def test_rank_changes(check, archive):
     exports, loads = archive.bronze(MEMBERS), archive.load_times(MEMBERS)
-    deliveries = [exports.where(F.col("loaded_at").isin(part)) for part in (loads[:1], loads[1:3], loads[3:])]
+    deliveries = [
+        exports.where(F.col("loaded_at").isin(part)) for part in (loads[:1], loads[1:3], loads[3:])
+    ]
     check(track_rank_changes, MEMBERS, deliveries, "stream_member_rank_changes")
 
 
@@ -70,3 +78,13 @@ def test_a_late_receipt_bridges_two_trips_across_a_month_end(spark, warehouse):
         trips = track_trips(warehouse, source.read_stream()).read().orderBy("trip_start")
         sizes.append([checkouts for (checkouts,) in tuples(trips, "checkouts")])
     assert sizes == [[1, 1, 1], [3, 1]]
+
+
+def test_a_card_stops_being_unknown_once_a_member_holds_it(spark, warehouse):
+    source, exports, unknown = warehouse.bronze(TRANSACTIONS), {}, []
+    for day, held in ((15, "old"), (16, "new")):
+        exports[day] = [member("1", card_number=held)]
+        source.append(bronze(spark, {day: [line("a", card="new" if day == 15 else "old")]}))
+        cards = track_unknown_cards(warehouse, source.read_stream(), bronze(spark, exports))
+        unknown.append(tuples(cards.read(), "card_number", "formerly_listed"))
+    assert unknown == [[("new", False)], [("old", True)]]

@@ -59,6 +59,23 @@ def test_a_failed_or_refused_write_leaves_no_trace(table, rows):
     assert [entry.name for entry in Path(table.path).iterdir()] == ["version=1"]
 
 
+def test_rows_that_lack_a_column_are_refused(table, rows):
+    with pytest.raises(ValueError, match="lack the columns"):
+        table.append(rows(("202603", 5)).drop("n"))
+
+
+def test_compaction_rewrites_only_scattered_partitions(table, rows):
+    for n in range(3):
+        table.append(rows(("202602", n)))
+    before, untouched = bag(table.read()), table.read({None}).inputFiles()
+
+    assert table.compact(max_folders=2) == {"202602"}
+    assert table.compact(max_folders=2) == set()
+    assert bag(table.read()) == before and table.marks == {"batch": 4}
+    assert len(table.read({"202602"}).inputFiles()) == 1
+    assert table.read({None}).inputFiles() == untouched
+
+
 def test_superseded_files_are_exactly_those_that_no_kept_version_reads(table, rows):
     table.write(rows(("202602", 9)), replace={"202602"})
     assert table.superseded_files(keep_versions=2) == []

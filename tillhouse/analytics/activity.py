@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.entities import purchase_days
@@ -62,10 +62,9 @@ def rfm_scores(summaries: DataFrame, reporting_day: date) -> DataFrame:
 def cohort_retention(summaries: DataFrame, members: DataFrame) -> DataFrame:
     """For each registration month, the share of its members who purchase in each later month."""
     cohorts = materialize(
-        members.select(member_number().alias("member_id"), month_index("registered_at").alias("month"))
+        members.groupBy(member_number().alias("member_id"))
+        .agg(F.min(month_index("registered_at")).alias("cohort"))
         .dropna()
-        .groupBy("member_id")
-        .agg(F.min("month").alias("cohort"))
     )
     sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
     active = (
@@ -114,33 +113,34 @@ def rolling_active_members(summaries: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("member_id").orderBy("day")
     pauses = purchase_days(summaries).select(
-        F.unix_date("day").alias("day"),
+        F.unix_date("day").alias("day_number"),
         F.datediff("day", F.lag("day").over(in_order)).alias("before"),
         F.datediff(F.lead("day").over(in_order), "day").alias("after"),
     )
-    turns = pauses.groupBy("day").agg(
+    turns = pauses.groupBy("day_number").agg(
         *[
             F.expr(f"count_if({side} IS NULL OR {side} > {span}) AS pause_{side}_{span}")
             for span in ROLLING_SPANS
             for side in ("before", "after")
         ]
     )
-    calendar = Window.orderBy("day")
-    counts = [
-        F.sum(f"pause_before_{span}").over(calendar)
-        - F.zeroifnull(
-            F.sum(f"pause_after_{span}").over(calendar.rangeBetween(Window.unboundedPreceding, -span))
-        )
-        for span in ROLLING_SPANS
-    ]
-    days = _fill_calendar(turns, "day").select(F.date_from_unix_date("day"), *counts)
-    return days.toDF("day", *[f"active_{span}d" for span in ROLLING_SPANS])
+    calendar = Window.orderBy("day_number")
+
+    def active(span: int) -> Column:
+        expired = calendar.rangeBetween(Window.unboundedPreceding, -span)
+        entries = F.sum(f"pause_before_{span}").over(calendar)
+        exits = F.sum(f"pause_after_{span}").over(expired)
+        return (entries - F.zeroifnull(exits)).alias(f"active_{span}d")
+
+    day = F.date_from_unix_date("day_number").alias("day")
+    return _fill_calendar(turns, "day_number").select(day, *map(active, ROLLING_SPANS))
 
 
 def purchase_rhythm(summaries: DataFrame) -> DataFrame:
     """Each member's typical and longest gap between purchases, and longest run of days."""
     in_order = Window.partitionBy("member_id").orderBy("day")
-    days = purchase_days(summaries).withColumn("gap", F.datediff("day", F.lag("day").over(in_order)))
+    gap = F.datediff("day", F.lag("day").over(in_order))
+    days = purchase_days(summaries).withColumn("gap", gap)
     run_start = F.max(F.expr("IF(gap = 1, NULL, day)")).over(in_order)
     runs = days.withColumn("run_start", run_start).withColumn(
         "streak", F.expr("CAST(datediff(day, run_start) + 1 AS BIGINT)")
@@ -157,14 +157,16 @@ def purchase_rhythm(summaries: DataFrame) -> DataFrame:
 
 
 def _active_months(summaries: DataFrame) -> DataFrame:
-    return purchase_days(summaries).select("member_id", month_index("day").alias("month")).distinct()
+    month = month_index("day").alias("month")
+    return purchase_days(summaries).select("member_id", month).distinct()
 
 
 def _fill_calendar(counts: DataFrame, period: str) -> DataFrame:
     """Add a row of zeros for each numbered day or month missing between the first and the last."""
     until = F.coalesce(F.lead(period).over(Window.orderBy(period)) - 1, period)
-    filled = counts.withColumn("until", until).selectExpr("*", f"explode(sequence({period}, until)) AS at")
+    spans = counts.withColumn("until", until)
+    filled = spans.selectExpr("*", f"explode(sequence({period}, until)) AS at")
     measures = [name for name in counts.columns if name != period]
-    return filled.selectExpr("at", *[f"IF(at = {period}, {name}, 0)" for name in measures]).toDF(
-        period, *measures
+    return filled.selectExpr(
+        f"at AS {period}", *[f"IF(at = {period}, {name}, 0) AS {name}" for name in measures]
     )

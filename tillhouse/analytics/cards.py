@@ -1,4 +1,4 @@
-"""Reports per loyalty card. A house card can be on a third of all lines, so none windows by card."""
+"""Reports per loyalty card. None windows by card: a house card can be on a third of all lines."""
 
 from __future__ import annotations
 
@@ -15,8 +15,9 @@ from tillhouse.sources.scratch import materialize
 def points_ledger(lines: DataFrame) -> DataFrame:
     """A running points balance per card, receipt by receipt."""
     entries = receipts(lines, "card_number", "receipt_time", "points").dropna()
+    in_order = ["receipt_time", "transaction_id"]
     ledger = with_running_totals(
-        entries, ["card_number"], ["receipt_time", "transaction_id"], entry_no=F.lit(1), balance="points"
+        entries, ["card_number"], in_order, entry_no=F.lit(1), balance="points"
     )
     return ledger.select(
         "transaction_id", "card_number", "receipt_time", "entry_no", "points", "balance"
@@ -33,7 +34,8 @@ def match_returns(lines: DataFrame) -> DataFrame:
     )
     returns = moves.where("is_return").drop("is_return")
     # Few products are ever returned, so most purchases drop out before anything is sorted.
-    purchases = moves.where("NOT is_return").join(materialize(returns.select(*key).distinct()), key, "left_semi")
+    returned = materialize(returns.select(*key).distinct())
+    purchases = moves.where("NOT is_return").join(returned, key, "left_semi")
     timeline = first_per_key(purchases, [*key, "transaction_date"], ["_id_str"])
     return as_of_join(returns, timeline, key, "transaction_date", ["_id_str"]).selectExpr(
         "_id_str AS return_id",
@@ -45,14 +47,15 @@ def match_returns(lines: DataFrame) -> DataFrame:
 
 
 def spend_deciles(lines: DataFrame) -> DataFrame:
-    """How each month's card sales concentrate on the best tenth of the cards, the next, and so on."""
+    """How each month's card sales concentrate on the best tenth of the cards, and each next."""
     spends = (
         lines.dropna(subset=["ym", "card_number"])
         .groupBy("ym", "card_number")
         .agg(F.sum(line_amount()).alias("spend"))
         .where("spend > 0")
     )
-    ranked = with_running_totals(spends, ["ym"], [F.desc("spend"), "card_number"], position=F.lit(1))
+    best_first = [F.desc("spend"), "card_number"]
+    ranked = with_running_totals(spends, ["ym"], best_first, position=F.lit(1))
     # One row per calendar month.
     month_sizes = F.broadcast(ranked.groupBy("ym").count())
     deciles = (

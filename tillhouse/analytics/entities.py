@@ -38,7 +38,8 @@ def receipts(lines: DataFrame, *columns: str) -> DataFrame:
 def card_holders(members: DataFrame) -> DataFrame:
     """One member per card. Of several, the last updated holds it, then the least ``member_id``."""
     candidates = members.dropna(subset=["card_number", "member_id"])
-    return first_per_key(candidates, ["card_number"], [F.desc("updated_at"), "member_id", *members.columns])
+    preference = [F.desc("updated_at"), "member_id", *members.columns]
+    return first_per_key(candidates, ["card_number"], preference)
 
 
 def purchase_days(summaries: DataFrame, *aggregates: Column) -> DataFrame:

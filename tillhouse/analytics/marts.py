@@ -13,7 +13,7 @@ from tillhouse.schemas import MEMBERS, SUMMARIES, TRANSACTIONS, Collection
 
 
 def monthly_sales_summary(lines: DataFrame) -> DataFrame:
-    """Buyers, receipt lines and sales per month. Discounts and tax play no part; returns subtract."""
+    """Buyers, receipt lines and sales per month. Returns subtract; discounts and tax do not."""
     return lines.groupBy("ym").agg(
         F.count_distinct("card_number").alias("buyer_count"),
         F.count("*").alias("transaction_count"),

@@ -26,7 +26,9 @@ def versions_as_of(history: DataFrame, members: DataFrame, moment: datetime) ->
 
     compared = history.groupBy("member_id").agg(
         F.count("*").alias("version_count"),
-        *[of_version(is_open, name).alias(name) for name in ("member_rank", "zip_code", "valid_from")],
+        of_version(is_open, "member_rank").alias("member_rank"),
+        of_version(is_open, "zip_code").alias("zip_code"),
+        of_version(is_open, "valid_from").alias("valid_from"),
         F.max(was_valid).alias("known_then"),
         of_version(was_valid, "member_rank").alias("rank_then"),
         of_version(was_valid, "zip_code").alias("zip_then"),
@@ -37,7 +39,8 @@ def versions_as_of(history: DataFrame, members: DataFrame, moment: datetime) ->
 
 def rank_arrivals(history: DataFrame, rank: str) -> DataFrame:
     """When each member first reached ``rank``, from which rank, and how often in all."""
-    arrivals = attribute_changes(history, "member_id", "member_rank").where(F.col("member_rank") == rank)
+    changes = attribute_changes(history, "member_id", "member_rank")
+    arrivals = changes.where(F.col("member_rank") == rank)
     return arrivals.groupBy("member_id").agg(
         F.min("valid_from").alias("reached_at"),
         F.min_by("previous", "valid_from").alias("previous_rank"),
@@ -50,15 +53,19 @@ def address_changes(history: DataFrame) -> DataFrame:
     """Every change of a member's postal code, numbered in time order."""
     moves = attribute_changes(history, "member_id", "zip_code").where("change_no > 0")
     return moves.selectExpr(
-        "member_id", "change_no", "valid_from AS changed_at", "previous AS old_zip", "zip_code AS new_zip"
+        "member_id",
+        "change_no",
+        "valid_from AS changed_at",
+        "previous AS old_zip",
+        "zip_code AS new_zip",
     )
 
 
 def rank_migration(winners: DataFrame, loads: Sequence[datetime]) -> DataFrame:
     """Count the members who join, leave or stay, by rank, from each full export to the next."""
     ranks = winners.select("loaded_at", "member_id", "member_rank")
-    compared = before_and_after(ranks, loads, ["member_id"]).where(F.col("loaded_at").isin(loads[1:]))
-    moves = compared.selectExpr(
+    compared = before_and_after(ranks, loads, ["member_id"])
+    moves = compared.where(F.col("loaded_at").isin(loads[1:])).selectExpr(
         "loaded_at",
         "CASE WHEN before IS NULL THEN 'joined' WHEN after IS NULL THEN 'left' ELSE 'stayed' END"
         " AS movement",
@@ -75,13 +82,18 @@ def identity_clusters(documents: DataFrame) -> DataFrame:
     linked to the least of them rather than to each other, so links grow linearly.
     """
     email = F.translate(F.trim("email"), string.ascii_uppercase, string.ascii_lowercase)
-    accounts = documents.dropna(subset="member_id").select("member_id", email.alias("email"), "card_number")
-    accounts = materialize(accounts.distinct())
-
-    values = accounts.unpivot("member_id", None, "kind", "value").where("value != ''")
-    links = with_group_aggregates(values, ["kind", "value"], {"least": (F.min, "member_id")})
-    components = connected_components(links.select("member_id", "least")).toDF("member_id", "cluster_id")
+    values = materialize(
+        documents.dropna(subset="member_id")
+        .withColumn("email", email)
+        .unpivot("member_id", ["email", "card_number"], "kind", "value")
+        .distinct()
+    )
+    least_sharer = {"least": (F.min, "member_id")}
+    links = with_group_aggregates(values.where("value != ''"), ["kind", "value"], least_sharer)
+    components = connected_components(links.select("member_id", "least"))
 
-    clusters = accounts.select("member_id").distinct().join(components, "member_id", "left")
-    clusters = clusters.withColumn("cluster_id", F.coalesce("cluster_id", "member_id"))
+    accounts = values.selectExpr("member_id AS node").distinct()
+    clusters = accounts.join(components, "node", "left").selectExpr(
+        "node AS member_id", "coalesce(component, node) AS cluster_id"
+    )
     return with_group_aggregates(clusters, ["cluster_id"], {"cluster_size": (F.sum, F.lit(1))})

@@ -1,4 +1,4 @@
-"""Product reports: best sellers, ABC classes, repeat buying, baskets and price response.
+"""Product reports: best sellers, ABC classes, repeat buying, baskets, prices and offers.
 
 Each first sums the lines per product, so what is ranked or fitted is bounded by the catalogue.
 """
@@ -76,11 +76,12 @@ def abc_classes(lines: DataFrame, a_percent: int = 70, b_percent: int = 90) -> D
 
 def repeat_rates(lines: DataFrame) -> DataFrame:
     """Per product, the cards that tried it, those that bought it on a second day, and how soon."""
-    purchases = lines.where("quantity > 0").select("jan_code", "card_number", sale_day().alias("day"))
+    # Even for a house card, the set holds no more than one entry per calendar day.
     days = (
-        purchases.dropna()
+        lines.where("quantity > 0")
+        .dropna(subset=["jan_code", "card_number", "transaction_date"])
         .groupBy("jan_code", "card_number")
-        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .agg(F.sort_array(F.collect_set(sale_day())).alias("days"))
     )
     trials = days.selectExpr("jan_code", "datediff(get(days, 1), days[0]) AS days_to_repeat")
     return trials.groupBy("jan_code").agg(
@@ -112,6 +113,33 @@ def price_elasticity(lines: DataFrame, min_weeks: int = 8) -> DataFrame:
     return fits.where(F.col("price_varies") & (F.col("weeks") >= min_weeks)).drop("price_varies")
 
 
+def promotion_lift(lines: DataFrame) -> DataFrame:
+    """Per product that was ever on offer, its units per selling day with and without an offer.
+
+    A selling day is a store and date on which the product was bought. It is an offer day if most of
+    its units went below their original price. ``markdown`` is the yen given up on those days.
+    """
+    saving = "greatest(try_multiply(try_subtract(original_price, unit_price), quantity), 0)"
+    selling_days = (
+        lines.where("quantity > 0")
+        .dropna(subset=["jan_code", "store_code", "transaction_date"])
+        .groupBy("jan_code", "store_code", sale_day())
+        .agg(
+            F.expr("sum(quantity) AS units"),
+            F.expr("sum(IF(unit_price < original_price, quantity, -quantity)) > 0 AS on_offer"),
+            F.expr(f"sum({saving}) AS markdown"),
+        )
+    )
+    products = selling_days.groupBy("jan_code").agg(
+        F.expr("count_if(on_offer) AS offer_days"),
+        F.expr("count_if(NOT on_offer) AS regular_days"),
+        F.expr("sum(markdown) FILTER (WHERE on_offer) AS markdown"),
+        F.expr("avg(units) FILTER (WHERE on_offer) AS offer_units"),
+        F.expr("avg(units) FILTER (WHERE NOT on_offer) AS regular_units"),
+    )
+    return products.where("offer_days > 0").selectExpr("*", "offer_units / regular_units AS lift")
+
+
 def pair_affinity(lines: DataFrame, min_baskets: int = 5) -> DataFrame:
     """The products that share at least ``min_baskets`` receipts, with confidence and lift."""
     contents, basket_count = _basket_contents(lines)

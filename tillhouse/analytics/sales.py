@@ -52,13 +52,17 @@ def store_daily_sales(lines: DataFrame) -> DataFrame:
     traded = (
         lines.dropna(subset=["store_code", "transaction_date"])
         .groupBy("store_code", sale_day().alias("day"))
-        .agg(total(line_amount()).alias("sales"), F.count_distinct("transaction_id").alias("receipts"))
+        .agg(
+            total(line_amount()).alias("sales"),
+            F.count_distinct("transaction_id").alias("receipts"),
+        )
     )
     days = (
         traded.groupBy("store_code", F.trunc("day", "month").alias("month"))
         .agg(F.expr("map_from_entries(collect_list((day, (sales, receipts)))) AS traded"))
         .selectExpr("*", "explode(sequence(month, last_day(month))) AS day")
-        .withColumns({name: F.expr(f"zeroifnull(traded[day].{name})") for name in ("sales", "receipts")})
+        .selectExpr("*", "traded[day].sales AS sales", "traded[day].receipts AS receipts")
+        .fillna(0, ["sales", "receipts"])
     )
     by_day = Window.orderBy(F.unix_date("day"))
     week = by_day.partitionBy("store_code").rangeBetween(-6, 0)
@@ -90,7 +94,8 @@ def category_rollup(lines: DataFrame) -> DataFrame:
     parent = [F.when(F.col("depth") > n + 1, F.col(code)) for n, code in enumerate(HIERARCHY[:-1])]
     parent_sales = F.sum("sales").over(Window.partitionBy("depth", *parent))
     share = F.when(F.col("depth") > 0, F.try_divide("sales", parent_sales)).alias("parent_share")
-    return levels.select("depth", *HIERARCHY, "line_count", "buyer_count", "sales", "discount", share)
+    measures = ["line_count", "buyer_count", "sales", "discount"]
+    return levels.select("depth", *HIERARCHY, *measures, share)
 
 
 def sales_by_demographics(lines: DataFrame, members: DataFrame, year: int) -> DataFrame:
@@ -115,6 +120,32 @@ def sales_by_demographics(lines: DataFrame, members: DataFrame, year: int) -> Da
     )
 
 
+def home_store_loyalty(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """Per store, what the members who call it home spend, and how much of that it keeps.
+
+    ``rival_store`` is the other store at which they spend most; ties go to the least code.
+    """
+    per_card = (
+        lines.dropna(subset=["card_number", "store_code"])
+        .groupBy("card_number", "store_code")
+        .agg(total(line_amount()).alias("sales"))
+    )
+    homes = card_holders(members).dropna(subset="home_store_id")
+    flows = (
+        per_card.join(homes, "card_number")
+        .groupBy("home_store_id", "store_code")
+        .agg(F.sum("sales").alias("sales"))
+    )
+    away = "FILTER (WHERE store_code != home_store_id)"
+    stores = flows.groupBy("home_store_id").agg(
+        F.expr("sum(sales) AS member_sales"),
+        F.expr("sum(IF(store_code = home_store_id, sales, 0)) AS home_sales"),
+        F.expr(f"max_by(store_code, (sales, ~store_code)) {away} AS rival_store"),
+        F.expr(f"max(sales) {away} AS rival_sales"),
+    )
+    return stores.withColumn("home_share", F.try_divide("home_sales", "member_sales"))
+
+
 def sales_by_rank_at_purchase(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly sales by the rank that the card's member held at the moment of purchase.
 

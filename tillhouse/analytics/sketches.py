@@ -34,8 +34,9 @@ def buyer_sketches(lines: DataFrame) -> DataFrame:
 
 def buyer_rollup(sketches: DataFrame) -> DataFrame:
     """Distinct buyers per month and store, month, store and in total, from the sketches alone."""
+    names = F.lit(["month_store", "month", "store", "total"])
     grains = sketches.cube("ym", "store_code").agg(
-        F.expr("array('month_store', 'month', 'store', 'total')[CAST(grouping_id() AS INT)] AS grain"),
+        names[F.grouping_id().cast("int")].alias("grain"),
         F.sum("line_count").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("buyer_estimate"),
     )
@@ -96,11 +97,13 @@ def store_overlap(lines: DataFrame) -> DataFrame:
         )
 
     pairs = side("a", "b").join(side("b", "a"), ["block_a", "block_b"]).where("store_a < store_b")
-    return pairs.selectExpr(
+    shared = F.theta_intersection("cards_a", "cards_b")
+    either = F.theta_union("cards_a", "cards_b", _THETA_LOG_ENTRIES)
+    return pairs.select(
         "store_a",
         "store_b",
-        "theta_sketch_estimate(theta_intersection(cards_a, cards_b)) AS shared_estimate",
-        f"theta_sketch_estimate(theta_union(cards_a, cards_b, {_THETA_LOG_ENTRIES})) AS union_estimate",
+        F.theta_sketch_estimate(shared).alias("shared_estimate"),
+        F.theta_sketch_estimate(either).alias("union_estimate"),
     )
 
 

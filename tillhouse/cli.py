@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,10 @@ from tillhouse.analytics.marts import MARTS
 from tillhouse.functions.dates import previous_day
 from tillhouse.functions.sql_helpers import register_sql_functions
 from tillhouse.operators.history import select_versions
-from tillhouse.plans import bronze, nightly
+from tillhouse.plans import bronze, models, nightly
+from tillhouse.plans.silver import publish_strictly
 from tillhouse.quality.assertions import ERROR, outcome_table, overall_status
-from tillhouse.quality.monitoring import freshness
+from tillhouse.quality.monitoring import freshness, layer_counts
 from tillhouse.quality.reconcile import SilverPaths, mart_differences
 from tillhouse.quality.suite import SUITE, check_tables
 from tillhouse.queries.catalog import QUERIES
@@ -23,6 +25,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.warehouse import MEMBER_HISTORY, TABLES, Warehouse
 from tillhouse.streaming.ingest import ingest_counts, ingest_landing
+from tillhouse.streaming.live import update_live_tables
 
 Arguments = argparse.Namespace
 
@@ -38,10 +41,12 @@ _OPTIONS: dict[str, dict] = {
     "--path": dict(choices=["stream", "batch"], default="stream"),
     "--table": dict(action="append", choices=list(SUITE), help="check only this table"),
     "--member": dict(help="a member id"),
-    "--open-only": dict(action="store_true"),
-    "--keep-versions": dict(type=int, default=7),
+    "--open-only": dict(action="store_true", help="leave out the closed versions"),
+    "--keep-versions": dict(type=int, default=7, help="how many table versions stay readable"),
+    "--max-folders": dict(type=int, default=16, help="how many folders a partition may have"),
     "--rows": dict(type=int, default=50, help="how many rows to print"),
-    "--archive": dict(required=True, help="the folder with the archive's tables"),
+    "--data": dict(required=True, help="a warehouse's root folder, or an archive"),
+    "--every": dict(help="keep running, and look for new files at an interval such as '1 minute'"),
     "--output": dict(help="write the result to this new Parquet folder instead of printing it"),
     "mart": dict(choices=list(MARTS)),
     "name": dict(choices=list(QUERIES), metavar="QUERY"),
@@ -51,7 +56,8 @@ _OPTIONS: dict[str, dict] = {
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    args.spark = build_session()
+    if args.run is not _queries:
+        args.spark = build_session()
     if "warehouse" in args:
         args.warehouse = Warehouse(args.spark, args.warehouse)
     if "landing" in args:
@@ -63,7 +69,7 @@ def _initial_load(args: Arguments) -> bool:
     """Create the tables and bring the first export, by default the earliest, through all layers."""
     day = args.day or min(args.landing.days(), default=previous_day(args.now))
     loads = nightly.run_initial_load(args.warehouse, args.landing, day, args.now)
-    _show(nightly.layer_counts(args.warehouse))
+    _show(layer_counts(args.warehouse))
     return _report_loads(loads)
 
 
@@ -85,7 +91,7 @@ def _load(args: Arguments) -> bool:
 
 def _ingest(args: Arguments) -> bool:
     """Append every export file not yet seen to Bronze, and quarantine malformed lines."""
-    ingest_landing(args.warehouse, args.landing)
+    ingest_landing(args.warehouse, args.landing, every=args.every)
     return _show(ingest_counts(args.warehouse).orderBy("load_date", ascending=False), args.rows)
 
 
@@ -99,9 +105,33 @@ def _batch_night(args: Arguments) -> bool:
     results = nightly.run_batch_night(
         args.warehouse, args.landing, args.day, args.now, args.full_refresh
     )
-    for result in results:
-        print(f"{result.model}: {result.status}")
-    return all(result.status not in (ERROR, nightly.SKIPPED) for result in results)
+    return _report_models(results)
+
+
+def _merge(args: Arguments) -> bool:
+    """Bring the stream path up to date with Bronze, for instance after a backfill."""
+    refreshed = nightly.advance_stream_path(args.warehouse)
+    print(f"refreshed: {', '.join(refreshed) or 'nothing'}")
+    return _show(layer_counts(args.warehouse))
+
+
+def _build(args: Arguments) -> bool:
+    """Build and assert the batch path's models from Bronze as it stands."""
+    return _report_models(models.build_models(args.warehouse, args.now, args.full_refresh))
+
+
+def _strict_refresh(args: Arguments) -> bool:
+    """Rebuild the batch path's Silver, but refuse any table that has an unfit value."""
+    gate = publish_strictly(args.warehouse.batch, _bronze_tables(args.warehouse))
+    print(f"refused: {', '.join(gate.refused) or 'nothing'}")
+    return _show(gate.faults, args.rows) and not gate.refused
+
+
+def _live(args: Arguments) -> bool:
+    """Update line versions, hourly sales, trips, unknown cards and rank changes from Bronze."""
+    for table in update_live_tables(args.warehouse):
+        print(f"{table.path}: version {table.version}")
+    return True
 
 
 def _files(args: Arguments) -> bool:
@@ -111,16 +141,15 @@ def _files(args: Arguments) -> bool:
 
 def _check(args: Arguments) -> bool:
     """Run the assertions on one path's Silver and Gold."""
-    models = nightly.stored_models(args.warehouse, getattr(args.warehouse, args.path))
-    outcomes = check_tables(models, args.table, args.now)
+    stored = models.stored_models(getattr(args.warehouse, args.path))
+    outcomes = check_tables(stored, args.table, args.now)
     _show(outcome_table(args.spark, outcomes), len(outcomes))
     return overall_status(outcomes) != ERROR
 
 
 def _freshness(args: Arguments) -> bool:
     """Grade the age of each Bronze table's last load."""
-    loads = {name: args.warehouse.bronze(c).read() for name, c in COLLECTIONS.items()}
-    grades = freshness(loads, args.now and [args.now]).collect()
+    grades = freshness(_bronze_tables(args.warehouse), args.now and [args.now]).collect()
     for grade in grades:
         age = "never loaded" if grade.age_hours is None else f"{grade.age_hours:.1f} hours old"
         print(f"{grade.table_name}: {grade.status}, {age}")
@@ -162,6 +191,12 @@ def _sql(args: Arguments) -> bool:
     return _deliver(args.spark.sql(args.statement), args)
 
 
+def _compact(args: Arguments) -> bool:
+    """Merge the small files that nightly appends leave in Silver, history and the logs."""
+    print(f"compacted: {', '.join(args.warehouse.compact(args.max_folders)) or 'nothing'}")
+    return True
+
+
 def _superseded(args: Arguments) -> bool:
     """List the data files that a retention job may expire."""
     for name in TABLES:
@@ -171,8 +206,19 @@ def _superseded(args: Arguments) -> bool:
 
 
 def _query(args: Arguments) -> bool:
-    """Run a report, or replay a job, on an archive."""
-    return _deliver(QUERIES[args.name](args.spark, args.archive), args)
+    """Run a report, or replay a job, on a warehouse or an archive."""
+    query = QUERIES[args.name]
+    if args.day and "day" not in signature(query).parameters:
+        raise SystemExit(f"{args.name} does not depend on a day")
+    options = {"day": args.day} if args.day else {}
+    return _deliver(query(args.spark, args.data, **options), args)
+
+
+def _queries(args: Arguments) -> bool:
+    """List the queries and what each returns."""
+    for name, query in QUERIES.items():
+        print(f"{name:32}{query.__doc__}")
+    return True
 
 
 _LOADING = ("--warehouse", "--landing", "--day", "--now")
@@ -183,7 +229,11 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], bool], tuple[str, ...]]] = {
     "batch-night": (_batch_night, (*_LOADING, "--full-refresh")),
     "load-day": (_load_day, _LOADING),
     "load": (_load, (*_LOADING, "--collection", "--load-type", "--target")),
-    "ingest": (_ingest, ("--warehouse", "--landing", "--rows")),
+    "ingest": (_ingest, ("--warehouse", "--landing", "--every", "--rows")),
+    "merge": (_merge, ("--warehouse",)),
+    "build": (_build, ("--warehouse", "--now", "--full-refresh")),
+    "strict-refresh": (_strict_refresh, ("--warehouse", "--rows")),
+    "live": (_live, ("--warehouse",)),
     "files": (_files, ("--landing", "--day", "--rows")),
     "check": (_check, ("--warehouse", "--path", "--table", "--now")),
     "freshness": (_freshness, ("--warehouse", "--now")),
@@ -191,8 +241,10 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], bool], tuple[str, ...]]] = {
     "mart": (_mart, ("mart", "--warehouse", "--path", "--rows")),
     "history": (_history, ("--warehouse", "--member", "--open-only", "--rows")),
     "sql": (_sql, ("statement", "--warehouse", "--output", "--rows")),
+    "compact": (_compact, ("--warehouse", "--max-folders")),
     "superseded": (_superseded, ("--warehouse", "--keep-versions")),
-    "query": (_query, ("name", "--archive", "--output", "--rows")),
+    "query": (_query, ("name", "--data", "--day", "--output", "--rows")),
+    "queries": (_queries, ()),
 }
 
 
@@ -213,6 +265,16 @@ def _report_loads(results: Sequence[bronze.LoadResult]) -> bool:
     return all(result.succeeded for result in results)
 
 
+def _report_models(results: Sequence[models.ModelResult]) -> bool:
+    for result in results:
+        print(f"{result.model}: {result.status}")
+    return all(result.status not in (ERROR, models.SKIPPED) for result in results)
+
+
+def _bronze_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {name: warehouse.bronze(collection).read() for name, collection in COLLECTIONS.items()}
+
+
 def _deliver(rows: DataFrame, args: Arguments) -> bool:
     if not args.output:
         return _show(rows, args.rows)

@@ -43,6 +43,11 @@ def run_time(day: date) -> datetime:
     return due.astimezone(UTC)
 
 
+def start_of_day(day: date) -> datetime:
+    """The instant at which a business day begins."""
+    return datetime.combine(day, time(), ZoneInfo(BUSINESS_ZONE))
+
+
 def wall_time(now: datetime | None = None) -> Column:
     """An instant as a business wall time, for comparison with typed time columns."""
     local = resolve_now(now).astimezone(ZoneInfo(BUSINESS_ZONE)).replace(tzinfo=None)

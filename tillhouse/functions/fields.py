@@ -20,8 +20,8 @@ from tillhouse.schemas import Field
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 # The exponent is there because the JSON reader respells large and small fractions as 1.25E7.
-_DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+(E-?[0-9]+)?)?\z"
-_UTC_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z"
+_DECIMAL_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+(?:E-?[0-9]+)?)?\z"
+_UTC_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z\z"
 
 
 def is_blank(line: str) -> Column:
@@ -61,7 +61,7 @@ def value_sql(field: Field, parsed: str, document: str) -> str:
 
 
 def fault_sql(field: Field, parsed: str, document: str) -> str:
-    """SQL that explains a null value: ``too_long``, ``not_convertible``, or null if it is absent."""
+    """SQL that explains a null value: ``too_long``, ``not_convertible``, or null if absent."""
     text = _leaf_sql(field, parsed)
     reason = "'not_convertible'"
     if field.kind.sql_type == "string":
@@ -76,19 +76,16 @@ def document_field(document: str, field: Field) -> Column:
 
 def local_time_sql(text: str) -> str:
     """SQL that reads an ISO time in UTC as a business wall time."""
-    moment = f"try_cast(trim(TRAILING 'Z' FROM {text}) AS TIMESTAMP_NTZ)"
+    moment = f"try_cast(substring_index({text}, 'Z', 1) AS TIMESTAMP_NTZ)"
     local = f"convert_timezone('UTC', '{BUSINESS_ZONE}', {moment})"
     return f"IF({text} RLIKE r'{_UTC_TIME}', {local}, NULL)"
 
 
 def _integer_sql(text: str) -> str:
-    # Plainly spelled integers skip the pattern; DECIMAL rounds the rest half away from zero.
-    plain = f"try_cast({text} AS BIGINT)"
+    # DECIMAL rounds a fraction half away from zero.
     rounded = f"try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT)"
-    return (
-        f"CASE WHEN CAST({plain} AS STRING) = {text} THEN {plain} "
-        f"WHEN {text} RLIKE r'{_DECIMAL_NUMBER}' THEN {rounded} END"
-    )
+    integer = f"IF(contains({text}, '.'), {rounded}, try_cast({text} AS BIGINT))"
+    return f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', {integer}, NULL)"
 
 
 def _double_sql(text: str) -> str:

@@ -40,7 +40,8 @@ def forecast_store_sales(lines: DataFrame, start: date, days: int = 14) -> DataF
         .where("opened < 0")
     )
     first = f"least(greatest(opened, -{history_days}), -7)"
-    calendar = stores.selectExpr("*", f"explode(sequence({first}, {days - 1})) AS offset").selectExpr(
+    every_day = f"explode(sequence({first}, {days - 1})) AS offset"
+    calendar = stores.selectExpr("*", every_day).selectExpr(
         "store_code", "offset", "pmod(offset, 7) AS weekday", "zeroifnull(traded[offset]) AS sales"
     )
     weekdays = calendar.groupBy("store_code", "weekday").agg(
@@ -51,7 +52,8 @@ def forecast_store_sales(lines: DataFrame, start: date, days: int = 14) -> DataF
     return (
         _with_forecast(weekdays)
         .select("*", F.inline("ahead"))
-        .select("store_code", F.date_add(F.lit(start), "offset").alias("day"), "actual", "naive", "forecast")
+        .withColumn("day", F.date_add(F.lit(start), "offset"))
+        .select("store_code", "day", "actual", "naive", "forecast")
     )
 
 
@@ -61,4 +63,5 @@ def _with_forecast(weekdays: DataFrame) -> DataFrame:
     chain = Window.partitionBy("weekday")
     factor = F.zeroifnull(F.try_divide(F.sum("typical").over(chain), F.sum("level").over(chain)))
     own, pooled = F.col("typical"), F.col("level") * factor
-    return levelled.withColumn("forecast", OWN_PATTERN_WEIGHT * own + (1 - OWN_PATTERN_WEIGHT) * pooled)
+    blend = OWN_PATTERN_WEIGHT * own + (1 - OWN_PATTERN_WEIGHT) * pooled
+    return levelled.withColumn("forecast", blend)

@@ -48,7 +48,8 @@ def _learn_probability(past: DataFrame) -> Column:
         array_to_vector(F.array(*features)).alias("features"), F.expr("DOUBLE(lapsed) AS label")
     )
     model = LogisticRegression(regParam=0.001, tol=1e-4, maxIter=50).fit(training)
-    terms = (feature * weight for feature, weight in zip(features, model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(features, weights, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

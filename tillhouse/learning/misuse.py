@@ -35,7 +35,7 @@ def misuse_scores(lines: DataFrame, members: DataFrame) -> DataFrame:
     cards = materialize(_card_signals(lines).join(holders, "card_number", "left"))
 
     excesses = F.array(*_excesses(cards))
-    length = F.sqrt(F.aggregate(excesses, F.lit(0.0), lambda so_far, e: so_far + e.excess * e.excess))
+    length = F.aggregate(excesses.excess, F.lit(0.0), F.hypot)
     strongest = F.array_max(excesses)
     scored = cards.select(
         "card_number",
@@ -52,7 +52,8 @@ def misuse_scores(lines: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _card_signals(lines: DataFrame) -> DataFrame:
-    checkouts = receipts(lines, "card_number", "store_code", "receipt_time", "sales", "points", "has_return")
+    header = ("card_number", "store_code", "receipt_time")
+    checkouts = receipts(lines, *header, "sales", "points", "has_return")
     days = (
         checkouts.dropna(subset="card_number")
         .groupBy("card_number", F.to_date("receipt_time").alias("day"))
@@ -78,10 +79,11 @@ def _card_signals(lines: DataFrame) -> DataFrame:
 
 def _excesses(cards: DataFrame) -> list[Column]:
     """Per signal, by how many spreads a card lies above the median card."""
-    norms = cards.agg(*[F.percentile_approx(F.log1p(name), [0.5, 0.9]).alias(name) for name in SIGNALS])
+    norms = cards.agg(*[F.percentile_approx(F.log1p(name), [0.5, 0.9]) for name in SIGNALS]).first()
     excesses = []
-    for name, quantiles in norms.first().asDict().items():
+    for name, quantiles in zip(SIGNALS, norms, strict=True):
         median, high = quantiles or (0.0, 0.0)
-        excess = F.greatest((F.log1p(name) - median) / max(high - median, SIGNALS[name]), F.lit(0.0))
+        spread = max(high - median, SIGNALS[name])
+        excess = F.greatest((F.log1p(name) - median) / spread, F.lit(0.0))
         excesses.append(F.struct(excess.alias("excess"), F.lit(name).alias("signal")))
     return excesses

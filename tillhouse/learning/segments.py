@@ -14,7 +14,7 @@ _SEEDS = range(5)
 
 
 def segment_cards(lines: DataFrame, segments: int = 6) -> DataFrame:
-    """Each card's ``spend``, its ``segment``, and its squared ``distance`` from that segment's mean."""
+    """Each card's ``spend``, ``segment``, and squared ``distance`` from that segment's mean."""
     profiles = _profiles(lines)
     # A run of k-means can end with an empty segment; it is then repeated from another start.
     for seed in _SEEDS:
@@ -29,20 +29,20 @@ def segment_cards(lines: DataFrame, segments: int = 6) -> DataFrame:
 
 
 def _profiles(lines: DataFrame) -> DataFrame:
-    """Each card's shares of its positive department sums; a null department is one of its own."""
+    """Each card's shares of its positive department sums, as an array over all departments."""
     cards = materialize(
-        lines.dropna(subset="card_number")
-        .groupBy("card_number", F.expr("coalesce(CAST(department_code AS STRING), '') AS department"))
+        lines.dropna(subset=["card_number", "department_code"])
+        .groupBy("card_number", "department_code")
         .agg(F.sum(line_amount()).alias("spend"))
         .where("spend > 0")
         .groupBy("card_number")
         .agg(
-            F.expr("map_from_entries(collect_list((department, spend))) AS spends"),
+            F.expr("map_from_entries(collect_list((department_code, spend))) AS spends"),
             F.sum("spend").alias("spend"),
         )
     )
     departments = cards.select(F.explode(F.map_keys("spends"))).distinct().collect()
-    axes = F.lit(sorted(department for (department,) in departments)).cast("array<string>")
+    axes = F.lit(sorted(department for (department,) in departments)).cast("array<bigint>")
     profile = F.transform(axes, lambda axis: F.zeroifnull(F.col("spends")[axis]) / F.col("spend"))
     return cards.select("card_number", "spend", profile.alias("profile"))
 

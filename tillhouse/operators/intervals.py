@@ -52,7 +52,7 @@ def _overlapping_timeline(versions: DataFrame, key: str, owner: str, value: str)
     # Of the whole blocks of a size within a span, only those at its edges can lack their sibling.
     blocks = (
         spans.selectExpr("*", _EACH_LEVEL)
-        .selectExpr("*", "shiftright(lo - 1, level) + 1 AS head", "shiftright(hi, level) - 1 AS tail")
+        .selectExpr("*", "((lo - 1) >> level) + 1 AS head", "(hi >> level) - 1 AS tail")
         .where("head <= tail")
         .selectExpr(key, "level", "lo", owner, value, "stack(2, head, 1, tail, 0) AS (block, odd)")
         .where("(block & 1) = odd")
@@ -65,7 +65,7 @@ def _overlapping_timeline(versions: DataFrame, key: str, owner: str, value: str)
     found = (
         boundaries.withColumn("tick", _tick("time"))
         .selectExpr("*", _EACH_LEVEL)
-        .selectExpr("*", "shiftright(tick, level) AS block")
+        .selectExpr("*", "tick >> level AS block")
         .join(materialize(best), [key, "level", "block"])
     )
     # A boundary that lies in no block still needs its row, to end the value before it.

@@ -31,7 +31,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     set_aside = F.col("basket").isin(largest)
 
     items = contents.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.collect_list(F.when(set_aside, F.col("basket"))).alias("large")
+        F.count("*").alias("baskets"),
+        F.collect_list(F.when(set_aside, F.col("basket"))).alias("large"),
     )
     items = materialize(items.where(f"baskets >= {min_baskets}"))
 

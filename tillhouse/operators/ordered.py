@@ -24,7 +24,11 @@ def with_running_totals(
 
 
 def as_of_join(
-    probes: DataFrame, timeline: DataFrame, key: Sequence[str], time: str, tiebreak: Sequence[str] = ()
+    probes: DataFrame,
+    timeline: DataFrame,
+    key: Sequence[str],
+    time: str,
+    tiebreak: Sequence[str] = (),
 ) -> DataFrame:
     """Give each probe its key's latest ``timeline`` row at or before its own ``time``.
 
@@ -38,7 +42,8 @@ def as_of_join(
     known = timeline.dropna(subset=[*key, time])
     # With the time as its first field, the greatest struct so far is the latest row.
     details = [time, *[name for name in timeline.columns if name not in (*key, time)]]
-    events = known.select(*key, time, F.struct(*details).alias("_row"), F.lit(False).alias("_probe"))
+    row = F.struct(*details).alias("_row")
+    events = known.select(*key, time, row, F.lit(False).alias("_probe"))
     both = probes.withColumn("_probe", F.lit(True)).unionByName(events, allowMissingColumns=True)
 
     running = _running(both, key, [time, "_probe", *tiebreak], {"matched": "_row"}, F.max)

@@ -44,5 +44,5 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """
     batches = rows.selectExpr("*", f"explode(sequence({copies}, 1, -{_COPIES_PER_ROW})) AS _left")
     spread = batches.repartition(*batches.columns)
-    repeated = spread.selectExpr("*", f"explode(sequence(1, least(_left, {_COPIES_PER_ROW}))) AS _n")
-    return repeated.drop(copies, "_left", "_n")
+    each_copy = f"explode(sequence(1, least(_left, {_COPIES_PER_ROW}))) AS _n"
+    return spread.selectExpr("*", each_copy).drop(copies, "_left", "_n")

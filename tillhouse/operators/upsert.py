@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 class UpsertRule:
     """How source rows meet target rows. Nothing is ever deleted, and a null key matches nothing.
 
-    ``update_if`` and ``insert_if`` are SQL conditions on ``source`` and ``target``, for matched and
-    unmatched rows. ``update_columns`` limits what an update overwrites, nulls included.
+    The conditions are SQL over ``source`` and ``target``, as in a MERGE statement. ``match_if``
+    pairs rows, by default those with equal keys. ``update_if`` and ``insert_if`` accept matched
+    and unmatched rows. ``update_columns`` limits what an update overwrites, nulls included.
     """
 
     key: str
     update_if: str = "true"
     insert_if: str = "true"
     update_columns: Sequence[str] | None = None
+    match_if: str | None = None
 
     @classmethod
-    def newer(cls, key: str, version: str = "updated_at", insert_if: str = "true") -> UpsertRule:
+    def newer(cls, key: str, version: str = "updated_at", **conditions: str) -> UpsertRule:
         """Update only to a strictly greater version; a null on either side keeps the target."""
-        return cls(key, f"source.{version} > target.{version}", insert_if)
+        return cls(key, update_if=f"source.{version} > target.{version}", **conditions)
 
 
 def accepted_changes(
@@ -38,38 +40,37 @@ def accepted_changes(
     """The rows that the upsert writes. The rule must accept at most one per non-null key.
 
     ``is_update`` tells whether a row replaces one of the target, and ``old_partition`` where that
-    one lies. ``source`` is read twice.
+    one lies.
     """
     key, columns = rule.key, target.columns
     overwritten = set(columns if rule.update_columns is None else rule.update_columns)
     if unknown := overwritten - set(columns):
         raise ValueError(f"the target has no columns {sorted(unknown)}")
 
-    # An outer join cannot broadcast its preserved side. The semi join can, whenever the batch is
-    # small enough, and then the target is never shuffled.
-    matched = target.join(source.select(key), key, "left_semi")
-    pairs = source.alias("source").join(
-        matched.alias("target"), F.expr(f"source.{key} = target.{key}"), "left"
-    )
     is_update = f"target.{key} IS NOT NULL"
+    match = F.expr(rule.match_if or f"source.{key} = target.{key}")
+    pairs = source.alias("source").join(target.alias("target").where(is_update), match, "left")
+
+    def written(name: str) -> str:
+        if name in overwritten:
+            return f"source.{name}"
+        return f"IF({is_update}, target.{name}, source.{name}) AS {name}"
+
+    old_partition = f"target.{partition_by}" if partition_by else "NULL"
     return pairs.where(f"IF({is_update}, {rule.update_if}, {rule.insert_if})").selectExpr(
-        *[
-            f"source.{name}" if name in overwritten
-            else f"IF({is_update}, target.{name}, source.{name}) AS {name}"
-            for name in columns
-        ],
+        *map(written, columns),
         f"{is_update} AS is_update",
-        f"CAST({f'target.{partition_by}' if partition_by else 'NULL'} AS STRING) AS old_partition",
+        f"CAST({old_partition} AS STRING) AS old_partition",
     )
 
 
-def unchanged_rows(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The target rows that ``changes`` does not replace."""
-    return target.join(changes.where("is_update").select(key), key, "left_anti")
+def replaced_keys(changes: DataFrame, key: str) -> DataFrame:
+    """The keys of the target rows that ``accepted_changes`` replaces."""
+    return changes.where("is_update").select(key)
 
 
 def upsert(target: DataFrame, source: DataFrame, rule: UpsertRule) -> DataFrame:
     """``target`` after the upsert."""
     changes = accepted_changes(target, source, rule)
-    written = changes.selectExpr(*target.columns)
-    return written.unionByName(unchanged_rows(target, changes, rule.key))
+    kept = target.join(replaced_keys(changes, rule.key), rule.key, "left_anti")
+    return changes.selectExpr(*target.columns).unionByName(kept)

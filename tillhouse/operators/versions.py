@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import from_micros
 from tillhouse.operators.conform import DOCUMENT_HASH, conform
+from tillhouse.operators.upsert import UpsertRule
 from tillhouse.schemas import Collection
 
 
@@ -115,37 +116,60 @@ def with_merge_outcome(winners: DataFrame, key: str) -> DataFrame:
 
     Only a strictly greater ``updated_at`` replaces a row, so one stored without it stays for good.
     """
-    earlier = Window.partitionBy(key).orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+    in_turn = Window.partitionBy(key).orderBy("loaded_at")
+    earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+    is_first = F.count("*").over(earlier) == 0
     replaceable = F.first("updated_at").over(earlier).isNotNull()
     newer = F.col("updated_at") > F.max("updated_at").over(earlier)
-    outcome = F.when(F.count("*").over(earlier) == 0, "inserted").when(replaceable & newer, "updated")
-    return winners.withColumn("outcome", outcome.otherwise("ignored"))
+    outcome = F.when(is_first, "inserted").when(replaceable & newer, "updated").otherwise("ignored")
+    return winners.withColumn("outcome", outcome)
 
 
-def merge_candidates(keyed: DataFrame, key: str) -> DataFrame:
-    """Reduce any number of loads to the versions that can stand once all are merged in turn.
+def merge_candidates(versions: DataFrame, key: str, in_turn: bool = True) -> DataFrame:
+    """Reduce any number of loads to the versions that can stand once all are merged.
 
     Against a stored row, only a key's newest version has a chance. Without one, the newest stands
-    too, unless the key first arrives without an update time: nothing can replace that version.
-    ``stands_alone`` marks the one candidate per key that stands if no row is stored.
+    too, unless the loads count ``in_turn`` and the key first arrives without an update time:
+    nothing can replace that version. ``stands_alone`` marks the candidate that stands if no row is
+    stored. Every keyless row stands, repeats included. Merge the result by ``candidate_rule``.
+
+    Rows are shuffled by ``slot``, which is their key if they have one. Keyless rows get theirs from
+    their content and input partition, so they stay spread out however many there are.
     """
+    keyless_slot = f"concat_ws(':', spark_partition_id(), {DOCUMENT_HASH}, xxhash64(*))"
+    slot = f"coalesce(concat('#', {key}), {keyless_slot}) AS slot"
     newness = f"(updated_at, -unix_micros(loaded_at), ~{DOCUMENT_HASH})"
     arrival = f"(loaded_at, {DOCUMENT_HASH})"
-    keys = keyed.groupBy(key).agg(
-        F.expr(f"max_by(struct(*), {newness}) AS newest"),
-        F.expr(f"min_by(struct(*), {arrival}) FILTER (WHERE updated_at IS NULL) AS undated"),
-        F.expr("min(loaded_at) FILTER (WHERE updated_at IS NOT NULL) AS dated_since"),
+    slots = (
+        versions.selectExpr("*", "struct(*) AS version", slot)
+        .groupBy("slot")
+        .agg(
+            F.expr(f"max_by(version, {newness}) AS newest"),
+            F.expr(f"min_by(version, {arrival}) FILTER (WHERE updated_at IS NULL) AS undated"),
+            F.expr("min(loaded_at) FILTER (WHERE updated_at IS NOT NULL) AS dated_since"),
+            F.expr(f"count_if({key} IS NULL) AS keyless"),
+        )
+    )
+    undated_first = f"{in_turn} AND undated.loaded_at < dated_since"
+    each = f"explode(sequence(1, IF({undated_first}, 2, greatest(keyless, 1)))) AS n"
+    candidates = slots.selectExpr("*", each).selectExpr(
+        f"IF(n = 1 AND {undated_first}, undated, newest) AS version",
+        "n = 1 OR keyless > 0 AS stands_alone",
+        "slot",
+    )
+    return candidates.selectExpr("version.*", "stands_alone", "slot")
+
+
+def candidate_rule(key: str) -> UpsertRule:
+    """The upsert for ``merge_candidates``. Matching on the slot saves shuffling them again."""
+    return UpsertRule.newer(
+        key, insert_if="source.stands_alone", match_if=f"source.slot = concat('#', target.{key})"
     )
-    candidates = "IF(undated.loaded_at < dated_since, array(undated, newest), array(newest))"
-    listed = keys.selectExpr(f"posexplode({candidates}) AS (position, version)")
-    return listed.selectExpr("version.*", "position = 0 AS stands_alone")
 
 
 def merged_rows(versions: DataFrame, key: str) -> DataFrame:
-    """What merging all loads in turn leaves in an empty table. ``versions`` is read twice."""
-    candidates = merge_candidates(versions.where(F.isnotnull(key)), key)
-    standing = candidates.where("stands_alone").drop("stands_alone")
-    return standing.unionByName(versions.where(F.isnull(key)))
+    """What merging all loads in turn leaves in an empty table."""
+    return merge_candidates(versions, key).where("stands_alone").drop("stands_alone", "slot")
 
 
 def overlay_loads(keyed: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,8 +13,15 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Offer a function that starts a step. The ``with`` block ends when all steps have."""
+    with ThreadPoolExecutor() as pool:
+        yield lambda step: pool.submit(inheritable_thread_target(spark)(step))
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run every step to its end, then return their results in order or raise the first failure."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    with side_by_side(spark) as start:
+        running = [start(step) for step in steps]
     return [step.result() for step in running]

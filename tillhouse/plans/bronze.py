@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future
+from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import from_micros, resolve_now
 from tillhouse.functions.fields import is_json_value
+from tillhouse.parallel import run_together, side_by_side
 from tillhouse.schemas import COLLECTIONS
 from tillhouse.sources.landing import LandingFolder, export_path
-from tillhouse.sources.scratch import literal_rows
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import LOAD_LOG, Warehouse
 
@@ -25,29 +29,54 @@ class LoadRefused(Exception):
 
 
 @dataclass(frozen=True)
-class LoadResult:
-    """One attempt to load a file, as the load log records it."""
+class LoadRequest:
+    """Which export to load and how. An operator's request may lack any of its first three parts."""
 
     collection_name: str | None
     load_type: str | None
-    load_date: date | None
-    status: str
-    executed_at: datetime
+    day: date | None
+    now: datetime
+    call_id: int | None = None
+
+
+@dataclass(frozen=True)
+class LoadResult:
+    """How a request ended: the rows that it wrote, the table's size afterwards, and any failure."""
+
+    request: LoadRequest
     rows_loaded: int
     table_rows: int | None
-    error: str | None
-    call_id: int | None
+    failure: Exception | None
 
     @property
     def succeeded(self) -> bool:
-        return self.status == "SUCCESS"
+        return self.failure is None
+
+    @property
+    def status(self) -> str:
+        return "SUCCESS" if self.succeeded else "FAILED"
+
+    @property
+    def error(self) -> str | None:
+        """Why the load failed. Spark's own messages may quote a document, so they are left out."""
+        if isinstance(self.failure, LoadRefused):
+            return str(self.failure)
+        return None if self.succeeded else type(self.failure).__name__
 
     @property
     def message(self) -> str | None:
         """The confirmation for the operator; None after a failure or without a load type."""
-        if not self.succeeded or self.load_type is None:
+        asked = self.request
+        if not self.succeeded or asked.load_type is None:
             return None
-        return f"OK: {self.collection_name} ({self.load_type}) for {self.load_date}"
+        return f"OK: {asked.collection_name} ({asked.load_type}) for {asked.day}"
+
+    def log_entry(self) -> tuple:
+        """The attempt as a row of the load log."""
+        asked = self.request
+        attempt = (asked.collection_name, asked.load_type, asked.day, self.status, asked.now)
+        sizes = (self.rows_loaded, self.table_rows)
+        return (*attempt, *sizes, self.error, asked.call_id, self.message)
 
 
 def load_collection(
@@ -58,7 +87,6 @@ def load_collection(
     day: date | None,
     target: Table | None = None,
     now: datetime | None = None,
-    call_id: int | None = None,
 ) -> LoadResult:
     """Load one collection's export of one day into ``target``, by default its Bronze table.
 
@@ -66,25 +94,10 @@ def load_collection(
     day, which makes retries safe. A missing file or a malformed line fails the load and leaves the
     table as it was. Any other error is logged as a failure too, and then raised.
     """
-    now = resolve_now(now)
-    if target is None and collection_name in COLLECTIONS:
-        target = warehouse.bronze(COLLECTIONS[collection_name])
-
-    def logged(status: str, rows: int = 0, error: str | None = None) -> LoadResult:
-        size = target and target.read().count()
-        result = LoadResult(collection_name, load_type, day, status, now, rows, size, error, call_id)
-        log = warehouse.table(LOAD_LOG)
-        log.append(literal_rows(log.spark, [(*astuple(result), result.message)], log.schema))
-        return result
-
-    try:
-        rows_loaded = _copy_export(landing, collection_name, day, target, load_type == FULL, now)
-    except LoadRefused as refusal:
-        return logged("FAILED", error=str(refusal))
-    except Exception as failure:
-        logged("FAILED", error=type(failure).__name__)
-        raise
-    return logged("SUCCESS", rows_loaded)
+    request = LoadRequest(collection_name, load_type, day, resolve_now(now))
+    result = _attempt(landing, request, target or _own_table(warehouse, collection_name))
+    _record(warehouse, [result])
+    return result
 
 
 def load_all(
@@ -92,34 +105,40 @@ def load_all(
 ) -> list[LoadResult]:
     """Load a day's members in full, then append its transactions and summaries.
 
-    The first failure ends the day, so the last result tells whether the day is complete.
+    The first failure ends the day, so the last result tells whether the day is complete. The files
+    are read side by side, but each is published only once those before it have been.
     """
-    results = []
-    for name, collection in COLLECTIONS.items():
-        load_type = FULL if collection.full_export else DAILY
-        results.append(load_collection(warehouse, landing, name, load_type, day, now=now))
-        if not results[-1].succeeded:
-            break
+    now = resolve_now(now)
+    attempts: list[Future[LoadResult]] = []
+    with side_by_side(warehouse.spark) as start:
+        for name, collection in COLLECTIONS.items():
+            request = LoadRequest(name, FULL if collection.full_export else DAILY, day, now)
+            in_turn = partial(_all_succeed, tuple(attempts))
+            table = warehouse.bronze(collection)
+            attempts.append(start(partial(_attempt, landing, request, table, in_turn)))
+    results = [attempt.result() for n, attempt in enumerate(attempts) if _all_succeed(attempts[:n])]
+    _record(warehouse, results)
     return results
 
 
 def serve_load_calls(warehouse: Warehouse, landing: LandingFolder, calls: DataFrame) -> None:
-    """Carry out operators' load requests in the order in which they were made."""
-    queue = calls.withColumn("called_at", F.unix_micros("called_at")).orderBy("called_at", "call_id")
-    for call in queue.collect():
-        load_collection(
-            warehouse,
-            landing,
-            call.collection_name,
-            call.load_type,
-            call.load_date,
-            now=from_micros(call.called_at),
-            call_id=call.call_id,
-        )
+    """Carry out operators' requests: each table's in the order in which they were made."""
+    queues: dict[Table | None, list[LoadRequest]] = {}
+    timed = calls.withColumn("called_at", F.unix_micros("called_at"))
+    for call in sorted(timed.collect(), key=lambda call: (call.called_at, call.call_id)):
+        name, now = call.collection_name, from_micros(call.called_at)
+        request = LoadRequest(name, call.load_type, call.load_date, now, call.call_id)
+        queues.setdefault(_own_table(warehouse, name), []).append(request)
+
+    def serve(table: Table | None) -> list[LoadResult]:
+        return [_attempt(landing, request, table) for request in queues[table]]
+
+    served = run_together(warehouse.spark, [partial(serve, table) for table in queues])
+    _record(warehouse, list(chain(*served)))
 
 
 def stamp_load(lines: DataFrame, day: date, now: datetime) -> DataFrame:
-    """Bronze rows: each line as it was exported, with the day asked for and the time of the load."""
+    """Bronze rows: each line as exported, with the day asked for and the time of the load."""
     return lines.select(
         F.col("line_text").alias("raw_data"),
         F.lit(day).alias("load_date"),
@@ -127,26 +146,55 @@ def stamp_load(lines: DataFrame, day: date, now: datetime) -> DataFrame:
     )
 
 
+def _own_table(warehouse: Warehouse, collection_name: str | None) -> Table | None:
+    collection = COLLECTIONS.get(collection_name)
+    return collection and warehouse.bronze(collection)
+
+
+def _all_succeed(attempts: Sequence[Future[LoadResult]]) -> bool:
+    return all(attempt.result().succeeded for attempt in attempts)
+
+
+def _record(warehouse: Warehouse, results: Sequence[LoadResult]) -> None:
+    """Append the attempts to the load log, and then raise any failure other than a refusal."""
+    warehouse.log(LOAD_LOG, [result.log_entry() for result in results])
+    for result in results:
+        if not result.succeeded and not isinstance(result.failure, LoadRefused):
+            raise result.failure
+
+
+def _attempt(
+    landing: LandingFolder,
+    request: LoadRequest,
+    target: Table | None,
+    may_publish: Callable[[], bool] = lambda: True,
+) -> LoadResult:
+    try:
+        rows_loaded, failure = _copy_export(landing, request, target, may_publish), None
+    except Exception as error:
+        rows_loaded, failure = 0, error
+    return LoadResult(request, rows_loaded, target and target.read().count(), failure)
+
+
 def _copy_export(
     landing: LandingFolder,
-    collection_name: str | None,
-    day: date | None,
+    request: LoadRequest,
     target: Table | None,
-    replace: bool,
-    now: datetime,
+    may_publish: Callable[[], bool],
 ) -> int:
     """Validate and write the file in a single pass; return the number of rows published."""
-    if collection_name not in COLLECTIONS or not day or not landing.has_export(collection_name, day):
-        raise LoadRefused(f"there is no export of {collection_name} for {day}")
+    name, day, replace = request.collection_name, request.day, request.load_type == FULL
+    if name not in COLLECTIONS or not day or not landing.has_export(name, day):
+        raise LoadRefused(f"there is no export of {name} for {day}")
     if not replace and day.isoformat() in target.partitions:
         return 0
 
     seen = Observation()
-    rows = stamp_load(landing.read_export(collection_name, day), day, now).observe(
+    rows = stamp_load(landing.read_export(name, day), day, request.now).observe(
         seen, F.count("*").alias("lines"), F.count_if(~is_json_value("raw_data")).alias("malformed")
     )
     write = target.overwrite if replace else target.append
-    if not write(rows, audit=lambda: not seen.get["malformed"]):
-        path = export_path(collection_name, day)
-        raise LoadRefused(f"{path} has {seen.get['malformed']} malformed lines")
-    return seen.get["lines"]
+    published = write(rows, audit=lambda: not seen.get["malformed"] and may_publish())
+    if malformed := seen.get["malformed"]:
+        raise LoadRefused(f"{export_path(name, day)} has {malformed} malformed lines")
+    return seen.get["lines"] if published else 0

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import compress
 
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics.marts import MARTS, Mart
-from tillhouse.plans.parallel import run_together
+from tillhouse.parallel import run_together
 from tillhouse.plans.refresh import refresh, refresh_by_month
 from tillhouse.sources.warehouse import Layers, Warehouse
 
@@ -20,7 +21,7 @@ def rebuild_mart(layers: Layers, mart: Mart, silver: Mapping[str, DataFrame]) ->
 
 
 def refresh_mart(layers: Layers, mart: Mart) -> bool:
-    """Bring a stored mart up to date with stored Silver; return whether there was anything to do."""
+    """Bring a stored mart up to date with stored Silver; return whether it was behind."""
     sources = [layers.silver(collection) for collection in mart.reads]
     if mart.is_monthly:
         return refresh_by_month(layers.gold(mart), *sources, mart.query)
@@ -30,7 +31,7 @@ def refresh_mart(layers: Layers, mart: Mart) -> bool:
 def refresh_marts(layers: Layers) -> list[str]:
     """Refresh all marts side by side; return the names of those that were behind."""
     steps = [partial(refresh_mart, layers, mart) for mart in MARTS.values()]
-    return [name for name, ran in zip(MARTS, run_together(layers.warehouse.spark, steps)) if ran]
+    return list(compress(MARTS, run_together(layers.warehouse.spark, steps)))
 
 
 def publish_report(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.upsert import UpsertRule, accepted_changes, unchanged_rows
+from tillhouse.operators.upsert import UpsertRule, accepted_changes, replaced_keys
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Marks, Table
 
+# Replaced keys are broadcast up to this measured size, which spares the rewritten partitions a
+# shuffle. In a hash table, a key takes about twice its length plus a fixed overhead.
+BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
+_OVERHEAD_PER_KEY = 80
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -25,52 +29,44 @@ class MergeCounts:
 
 
 def merge_into(
-    table: Table,
-    source: DataFrame,
-    rule: UpsertRule,
-    inserts: DataFrame | None = None,
-    marks: Marks | None = None,
+    table: Table, source: DataFrame, rule: UpsertRule, marks: Marks | None = None
 ) -> MergeCounts:
     """Upsert ``source`` by ``rule``, and publish the result in one step if anything changed.
 
-    ``inserts`` are added as they are. Pass keyless rows there: in the join they would all meet in
-    one task. A partition that only gains rows gets new files and is not read beyond its keys.
-    Unless the table is empty, ``source`` is read twice.
+    ``source`` is computed once. A partition that only gains rows gets new files, and is not read
+    beyond its keys and versions.
     """
-    inserts = (source.limit(0) if inserts is None else inserts).selectExpr(*table.columns)
     if not table.partitions:
-        rows = source.alias("source").where(rule.insert_if).selectExpr(*table.columns)
-        return _fill(table, rows.union(inserts), marks)
+        return _fill(table, source.alias("source").where(rule.insert_if), marks)
 
     seen = Observation()
-    changes = accepted_changes(table.read(), source, rule, table.partition_by)
-    changes = changes.union(inserts.selectExpr("*", "false", "NULL")).observe(
+    key_bytes = f"2 * octet_length(CAST({rule.key} AS STRING)) + {_OVERHEAD_PER_KEY}"
+    changes = accepted_changes(table.read(), source, rule, table.partition_by).observe(
         seen,
         F.expr("count_if(NOT is_update) AS inserted"),
         F.expr("count_if(is_update) AS updated"),
+        F.expr(f"sum(IF(is_update, {key_bytes}, 0)) AS replaced_bytes"),
+        # The array lets the null partition into the set.
         F.expr("collect_set(IF(is_update, array(old_partition), NULL)) AS losing"),
     )
     with staged(changes) as accepted:
-        counts = MergeCounts(seen.get["inserted"], seen.get["updated"])
-        if counts != MergeCounts():
-            losing = {partition for (partition,) in seen.get["losing"]}
-            rows = clustered(accepted.selectExpr(*table.columns), table)
-            kept = unchanged_rows(table.read(losing), accepted, rule.key)
-            table.write(rows.unionByName(kept), replace=losing, marks=marks)
+        measured = seen.get
+        counts = MergeCounts(measured["inserted"], measured["updated"])
+        if counts == MergeCounts():
+            return counts
+
+        losing = {partition for (partition,) in measured["losing"]}
+        before, replaced = table.read(losing), replaced_keys(accepted, rule.key)
+        if measured["replaced_bytes"] <= BROADCAST_LIMIT_BYTES:
+            kept = before.join(F.broadcast(replaced), rule.key, "left_anti")
+            rows = table.clustered(accepted).unionByName(kept)
+        else:
+            kept = before.join(replaced, rule.key, "left_anti")
+            rows = table.clustered(accepted.unionByName(kept, allowMissingColumns=True))
+        table.write(rows, replace=losing, marks=marks)
     return counts
 
 
-def stage_and_merge(table: Table, source: DataFrame, rule: UpsertRule) -> MergeCounts:
-    """``merge_into`` for a source that is too costly to compute twice."""
-    with staged(source) if table.partitions else nullcontext(source) as rows:
-        return merge_into(table, rows, rule)
-
-
-def clustered(rows: DataFrame, table: Table) -> DataFrame:
-    """Arrange rows so that each partition gets few, well-sized files; a hot one is split."""
-    return rows.hint("rebalance", table.partition_by) if table.partition_by else rows
-
-
 def months_of(rows: DataFrame) -> set[str | None]:
     """The month keys that occur in ``rows``."""
     return {row.ym for row in rows.select("ym").distinct().collect()}
@@ -78,6 +74,6 @@ def months_of(rows: DataFrame) -> set[str | None]:
 
 def _fill(table: Table, rows: DataFrame, marks: Marks | None) -> MergeCounts:
     seen = Observation()
-    counted = clustered(rows, table).observe(seen, F.count("*").alias("inserted"))
+    counted = table.clustered(rows).observe(seen, F.expr("count(*) AS inserted"))
     table.append(counted, marks=marks, audit=lambda: seen.get["inserted"] > 0)
     return MergeCounts(seen.get["inserted"])

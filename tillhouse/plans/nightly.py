@@ -6,39 +6,22 @@ is simply run again.
 
 from __future__ import annotations
 
-from dataclasses import astuple, dataclass
+from dataclasses import astuple
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillhouse.analytics.marts import MARTS
 from tillhouse.functions.dates import previous_day, resolve_now
-from tillhouse.operators.changes import union_all
-from tillhouse.plans import silver
+from tillhouse.parallel import run_together
 from tillhouse.plans.bronze import LoadResult, load_all
-from tillhouse.plans.gold import rebuild_mart, refresh_marts
-from tillhouse.plans.parallel import run_together
-from tillhouse.plans.snapshots import snapshot_members
-from tillhouse.quality.assertions import ERROR, overall_status
-from tillhouse.quality.monitoring import check_volumes, row_counts
-from tillhouse.quality.suite import check_tables
-from tillhouse.schemas import COLLECTIONS, MEMBERS, MERGED_COLLECTIONS
+from tillhouse.plans.gold import refresh_marts
+from tillhouse.plans.models import MODELS, SKIPPED, ModelResult, build_models
+from tillhouse.plans.silver import refresh_members
+from tillhouse.quality.monitoring import check_volumes
+from tillhouse.schemas import MERGED_COLLECTIONS
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.scratch import literal_rows
-from tillhouse.sources.warehouse import BUILD_LOG, Layers, Warehouse
+from tillhouse.sources.warehouse import BUILD_LOG, Warehouse
 from tillhouse.streaming.merge import merge_new_loads
 
-SKIPPED = "skipped"
-HISTORY_MODEL = "member_history"
-
-# The batch path's second tier of models, with the Silver models that each is built from.
-BUILT_FROM = {
-    HISTORY_MODEL: [MEMBERS.name],
-    **{name: [collection.name for collection in mart.reads] for name, mart in MARTS.items()},
-}
-
 
 def run_initial_load(
     warehouse: Warehouse, landing: LandingFolder, day: date, now: datetime | None = None
@@ -49,7 +32,7 @@ def run_initial_load(
     """
     warehouse.create_tables()
     loads = load_all(warehouse, landing, day, now)
-    _advance_stream_path(warehouse, merge=True)
+    advance_stream_path(warehouse)
     warehouse.expose_tables()
     return loads
 
@@ -67,42 +50,21 @@ def run_stream_night(
     """
     now = resolve_now(now)
     loads = load_all(warehouse, landing, day or previous_day(now), now)
-    advance = partial(_advance_stream_path, warehouse, merge=loads[-1].succeeded)
+    advance = partial(advance_stream_path, warehouse, merge=loads[-1].succeeded)
     run_together(warehouse.spark, [advance, partial(check_volumes, warehouse, now)])
     return loads
 
 
-def layer_counts(warehouse: Warehouse) -> DataFrame:
-    """The size of every Bronze, Silver and Gold table of the stream path."""
-    layers = {
-        "BRONZE": {name: warehouse.bronze(c) for name, c in COLLECTIONS.items()},
-        "SILVER": {name: warehouse.stream.silver(c) for name, c in COLLECTIONS.items()},
-        "GOLD": {name: warehouse.stream.gold(mart) for name, mart in MARTS.items()},
-    }
-    return union_all(
-        row_counts({name: table.read() for name, table in tables.items()}).select(
-            F.lit(layer).alias("layer"), "*"
-        )
-        for layer, tables in layers.items()
-    )
-
+def advance_stream_path(warehouse: Warehouse, merge: bool = True) -> list[str]:
+    """Bring Silver and then Gold up to date with Bronze; return the marts that were behind.
 
-def _advance_stream_path(warehouse: Warehouse, merge: bool) -> None:
-    steps = [partial(silver.refresh_members, warehouse)]
+    Without ``merge``, only members follow Bronze.
+    """
+    steps = [partial(refresh_members, warehouse)]
     if merge:
-        steps += [partial(merge_new_loads, warehouse, c) for c in MERGED_COLLECTIONS]
+        steps += [partial(merge_new_loads, warehouse, source) for source in MERGED_COLLECTIONS]
     run_together(warehouse.spark, steps)
-    refresh_marts(warehouse.stream)
-
-
-@dataclass(frozen=True)
-class ModelResult:
-    """How one model fared in a batch night; ``total`` is a mart's control total."""
-
-    model: str
-    status: str
-    row_count: int | None = None
-    total: int | None = None
+    return refresh_marts(warehouse.stream)
 
 
 def run_batch_night(
@@ -121,57 +83,6 @@ def run_batch_night(
     if load_all(warehouse, landing, day, now)[-1].succeeded:
         results = build_models(warehouse, now, full_refresh)
     else:
-        results = [ModelResult(model, SKIPPED) for model in (*COLLECTIONS, *BUILT_FROM)]
-    log = warehouse.table(BUILD_LOG)
-    entries = [(day, now, *astuple(result)) for result in results]
-    log.append(literal_rows(warehouse.spark, entries, log.schema).coalesce(1))
+        results = [ModelResult(model, SKIPPED) for model in MODELS]
+    warehouse.log(BUILD_LOG, [(day, now, *astuple(result)) for result in results])
     return results
-
-
-def build_models(
-    warehouse: Warehouse, now: datetime | None = None, full_refresh: bool = False
-) -> list[ModelResult]:
-    """Build and assert Silver from Bronze, and then the member history and the marts.
-
-    A model is skipped, and keeps its rows, if one that it is built from has failed an error
-    assertion. ``full_refresh`` rebuilds Silver from all of Bronze instead of upserting new loads.
-    """
-    layers, bronze_members = warehouse.batch, warehouse.bronze(MEMBERS).read()
-    silver.expose_members(warehouse)
-    models = {MEMBERS.name: silver.typed_members(bronze_members)}
-
-    def build_silver(name: str) -> ModelResult:
-        collection = COLLECTIONS[name]
-        if not collection.full_export:
-            update = silver.full_refresh if full_refresh else silver.increment
-            update(layers.silver(collection), warehouse.bronze(collection).read(), collection)
-            models[name] = layers.silver(collection).read()
-        return _assess(name, models, now)
-
-    def build_dependent(name: str) -> ModelResult:
-        if failed.intersection(BUILT_FROM[name]):
-            return ModelResult(name, SKIPPED)
-        if name == HISTORY_MODEL:
-            models[name] = snapshot_members(warehouse, bronze_members).read()
-        else:
-            models[name] = rebuild_mart(layers, MARTS[name], models)
-        return _assess(name, models, now)
-
-    results = run_together(warehouse.spark, [partial(build_silver, name) for name in COLLECTIONS])
-    failed = {result.model for result in results if result.status == ERROR}
-    return results + run_together(warehouse.spark, [partial(build_dependent, n) for n in BUILT_FROM])
-
-
-def stored_models(warehouse: Warehouse, layers: Layers) -> dict[str, DataFrame]:
-    """One path's Silver and Gold as they now stand, by the names that the assertions use."""
-    models = {name: layers.silver(c).read() for name, c in COLLECTIONS.items()}
-    if layers is warehouse.batch:
-        models[MEMBERS.name] = silver.typed_members(warehouse.bronze(MEMBERS).read())
-    return models | {name: layers.gold(mart).read() for name, mart in MARTS.items()}
-
-
-def _assess(name: str, models: dict[str, DataFrame], now: datetime | None) -> ModelResult:
-    status = overall_status(check_tables(models, only=[name], now=now))
-    control_total = f"sum({MARTS[name].control_total})" if name in MARTS else "NULL"
-    [(row_count, total)] = models[name].selectExpr("count(*)", control_total).collect()
-    return ModelResult(name, status, row_count, total)

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.marts import Mart
@@ -15,26 +15,35 @@ from tillhouse.operators.versions import comparable_versions
 from tillhouse.plans.gold import refresh_mart
 from tillhouse.plans.silver import merge_loads
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.warehouse import Layers
+from tillhouse.sources.warehouse import Warehouse
+
+_MERGE_COLUMNS = ("updated_at", "ym", "load_date", "loaded_at")
 
 
 def replay_loads(
-    layers: Layers, mart: Mart, bronze: Mapping[str, DataFrame]
+    spark: SparkSession, mart: Mart, bronze: Mapping[str, DataFrame]
 ) -> Iterator[tuple[datetime, DataFrame]]:
-    """For each load of the mart's sources, in order: update Silver, refresh the mart, yield it."""
+    """For each load of the mart's sources, in order: update Silver, refresh the mart, yield it.
+
+    The replay has a warehouse of its own, whose Silver holds only what the merge and the mart read.
+    """
+    warehouse = Warehouse.temporary(spark)
     with ExitStack() as stack:
-        sources = {
-            source: stack.enter_context(_staged_loads(comparable_versions(bronze[source.name], source)))
-            for source in mart.reads
-        }
+        sources = {}
+        for source, read in mart.reads.items():
+            columns = [c for c in source.columns if c in (source.key, *read, *_MERGE_COLUMNS)]
+            warehouse.declare(f"silver.{source.name}", source.schema(columns), source.partition_by)
+            versions = comparable_versions(bronze[source.name], source, columns)
+            sources[source] = stack.enter_context(_staged_loads(versions))
+
         for loaded_at in sorted(set().union(*sources.values())):
             for source, loads in sources.items():
                 if loaded_at in loads and source.full_export:
-                    layers.silver(source).overwrite(loads[loaded_at])
+                    warehouse.stream.silver(source).overwrite(loads[loaded_at])
                 elif loaded_at in loads:
-                    merge_loads(layers.silver(source), loads[loaded_at], source.key)
-            refresh_mart(layers, mart)
-            yield loaded_at, layers.gold(mart).read()
+                    merge_loads(warehouse.stream.silver(source), loads[loaded_at], source.key)
+            refresh_mart(warehouse.stream, mart)
+            yield loaded_at, warehouse.stream.gold(mart).read()
 
 
 @contextmanager

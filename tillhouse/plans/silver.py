@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,14 @@ from tillhouse.operators.conform import FAULTS, conform
 from tillhouse.operators.upsert import UpsertRule
 from tillhouse.operators.versions import (
     after_high_water,
+    candidate_rule,
     comparable_versions,
     current_rows,
-    first_per_key,
     merge_candidates,
-    newest_first,
     overlay_loads,
 )
-from tillhouse.plans.merge import MergeCounts, clustered, merge_into, stage_and_merge
-from tillhouse.plans.parallel import run_together
+from tillhouse.parallel import run_together
+from tillhouse.plans.merge import MergeCounts, merge_into
 from tillhouse.plans.refresh import refresh
 from tillhouse.schemas import COLLECTIONS, MEMBERS, Collection
 from tillhouse.sources.scratch import literal_rows, staged
@@ -42,33 +42,35 @@ def refresh_members(warehouse: Warehouse) -> bool:
 
 
 def expose_members(warehouse: Warehouse, view: str = MEMBERS_VIEW) -> None:
-    """Name the typed Bronze members for SQL. The view stores nothing and shows each load at once."""
+    """Name the typed Bronze members for SQL. The view stores nothing and shows a load at once."""
     warehouse.bronze(MEMBERS).expose(view, typed_members)
 
 
 def merge_loads(silver: Table, versions: DataFrame, key: str) -> MergeCounts:
-    """Merge the stored ``comparable_versions`` of whole loads, accepting only strictly newer ones.
+    """Merge the ``comparable_versions`` of whole loads, accepting only strictly newer ones.
 
     The result is that of merging the loads one after the other, but however long the backlog,
     Silver is rewritten once. Merging a load again changes nothing: its versions are no longer
-    newer, and its keyless rows are known by their load stamps, of which there is one per load.
+    newer, and its keyless rows are known by their load stamps.
     """
-    stamps = ["load_date", "loaded_at"]
-    merged_before = F.broadcast(silver.read().where(F.isnull(key)).select(*stamps).distinct())
-    keyless = versions.where(F.isnull(key)).join(merged_before, stamps, "left_anti")
-    candidates = merge_candidates(versions.where(F.isnotnull(key)), key)
-    return merge_into(silver, candidates, UpsertRule.newer(key, insert_if="stands_alone"), keyless)
+    if silver.partitions:
+        stamps = f"IF({key} IS NULL, (load_date, loaded_at), NULL) AS keyless_load"
+        # One row per load.
+        merged = F.broadcast(silver.read().where(f"{key} IS NULL").selectExpr(stamps).distinct())
+        versions = versions.selectExpr("*", stamps).join(merged, "keyless_load", "left_anti")
+        versions = versions.drop("keyless_load")
+    return merge_into(silver, merge_candidates(versions, key), candidate_rule(key))
 
 
 def merge_batch(silver: Table, versions: DataFrame, key: str, marks: Marks) -> MergeCounts:
     """Like ``merge_loads``, but all rows count as one batch, whatever their load stamps say."""
-    newest = first_per_key(versions.where(F.isnotnull(key)), [key], newest_first())
-    return merge_into(silver, newest, UpsertRule.newer(key), versions.where(F.isnull(key)), marks)
+    newest = merge_candidates(versions, key, in_turn=False)
+    return merge_into(silver, newest, candidate_rule(key), marks)
 
 
 def full_refresh(silver: Table, bronze: DataFrame, collection: Collection) -> None:
     """Replace Silver, whatever it held, by the most recently loaded version of each key."""
-    silver.overwrite(clustered(current_rows(bronze, collection), silver))
+    silver.overwrite(silver.clustered(current_rows(bronze, collection)))
 
 
 def increment(silver: Table, bronze: DataFrame, collection: Collection) -> MergeCounts:
@@ -77,7 +79,7 @@ def increment(silver: Table, bronze: DataFrame, collection: Collection) -> Merge
     The mark is read from Silver itself, so it advances exactly when the rows are published.
     """
     latest = current_rows(after_high_water(bronze, silver.read()), collection)
-    return stage_and_merge(silver, latest, UpsertRule(collection.key))
+    return merge_into(silver, latest, UpsertRule(collection.key))
 
 
 def upsert_columns(
@@ -86,12 +88,12 @@ def upsert_columns(
     """Upsert loads as if in turn, overwriting only ``columns`` of known keys; skip keyless rows."""
     keyed = comparable_versions(bronze, collection).where(F.isnotnull(key))
     rule = UpsertRule(key, update_columns=columns)
-    return stage_and_merge(table, overlay_loads(keyed, key, columns), rule)
+    return merge_into(table, overlay_loads(keyed, key, columns), rule)
 
 
 @dataclass(frozen=True)
 class GateResult:
-    """The tables that the strict gate refused, and per column and reason the documents at fault."""
+    """The tables that the strict gate refused, and the faulty documents per column and reason."""
 
     refused: list[str]
     faults: DataFrame
@@ -105,14 +107,16 @@ def publish_strictly(layers: Layers, bronze: Mapping[str, DataFrame]) -> GateRes
 
     def gate(name: str) -> list[tuple]:
         collection = COLLECTIONS[name]
+        table = layers.silver(collection)
         with staged(current_rows(bronze[name], collection, [*collection.columns, FAULTS])) as rows:
-            faults = rows.select(F.inline(FAULTS)).groupBy("column_name", "reason").count().collect()
+            counts = rows.select(F.inline(FAULTS)).groupBy("column_name", "reason").count()
+            faults = [(name, *fault) for fault in counts.collect()]
             if not faults:
-                layers.silver(collection).overwrite(clustered(rows, layers.silver(collection)))
-        return [(name, *fault) for fault in faults]
+                table.overwrite(table.clustered(rows))
+        return faults
 
     spark = layers.warehouse.spark
-    found = dict(zip(bronze, run_together(spark, [partial(gate, name) for name in bronze])))
+    found = run_together(spark, [partial(gate, name) for name in bronze])
+    refused = [name for name, faults in zip(bronze, found, strict=True) if faults]
     schema = "table_name string, column_name string, reason string, documents bigint"
-    report = literal_rows(spark, [fault for faults in found.values() for fault in faults], schema)
-    return GateResult([name for name, faults in found.items() if faults], report)
+    return GateResult(refused, literal_rows(spark, chain(*found), schema))

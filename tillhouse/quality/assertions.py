@@ -1,7 +1,7 @@
 """Declarative data assertions. Each finds offending rows, and passes if there are none.
 
-To add a kind of check, subclass ``RowAssertion`` if it judges one row at a time, else ``Assertion``.
-Nulls offend only ``NotNull``.
+To add a kind of check, subclass ``RowAssertion`` if it judges one row at a time, and otherwise
+``Assertion``. Nulls offend only ``NotNull``.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ PASS, WARN, ERROR = "pass", "warn", "error"
 
 @dataclass(frozen=True)
 class Scope:
-    """What assertions may refer to: the tables by name, and the time, by default the current one."""
+    """What assertions may refer to: the tables by name, and the time, by default the present."""
 
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     now: datetime | None = None
@@ -33,7 +33,7 @@ class Scope:
 
 @dataclass(frozen=True)
 class Assertion(ABC):
-    """A rule on one column. A broken ``error`` rule holds back dependent tables; ``warn`` reports."""
+    """A rule on one column. If broken, an ``error`` holds back dependents; a ``warn`` reports."""
 
     name: ClassVar[str]
     column: str
@@ -133,34 +133,41 @@ def run_assertions(suite: Mapping[str, Sequence[Assertion]], scope: Scope) -> li
     rows = union_all(counts).collect() if counts else []
     failures = {(row.table, row.number): row.failures for row in rows}
     return [
-        Outcome(table, assertion.column, assertion.name, failures[table, number], assertion.severity)
+        Outcome(table, rule.column, rule.name, failures[table, number], rule.severity)
         for table, assertions in suite.items()
-        for number, assertion in enumerate(assertions)
+        for number, rule in enumerate(assertions)
     ]
 
 
 def overall_status(outcomes: Iterable[Outcome]) -> str:
     """``error`` if an error assertion failed, ``warn`` if only warnings did, else ``pass``."""
-    return max((outcome.status for outcome in outcomes), key=(PASS, WARN, ERROR).index, default=PASS)
+    statuses = (outcome.status for outcome in outcomes)
+    return max(statuses, key=(PASS, WARN, ERROR).index, default=PASS)
 
 
 def outcome_table(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame:
+    """The outcomes as rows, each with its status."""
     schema = (
         "table_name string, column_name string, assertion string, failures bigint, "
         "severity string, status string"
     )
-    return literal_rows(spark, [(*astuple(outcome), outcome.status) for outcome in outcomes], schema)
+    rows = [(*astuple(outcome), outcome.status) for outcome in outcomes]
+    return literal_rows(spark, rows, schema)
 
 
-def _failure_counts(rows: DataFrame, assertions: Sequence[Assertion], scope: Scope) -> list[DataFrame]:
+def _failure_counts(
+    rows: DataFrame, assertions: Sequence[Assertion], scope: Scope
+) -> list[DataFrame]:
     """Queries that together give the ``failures`` of each assertion, by its ``number``."""
     queries, row_counts = [], []
     for position, assertion in enumerate(assertions):
         number = F.lit(position).alias("number")
         if isinstance(assertion, RowAssertion):
-            row_counts.append(F.struct(number, F.count_if(assertion.is_broken(scope)).alias("failures")))
+            failures = F.count_if(assertion.is_broken(scope)).alias("failures")
+            row_counts.append(F.struct(number, failures))
         else:
-            queries.append(assertion.failure_count(rows, scope).toDF("failures").select(number, "*"))
+            count = assertion.failure_count(rows, scope).toDF("failures")
+            queries.append(count.select(number, "failures"))
     if row_counts:
         queries.append(rows.agg(F.array(*row_counts).alias("counts")).select(F.inline("counts")))
     return queries

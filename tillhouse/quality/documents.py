@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import document_field, is_blank, is_json_object, is_json_value
 from tillhouse.functions.measures import line_amount, sale_day, total
-from tillhouse.operators.conform import DOCUMENT_HASH, conform
-from tillhouse.operators.versions import first_per_key, with_merge_outcome
+from tillhouse.operators.conform import DOCUMENT_HASH, FAULTS, conform
+from tillhouse.operators.versions import (
+    comparable_versions,
+    first_per_key,
+    last_load,
+    last_loaded_first,
+    with_merge_outcome,
+)
 from tillhouse.schemas import COLLECTIONS, Collection
 from tillhouse.sources.landing import with_export_columns
 
@@ -22,16 +28,14 @@ _JSON_KIND = """CASE substring(type, 1, 2)
 def problem_lines(lines: DataFrame) -> DataFrame:
     """The lines of export files that would abort a load, or reach Silver without a key."""
     exported = with_export_columns(lines).dropna(subset="load_date").where(~is_blank("line_text"))
-    key = F.coalesce(
-        *[
-            F.when(F.col("collection_name") == name, document_field("line_text", collection.fields[0]))
-            for name, collection in COLLECTIONS.items()
-        ]
-    )
+    keys = [
+        F.when(F.col("collection_name") == name, document_field("line_text", collection.key_field))
+        for name, collection in COLLECTIONS.items()
+    ]
     problem = (
         F.when(~is_json_value("line_text"), "malformed")
         .when(~is_json_object("line_text"), "not_object")
-        .when(key.isNull(), "no_key")
+        .when(F.coalesce(*keys).isNull(), "no_key")
     )
     # Exploding the verdict keeps the filter from parsing each line a second time.
     judged = exported.withColumn("problem", F.explode(F.array(problem))).dropna(subset="problem")
@@ -57,6 +61,18 @@ def field_drift(bronze: DataFrame, collection: Collection) -> DataFrame:
     return usage.withColumn("is_known", F.col("field_name").isin(declared))
 
 
+def unfit_values(bronze: DataFrame, collection: Collection) -> DataFrame:
+    """One row per unfit value in a current document, with that document as it was exported."""
+    key = collection.key
+    loads = last_load(bronze) if collection.full_export else bronze
+    typed = comparable_versions(loads, collection, [*collection.columns, FAULTS, "raw_data"])
+    # Only the few documents at fault carry their text through the shuffle.
+    rows = typed.withColumn("raw_data", F.when(F.size(FAULTS) > 0, F.col("raw_data")))
+    if not collection.full_export:
+        rows = first_per_key(rows, [key], last_loaded_first())
+    return rows.selectExpr(f"{key} AS row_key", f"inline({FAULTS})", "load_date", "raw_data")
+
+
 def duplicate_keys(bronze: DataFrame, collection: Collection) -> DataFrame:
     """The keys that come more than once within a load, with their distinct update times."""
     rows = conform(bronze, collection, ["loaded_at", collection.key, "updated_at"])
@@ -89,6 +105,31 @@ def merge_outcomes(bronze: DataFrame, collection: Collection) -> DataFrame:
     )
 
 
+def corrected_columns(winners: DataFrame, collection: Collection) -> DataFrame:
+    """Per load and column, in how many known documents the load changed it, or wiped it out.
+
+    ``winners`` has one row per key and load, and each is compared with the key's row before.
+    """
+    values = collection.field_names[1:]
+    in_turn = Window.partitionBy(collection.key).orderBy("loaded_at")
+    pairs = winners.withColumn("before", F.lag(F.struct(*values)).over(in_turn))
+    verdicts = ", ".join(
+        f"('{name}' AS column_name, {name} <=> before.{name} AS same, {name} IS NULL AS gone)"
+        for name in values
+    )
+    return (
+        pairs.where("before IS NOT NULL")
+        .selectExpr("loaded_at", f"inline(array({verdicts}))")
+        .groupBy("loaded_at", "column_name")
+        .agg(
+            F.expr("count(*) AS resent"),
+            F.expr("count_if(NOT same) AS changed"),
+            F.expr("count_if(NOT same AND gone) AS wiped"),
+        )
+        .where("changed > 0")
+    )
+
+
 def late_arrivals(versions: DataFrame, history_load: datetime | None) -> DataFrame:
     """Per load, month and store, the lines that first arrived after the day of their sale.
 

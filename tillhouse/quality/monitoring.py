@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.marts import MARTS
 from tillhouse.functions.dates import resolve_now
 from tillhouse.functions.measures import total
 from tillhouse.operators.changes import union_all
@@ -28,6 +29,17 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def layer_counts(warehouse: Warehouse) -> DataFrame:
+    """The size of every Bronze, Silver and Gold table of the stream path."""
+    layers = {"BRONZE": COLLECTIONS, "SILVER": COLLECTIONS, "GOLD": MARTS}
+    names = [f"{layer}.{name}" for layer, tables in layers.items() for name in tables]
+    return row_counts({name: warehouse.read(name.lower()) for name in names}).selectExpr(
+        "split_part(table_name, '.', 1) AS layer",
+        "split_part(table_name, '.', 2) AS table_name",
+        "row_count",
+    )
+
+
 def check_volumes(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Log the size of each Bronze table. An empty one raises an ALERT there, and stops nothing."""
     counts = row_counts({name: warehouse.bronze(c).read() for name, c in COLLECTIONS.items()})
@@ -39,7 +51,8 @@ def check_past_volumes(
 ) -> None:
     """Log what ``check_volumes`` would have found at each moment, given the rows of all loads."""
     replaced = [name for name, collection in COLLECTIONS.items() if collection.full_export]
-    rows = F.when(F.col("table_name").isin(replaced), F.col("last_rows")).otherwise(F.col("all_rows"))
+    is_replaced = F.col("table_name").isin(replaced)
+    rows = F.when(is_replaced, F.col("last_rows")).otherwise(F.col("all_rows"))
     _log_volumes(warehouse, _loaded_by(loads, moments).withColumn("row_count", rows))
 
 

@@ -17,7 +17,7 @@ _WRONG_TAX = """
 
 
 def broken_receipts(lines: DataFrame) -> DataFrame:
-    """The receipts that are misnumbered, disagree on their header, or are off in tax by over 1 yen."""
+    """The receipts that are misnumbered, have mixed headers, or are over 1 yen off in tax."""
     numbered_in_full = (
         "min(item_index) = 1 AND max(item_index) = count(*) "
         "AND count(DISTINCT item_index) = count(*)"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.entities import card_holders
 from tillhouse.analytics.marts import Mart
+from tillhouse.functions.dates import ym_sql
 from tillhouse.functions.measures import member_number, sale_day, total
 from tillhouse.operators.changes import union_all
 from tillhouse.operators.conform import DOCUMENT_HASH, conform
@@ -104,10 +105,36 @@ def mart_differences(stream: DataFrame, batch: DataFrame, mart: Mart) -> DataFra
     return paired.where("NOT stream_value <=> batch_value")
 
 
-def summaries_against_receipts(summaries: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
+def active_month_shift(summaries: DataFrame) -> DataFrame:
+    """Per month, the members that the active member mart counts, beside those who purchased in it.
+
+    The mart goes by the month in which a summary was created, which is mostly the day after the
+    purchase. So purchases on a month's last day, and restated summaries, count in a later month.
+    """
+    purchases = summaries.where("has_purchased AND member_id IS NOT NULL")
+    both_months = f"stack(2, ym, true, {ym_sql('summary_date')}, false) AS (ym, by_mart)"
+    members = (
+        purchases.selectExpr("member_id", both_months)
+        .dropna(subset="ym")
+        .groupBy("ym", "member_id")
+        .agg(F.expr("any(by_mart) AS counted"), F.expr("any(NOT by_mart) AS purchased"))
+    )
+    return members.groupBy("ym").agg(
+        F.expr("count_if(counted) AS counted_members"),
+        F.expr("count_if(purchased) AS purchasing_members"),
+        F.expr("count_if(NOT purchased) AS counted_without_purchase"),
+        F.expr("count_if(NOT counted) AS purchased_uncounted"),
+    )
+
+
+def summaries_against_receipts(
+    summaries: DataFrame, lines: DataFrame, members: DataFrame
+) -> DataFrame:
     """The member days on which the source's purchase amount is not that of the card's lines."""
     reported = summaries.selectExpr(
-        "member_id", "CAST(summary_date AS DATE) AS day", "zeroifnull(purchase_amount) AS summary_amount"
+        "member_id",
+        "CAST(summary_date AS DATE) AS day",
+        "zeroifnull(purchase_amount) AS summary_amount",
     )
     holders = card_holders(members).select("card_number", member_number().alias("member_id"))
     rung_up = (
@@ -119,7 +146,7 @@ def summaries_against_receipts(summaries: DataFrame, lines: DataFrame, members:
         union_all([reported, rung_up])
         .dropna(subset=["member_id", "day"])
         .groupBy("member_id", "day")
-        .agg(F.sum("summary_amount").alias("summary_amount"), F.sum("line_amount").alias("line_amount"))
+        .agg(*[F.sum(side).alias(side) for side in ("summary_amount", "line_amount")])
     )
     finding = """CASE WHEN summary_amount IS NULL THEN 'only_lines'
                       WHEN line_amount IS NULL AND summary_amount != 0 THEN 'only_summary'

@@ -58,7 +58,8 @@ def check_tables(
     tables: Mapping[str, DataFrame], only: Iterable[str] | None = None, now: datetime | None = None
 ) -> list[Outcome]:
     """Run the suite on ``tables``, or on ``only`` some; the others still serve as parents."""
-    return run_assertions({name: SUITE.get(name, []) for name in only or tables}, Scope(tables, now))
+    chosen = {name: SUITE.get(name, []) for name in only or tables}
+    return run_assertions(chosen, Scope(tables, now))
 
 
 def asserted_columns(collection: Collection) -> list[str]:

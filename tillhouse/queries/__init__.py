@@ -1,4 +1,5 @@
-"""Every job and report as a function of ``(spark, data_dir)``, run on the archive in that folder.
+"""Every job and report as a function of ``(spark, data_dir)``.
 
-Stateful jobs replay the archive into a temporary warehouse and return what they stored there.
+``data_dir`` holds an archive or a warehouse. Stateful jobs replay its loads into a temporary
+warehouse and return what they stored there. A query that depends on a date also takes a ``day``.
 """

@@ -1,9 +1,9 @@
 """Each query with an exact result, stated a second time as plain SQL for DuckDB.
 
 The statements favour obviousness over speed and share no logic with the Spark code, so comparing
-the two tests both. They read the archive's tables under their own names. ``sql/NAME.sql`` states the
-query ``NAME``; it may use any relation in ``sql/shared`` by its file name, and ``TYPED(collection)``
-for that collection's typed columns of ``raw_data``.
+the two tests both. They read the archive's tables under their own names. ``sql/NAME.sql`` states
+the query ``NAME``; it may use any relation in ``sql/shared`` by its file name, and
+``TYPED(collection)`` for that collection's typed columns of ``raw_data``.
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ def expand(sql: str) -> str:
     relations: dict[str, str] = {}
     _gather(sql, relations)
     if relations:
-        definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{body})" for name, body in relations.items())
+        definitions = ",\n".join(
+            f"{name} AS MATERIALIZED (\n{body})" for name, body in relations.items()
+        )
         sql = f"WITH {definitions}\nSELECT * FROM (\n{sql}\n)"
     return re.sub(r"TYPED\((\w+)\)", lambda use: _typed_columns(COLLECTIONS[use[1]]), sql)
 

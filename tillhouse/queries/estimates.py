@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import sketches
@@ -12,9 +14,9 @@ from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.segments import segment_cards
 from tillhouse.plans.gold import publish_report
 from tillhouse.queries.inputs import AMOUNT, lines, members, per_table, summaries
-from tillhouse.queries.reporting_period import FORECAST_START, LAPSE_CUTOFF, TURN_OF_THE_YEAR
+from tillhouse.queries.reporting_period import FORECAST_START, LAPSE_CUTOFF, NEW_YEAR
 from tillhouse.schemas import TRANSACTIONS
-from tillhouse.sources.archive import Archive
+from tillhouse.sources.archive import open_archive
 from tillhouse.sources.warehouse import Warehouse
 
 _RECEIPT = ("transaction_id", "transaction_date", "store_code", *AMOUNT)
@@ -23,7 +25,8 @@ _RECEIPT = ("transaction_id", "transaction_date", "store_code", *AMOUNT)
 def approx_buyer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers by month, store, both and neither, from stored sketches."""
     buyers = sketches.buyer_sketches(lines(spark, data_dir, "ym", "store_code", "card_number"))
-    return sketches.buyer_rollup(publish_report(Warehouse.temporary(spark), "buyer_sketches", buyers))
+    stored = publish_report(Warehouse.temporary(spark), "buyer_sketches", buyers)
+    return sketches.buyer_rollup(stored)
 
 
 def approx_receipt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +36,8 @@ def approx_receipt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards and products that dominate the incoming rows."""
-    return sketches.heavy_values(Archive(spark, data_dir).typed(TRANSACTIONS, "card_number", "jan_code"))
+    versions = open_archive(spark, data_dir).typed(TRANSACTIONS, "card_number", "jan_code")
+    return sketches.heavy_values(versions)
 
 
 def approx_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,7 @@ def approx_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls and distinct values of every Silver column."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     return per_table(lambda collection: sketches.column_profile(archive.current(collection)))
 
 
@@ -52,21 +56,25 @@ def member_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_cards(lines(spark, data_dir, "card_number", "department_code", *AMOUNT))
 
 
-def member_lapse_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's risk of not purchasing for 60 days, beside what happened."""
-    return predict_lapses(summaries(spark, data_dir), LAPSE_CUTOFF)
+def member_lapse_prediction(
+    spark: SparkSession, data_dir: str, day: date = LAPSE_CUTOFF
+) -> DataFrame:
+    """Each member's risk of not purchasing in the 60 days after ``day``, beside what happened."""
+    return predict_lapses(summaries(spark, data_dir), day)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten products to offer each card, learned from the purchases before the turn of the year."""
+def product_recommendations(spark: SparkSession, data_dir: str, day: date = NEW_YEAR) -> DataFrame:
+    """Ten products to offer each card, learned from the purchases before ``day``."""
     columns = ("card_number", "jan_code", "department_code", "transaction_date", "quantity")
-    return recommend_products(lines(spark, data_dir, *columns), TURN_OF_THE_YEAR.date())
+    return recommend_products(lines(spark, data_dir, *columns), day)
 
 
-def store_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two weeks of forecast daily sales per store, beside what happened."""
+def store_sales_forecast(
+    spark: SparkSession, data_dir: str, day: date = FORECAST_START
+) -> DataFrame:
+    """Each store's forecast sales for the two weeks from ``day`` on, beside what happened."""
     history = lines(spark, data_dir, "store_code", "transaction_date", *AMOUNT)
-    return forecast_store_sales(history, FORECAST_START)
+    return forecast_store_sales(history, day)
 
 
 def card_misuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.operators.changes import before_and_after, union_all
 from tillhouse.plans.gold import rebuild_mart
 from tillhouse.plans.replay import replay_loads
 from tillhouse.queries.inputs import mart_sources
-from tillhouse.sources.archive import Archive
+from tillhouse.sources.archive import open_archive
 from tillhouse.sources.scratch import literal_rows
 from tillhouse.sources.warehouse import Warehouse
 
@@ -34,18 +34,18 @@ def gold_member_purchase_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 def gold_refresh_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly sales mart as it stood after each load was merged."""
-    return _stacked(spark, _refresh_after_each_load(spark, data_dir, MONTHLY_SALES), MONTHLY_SALES)
+    return _stacked(spark, _replay(spark, data_dir, MONTHLY_SALES), MONTHLY_SALES)
 
 
 def gold_refresh_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly active member mart as it stood after each load was merged."""
-    return _stacked(spark, _refresh_after_each_load(spark, data_dir, MONTHLY_ACTIVE), MONTHLY_ACTIVE)
+    return _stacked(spark, _replay(spark, data_dir, MONTHLY_ACTIVE), MONTHLY_ACTIVE)
 
 
 def gold_refresh_member_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the member mart that each load of members or summaries added, changed or removed."""
+    """The member mart's rows that each load of members or summaries added, changed or removed."""
     mart = MEMBER_PURCHASES
-    states = _refresh_after_each_load(spark, data_dir, mart)
+    states = _replay(spark, data_dir, mart)
     compared = before_and_after(_stacked(spark, states, mart), list(states), list(mart.keys))
     return compared.where("NOT before <=> after").selectExpr(
         "loaded_at",
@@ -60,9 +60,8 @@ def _rebuild(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     return rebuild_mart(Warehouse.temporary(spark).batch, mart, mart_sources(spark, data_dir, mart))
 
 
-def _refresh_after_each_load(spark: SparkSession, data_dir: str, mart: Mart) -> dict[datetime, DataFrame]:
-    bronze = Archive(spark, data_dir).bronze_tables()
-    return dict(replay_loads(Warehouse.temporary(spark).stream, mart, bronze))
+def _replay(spark: SparkSession, data_dir: str, mart: Mart) -> dict[datetime, DataFrame]:
+    return dict(replay_loads(spark, mart, open_archive(spark, data_dir).bronze_tables()))
 
 
 def _stacked(spark: SparkSession, states: dict[datetime, DataFrame], mart: Mart) -> DataFrame:

@@ -11,7 +11,7 @@ from tillhouse.analytics.marts import Mart
 from tillhouse.operators.changes import union_all
 from tillhouse.operators.history import ChangeRule, build_versions
 from tillhouse.schemas import COLLECTIONS, MEMBERS, SUMMARIES, TRANSACTIONS, Collection
-from tillhouse.sources.archive import Archive
+from tillhouse.sources.archive import open_archive
 
 # The columns that a line's amount is computed from.
 AMOUNT = ("unit_price", "quantity")
@@ -19,35 +19,36 @@ AMOUNT = ("unit_price", "quantity")
 
 def lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The current receipt lines."""
-    return Archive(spark, data_dir).current(TRANSACTIONS, *columns)
+    return open_archive(spark, data_dir).current(TRANSACTIONS, *columns)
 
 
 def summaries(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The current summaries, with their member, date and purchase flag."""
     always = ("member_id", "summary_date", "has_purchased")
-    return Archive(spark, data_dir).current(SUMMARIES, *always, *columns)
+    return open_archive(spark, data_dir).current(SUMMARIES, *always, *columns)
 
 
 def members(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The current members, with what it takes to find a card's holder."""
     always = ("member_id", "card_number", "updated_at")
-    return Archive(spark, data_dir).current(MEMBERS, *always, *columns)
+    return open_archive(spark, data_dir).current(MEMBERS, *always, *columns)
 
 
 def member_history(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Every version of every member, with its validity interval."""
-    exports = Archive(spark, data_dir).winners(MEMBERS, *columns)
+    exports = open_archive(spark, data_dir).winners(MEMBERS, *columns)
     return build_versions(exports, ChangeRule.by_timestamp(MEMBERS.key))
 
 
 def mart_sources(spark: SparkSession, data_dir: str, mart: Mart) -> dict[str, DataFrame]:
     """The current rows that a mart is built from."""
-    archive = Archive(spark, data_dir)
-    return {source.name: archive.current(source, *columns) for source, columns in mart.reads.items()}
+    archive = open_archive(spark, data_dir)
+    return {source.name: archive.current(source, *read) for source, read in mart.reads.items()}
 
 
 def per_table(
-    report: Callable[[Collection], DataFrame], collections: Iterable[Collection] = COLLECTIONS.values()
+    report: Callable[[Collection], DataFrame],
+    collections: Iterable[Collection] = COLLECTIONS.values(),
 ) -> DataFrame:
     """One report for each collection, stacked under a leading ``table_name``."""
     return union_all(report(c).select(F.lit(c.name).alias("table_name"), "*") for c in collections)

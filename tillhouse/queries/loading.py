@@ -12,15 +12,20 @@ from tillhouse.functions.dates import run_time
 from tillhouse.operators.changes import union_all
 from tillhouse.plans import bronze, nightly
 from tillhouse.quality.documents import problem_lines
-from tillhouse.sources.archive import Archive
+from tillhouse.quality.monitoring import layer_counts
+from tillhouse.sources.archive import open_archive
 from tillhouse.sources.warehouse import BUILD_LOG, LOAD_LOG, Warehouse
 from tillhouse.streaming.ingest import ingest_counts, ingest_landing
 
+_OUTCOME = ("status", "rows_loaded", "table_rows")
+
 
 def nightly_stream_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream path's night for every landing day; return all rows of the three marts."""
     layers = _run_every_night(spark, data_dir, nightly.run_stream_night).stream
-    marts = union_all(layers.gold(m).read().withColumn("mart", F.lit(m.name)) for m in MARTS.values())
+    marts = union_all(
+        layers.gold(mart).read().withColumn("mart", F.lit(name)) for name, mart in MARTS.items()
+    )
     measures = [measure for mart in MARTS.values() for measure in mart.measures]
     return marts.select("mart", "ym", "member_id", "member_name", *measures)
 
@@ -33,46 +38,44 @@ def nightly_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the earliest landing day into an empty warehouse; return each table's size."""
-    landing, warehouse = Archive(spark, data_dir).restore_landing(), Warehouse.temporary(spark)
+    landing, warehouse = open_archive(spark, data_dir).restore_landing(), Warehouse.temporary(spark)
     if first_day := min(landing.days(), default=None):
         nightly.run_initial_load(warehouse, landing, first_day, run_time(first_day))
-    return nightly.layer_counts(warehouse)
+    return layer_counts(warehouse)
 
 
 def bronze_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landing day into Bronze; return the load log."""
     log = _run_every_night(spark, data_dir, bronze.load_all).read(LOAD_LOG)
-    return log.select(
-        "load_date", "collection_name", "load_type", "status", "rows_loaded", "table_rows", "executed_at"
-    )
+    return log.select("load_date", "collection_name", "load_type", *_OUTCOME, "executed_at")
 
 
 def bronze_load_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the operators' load requests; return what each achieved."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
+    archive, warehouse = open_archive(spark, data_dir), Warehouse.temporary(spark)
     bronze.serve_load_calls(warehouse, archive.restore_landing(), archive.table("load_calls"))
-    return warehouse.read(LOAD_LOG).select("call_id", "status", "rows_loaded", "table_rows", "message")
+    return warehouse.read(LOAD_LOG).select("call_id", *_OUTCOME, "message")
 
 
 def stream_landing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landing folder as a stream; return the lines stored and quarantined per file."""
     warehouse = Warehouse.temporary(spark)
-    ingest_landing(warehouse, Archive(spark, data_dir).restore_landing())
+    ingest_landing(warehouse, open_archive(spark, data_dir).restore_landing())
     return ingest_counts(warehouse)
 
 
 def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files in the landing folder, and which of them a load would pick up."""
-    return Archive(spark, data_dir).restore_landing().inventory()
+    return open_archive(spark, data_dir).restore_landing().inventory()
 
 
 def landing_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines that would abort a load or reach Silver without a key."""
-    return problem_lines(Archive(spark, data_dir).landing_lines())
+    return problem_lines(open_archive(spark, data_dir).landing_lines())
 
 
 def _run_every_night(spark: SparkSession, data_dir: str, job: Callable) -> Warehouse:
-    landing, warehouse = Archive(spark, data_dir).restore_landing(), Warehouse.temporary(spark)
+    landing, warehouse = open_archive(spark, data_dir).restore_landing(), Warehouse.temporary(spark)
     for day in landing.days():
         job(warehouse, landing, day, run_time(day))
     return warehouse

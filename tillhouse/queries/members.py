@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import membership
+from tillhouse.functions.dates import start_of_day
 from tillhouse.operators.changes import reload_changes
 from tillhouse.plans.snapshots import snapshot_member_columns, snapshot_members
 from tillhouse.queries.inputs import member_history, members
-from tillhouse.queries.reporting_period import TURN_OF_THE_YEAR
+from tillhouse.queries.reporting_period import NEW_YEAR
 from tillhouse.schemas import MEMBERS
-from tillhouse.sources.archive import Archive
+from tillhouse.sources.archive import open_archive
 from tillhouse.sources.warehouse import Warehouse
 
 TRACKED_COLUMNS = ("member_name", "zip_code", "member_rank")
@@ -18,28 +21,28 @@ TRACKED_COLUMNS = ("member_name", "zip_code", "member_rank")
 
 def member_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored member history, with a version for every newer update time."""
-    exports = Archive(spark, data_dir).bronze(MEMBERS)
+    exports = open_archive(spark, data_dir).bronze(MEMBERS)
     return snapshot_members(Warehouse.temporary(spark), exports).read().drop("is_open")
 
 
 def member_history_by_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored member history, with a version for every change of name, postal code or rank."""
-    exports = Archive(spark, data_dir).bronze(MEMBERS)
+    exports = open_archive(spark, data_dir).bronze(MEMBERS)
     history = snapshot_member_columns(Warehouse.temporary(spark), exports, TRACKED_COLUMNS)
     return history.read().drop("is_open")
 
 
 def member_reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts and deletes that lead from each full member export to the next."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     states = archive.typed(MEMBERS, "loaded_at", *MEMBERS.content_columns)
     return reload_changes(states, archive.load_times(MEMBERS), MEMBERS.key)
 
 
-def member_versions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each member's open version beside the one valid at the turn of the year."""
+def member_versions_as_of(spark: SparkSession, data_dir: str, day: date = NEW_YEAR) -> DataFrame:
+    """Each member's open version beside the one that was valid when ``day`` began."""
     history = member_history(spark, data_dir, "member_rank", "zip_code")
-    return membership.versions_as_of(history, members(spark, data_dir), TURN_OF_THE_YEAR)
+    return membership.versions_as_of(history, members(spark, data_dir), start_of_day(day))
 
 
 def member_reached_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +57,12 @@ def member_address_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_rank_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many members moved between ranks, joined and left with each export."""
-    archive = Archive(spark, data_dir)
-    return membership.rank_migration(archive.winners(MEMBERS, "member_rank"), archive.load_times(MEMBERS))
+    archive = open_archive(spark, data_dir)
+    ranks = archive.winners(MEMBERS, "member_rank")
+    return membership.rank_migration(ranks, archive.load_times(MEMBERS))
 
 
 def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that belong to one person or household."""
-    documents = Archive(spark, data_dir).typed(MEMBERS, "member_id", "email", "card_number")
+    documents = open_archive(spark, data_dir).typed(MEMBERS, "member_id", "email", "card_number")
     return membership.identity_clusters(documents)

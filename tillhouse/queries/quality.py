@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,24 +12,29 @@ from tillhouse.analytics.marts import MARTS, columns_read_from
 from tillhouse.functions.dates import run_time
 from tillhouse.operators.changes import union_all
 from tillhouse.operators.versions import comparable_versions
-from tillhouse.plans.parallel import run_together
+from tillhouse.parallel import run_together
 from tillhouse.quality import documents, monitoring, reconcile, suite
 from tillhouse.quality.assertions import outcome_table
 from tillhouse.quality.receipts import broken_receipts
-from tillhouse.queries import reporting_period as period
 from tillhouse.queries.inputs import AMOUNT, lines, members, per_table, summaries
+from tillhouse.queries.reporting_period import REPORTING_DAY
 from tillhouse.schemas import COLLECTIONS, MEMBERS, MERGED_COLLECTIONS, TRANSACTIONS, Collection
-from tillhouse.sources.archive import Archive
+from tillhouse.sources.archive import open_archive
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import QUALITY_LOG, Warehouse
 
 # How long after the nightly run the volume check looks at Bronze.
 VOLUME_CHECK_DELAY = timedelta(hours=1)
 
+# The audits cover the days up to the reporting day. Freshness is followed for some days more, until
+# the last load has gone stale.
+AUDITED_DAYS = 7
+FRESHNESS_DAYS = 10
 
-def assertion_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every assertion on current Silver and Gold."""
-    archive = Archive(spark, data_dir)
+
+def assertion_suite(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
+    """The outcome of every assertion on current Silver and Gold, in the night after ``day``."""
+    archive = open_archive(spark, data_dir)
 
     def silver(collection: Collection) -> DataFrame:
         columns = sorted({*suite.asserted_columns(collection), *columns_read_from(collection)})
@@ -38,22 +43,30 @@ def assertion_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     steps = [partial(silver, collection) for collection in COLLECTIONS.values()]
     tables = dict(zip(COLLECTIONS, run_together(spark, steps)))
     tables |= {name: mart.build(tables) for name, mart in MARTS.items()}
-    return outcome_table(spark, suite.check_tables(tables, now=period.REPORTING_TIME))
+    return outcome_table(spark, suite.check_tables(tables, now=run_time(day)))
 
 
 def failing_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows that lack a required value or have one that is not allowed."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     return union_all(
         suite.failing_rows(archive.current(c, *suite.asserted_columns(c), "load_date"), c)
         for c in COLLECTIONS.values()
     )
 
 
-def future_dated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current receipt lines that are dated after the reporting time."""
-    bronze = Archive(spark, data_dir).bronze(TRANSACTIONS)
-    return suite.future_dated_lines(bronze, period.REPORTING_TIME)
+def unfit_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current documents that the strict gate objects to, for repair at the source."""
+    archive = open_archive(spark, data_dir)
+    return per_table(lambda c: documents.unfit_values(archive.bronze(c), c))
+
+
+def future_dated_transactions(
+    spark: SparkSession, data_dir: str, day: date = REPORTING_DAY
+) -> DataFrame:
+    """The current receipt lines that still lie in the future in the night after ``day``."""
+    bronze = open_archive(spark, data_dir).bronze(TRANSACTIONS)
+    return suite.future_dated_lines(bronze, run_time(day))
 
 
 def receipt_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,54 +78,67 @@ def receipt_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality log, with a volume check after the night of every load date."""
-    loads, warehouse = Archive(spark, data_dir).load_stamps(), Warehouse.temporary(spark)
+    loads, warehouse = open_archive(spark, data_dir).load_stamps(), Warehouse.temporary(spark)
     days = union_all(loads.values()).select("load_date").distinct().collect()
     moments = [run_time(day.load_date) + VOLUME_CHECK_DELAY for day in days]
     monitoring.check_past_volumes(warehouse, loads, moments)
     return warehouse.read(QUALITY_LOG)
 
 
-def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How stale each Bronze table was, hour by hour."""
-    return monitoring.freshness(Archive(spark, data_dir).load_stamps(), period.FRESHNESS_CHECKS)
+def source_freshness(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
+    """How stale each Bronze table was, hour by hour, around the week that ends with ``day``."""
+    start = datetime.combine(day - timedelta(days=AUDITED_DAYS - 1), time(), UTC)
+    hours = [start + timedelta(hours=n) for n in range(FRESHNESS_DAYS * 24 + 1)]
+    return monitoring.freshness(open_archive(spark, data_dir).load_stamps(), hours)
 
 
-def load_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missed days, empty loads logged as success, unlogged loads and repeats."""
-    archive = Archive(spark, data_dir)
-    log = archive.table("load_log")
-    return monitoring.audit_load_log(log, archive.load_stamps(), period.EXPECTED_LOAD_DAYS)
+def load_log_audit(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
+    """Days missed in the week up to ``day``, and loads that were empty, unlogged or repeated."""
+    archive = open_archive(spark, data_dir)
+    expected = [day - timedelta(days=n) for n in range(AUDITED_DAYS)]
+    return monitoring.audit_load_log(archive.table("load_log"), archive.load_stamps(), expected)
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON kinds that the source sends, and whether Silver knows them."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     return per_table(lambda c: documents.field_drift(archive.bronze(c), c))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that come more than once in a single load."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     return per_table(lambda c: documents.duplicate_keys(archive.bronze(c), c))
 
 
 def merge_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the stream merge does with the rows of each load."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     return per_table(lambda c: documents.merge_outcomes(archive.bronze(c), c), MERGED_COLLECTIONS)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stores deliver lines late, and by how much each load restates earlier months."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     columns = ["load_date", "transaction_date", "ym", "store_code", *AMOUNT]
     versions = comparable_versions(archive.bronze(TRANSACTIONS), TRANSACTIONS, columns)
     return documents.late_arrivals(versions, min(archive.load_times(TRANSACTIONS), default=None))
 
 
+def line_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each load changed in the receipt lines that it sent again."""
+    winners = open_archive(spark, data_dir).winners(TRANSACTIONS, *TRANSACTIONS.field_names)
+    return documents.corrected_columns(winners, TRANSACTIONS)
+
+
+def active_month_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the active member mart is from the months in which members really purchased."""
+    return reconcile.active_month_shift(summaries(spark, data_dir, "ym"))
+
+
 def orphan_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current summaries whose member is not in the member list."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     return reconcile.orphan_summaries(
         summaries(spark, data_dir, "_id", "purchase_amount"),
         archive.typed(MEMBERS, "member_id", "loaded_at"),
@@ -130,7 +156,7 @@ def summary_receipt_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 def reconcile_silver_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver rows on which the stream path and the batch path disagree."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
 
     def differences(collection: Collection) -> DataFrame:
         return reconcile.SilverPaths.disputed(archive.bronze(collection), collection).differences()
@@ -140,7 +166,7 @@ def reconcile_silver_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_path_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many Silver rows each path holds, per table."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
 
     def sizes(collection: Collection) -> DataFrame:
         bronze = archive.bronze(collection)
@@ -151,7 +177,7 @@ def silver_path_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_gold_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart values on which the stream path and the batch path disagree."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     stream = {MEMBERS.name: archive.current(MEMBERS, *columns_read_from(MEMBERS))}
     batch = dict(stream)
     for c in MERGED_COLLECTIONS:

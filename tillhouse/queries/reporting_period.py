@@ -1,21 +1,10 @@
-"""The dates that the standard queries report on. The jobs behind them take these as arguments."""
+"""The days that queries report on, unless they are given another ``day``."""
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
-from zoneinfo import ZoneInfo
+from datetime import date
 
-from tillhouse.functions.dates import BUSINESS_ZONE, run_time
-
-FIRST_DAILY_LOAD = date(2026, 2, 15)
 REPORTING_DAY = date(2026, 2, 21)
-REPORTING_TIME = run_time(REPORTING_DAY)
-
-EXPECTED_LOAD_DAYS = [
-    FIRST_DAILY_LOAD + timedelta(days=n) for n in range((REPORTING_DAY - FIRST_DAILY_LOAD).days + 1)
-]
-FRESHNESS_CHECKS = [datetime(2026, 2, 15, tzinfo=UTC) + timedelta(hours=n) for n in range(10 * 24 + 1)]
-
-TURN_OF_THE_YEAR = datetime(2026, 1, 1, tzinfo=ZoneInfo(BUSINESS_ZONE))
+NEW_YEAR = date(2026, 1, 1)
 LAPSE_CUTOFF = date(2025, 12, 15)
 FORECAST_START = date(2026, 2, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import activity, cards, products, sales
@@ -17,14 +19,16 @@ _CHECKOUT = ("transaction_id", "transaction_date", "card_number")
 
 def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and active members by month, with growth against last month and last year."""
-    marts = [mart.build(mart_sources(spark, data_dir, mart)) for mart in (MONTHLY_SALES, MONTHLY_ACTIVE)]
-    return sales.monthly_trend(*marts)
+    return sales.monthly_trend(
+        MONTHLY_SALES.build(mart_sources(spark, data_dir, MONTHLY_SALES)),
+        MONTHLY_ACTIVE.build(mart_sources(spark, data_dir, MONTHLY_ACTIVE)),
+    )
 
 
 def receipt_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart with one row per receipt."""
-    columns = ("store_code", "jan_code", "discount_amount", "amount_include_tax", *_CHECKOUT, *AMOUNT)
-    receipts = sales.receipt_mart(lines(spark, data_dir, *columns))
+    columns = ("store_code", "jan_code", "discount_amount", "amount_include_tax")
+    receipts = sales.receipt_mart(lines(spark, data_dir, *columns, *_CHECKOUT, *AMOUNT))
     return publish_report(Warehouse.temporary(spark), "receipts", receipts)
 
 
@@ -40,12 +44,14 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_rollup(lines(spark, data_dir, *columns))
 
 
-def sales_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Department sales by the card holder's gender and age band."""
+def sales_by_demographics(
+    spark: SparkSession, data_dir: str, day: date = REPORTING_DAY
+) -> DataFrame:
+    """Department sales by the card holder's gender, and age band in the year of ``day``."""
     return sales.sales_by_demographics(
         lines(spark, data_dir, "card_number", "department_code", *AMOUNT),
         members(spark, data_dir, "gender", "birth_year"),
-        REPORTING_DAY.year,
+        day.year,
     )
 
 
@@ -57,6 +63,14 @@ def sales_by_rank_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def home_store_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its own members' spending each store keeps, and its strongest rival."""
+    return sales.home_store_loyalty(
+        lines(spark, data_dir, "card_number", "store_code", *AMOUNT),
+        members(spark, data_dir, "home_store_id"),
+    )
+
+
 def top_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products of each store and month."""
     columns = ("ym", "store_code", "jan_code", "product_name", *AMOUNT)
@@ -76,7 +90,14 @@ def product_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each product's weekly units respond to its price."""
-    return products.price_elasticity(lines(spark, data_dir, "jan_code", "transaction_date", *AMOUNT))
+    columns = ("jan_code", "transaction_date", *AMOUNT)
+    return products.price_elasticity(lines(spark, data_dir, *columns))
+
+
+def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more of each product sells on days with an offer, and what the offers cost."""
+    columns = ("jan_code", "store_code", "transaction_date", "original_price", *AMOUNT)
+    return products.promotion_lift(lines(spark, data_dir, *columns))
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,14 +132,15 @@ def top_members_by_purchase_days(spark: SparkSession, data_dir: str) -> DataFram
     return activity.top_members(MEMBER_PURCHASES.build(sources))
 
 
-def member_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every purchasing member's grades for recency, frequency and spending."""
-    return activity.rfm_scores(summaries(spark, data_dir, "purchase_amount"), REPORTING_DAY)
+def member_rfm_scores(spark: SparkSession, data_dir: str, day: date = REPORTING_DAY) -> DataFrame:
+    """Every purchasing member's grades for recency, frequency and spending up to ``day``."""
+    return activity.rfm_scores(summaries(spark, data_dir, "purchase_amount"), day)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each registration month, the share of its members who purchase in each later month."""
-    return activity.cohort_retention(summaries(spark, data_dir), members(spark, data_dir, "registered_at"))
+    registrations = members(spark, data_dir, "registered_at")
+    return activity.cohort_retention(summaries(spark, data_dir), registrations)
 
 
 def monthly_member_flows(spark: SparkSession, data_dir: str) -> DataFrame:

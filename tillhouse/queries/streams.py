@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schemas import MEMBERS, TRANSACTIONS
-from tillhouse.sources.archive import Archive
+from tillhouse.sources.archive import open_archive
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.distinct_versions import collect_line_versions
 from tillhouse.streaming.hourly_sales import track_hourly_sales
@@ -16,30 +16,30 @@ from tillhouse.streaming.unknown_cards import track_unknown_cards
 
 def stream_distinct_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of each receipt line, exactly once."""
-    stream = Archive(spark, data_dir).bronze_stream(TRANSACTIONS)
+    stream = open_archive(spark, data_dir).bronze_stream(TRANSACTIONS)
     return collect_line_versions(Warehouse.temporary(spark), stream).read().drop("ym")
 
 
 def stream_store_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and sales per store and hour, net of corrections."""
-    stream = Archive(spark, data_dir).bronze_stream(TRANSACTIONS)
+    stream = open_archive(spark, data_dir).bronze_stream(TRANSACTIONS)
     return track_hourly_sales(Warehouse.temporary(spark), stream).read().drop("ym")
 
 
 def stream_member_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for each time that an export showed a member in another rank."""
-    stream = Archive(spark, data_dir).bronze_stream(MEMBERS)
+    stream = open_archive(spark, data_dir).bronze_stream(MEMBERS)
     return track_rank_changes(Warehouse.temporary(spark), stream).read()
 
 
 def stream_card_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's checkouts, grouped into shopping trips."""
-    stream = Archive(spark, data_dir).bronze_stream(TRANSACTIONS)
+    stream = open_archive(spark, data_dir).bronze_stream(TRANSACTIONS)
     return track_trips(Warehouse.temporary(spark), stream).read().drop("ym")
 
 
 def stream_unknown_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards on receipts that no current member holds."""
-    archive = Archive(spark, data_dir)
+    archive = open_archive(spark, data_dir)
     stream = archive.bronze_stream(TRANSACTIONS)
     return track_unknown_cards(Warehouse.temporary(spark), stream, archive.bronze(MEMBERS)).read()

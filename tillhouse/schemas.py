@@ -59,9 +59,18 @@ class Collection:
     period_field: str
     full_export: bool = False
 
+    @property
+    def key_field(self) -> Field:
+        return self.fields[0]
+
     @property
     def key(self) -> str:
-        return self.fields[0].name
+        return self.key_field.name
+
+    @property
+    def partition_by(self) -> str | None:
+        """The partition column in Silver. A table that is always replaced whole needs none."""
+        return None if self.full_export else "ym"
 
     @property
     def field_names(self) -> list[str]:

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A night runs a few hundred distinct generated classes; the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every stream gets a class loader of its own, and compiles all those classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -7,22 +7,28 @@ It holds these tables, each as ``NAME.parquet``:
 * ``transaction_feed``: changes to Bronze transactions, with a ``change_action``;
 * ``landing_lines``: a landing folder, as ``line_id``, ``file_path`` and ``line_text``;
 * ``load_calls``, ``load_log``: operators' load requests, and what the loader recorded.
+
+A live warehouse can stand in for an archive, as far as Bronze and the load log go.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.conform import conform
 from tillhouse.operators.versions import current_rows, load_times, load_winners
+from tillhouse.parallel import run_together
 from tillhouse.schemas import BRONZE_SCHEMA, COLLECTIONS, Collection
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.scratch import literal_rows, new_scratch_folder
+from tillhouse.sources.scratch import new_scratch_folder
 from tillhouse.sources.splits import spread
+from tillhouse.sources.warehouse import LOAD_LOG, Warehouse
 
 RAW_TABLES = {
     "members": "raw_members",
@@ -48,6 +54,12 @@ SCHEMAS = {
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def open_archive(spark: SparkSession, folder: str) -> Archive:
+    """The archive in ``folder``, which may also be the root of a warehouse."""
+    is_warehouse = FileSystem(spark, str(folder)).exists(f"{folder}/bronze")
+    return WarehouseArchive(spark, folder) if is_warehouse else Archive(spark, folder)
+
+
 class Archive:
     """The archive in ``folder``."""
 
@@ -100,19 +112,16 @@ class Archive:
     def restore_landing(self) -> LandingFolder:
         """Write ``landing_lines`` back out as a landing folder in scratch space.
 
-        Each file becomes a folder of pieces that hold its lines in order, so that no file passes
-        through a single task. Only the file names reach this process.
+        Each file becomes a folder of pieces, so nothing is shuffled and no file has to pass through
+        a single task.
         """
-        lines = self.table("landing_lines")
-        paths = sorted(row.file_path for row in lines.select("file_path").distinct().collect())
-        for path in paths:
-            if {"", ".", ".."} & set(path.split("/")):
-                raise ValueError(f"{path!r} is not a plain path inside the landing folder")
-
         scratch = new_scratch_folder(self.spark, "landing")
-        gzipped = [path for path in paths if path.endswith(".gz")]
-        _write_files(lines, gzipped, "gzip", scratch)
-        _write_files(lines, sorted(set(paths) - set(gzipped)), "none", scratch)
+        lines, gzipped = self.table("landing_lines"), F.col("file_path").endswith(".gz")
+        writes = [
+            partial(_write_pieces, lines.where(gzipped), scratch, "gzip"),
+            partial(_write_pieces, lines.where(~gzipped), scratch, "none"),
+        ]
+        run_together(self.spark, writes)
         return LandingFolder(self.spark, f"{scratch}/files")
 
     def _path(self, name: str) -> str:
@@ -123,21 +132,55 @@ class Archive:
         return spread(rows, size, splits=1 + size // _SMALLEST_SPLIT_BYTES)
 
 
-def _write_files(lines: DataFrame, paths: list[str], codec: str, scratch: str) -> None:
-    """Write the files in one job, under numbers, and then give each its path below ``files``."""
-    if not paths:
-        return
-    spark = lines.sparkSession
-    numbers = literal_rows(spark, enumerate(paths), "file int, file_path string")
-    (
-        lines.where(F.col("file_path").isin(paths))
-        .join(numbers, "file_path")
-        .repartitionByRange("file", "line_id")
-        .sortWithinPartitions("file", "line_id")
-        .select("file", "line_text")
-        .write.partitionBy("file")
-        .text(f"{scratch}/{codec}", compression=codec)
-    )
-    files = FileSystem(spark, scratch)
-    for number, path in enumerate(paths):
-        files.rename(f"{scratch}/{codec}/file={number}", f"{scratch}/files/{path}")
+class WarehouseArchive(Archive):
+    """A live warehouse, read as an archive.
+
+    Current lines and summaries come from stored Silver, so a report has no documents to parse.
+    That is the batch path's Silver if it has been built, and otherwise the stream path's.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._warehouse = Warehouse(spark, self.folder)
+
+    def table(self, name: str) -> DataFrame:
+        if name == "load_log":
+            return self._warehouse.read(LOAD_LOG)
+        collection = self._collection(name)
+        bronze = self._warehouse.bronze(collection)
+        return bronze.read_every_write() if collection.full_export else bronze.read()
+
+    def table_stream(self, name: str) -> DataFrame:
+        return self._warehouse.bronze(self._collection(name)).read_stream()
+
+    def bronze(self, collection: Collection) -> DataFrame:
+        return self.table(RAW_TABLES[collection.name])
+
+    def current(self, collection: Collection, *columns: str) -> DataFrame:
+        if collection.full_export:
+            return current_rows(self._warehouse.bronze(collection).read(), collection, columns)
+        for layers in (self._warehouse.batch, self._warehouse.stream):
+            if layers.silver(collection).version:
+                return layers.silver(collection).read().select(*columns or collection.columns)
+        return super().current(collection, *columns)
+
+    def _collection(self, table: str) -> Collection:
+        for name, raw_table in RAW_TABLES.items():
+            if raw_table == table:
+                return COLLECTIONS[name]
+        raise LookupError(f"a warehouse has no {table}; this query needs an archive")
+
+
+def _write_pieces(lines: DataFrame, scratch: str, codec: str) -> None:
+    """Write one partition per file, and then give each its own path below ``files``."""
+    in_order = lines.sortWithinPartitions("file_path", "line_id").drop("line_id")
+    in_order.write.partitionBy("file_path").text(f"{scratch}/{codec}", compression=codec)
+
+    files = FileSystem(lines.sparkSession, scratch)
+    for folder in files.names(f"{scratch}/{codec}"):
+        column, _, path = unquote(folder).partition("=")
+        if column != "file_path":
+            continue
+        if {"", ".", ".."} & set(path.split("/")):
+            raise ValueError(f"{path!r} is not a plain path inside the landing folder")
+        files.rename(f"{scratch}/{codec}/{folder}", f"{scratch}/files/{path}")

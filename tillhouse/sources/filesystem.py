@@ -40,7 +40,8 @@ class FileSystem:
         """The entries directly in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
@@ -75,7 +76,7 @@ class FileSystem:
 
     @contextmanager
     def working_folder(self, parent: str, prefix: str) -> Iterator[str]:
-        """A fresh, uniquely named path below ``parent``, removed afterwards if it is still there."""
+        """A fresh, uniquely named path below ``parent``, removed afterwards if still there."""
         path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         try:
             yield path

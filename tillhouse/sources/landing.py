@@ -74,10 +74,10 @@ class LandingFolder:
             F.substring_index(self._piece_path(), "/", 3).alias("file_path"),
             F.col("value").alias("line_text"),
         )
-        return with_export_columns(lines).where("load_date IS NOT NULL").where(~is_blank("line_text"))
+        return with_export_columns(lines).dropna(subset="load_date").where(~is_blank("line_text"))
 
     def inventory(self, day: date | None = None) -> DataFrame:
-        """One row per file, or per file of one day: its lines, its size and whether it is an export."""
+        """Every file, or those of one day: its lines, its size and whether it is an export."""
         paths = list(self._walk(f"{day_folder(day)}/" if day else ""))
         sizes = [(path, self._files.size(f"{self.root}/{path}")) for path in paths]
         files = literal_rows(self.spark, sizes, "file_path string, size_bytes bigint")

@@ -57,6 +57,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     """A handful of rows, such as log entries, as a local relation that needs no Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    if not records:
+        return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 

@@ -11,6 +11,7 @@ This needs one writer per table and a file system that renames folders atomicall
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 
@@ -22,6 +23,7 @@ from tillhouse.sources.scratch import literal_rows
 
 Partition = str | None
 Marks = Mapping[str, int]
+Transform = Callable[[DataFrame], DataFrame]
 
 _MANIFEST = "_manifest.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -43,7 +45,9 @@ class Manifest:
 class Table:
     """A stored table with a declared schema, optionally partitioned by one column."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
@@ -51,7 +55,7 @@ class Table:
         self._struct = StructType.fromDDL(schema)
         self._files = FileSystem(spark, path)
         self._manifests = {0: Manifest()}
-        self._views: dict[str, Callable[[DataFrame], DataFrame]] = {}
+        self._views: dict[str, Transform] = {}
         published = [name for name in self._files.names(path) if name.startswith("version=")]
         self._known_version = max((int(name.split("=")[1]) for name in published), default=0)
 
@@ -110,18 +114,29 @@ class Table:
             return literal_rows(self.spark, [], self.schema)
         return self._load(self.spark.read, paths)
 
+    def read_every_write(self) -> DataFrame:
+        """All rows ever written, replaced ones included, as far as their files have been kept."""
+        return self._load(self.spark.read, self._every_version()) if self.version else self.read()
+
     def read_stream(self) -> DataFrame:
         """The change feed: the rows of every write, as a stream. A write arrives in one batch."""
         self.create()
         # By default Spark ignores files that are a week older than the newest one it has seen.
         reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return self._load(reader, f"{escape_glob(self.path)}/version=*")
+        return self._load(reader, self._every_version())
 
-    def expose(self, view: str, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows):
+    def expose(self, view: str, transform: Transform = lambda rows: rows) -> None:
         """Name the table, or a query over it, for SQL. The view follows this object's writes."""
         self._views[view] = transform
         transform(self.read()).createOrReplaceTempView(view)
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, shuffled so that a partition gets few, well-sized files.
+
+        A partition that is too large for one task is split over several.
+        """
+        return self._fitted(rows).hint("rebalance", *filter(None, [self.partition_by]))
+
     def append(self, rows: DataFrame, **options) -> bool:
         """Add rows. For the options and the result, see ``write``."""
         return self.write(rows, replace=(), **options)
@@ -130,6 +145,17 @@ class Table:
         """Replace all rows; ``rows`` may be computed from the table itself."""
         return self.write(rows, replace=self.partitions, **options)
 
+    def compact(self, max_folders: int) -> set[Partition]:
+        """Rewrite the partitions that appends have spread over more folders, and return them.
+
+        The rows stay the same, but a reader of the change feed would get them a second time.
+        """
+        folders = Counter(partition for _, partition in self._manifest(self.version).folders)
+        scattered = {partition for partition, count in folders.items() if count > max_folders}
+        if scattered:
+            self.write(self.clustered(self.read(scattered)), replace=scattered)
+        return scattered
+
     def write(
         self,
         rows: DataFrame,
@@ -145,7 +171,7 @@ class Table:
         version = self.version + 1
         before = self._manifest(version - 1)
         with self._files.working_folder(self.path, "_staging-") as staging:
-            rows.selectExpr(*self._casts()).write.parquet(staging, partitionBy=self.partition_by)
+            self._fitted(rows).write.parquet(staging, partitionBy=self.partition_by)
             if not audit():
                 return False
             kept = [folder for folder in before.folders if folder[1] not in replace]
@@ -157,8 +183,10 @@ class Table:
             self.expose(view, transform)
         return True
 
-    def _casts(self) -> list[str]:
-        return [f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self._struct]
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        if missing := set(self.columns) - set(rows.columns):
+            raise ValueError(f"the rows for {self.path} lack the columns {sorted(missing)}")
+        return rows.to(self._struct)
 
     def _load(self, reader, paths: str | list[str]) -> DataFrame:
         # Partition columns come last, in folder order, as Spark discovers them.
@@ -166,7 +194,7 @@ class Table:
         discovered = [column for column in self._struct if column.name == self.partition_by]
         layout = StructType([*stored, StructField("version", LongType()), *discovered])
         rows = reader.load(paths, format="parquet", schema=layout, basePath=self.path)
-        return rows.selectExpr(*[f"`{name}`" for name in self.columns])
+        return rows.to(self._struct)
 
     def _manifest(self, version: int) -> Manifest:
         if version not in self._manifests:
@@ -182,6 +210,9 @@ class Table:
         values = [n.removeprefix(prefix) for n in self._files.names(folder) if n.startswith(prefix)]
         return [None if value == _NULL_PARTITION else value for value in values]
 
+    def _every_version(self) -> str:
+        return f"{escape_glob(self.path)}/version=*"
+
     def _version_path(self, version: int) -> str:
         return f"{self.path}/version={version}"
 

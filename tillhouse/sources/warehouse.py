@@ -7,13 +7,16 @@ Both read the same Bronze, so they can run side by side and be reconciled.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics.marts import MARTS, Mart
-from tillhouse.schemas import BRONZE_SCHEMA, COLLECTIONS, MEMBERS, Collection
-from tillhouse.sources.scratch import new_scratch_folder
+from tillhouse.parallel import run_together
+from tillhouse.schemas import BRONZE_SCHEMA, COLLECTIONS, MEMBERS, TRANSACTIONS, Collection
+from tillhouse.sources.scratch import literal_rows, new_scratch_folder
 from tillhouse.sources.table import Table
 
 QUARANTINE = "bronze.quarantine"
@@ -28,7 +31,7 @@ _PATH_PREFIXES = ("", "batch_")
 TABLES: dict[str, tuple[str, str | None]] = {
     **{f"bronze.{name}": (BRONZE_SCHEMA, "load_date") for name in COLLECTIONS},
     **{
-        f"{prefix}silver.{name}": (collection.schema(), None if collection.full_export else "ym")
+        f"{prefix}silver.{name}": (collection.schema(), collection.partition_by)
         for prefix in _PATH_PREFIXES
         for name, collection in COLLECTIONS.items()
     },
@@ -59,6 +62,36 @@ TABLES: dict[str, tuple[str, str | None]] = {
         "total bigint",
         None,
     ),
+    # What the live jobs publish, and what they remember from one batch to the next.
+    "live.line_versions": (TRANSACTIONS.schema([*TRANSACTIONS.field_names, "ym"]), "ym"),
+    "live.store_hourly_sales": (
+        "ym string, store_code bigint, hour_start timestamp_ntz, line_count bigint, sales bigint",
+        None,
+    ),
+    "live.card_trips": (
+        "card_number string, trip_start timestamp_ntz, trip_end timestamp_ntz, checkouts bigint, "
+        "ym string",
+        "ym",
+    ),
+    "live.unknown_cards": (
+        "card_number string, sightings bigint, first_used timestamp_ntz, last_used timestamp_ntz, "
+        "formerly_listed boolean",
+        None,
+    ),
+    "live.rank_changes": (
+        "member_id string, loaded_at timestamp, old_rank string, new_rank string, direction string",
+        None,
+    ),
+    "state.line_contributions": (
+        "line_key string, loaded_at timestamp, updated_at timestamp_ntz, document_hash bigint, "
+        "store_code bigint, hour_start timestamp_ntz, amount bigint, ym string",
+        "ym",
+    ),
+    "state.checkouts": (
+        TRANSACTIONS.schema(["card_number", "transaction_id", "transaction_date", "ym"]),
+        "ym",
+    ),
+    "state.last_ranks": ("member_id string, loaded_at timestamp, member_rank string", None),
 }
 
 
@@ -90,18 +123,31 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def log(self, name: str, entries: Iterable[tuple]) -> None:
+        """Append a few entries to one of the monitoring tables, as one file."""
+        table = self.table(name)
+        table.append(literal_rows(self.spark, entries, table.schema).coalesce(1))
+
     def bronze(self, collection: Collection) -> Table:
         return self.table(f"bronze.{collection.name}")
 
     def create_tables(self) -> None:
         """Create every standard table that does not exist yet."""
-        for name in TABLES:
-            self.table(name).create()
+        run_together(self.spark, [self.table(name).create for name in TABLES])
 
     def expose_tables(self) -> None:
-        """Make every standard table readable in SQL: ``silver.members`` as ``silver_members``."""
-        for name in TABLES:
-            self.table(name).expose(name.replace(".", "_"))
+        """Make every published table readable in SQL: ``silver.members`` as ``silver_members``."""
+        names = [name for name in TABLES if not name.startswith("state.")]
+        steps = [partial(self.table(name).expose, name.replace(".", "_")) for name in names]
+        run_together(self.spark, steps)
+
+    def compact(self, max_folders: int = 16) -> list[str]:
+        """Merge the small files that nightly appends leave; return the tables that had any.
+
+        Bronze is left alone, because its files are the change feed.
+        """
+        names = [name for name in TABLES if not name.startswith("bronze.")]
+        return [name for name in names if self.table(name).compact(max_folders)]
 
 
 @dataclass(frozen=True)

@@ -9,21 +9,13 @@ from tillhouse.functions.measures import line_amount, total
 from tillhouse.operators.conform import DOCUMENT_HASH
 from tillhouse.operators.upsert import UpsertRule
 from tillhouse.operators.versions import current_rows
-from tillhouse.plans.merge import stage_and_merge
+from tillhouse.plans.merge import merge_into
 from tillhouse.plans.refresh import refresh_by_month
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, drain
 
-_CONTRIBUTIONS_SCHEMA = (
-    "line_key string, loaded_at timestamp, updated_at timestamp_ntz, document_hash bigint, "
-    "store_code bigint, hour_start timestamp_ntz, amount bigint, ym string"
-)
-_SALES_SCHEMA = (
-    "ym string, store_code bigint, hour_start timestamp_ntz, line_count bigint, sales bigint"
-)
-
 # The order that defines current lines, where the lesser hash wins a tie. Being a total order, it
 # makes the result independent of arrival order, repeats and batch boundaries.
 _LATER_VERSION = UpsertRule(
@@ -36,16 +28,16 @@ _LATER_VERSION = UpsertRule(
 
 
 def track_hourly_sales(warehouse: Warehouse, bronze: DataFrame) -> Table:
-    """Keep ``gold.store_hourly_sales`` current with a stream of Bronze transactions.
+    """Keep ``live.store_hourly_sales`` current with a stream of Bronze transactions.
 
     A narrow table remembers what each line now contributes, and the months in which that has
     changed are summed again.
     """
-    contributions = warehouse.declare("state.line_contributions", _CONTRIBUTIONS_SCHEMA, "ym")
-    sales = warehouse.declare("gold.store_hourly_sales", _SALES_SCHEMA)
+    contributions = warehouse.table("state.line_contributions")
+    sales = warehouse.table("live.store_hourly_sales")
 
     def apply(batch: MicroBatch) -> None:
-        stage_and_merge(contributions, _contributions(batch.rows), _LATER_VERSION)
+        merge_into(contributions, _contributions(batch.rows), _LATER_VERSION)
         refresh_by_month(sales, contributions, _sum_hours)
 
     drain(bronze, sales, "hourly_sales", apply)

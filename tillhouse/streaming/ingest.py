@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import resolve_now
 from tillhouse.functions.fields import is_json_value
 from tillhouse.operators.changes import union_all
-from tillhouse.plans.parallel import run_together
+from tillhouse.parallel import run_together
 from tillhouse.schemas import COLLECTIONS
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import staged
@@ -24,11 +24,13 @@ def ingest_landing(
     landing: LandingFolder,
     max_files_per_batch: int | None = None,
     now: datetime | None = None,
+    every: str | None = None,
 ) -> None:
     """Append the lines of all export files not yet seen to Bronze, member exports included.
 
     Unlike the nightly load, this never refuses a file: a malformed line goes to the quarantine
-    with its file's path. Feed a warehouse by one of the two, not by both.
+    with its file's path. Feed a warehouse by one of the two, not by both. The job ends once it has
+    caught up, unless ``every`` names an interval at which to keep looking for files.
     """
 
     def apply(batch: MicroBatch) -> None:
@@ -50,7 +52,7 @@ def ingest_landing(
             table.append(own, marks=batch.marks)
 
     exports = landing.stream_exports(max_files_per_batch)
-    drain(exports, warehouse.table(QUARANTINE), "landing_ingest", apply)
+    drain(exports, warehouse.table(QUARANTINE), "landing_ingest", apply, every)
 
 
 def ingest_counts(warehouse: Warehouse) -> DataFrame:

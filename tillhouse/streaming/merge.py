@@ -9,7 +9,6 @@ from tillhouse.operators.versions import comparable_versions
 from tillhouse.plans.merge import MergeCounts
 from tillhouse.plans.silver import merge_batch, merge_loads
 from tillhouse.schemas import Collection
-from tillhouse.sources.scratch import staged
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, drain
 
@@ -25,8 +24,8 @@ def merge_new_loads(
     silver, merged = warehouse.stream.silver(collection), []
 
     def apply(batch: MicroBatch) -> None:
-        with staged(comparable_versions(batch.rows, collection)) as versions:
-            merged.append(merge_loads(silver, versions, collection.key))
+        versions = comparable_versions(batch.rows, collection)
+        merged.append(merge_loads(silver, versions, collection.key))
 
     stream = warehouse.bronze(collection).read_stream() if bronze is None else bronze
     drain(stream, silver, "bronze_loads", apply)
@@ -43,7 +42,7 @@ def merge_change_feed(warehouse: Warehouse, collection: Collection, feed: DataFr
 
     def apply(batch: MicroBatch) -> None:
         if batch.is_pending(silver):
-            with staged(comparable_versions(batch.rows, collection)) as versions:
-                merge_batch(silver, versions, collection.key, batch.marks)
+            versions = comparable_versions(batch.rows, collection)
+            merge_batch(silver, versions, collection.key, batch.marks)
 
     drain(inserts_only(feed), silver, "change_feed", apply)

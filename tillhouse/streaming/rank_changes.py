@@ -12,19 +12,14 @@ from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, drain
 
-_LAST_RANKS_SCHEMA = "member_id string, loaded_at timestamp, member_rank string"
-_EVENTS_SCHEMA = (
-    "member_id string, loaded_at timestamp, old_rank string, new_rank string, direction string"
-)
-
 
 def track_rank_changes(warehouse: Warehouse, bronze: DataFrame) -> Table:
-    """Append rank changes to ``gold.member_rank_changes``.
+    """Append rank changes to ``live.rank_changes``.
 
     The stream must deliver whole exports in order; a batch may hold any number of them.
     """
-    last_ranks = warehouse.declare("state.last_member_ranks", _LAST_RANKS_SCHEMA)
-    events = warehouse.declare("gold.member_rank_changes", _EVENTS_SCHEMA)
+    last_ranks = warehouse.table("state.last_ranks")
+    events = warehouse.table("live.rank_changes")
 
     def apply(batch: MicroBatch) -> None:
         if not batch.is_pending(last_ranks):
@@ -45,6 +40,7 @@ def track_rank_changes(warehouse: Warehouse, bronze: DataFrame) -> Table:
 def _rank_changes(sightings: DataFrame) -> DataFrame:
     previous = F.lag("member_rank").over(Window.partitionBy("member_id").orderBy("loaded_at"))
     steps = sightings.withColumns({"old_rank": previous, "new_rank": F.col("member_rank")})
-    old, new = (F.array_position(F.lit(list(MEMBER_RANKS)), F.col(c)) for c in ("old_rank", "new_rank"))
+    ladder = F.lit(list(MEMBER_RANKS))
+    old, new = (F.array_position(ladder, F.col(rank)) for rank in ("old_rank", "new_rank"))
     direction = F.when(F.least(old, new) == 0, "other").when(new > old, "up").otherwise("down")
     return steps.where("old_rank != new_rank").withColumn("direction", direction)

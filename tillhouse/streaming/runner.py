@@ -31,22 +31,27 @@ class MicroBatch:
 
 
 def drain(
-    stream: DataFrame, target: Table, consumer: str, apply: Callable[[MicroBatch], object]
+    stream: DataFrame,
+    target: Table,
+    consumer: str,
+    apply: Callable[[MicroBatch], object],
+    every: str | None = None,
 ) -> None:
     """Pass all rows that ``consumer`` has not yet taken to ``apply``, then stop.
 
-    If there are none, ``apply`` is not called. The checkpoint lies in the folder of ``target``, so
-    a table and its position in the stream are moved, restored or dropped together.
+    If there are none, ``apply`` is not called. With an interval such as ``"1 minute"`` in
+    ``every``, keep looking for new rows until the query is stopped.
+
+    The checkpoint lies in the folder of ``target``, so a table and its position in the stream are
+    moved, restored or dropped together.
     """
 
     def sink(rows: DataFrame, number: int) -> None:
         apply(MicroBatch(rows, consumer, number))
 
-    query = (
-        stream.writeStream.foreachBatch(sink)
-        .trigger(availableNow=True)
-        .start(checkpointLocation=f"{target.path}/_checkpoints/{consumer}")
-    )
+    writer = stream.writeStream.foreachBatch(sink)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    query = writer.start(checkpointLocation=f"{target.path}/_checkpoints/{consumer}")
     try:
         query.awaitTermination()
     finally:

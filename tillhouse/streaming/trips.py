@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import wall_micros, ym_sql
 from tillhouse.operators.changes import unseen_rows
 from tillhouse.operators.conform import conform
-from tillhouse.plans.merge import clustered, months_of
+from tillhouse.plans.merge import months_of
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Table
@@ -22,30 +22,25 @@ from tillhouse.streaming.runner import MicroBatch, drain
 TRIP_GAP_MINUTES = 30
 
 _GAP = f"INTERVAL {TRIP_GAP_MINUTES} MINUTES"
-_CHECKOUT_COLUMNS = ["card_number", "transaction_id", "transaction_date", "ym"]
-_TRIPS_SCHEMA = (
-    "card_number string, trip_start timestamp_ntz, trip_end timestamp_ntz, checkouts bigint, "
-    "ym string"
-)
 
 
 def track_trips(warehouse: Warehouse, bronze: DataFrame) -> Table:
-    """Keep ``gold.card_trips``, partitioned by the month in which a trip ends, current."""
-    counted = warehouse.declare("state.checkouts", TRANSACTIONS.schema(_CHECKOUT_COLUMNS), "ym")
-    trips = warehouse.declare("gold.card_trips", _TRIPS_SCHEMA, "ym")
+    """Keep ``live.card_trips``, partitioned by the month in which a trip ends, current."""
+    counted = warehouse.table("state.checkouts")
+    trips = warehouse.table("live.card_trips")
 
     def apply(batch: MicroBatch) -> None:
         if not batch.is_pending(counted):
             return
-        checkouts = conform(batch.rows, TRANSACTIONS, _CHECKOUT_COLUMNS).dropna().distinct()
+        checkouts = conform(batch.rows, TRANSACTIONS, counted.columns).dropna().distinct()
         with staged(checkouts) as seen:
             new = unseen_rows(seen, counted.read(months_of(seen)))
             # What is new depends on the counted checkouts, so those are published last.
             if batch.is_pending(trips):
                 months = _months_within_reach(trips, seen)
                 extended = extend_trips(trips.read(months), new)
-                trips.write(clustered(extended, trips), replace=months, marks=batch.marks)
-            counted.append(clustered(new, counted), marks=batch.marks)
+                trips.write(trips.clustered(extended), replace=months, marks=batch.marks)
+            counted.append(counted.clustered(new), marks=batch.marks)
 
     drain(bronze, trips, "card_trips", apply)
     return trips

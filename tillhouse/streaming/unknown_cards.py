@@ -13,44 +13,48 @@ from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, drain
 
-_SCHEMA = (
-    "card_number string, sightings bigint, first_used timestamp_ntz, last_used timestamp_ntz, "
-    "formerly_listed boolean"
-)
-
 
 def track_unknown_cards(warehouse: Warehouse, bronze: DataFrame, member_loads: DataFrame) -> Table:
-    """Keep ``gold.unknown_cards`` current with a stream of Bronze transactions.
+    """Keep ``live.unknown_cards`` current with a stream of Bronze transactions.
 
     ``member_loads`` is a fixed table of raw member exports. Its last load says which cards are
-    known; the earlier ones tell a replaced card from one that was never registered.
+    known; the earlier ones tell a replaced card from one that was never registered. A card that
+    has been registered since an earlier run drops out with the next batch.
     """
-    table = warehouse.declare("gold.unknown_cards", _SCHEMA)
+    table = warehouse.table("live.unknown_cards")
 
     def apply(batch: MicroBatch) -> None:
         if not batch.is_pending(table):
             return
-        uses = conform(batch.rows, TRANSACTIONS, ["card_number", "transaction_date"])
-        cards = uses.dropna(subset="card_number").groupBy("card_number").agg(
-            F.count("*").alias("sightings"),
-            F.min("transaction_date").alias("first_used"),
-            F.max("transaction_date").alias("last_used"),
-        )
-        unknown = cards.join(listed, "card_number", "left").where("is_current IS NOT TRUE")
-        unknown = unknown.withColumn("formerly_listed", F.isnotnull("is_current")).drop("is_current")
-        totals = table.read().unionByName(unknown).groupBy("card_number").agg(
-            F.sum("sightings").alias("sightings"),
-            F.min("first_used").alias("first_used"),
-            F.max("last_used").alias("last_used"),
-            F.max("formerly_listed").alias("formerly_listed"),
-        )
-        table.overwrite(totals, marks=batch.marks)
+        cards = _add_sightings(table.read(), batch.rows).join(listed, "card_number", "left")
+        unknown = cards.where("is_current IS NOT TRUE")
+        unknown = unknown.withColumn("formerly_listed", F.isnotnull("is_current"))
+        table.overwrite(unknown, marks=batch.marks)
 
     with staged(_listed_cards(member_loads)) as listed:
         drain(bronze, table, "unknown_cards", apply)
     return table
 
 
+def _add_sightings(cards: DataFrame, bronze: DataFrame) -> DataFrame:
+    lines = conform(bronze, TRANSACTIONS, ["card_number", "transaction_date"])
+    uses = lines.dropna(subset="card_number").selectExpr(
+        "card_number",
+        "1 AS sightings",
+        "transaction_date AS first_used",
+        "transaction_date AS last_used",
+    )
+    return (
+        uses.unionByName(cards.select(*uses.columns))
+        .groupBy("card_number")
+        .agg(
+            F.sum("sightings").alias("sightings"),
+            F.min("first_used").alias("first_used"),
+            F.max("last_used").alias("last_used"),
+        )
+    )
+
+
 def _listed_cards(member_loads: DataFrame) -> DataFrame:
     cards = conform(member_loads, MEMBERS, ["card_number", "loaded_at"]).groupBy("card_number")
     return cards.agg((F.max("loaded_at") == F.lit(high_water(member_loads))).alias("is_current"))

@@ -1,6 +1,7 @@
 """Upserts, and the jobs that maintain Silver with them."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,6 +146,19 @@ def test_increments_continue_from_a_full_refresh_and_from_an_emptied_table(spark
     assert bag(table.read(), "_id_str", "unit_price") == expected
 
 
+def test_a_nightly_increment_opens_only_new_bronze_files(spark, warehouse):
+    raw = warehouse.bronze(TRANSACTIONS)
+    raw.append(bronze(spark, {15: [line("a")]}))
+    silver.update_batch_silver(warehouse, TRANSACTIONS, rebuild=False)
+    for consumed in Path(raw.path).rglob("part-*"):
+        consumed.write_text("made unreadable by the test")
+
+    raw.append(bronze(spark, {14: [line("below the mark")], 16: [line("b")]}))
+    for _ in range(2):
+        table = silver.update_batch_silver(warehouse, TRANSACTIONS, rebuild=False)
+    assert (table.version, bag(table.read(), "_id_str")) == (2, bag([("a",), ("b",)]))
+
+
 def test_tied_versions_have_the_same_winner_in_any_order(spark, warehouse):
     tied = [line("a", price=n) for n in range(9)]
     table, winners = warehouse.batch.silver(TRANSACTIONS), []

@@ -55,9 +55,7 @@ def build_models(
     def build_silver(name: str) -> ModelResult:
         collection = COLLECTIONS[name]
         if not collection.full_export:
-            update = silver.full_refresh if full_refresh else silver.increment
-            update(layers.silver(collection), warehouse.bronze(collection).read(), collection)
-            models[name] = layers.silver(collection).read()
+            models[name] = silver.update_batch_silver(warehouse, collection, full_refresh).read()
         return _assess(name, models, now)
 
     def build_dependent(name: str, failed: set[str]) -> ModelResult:

@@ -30,6 +30,8 @@ from tillhouse.sources.warehouse import Layers, Warehouse
 
 MEMBERS_VIEW = "current_members"
 
+_BRONZE_VERSION = "bronze_version"
+
 
 def typed_members(bronze: DataFrame) -> DataFrame:
     """Silver members: every Bronze row, typed. Nothing is filtered or merged."""
@@ -68,18 +70,39 @@ def merge_batch(silver: Table, versions: DataFrame, key: str, marks: Marks) -> M
     return merge_into(silver, newest, candidate_rule(key), marks)
 
 
-def full_refresh(silver: Table, bronze: DataFrame, collection: Collection) -> None:
+def full_refresh(
+    silver: Table, bronze: DataFrame, collection: Collection, marks: Marks | None = None
+) -> None:
     """Replace Silver, whatever it held, by the most recently loaded version of each key."""
-    silver.overwrite(silver.clustered(current_rows(bronze, collection)))
+    silver.overwrite(silver.clustered(current_rows(bronze, collection)), marks=marks)
 
 
-def increment(silver: Table, bronze: DataFrame, collection: Collection) -> MergeCounts:
+def increment(
+    silver: Table, bronze: DataFrame, collection: Collection, marks: Marks | None = None
+) -> MergeCounts:
     """Upsert the Bronze rows above Silver's high-water mark; the latest load always wins.
 
     The mark is read from Silver itself, so it advances exactly when the rows are published.
     """
-    latest = current_rows(after_high_water(bronze, silver.read()), collection)
-    return merge_into(silver, latest, UpsertRule(collection.key))
+    if silver.partitions:
+        bronze = after_high_water(bronze, silver.read())
+    return merge_into(silver, current_rows(bronze, collection), UpsertRule(collection.key), marks)
+
+
+def update_batch_silver(warehouse: Warehouse, collection: Collection, rebuild: bool) -> Table:
+    """Increment the batch path's Silver from stored Bronze, or ``rebuild`` it.
+
+    Bronze writes that an earlier run has seen hold nothing above the high-water mark, so an
+    increment does not open their files.
+    """
+    silver, bronze = warehouse.batch.silver(collection), warehouse.bronze(collection)
+    seen = silver.marks.get(_BRONZE_VERSION, 0) if silver.partitions else 0
+    marks = {_BRONZE_VERSION: bronze.version}
+    if rebuild:
+        full_refresh(silver, bronze.read(), collection, marks)
+    elif marks[_BRONZE_VERSION] > seen:
+        increment(silver, bronze.read(since=seen), collection, marks)
+    return silver
 
 
 def upsert_columns(

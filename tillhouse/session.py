@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This much shuffled data makes one Parquet file of a good size.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A night runs a few hundred distinct generated classes; the default cache holds 100.

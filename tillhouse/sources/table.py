@@ -103,12 +103,15 @@ class Table:
         if not self._files.exists(f"{self.path}/_schema.json"):
             self._files.write_text(f"{self.path}/_schema.json", self._struct.json())
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes leave the result as it is."""
+    def read(self, partitions: Collection[Partition] | None = None, since: int = 0) -> DataFrame:
+        """The current rows, those of some partitions, or those written after version ``since``.
+
+        Other folders are not even listed. Later writes leave the result as it is.
+        """
         paths = sorted(
             escape_glob(self._folder_path(version, partition))
             for version, partition in self._manifest(self.version).folders
-            if partitions is None or partition in partitions
+            if version > since and (partitions is None or partition in partitions)
         )
         if not paths:
             return literal_rows(self.spark, [], self.schema)

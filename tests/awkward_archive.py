@@ -188,6 +188,9 @@ def _landing_lines(clean: _Documents, dirty: _Documents) -> list[tuple]:
         "ym=202603/ymd=20260227/members.json.gz",
         "ym=202602/ymd=20260227/Members.json.gz",
         "ym=202602/ymd=20260227/members.json.gz.tmp",
+        "ym=202602/ymd=20260227/copy of 12:30.txt",
+        "ym=202602/ymd=20260227/_SUCCESS",
+        "uploads/part-1",
         "read me [1] 50%+.txt",
     ):
         files[stray] = ["{}", "not JSON"]

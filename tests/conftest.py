@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests' data is tiny, so a compact heap is faster than a large one.
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Neither UTC nor the business zone, and with daylight saving: no result may depend on it.

@@ -149,6 +149,7 @@ def test_restoring_refuses_a_path_that_leaves_the_folder(spark, tmp_path):
 
 def test_continuous_ingestion_survives_stops(warehouse, landing, folder, with_stops):
     write_gzip(folder / "ym=202603/ymd=20260216/members.json.gz", [member("stray")])
+    (folder / "ym=202602/ymd=20260216/copy of 12:30.gz").write_text("not gzip")
     assert with_stops(lambda: ingest_landing(warehouse, landing, max_files_per_batch=4)) == 4
     land(folder, 14, members=[member("late")])
     ingest_landing(warehouse, landing)

@@ -50,6 +50,15 @@ def test_a_table_can_be_overwritten_from_itself_while_it_is_read(table):
     assert before.count() == 3
 
 
+def test_a_pinned_table_ignores_later_writes_and_cannot_overwrite_them(table, rows):
+    pinned = table.pinned()
+    table.append(rows(("202603", 5)))
+    assert (pinned.version, pinned.read().count()) == (1, 3)
+    with pytest.raises(FileExistsError):
+        pinned.overwrite(rows())
+    assert table.read().count() == 4
+
+
 def test_a_failed_or_refused_write_leaves_no_trace(table, rows):
     with pytest.raises(Exception, match="broken row"):
         table.overwrite(table.read().withColumn("n", F.raise_error("broken row")))

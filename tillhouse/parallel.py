@@ -14,9 +14,11 @@ T = TypeVar("T")
 
 
 @contextmanager
-def side_by_side(spark: SparkSession) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
-    """Offer a function that starts a step. The ``with`` block ends when all steps have."""
-    with ThreadPoolExecutor() as pool:
+def side_by_side(
+    spark: SparkSession, at_once: int | None = None
+) -> Iterator[Callable[[Callable[[], T]], Future[T]]]:
+    """Offer a function that starts steps, in order. The ``with`` block ends when they all have."""
+    with ThreadPoolExecutor(at_once) as pool:
         yield lambda step: pool.submit(inheritable_thread_target(spark)(step))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import compress
 
@@ -20,17 +20,20 @@ def rebuild_mart(layers: Layers, mart: Mart, silver: Mapping[str, DataFrame]) ->
     return layers.gold(mart).read()
 
 
-def refresh_mart(layers: Layers, mart: Mart) -> bool:
-    """Bring a stored mart up to date with stored Silver; return whether it was behind."""
-    sources = [layers.silver(collection) for collection in mart.reads]
+def refresh_step(layers: Layers, mart: Mart) -> Callable[[], bool]:
+    """A step that brings a stored mart up to date with Silver as it is at this call.
+
+    Merges may go on meanwhile. The step returns whether the mart was behind.
+    """
+    sources = [layers.silver(collection).pinned() for collection in mart.reads]
     if mart.is_monthly:
-        return refresh_by_month(layers.gold(mart), *sources, mart.query)
-    return refresh(layers.gold(mart), sources, mart.query)
+        return partial(refresh_by_month, layers.gold(mart), *sources, mart.query)
+    return partial(refresh, layers.gold(mart), sources, mart.query)
 
 
 def refresh_marts(layers: Layers) -> list[str]:
     """Refresh all marts side by side; return the names of those that were behind."""
-    steps = [partial(refresh_mart, layers, mart) for mart in MARTS.values()]
+    steps = [refresh_step(layers, mart) for mart in MARTS.values()]
     return list(compress(MARTS, run_together(layers.warehouse.spark, steps)))
 
 

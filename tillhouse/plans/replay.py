@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.marts import Mart
 from tillhouse.functions.dates import from_micros
 from tillhouse.operators.versions import comparable_versions
-from tillhouse.plans.gold import refresh_mart
+from tillhouse.parallel import run_together, side_by_side
+from tillhouse.plans.gold import refresh_step
 from tillhouse.plans.silver import merge_loads
-from tillhouse.sources.scratch import staged
+from tillhouse.schemas import Collection
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 _MERGE_COLUMNS = ("updated_at", "ym", "load_date", "loaded_at")
@@ -22,37 +24,44 @@ _MERGE_COLUMNS = ("updated_at", "ym", "load_date", "loaded_at")
 
 def replay_loads(
     spark: SparkSession, mart: Mart, bronze: Mapping[str, DataFrame]
-) -> Iterator[tuple[datetime, DataFrame]]:
-    """For each load of the mart's sources, in order: update Silver, refresh the mart, yield it.
+) -> dict[datetime, DataFrame]:
+    """The stored mart after each load of its sources, by ``loaded_at`` and in order.
 
     The replay has a warehouse of its own, whose Silver holds only what the merge and the mart read.
+    Each refresh runs while the next load is being merged.
     """
     warehouse = Warehouse.temporary(spark)
-    with ExitStack() as stack:
-        sources = {}
-        for source, read in mart.reads.items():
-            columns = [c for c in source.columns if c in (source.key, *read, *_MERGE_COLUMNS)]
-            warehouse.declare(f"silver.{source.name}", source.schema(columns), source.partition_by)
-            versions = comparable_versions(bronze[source.name], source, columns)
-            sources[source] = stack.enter_context(_staged_loads(versions))
-
-        for loaded_at in sorted(set().union(*sources.values())):
-            for source, loads in sources.items():
+    layers = warehouse.stream
+
+    def typed_loads(source: Collection) -> dict[datetime, DataFrame]:
+        needed = (source.key, *mart.reads[source], *_MERGE_COLUMNS)
+        columns = [column for column in source.columns if column in needed]
+        warehouse.declare(f"silver.{source.name}", source.schema(columns), source.partition_by)
+        return _by_load(comparable_versions(bronze[source.name], source, columns))
+
+    def refreshed(refresh: Callable[[], bool]) -> DataFrame:
+        refresh()
+        return layers.gold(mart).read()
+
+    typed = run_together(spark, [partial(typed_loads, source) for source in mart.reads])
+    states = {}
+    with side_by_side(spark, at_once=1) as start:
+        for loaded_at in sorted(set().union(*typed)):
+            for source, loads in zip(mart.reads, typed, strict=True):
                 if loaded_at in loads and source.full_export:
-                    warehouse.stream.silver(source).overwrite(loads[loaded_at])
+                    layers.silver(source).overwrite(loads[loaded_at])
                 elif loaded_at in loads:
-                    merge_loads(warehouse.stream.silver(source), loads[loaded_at], source.key)
-            refresh_mart(warehouse.stream, mart)
-            yield loaded_at, warehouse.stream.gold(mart).read()
+                    merge_loads(layers.silver(source), loads[loaded_at], source.key)
+            states[loaded_at] = start(partial(refreshed, refresh_step(layers, mart)))
+    return {loaded_at: state.result() for loaded_at, state in states.items()}
 
 
-@contextmanager
-def _staged_loads(rows: DataFrame) -> Iterator[dict[datetime, DataFrame]]:
-    """Compute ``rows`` once, and offer them by ``loaded_at``, in order, for the ``with`` block."""
+def _by_load(rows: DataFrame) -> dict[datetime, DataFrame]:
+    """Compute ``rows`` once, and split them by ``loaded_at``."""
     seen = Observation()
     tagged = rows.withColumn("load", F.unix_micros("loaded_at"))
-    with staged(tagged.observe(seen, F.collect_set("load").alias("loads")), ["load"]) as stored:
-        yield {
-            from_micros(micros): stored.where(f"load = {micros}").drop("load")
-            for micros in sorted(seen.get["loads"])
-        }
+    stored = materialize(tagged.observe(seen, F.collect_set("load").alias("loads")), ["load"])
+    return {
+        from_micros(micros): stored.where(f"load = {micros}").drop("load")
+        for micros in seen.get["loads"]
+    }

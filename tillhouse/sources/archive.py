@@ -115,14 +115,14 @@ class Archive:
         Each file becomes a folder of pieces, so nothing is shuffled and no file has to pass through
         a single task.
         """
-        scratch = new_scratch_folder(self.spark, "landing")
+        root = new_scratch_folder(self.spark, "landing")
         lines, gzipped = self.table("landing_lines"), F.col("file_path").endswith(".gz")
         writes = [
-            partial(_write_pieces, lines.where(gzipped), scratch, "gzip"),
-            partial(_write_pieces, lines.where(~gzipped), scratch, "none"),
+            partial(_write_pieces, lines.where(gzipped), root, "gzip"),
+            partial(_write_pieces, lines.where(~gzipped), root, "none"),
         ]
         run_together(self.spark, writes)
-        return LandingFolder(self.spark, f"{scratch}/files")
+        return LandingFolder(self.spark, root)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -171,16 +171,16 @@ class WarehouseArchive(Archive):
         raise LookupError(f"a warehouse has no {table}; this query needs an archive")
 
 
-def _write_pieces(lines: DataFrame, scratch: str, codec: str) -> None:
-    """Write one partition per file, and then give each its own path below ``files``."""
+def _write_pieces(lines: DataFrame, root: str, codec: str) -> None:
+    """Write one partition per file, and then give each its own path below ``root``."""
+    files = FileSystem(lines.sparkSession, root)
     in_order = lines.sortWithinPartitions("file_path", "line_id").drop("line_id")
-    in_order.write.partitionBy("file_path").text(f"{scratch}/{codec}", compression=codec)
-
-    files = FileSystem(lines.sparkSession, scratch)
-    for folder in files.names(f"{scratch}/{codec}"):
-        column, _, path = unquote(folder).partition("=")
-        if column != "file_path":
-            continue
-        if {"", ".", ".."} & set(path.split("/")):
-            raise ValueError(f"{path!r} is not a plain path inside the landing folder")
-        files.rename(f"{scratch}/{codec}/{folder}", f"{scratch}/files/{path}")
+    with files.working_folder(root, "_pieces-") as pieces:
+        in_order.write.partitionBy("file_path").text(pieces, compression=codec)
+        for folder in files.names(pieces):
+            column, _, path = unquote(folder).partition("=")
+            if column != "file_path":
+                continue
+            if {"", ".", ".."} & set(path.split("/")):
+                raise ValueError(f"{path!r} is not a plain path inside the landing folder")
+            files.rename(f"{pieces}/{folder}", f"{root}/{path}")

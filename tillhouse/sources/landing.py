@@ -65,12 +65,14 @@ class LandingFolder:
         return lines.toDF("line_text").where(~is_blank("line_text"))
 
     def stream_exports(self, max_files_per_batch: int | None = None) -> DataFrame:
-        """The non-blank lines of all export files, as a stream, with the file that each is from."""
+        """The non-blank lines of all export files, as a stream, with the file that each is from.
+
+        The filter on the path applies to whole files, so strays are never opened.
+        """
         reader = self.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        pattern = f"{escape_glob(self.root)}/ym=*/ymd=*/{{{','.join(COLLECTIONS)}}}.json.gz"
-        lines = reader.text(pattern, lineSep="\n").select(
+        lines = reader.text(escape_glob(self.root), lineSep="\n").select(
             F.substring_index(self._piece_path(), "/", 3).alias("file_path"),
             F.col("value").alias("line_text"),
         )
@@ -117,7 +119,9 @@ class LandingFolder:
         if path.endswith(".gz") or not self._files.is_folder(path):
             return True
         names = [name for name in self._files.names(path) if not name.startswith(("_", "."))]
-        return bool(names) and all(name.startswith("part-") for name in names)
+        if not names or not all(name.startswith("part-") for name in names):
+            return False
+        return not self._files.is_folder(f"{path}/{names[0]}")
 
 
 def _real_date(digits: str) -> date | None:

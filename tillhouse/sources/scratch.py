@@ -34,7 +34,7 @@ def new_scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and return them as a written table.
 
     Use it where a plan branches, so that the work above is not repeated; in loops, to cut the
@@ -42,7 +42,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     hot key only between two plain shuffles. The planner also learns the true size, and decides on
     broadcasting by it.
     """
-    return _write_and_read(rows, f"{new_scratch_folder(rows.sparkSession, 'result')}/rows")
+    folder = new_scratch_folder(rows.sparkSession, "result")
+    return _write_and_read(rows, f"{folder}/rows", partition_by)
 
 
 @contextmanager
@@ -62,6 +63,6 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

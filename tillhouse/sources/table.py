@@ -10,6 +10,7 @@ This needs one writer per table and a file system that renames folders atomicall
 
 from __future__ import annotations
 
+import copy
 import json
 from collections import Counter
 from collections.abc import Callable, Collection, Mapping
@@ -58,6 +59,7 @@ class Table:
         self._views: dict[str, Transform] = {}
         published = [name for name in self._files.names(path) if name.startswith("version=")]
         self._known_version = max((int(name.split("=")[1]) for name in published), default=0)
+        self._is_pinned = False
 
     @property
     def columns(self) -> list[str]:
@@ -67,7 +69,7 @@ class Table:
     def version(self) -> int:
         """The number of writes published so far, by this process or another."""
         version = self._known_version
-        while self._files.exists(self._version_path(version + 1)):
+        while not self._is_pinned and self._files.exists(self._version_path(version + 1)):
             version += 1
         self._known_version = version
         return version
@@ -81,6 +83,12 @@ class Table:
         """The partition values that hold rows, as text."""
         return {partition for _, partition in self._manifest(self.version).folders}
 
+    def pinned(self) -> Table:
+        """The table as it is now, for a reader that runs while the writer goes on."""
+        view = copy.copy(self)
+        view._known_version, view._is_pinned = self.version, True
+        return view
+
     def changed_partitions(self, since: int) -> set[Partition]:
         """The partitions that were added to, replaced or emptied after version ``since``."""
         changed = self._manifest(since).folders ^ self._manifest(self.version).folders

@@ -44,6 +44,15 @@ def test_upsert_overwrites_only_listed_columns(spark):
         upserted(spark, UpsertRule("id", update_columns=["valeu"]))
 
 
+@pytest.fixture(params=["small table", "small batch", "both large"])
+def any_size(request, monkeypatch):
+    """Make a merge of a few rows take each of the plans that larger ones would."""
+    if request.param != "small table":
+        monkeypatch.setattr(merge, "SMALL_TABLE_BYTES", 0)
+    if request.param == "both large":
+        monkeypatch.setattr(merge, "BROADCAST_LIMIT_BYTES", 0)
+
+
 def merged_by_hand(loads: dict[int, list[tuple]]) -> list[tuple]:
     stored, keyless = {}, []
     for day, versions in loads.items():
@@ -59,7 +68,7 @@ def merged_by_hand(loads: dict[int, list[tuple]]) -> list[tuple]:
 
 @pytest.mark.parametrize("runs_after", [(18,), (15, 18), (15, 16, 17, 18)])
 def test_the_stream_merge_does_not_depend_on_when_it_runs(
-    spark, warehouse, many_partitions, runs_after
+    spark, warehouse, many_partitions, any_size, runs_after
 ):
     rng = random.Random(3)
     possible = [
@@ -106,10 +115,7 @@ def test_a_merge_rewrites_only_months_that_lose_a_row(spark, warehouse):
     assert february < set(table.read().inputFiles())
 
 
-def test_too_many_updates_to_broadcast_give_the_same_table(
-    spark, warehouse, many_partitions, monkeypatch
-):
-    monkeypatch.setattr(merge, "BROADCAST_LIMIT_BYTES", 0)
+def test_lines_move_between_months_at_any_size(spark, warehouse, many_partitions, any_size):
     table = warehouse.batch.silver(TRANSACTIONS)
     loads = {15: [line("moves", "01-10"), line("stays", "01-10"), line(None), line("dated", None)]}
     silver.increment(table, bronze(spark, loads), TRANSACTIONS)

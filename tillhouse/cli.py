@@ -10,7 +10,7 @@ from inspect import signature
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics.marts import MARTS
-from tillhouse.functions.dates import previous_day
+from tillhouse.functions.dates import previous_day, resolve_now
 from tillhouse.functions.sql_helpers import register_sql_functions
 from tillhouse.operators.history import select_versions
 from tillhouse.plans import bronze, models, nightly
@@ -29,11 +29,17 @@ from tillhouse.streaming.live import update_live_tables
 
 Arguments = argparse.Namespace
 
+
+def zoned_time(text: str) -> datetime:
+    """An ISO time that must name its zone."""
+    return resolve_now(datetime.fromisoformat(text))
+
+
 _OPTIONS: dict[str, dict] = {
     "--warehouse": dict(required=True, help="the warehouse's root folder"),
     "--landing": dict(required=True, help="the folder in which exports land"),
     "--day": dict(type=date.fromisoformat, help="a business day, as YYYY-MM-DD"),
-    "--now": dict(type=datetime.fromisoformat, help="a time with a zone, in place of the clock"),
+    "--now": dict(type=zoned_time, help="a time with a zone, in place of the clock"),
     "--collection": dict(required=True, choices=list(COLLECTIONS)),
     "--load-type": dict(default=bronze.DAILY, help="FULL replaces; anything else appends"),
     "--target": dict(choices=[f"bronze.{name}" for name in COLLECTIONS]),

@@ -11,10 +11,14 @@ from tillhouse.operators.upsert import UpsertRule, accepted_changes, replaced_ke
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Marks, Table
 
-# Replaced keys are broadcast up to this measured size, which spares the rewritten partitions a
-# shuffle. In a hash table, a key takes about twice its length plus a fixed overhead.
+# Keys are broadcast up to this measured size, which spares the table a shuffle. In a hash table, a
+# key takes about twice its length plus an overhead, and a 64-bit fingerprint a fixed amount.
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 _OVERHEAD_PER_KEY = 80
+_BYTES_PER_FINGERPRINT = 64
+
+# Shuffling the keys of a table below this size costs less than preparing to avoid it.
+SMALL_TABLE_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -38,42 +42,62 @@ def merge_into(
     """
     if not table.partitions:
         return _fill(table, source.alias("source").where(rule.insert_if), marks)
+    if table.stored_bytes <= SMALL_TABLE_BYTES:
+        return _merge(table, table.read(), source, rule, marks)
+    with staged(source) as batch:
+        return _merge(table, _narrowed(table.read(), batch, rule.key), batch, rule, marks)
+
+
+def months_of(rows: DataFrame) -> set[str | None]:
+    """The month keys that occur in ``rows``."""
+    return {row.ym for row in rows.select("ym").distinct().collect()}
+
 
+def _fill(table: Table, rows: DataFrame, marks: Marks | None) -> MergeCounts:
+    seen = Observation()
+    counted = table.clustered(rows).observe(seen, F.expr("count(*) AS inserted"))
+    table.append(counted, marks=marks, audit=lambda: seen.get["inserted"] > 0)
+    return MergeCounts(seen.get["inserted"])
+
+
+def _narrowed(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """If the batch is small enough, drop the rows that it cannot match while they are scanned."""
+    if batch.count() * _BYTES_PER_FINGERPRINT > BROADCAST_LIMIT_BYTES:
+        return target
+    offered = F.broadcast(batch.select(F.xxhash64(key).alias("_offered")))
+    return target.join(offered, F.xxhash64(key) == F.col("_offered"), "left_semi")
+
+
+def _merge(
+    table: Table, target: DataFrame, source: DataFrame, rule: UpsertRule, marks: Marks | None
+) -> MergeCounts:
     seen = Observation()
     key_bytes = f"2 * octet_length(CAST({rule.key} AS STRING)) + {_OVERHEAD_PER_KEY}"
-    changes = accepted_changes(table.read(), source, rule, table.partition_by).observe(
+    changes = accepted_changes(target, source, rule, table.partition_by).observe(
         seen,
         F.expr("count_if(NOT is_update) AS inserted"),
         F.expr("count_if(is_update) AS updated"),
-        F.expr(f"sum(IF(is_update, {key_bytes}, 0)) AS replaced_bytes"),
+        F.expr(f"sum(IF(is_update, {key_bytes}, 0)) AS key_bytes"),
         # The array lets the null partition into the set.
         F.expr("collect_set(IF(is_update, array(old_partition), NULL)) AS losing"),
     )
     with staged(changes) as accepted:
         measured = seen.get
         counts = MergeCounts(measured["inserted"], measured["updated"])
-        if counts == MergeCounts():
-            return counts
-
-        losing = {partition for (partition,) in measured["losing"]}
-        before, replaced = table.read(losing), replaced_keys(accepted, rule.key)
-        if measured["replaced_bytes"] <= BROADCAST_LIMIT_BYTES:
-            kept = before.join(F.broadcast(replaced), rule.key, "left_anti")
-            rows = table.clustered(accepted).unionByName(kept)
-        else:
-            kept = before.join(replaced, rule.key, "left_anti")
-            rows = table.clustered(accepted.unionByName(kept, allowMissingColumns=True))
-        table.write(rows, replace=losing, marks=marks)
+        if counts != MergeCounts():
+            losing = {partition for (partition,) in measured["losing"]}
+            rows = _rewritten(table, table.read(losing), accepted, rule.key, measured["key_bytes"])
+            table.write(rows, replace=losing, marks=marks)
     return counts
 
 
-def months_of(rows: DataFrame) -> set[str | None]:
-    """The month keys that occur in ``rows``."""
-    return {row.ym for row in rows.select("ym").distinct().collect()}
-
-
-def _fill(table: Table, rows: DataFrame, marks: Marks | None) -> MergeCounts:
-    seen = Observation()
-    counted = table.clustered(rows).observe(seen, F.expr("count(*) AS inserted"))
-    table.append(counted, marks=marks, audit=lambda: seen.get["inserted"] > 0)
-    return MergeCounts(seen.get["inserted"])
+def _rewritten(
+    table: Table, before: DataFrame, accepted: DataFrame, key: str, key_bytes: int
+) -> DataFrame:
+    """The accepted rows, and those of ``before`` that they do not replace."""
+    replaced = replaced_keys(accepted, key)
+    if key_bytes <= BROADCAST_LIMIT_BYTES:
+        kept = before.join(F.broadcast(replaced), key, "left_anti")
+        return table.clustered(accepted).unionByName(kept)
+    kept = before.join(replaced, key, "left_anti")
+    return table.clustered(accepted.unionByName(kept, allowMissingColumns=True))

@@ -83,6 +83,11 @@ class Table:
         """The partition values that hold rows, as text."""
         return {partition for _, partition in self._manifest(self.version).folders}
 
+    @property
+    def stored_bytes(self) -> int:
+        """The size of the table's folder, superseded files included."""
+        return self._files.size(self.path) if self.version else 0
+
     def pinned(self) -> Table:
         """The table as it is now, for a reader that runs while the writer goes on."""
         view = copy.copy(self)

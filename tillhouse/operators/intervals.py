@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_micros
-from tillhouse.operators.skew import with_group_aggregates
+from tillhouse.operators.skew import fan_out, with_group_aggregates
 from tillhouse.operators.versions import first_per_key
 from tillhouse.sources.scratch import materialize
 
@@ -46,7 +46,7 @@ def _overlapping_timeline(versions: DataFrame, key: str, owner: str, value: str)
     interval is tiled with power-of-two blocks of time, as in a segment tree, each block keeps its
     best version, and a boundary looks up the one block per size that contains it.
     """
-    spans = versions.repartition(_tasks(versions), key, owner).withColumns(
+    spans = fan_out(versions, key, owner).withColumns(
         {"lo": _tick("valid_from"), "hi": F.coalesce(_tick("valid_to"), F.lit(1 << _LEVELS))}
     )
     # Of the whole blocks of a size within a span, only those at its edges can lack their sibling.
@@ -61,7 +61,7 @@ def _overlapping_timeline(versions: DataFrame, key: str, owner: str, value: str)
     best = first_per_key(blocks, [key, "level", "block"], preference)
 
     boundaries = versions.selectExpr(key, "explode(array(valid_from, valid_to)) AS time").dropna()
-    boundaries = boundaries.distinct().repartition(_tasks(versions), key, "time")
+    boundaries = fan_out(boundaries.distinct(), key, "time")
     found = (
         boundaries.withColumn("tick", _tick("time"))
         .selectExpr("*", _EACH_LEVEL)
@@ -75,8 +75,3 @@ def _overlapping_timeline(versions: DataFrame, key: str, owner: str, value: str)
 
 def _tick(moment: str) -> Column:
     return wall_micros(moment) + _OFFSET
-
-
-def _tasks(rows: DataFrame) -> int:
-    """Rows that are about to be copied per level deserve every core, however few bytes they are."""
-    return rows.sparkSession.sparkContext.defaultParallelism

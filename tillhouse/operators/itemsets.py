@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.changes import union_all
+from tillhouse.operators.skew import fan_out
 from tillhouse.sources.scratch import materialize
 
 _ITEMS_PER_STRIPE = 64
@@ -42,7 +43,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
         _weighted_baskets(contents.where(~set_aside), items)
         .selectExpr("*", f"explode(sequence(1, size(items) - 1, {_ITEMS_PER_STRIPE})) AS start")
         .selectExpr("slice(items, start, size(items)) AS items", "weight")
-        .repartition("items")
+        .transform(fan_out, "items")
     )
     proposed = (
         stripes.selectExpr("*", f"posexplode(slice(items, 1, {_ITEMS_PER_STRIPE})) AS (at, item_a)")
@@ -75,6 +76,8 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     remainders = materialize(
         _weighted_baskets(contents, singles).selectExpr("slice(items, 1, 0) AS itemset", "*")
     )
+    if len(remainders.inputFiles()) < contents.sparkSession.sparkContext.defaultParallelism:
+        remainders = fan_out(remainders, "items")
     while True:
         remainders = _extend(remainders, levels[-1])
         counts = (

@@ -37,12 +37,19 @@ def with_group_aggregates(
     return salted.join(results, ["_group", "_salt"]).drop("_group", "_salt")
 
 
+def fan_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Spread rows that are about to be multiplied. Left to itself, Spark goes by their bytes."""
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), *by)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its positive ``copies`` column says, and drop that column.
 
     A large count is first cut into batches, which are spread over the tasks.
     """
     batches = rows.selectExpr("*", f"explode(sequence({copies}, 1, -{_COPIES_PER_ROW})) AS _left")
-    spread = batches.repartition(*batches.columns)
+    spread = fan_out(batches, *batches.columns)
     each_copy = f"explode(sequence(1, least(_left, {_COPIES_PER_ROW}))) AS _n"
     return spread.selectExpr("*", each_copy).drop(copies, "_left", "_n")

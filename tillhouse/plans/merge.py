@@ -48,11 +48,6 @@ def merge_into(
         return _merge(table, _narrowed(table.read(), batch, rule.key), batch, rule, marks)
 
 
-def months_of(rows: DataFrame) -> set[str | None]:
-    """The month keys that occur in ``rows``."""
-    return {row.ym for row in rows.select("ym").distinct().collect()}
-
-
 def _fill(table: Table, rows: DataFrame, marks: Marks | None) -> MergeCounts:
     seen = Observation()
     counted = table.clustered(rows).observe(seen, F.expr("count(*) AS inserted"))

@@ -4,21 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.changes import unseen_rows
 from tillhouse.operators.conform import conform
-from tillhouse.plans.merge import months_of
 from tillhouse.schemas import TRANSACTIONS
-from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.memory import rows_new_to
 from tillhouse.streaming.runner import MicroBatch, drain
 
 
 def collect_line_versions(warehouse: Warehouse, bronze: DataFrame) -> Table:
     """Append the versions not seen before to ``live.line_versions``.
 
-    A version is a key with all its typed values. The table is its own memory, instead of executor
-    state that could never be expired; a batch reads only the months that it has lines of.
+    A version is a key with all its typed values, so neither a new load nor another spelling of the
+    JSON makes one.
     """
     table = warehouse.table("live.line_versions")
 
@@ -26,12 +24,8 @@ def collect_line_versions(warehouse: Warehouse, bronze: DataFrame) -> Table:
         if not batch.is_pending(table):
             return
         keyed = conform(batch.rows, TRANSACTIONS, table.columns).dropna(subset=TRANSACTIONS.key)
-        if not table.partitions:
-            table.append(table.clustered(keyed.distinct()), marks=batch.marks)
-            return
-        with staged(keyed) as lines:
-            unseen = unseen_rows(lines, table.read(months_of(lines)))
-            table.append(table.clustered(unseen), marks=batch.marks)
+        with rows_new_to(table, keyed) as new:
+            table.append(table.clustered(new), marks=batch.marks)
 
     drain(bronze, table, "line_versions", apply)
     return table

@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_micros, ym_sql
-from tillhouse.operators.changes import unseen_rows
 from tillhouse.operators.conform import conform
-from tillhouse.plans.merge import months_of
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.memory import rows_new_to
 from tillhouse.streaming.runner import MicroBatch, drain
 
 TRIP_GAP_MINUTES = 30
@@ -32,12 +31,11 @@ def track_trips(warehouse: Warehouse, bronze: DataFrame) -> Table:
     def apply(batch: MicroBatch) -> None:
         if not batch.is_pending(counted):
             return
-        checkouts = conform(batch.rows, TRANSACTIONS, counted.columns).dropna().distinct()
-        with staged(checkouts) as seen:
-            new = unseen_rows(seen, counted.read(months_of(seen)))
+        checkouts = conform(batch.rows, TRANSACTIONS, counted.columns).dropna()
+        with rows_new_to(counted, checkouts) as uncounted, staged(uncounted) as new:
             # What is new depends on the counted checkouts, so those are published last.
             if batch.is_pending(trips):
-                months = _months_within_reach(trips, seen)
+                months = _months_within_reach(trips, new)
                 extended = extend_trips(trips.read(months), new)
                 trips.write(trips.clustered(extended), replace=months, marks=batch.marks)
             counted.append(counted.clustered(new), marks=batch.marks)
@@ -76,5 +74,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 def _months_within_reach(trips: Table, checkouts: DataFrame) -> set[str]:
     """The partitions of the trips that had not long ended when the earliest checkout was made."""
+    if not trips.partitions:
+        return set()
     [(first,)] = checkouts.selectExpr(ym_sql(f"min(transaction_date) - {_GAP}")).collect()
     return {month for month in trips.partitions if first and int(month) >= int(first)}

@@ -35,7 +35,7 @@ def test_a_query_runs_on_a_warehouse(spark, root, awkward_archive, name):
 
 
 def test_reports_on_a_warehouse_read_silver_and_parse_nothing(spark, root, capsys):
-    report = QUERIES["product_abc_classes"](spark, root)
+    report = QUERIES["price_elasticity"](spark, root)
     report.explain()
     assert "from_json" not in capsys.readouterr().out
     assert all("/batch_silver/transactions/" in file for file in report.inputFiles())

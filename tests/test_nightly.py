@@ -151,6 +151,7 @@ def test_the_command_line_runs_both_paths(warehouse, landing, capsys):
     assert "2310" in run("reconcile")
     assert "580" in run("mart", "monthly_sales_summary")
     assert "Renn" in run("history", "--member", "2", "--open-only")
+    assert "Yui" in run("sql", "SELECT member_name FROM current_members")
     assert "202601" in run("sql", "SELECT ym_key(registered_at) FROM silver_members")
     assert "bronze/members/version=1" in run("superseded", "--keep-versions", "1")
     assert "refreshed: member_purchase_summary" in run("merge")

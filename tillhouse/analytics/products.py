@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_amount, sale_day, total
 from tillhouse.operators.itemsets import frequent_itemsets, frequent_pairs
+from tillhouse.operators.ordered import with_running_totals
 from tillhouse.operators.versions import first_per_key
 from tillhouse.sources.scratch import materialize
 
@@ -52,17 +53,13 @@ def abc_classes(lines: DataFrame, a_percent: int = 70, b_percent: int = 90) -> D
         .agg(F.sum(line_amount()).alias("sales"))
         .where("sales > 0")
     )
-    store = Window.partitionBy("store_code")
-    by_sales = store.orderBy(F.desc("sales"), "jan_code")
     exact_sales = F.col("sales").cast("decimal(20, 0)")
-    ranked = products.withColumns(
-        {
-            "position": F.row_number().over(by_sales).cast("bigint"),
-            "so_far": F.sum(exact_sales).over(by_sales),
-            "whole": F.sum(exact_sales).over(store),
-        }
+    best_first = [F.desc("sales"), "jan_code"]
+    ranked = with_running_totals(
+        products, ["store_code"], best_first, position=F.lit(1), so_far=exact_sales
     )
-    return ranked.selectExpr(
+    stores = ranked.groupBy("store_code").agg(F.sum(exact_sales).alias("whole"))
+    return ranked.join(stores, "store_code").selectExpr(
         "store_code",
         "jan_code",
         "position",

@@ -14,7 +14,7 @@ from tillhouse.functions.dates import previous_day, resolve_now
 from tillhouse.functions.sql_helpers import register_sql_functions
 from tillhouse.operators.history import select_versions
 from tillhouse.plans import bronze, models, nightly
-from tillhouse.plans.silver import publish_strictly
+from tillhouse.plans.silver import expose_members, publish_strictly
 from tillhouse.quality.assertions import ERROR, outcome_table, overall_status
 from tillhouse.quality.monitoring import freshness, layer_counts
 from tillhouse.quality.reconcile import SilverPaths, mart_differences
@@ -193,6 +193,7 @@ def _history(args: Arguments) -> bool:
 def _sql(args: Arguments) -> bool:
     """Run a SQL statement over the warehouse's tables."""
     args.warehouse.expose_tables()
+    expose_members(args.warehouse)
     register_sql_functions(args.spark)
     return _deliver(args.spark.sql(args.statement), args)
 

@@ -18,8 +18,8 @@ class UpsertRule:
     """How source rows meet target rows. Nothing is ever deleted, and a null key matches nothing.
 
     The conditions are SQL over ``source`` and ``target``, as in a MERGE statement. ``match_if``
-    may restate that the keys are equal. ``update_if`` and ``insert_if`` accept matched
-    and unmatched rows. ``update_columns`` limits what an update overwrites, nulls included.
+    may restate that the keys are equal. ``update_if`` and ``insert_if`` accept matched and
+    unmatched rows. ``update_columns`` limits what an update overwrites, nulls included.
     """
 
     key: str

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.entities import receipts
 from tillhouse.functions.dates import ym_sql
 from tillhouse.functions.measures import total
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import literal_rows, materialize
 
 # At most 16 KB per sketch, with a standard error of 0.8%.
 _HLL_LOG_BUCKETS = 14
@@ -28,7 +28,7 @@ def buyer_sketches(lines: DataFrame) -> DataFrame:
     """One sketch of the buying cards, and the exact line count, per month and store."""
     known = lines.dropna(subset=["ym", "store_code", "card_number"])
     return known.groupBy("ym", "store_code").agg(
-        F.count("*").alias("line_count"), _distinct_sketch("card_number").alias("buyers")
+        F.count("*").alias("line_count"), F.expr(_sketch_sql("card_number")).alias("buyers")
     )
 
 
@@ -109,21 +109,22 @@ def store_overlap(lines: DataFrame) -> DataFrame:
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, the exact numbers of rows and nulls and the estimated distinct values."""
-    names = rows.columns
-    parts = rows.groupBy(_merge_group()).agg(
-        F.count("*").alias("rows"),
-        *[F.count(name).alias(f"filled_{name}") for name in names],
-        *[_distinct_sketch(name).alias(f"sketch_{name}") for name in names],
-    )
     profiles = ", ".join(
-        f"""struct('{name}' AS column_name,
-                   zeroifnull(sum(filled_{name})) AS filled,
-                   hll_sketch_estimate(hll_union_agg(sketch_{name})) AS distinct_estimate)"""
-        for name in names
+        f"('{name}' AS column_name, count({name}) AS filled, {_sketch_sql(name)} AS sketch)"
+        for name in rows.columns
+    )
+    parts = (
+        rows.groupBy(_merge_group())
+        .agg(F.expr("count(*) AS rows"), F.expr(f"array({profiles}) AS profiles"))
+        .selectExpr("rows", "inline(profiles)")
     )
-    merged = parts.agg(total("rows").alias("row_count"), F.expr(f"array({profiles}) AS profiles"))
-    return merged.selectExpr("row_count", "inline(profiles)").selectExpr(
-        "column_name", "row_count", "row_count - filled AS null_count", "distinct_estimate"
+    # An empty table has no parts, but still has its columns.
+    names = literal_rows(rows.sparkSession, zip(rows.columns), "column_name string")
+    columns = parts.unionByName(names, allowMissingColumns=True).groupBy("column_name")
+    return columns.agg(
+        total("rows").alias("row_count"),
+        total(F.expr("rows - filled")).alias("null_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
     )
 
 
@@ -131,7 +132,7 @@ def _merge_group() -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))
 
 
-def _distinct_sketch(column: str) -> Column:
+def _sketch_sql(column: str) -> str:
     # Hashing first makes every type countable, and the empty string too, which a sketch skips.
     value = f"IF({column} IS NULL, NULL, xxhash64({column}))"
-    return F.expr(f"hll_sketch_agg({value}, {_HLL_LOG_BUCKETS})")
+    return f"hll_sketch_agg({value}, {_HLL_LOG_BUCKETS})"

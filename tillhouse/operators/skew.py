@@ -38,10 +38,8 @@ def with_group_aggregates(
 
 
 def fan_out(rows: DataFrame, *by: str) -> DataFrame:
-    """Spread rows that are about to be multiplied. Left to itself, Spark goes by their bytes."""
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), *by)
+    """Give every core a share of rows that are about to be multiplied, however small they are."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:

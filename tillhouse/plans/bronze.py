@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 from itertools import chain
@@ -44,9 +44,9 @@ class LoadResult:
     """How a request ended: the rows that it wrote, the table's size afterwards, and any failure."""
 
     request: LoadRequest
-    rows_loaded: int
-    table_rows: int | None
-    failure: Exception | None
+    rows_loaded: int = 0
+    table_rows: int | None = None
+    failure: Exception | None = None
 
     @property
     def succeeded(self) -> bool:
@@ -95,7 +95,8 @@ def load_collection(
     table as it was. Any other error is logged as a failure too, and then raised.
     """
     request = LoadRequest(collection_name, load_type, day, resolve_now(now))
-    result = _attempt(landing, request, target or _own_table(warehouse, collection_name))
+    table = target or _own_table(warehouse, collection_name)
+    result = _with_size(_attempt(landing, request, table), table)
     _record(warehouse, [result])
     return result
 
@@ -116,7 +117,12 @@ def load_all(
             in_turn = partial(_all_succeed, tuple(attempts))
             table = warehouse.bronze(collection)
             attempts.append(start(partial(_attempt, landing, request, table, in_turn)))
-    results = [attempt.result() for n, attempt in enumerate(attempts) if _all_succeed(attempts[:n])]
+    counts = [
+        partial(_with_size, attempts[n].result(), warehouse.bronze(collection))
+        for n, collection in enumerate(COLLECTIONS.values())
+        if _all_succeed(attempts[:n])
+    ]
+    results = run_together(warehouse.spark, counts)
     _record(warehouse, results)
     return results
 
@@ -131,7 +137,7 @@ def serve_load_calls(warehouse: Warehouse, landing: LandingFolder, calls: DataFr
         queues.setdefault(_own_table(warehouse, name), []).append(request)
 
     def serve(table: Table | None) -> list[LoadResult]:
-        return [_attempt(landing, request, table) for request in queues[table]]
+        return [_with_size(_attempt(landing, request, table), table) for request in queues[table]]
 
     served = run_together(warehouse.spark, [partial(serve, table) for table in queues])
     _record(warehouse, list(chain(*served)))
@@ -170,10 +176,13 @@ def _attempt(
     may_publish: Callable[[], bool] = lambda: True,
 ) -> LoadResult:
     try:
-        rows_loaded, failure = _copy_export(landing, request, target, may_publish), None
-    except Exception as error:
-        rows_loaded, failure = 0, error
-    return LoadResult(request, rows_loaded, target and target.read().count(), failure)
+        return LoadResult(request, _copy_export(landing, request, target, may_publish))
+    except Exception as failure:
+        return LoadResult(request, failure=failure)
+
+
+def _with_size(result: LoadResult, table: Table | None) -> LoadResult:
+    return replace(result, table_rows=table and table.read().count())
 
 
 def _copy_export(
@@ -183,17 +192,17 @@ def _copy_export(
     may_publish: Callable[[], bool],
 ) -> int:
     """Validate and write the file in a single pass; return the number of rows published."""
-    name, day, replace = request.collection_name, request.day, request.load_type == FULL
+    name, day, in_full = request.collection_name, request.day, request.load_type == FULL
     if name not in COLLECTIONS or not day or not landing.has_export(name, day):
         raise LoadRefused(f"there is no export of {name} for {day}")
-    if not replace and day.isoformat() in target.partitions:
+    if not in_full and day.isoformat() in target.partitions:
         return 0
 
     seen = Observation()
     rows = stamp_load(landing.read_export(name, day), day, request.now).observe(
         seen, F.count("*").alias("lines"), F.count_if(~is_json_value("raw_data")).alias("malformed")
     )
-    write = target.overwrite if replace else target.append
+    write = target.overwrite if in_full else target.append
     published = write(rows, audit=lambda: not seen.get["malformed"] and may_publish())
     if malformed := seen.get["malformed"]:
         raise LoadRefused(f"{export_path(name, day)} has {malformed} malformed lines")

@@ -11,20 +11,21 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import text_function, whole_text
+from tillhouse.llm.batches import lists_of, offsets_of, text_function, whole_text
 from tillhouse.llm.joins import lookup_side
 
 UNDETERMINED = "und"
-MIN_MARGIN = 0.01
+MIN_MARGIN = 0.02
 
 # Each block is compressed afresh. Otherwise a long text would soon be its own best dictionary.
-_BLOCK_BYTES = 4096
-_LEVEL = 3
+_BLOCK_BYTES = 1024
+# Zstandard stores a block raw if it gains little, which would hide the matches of a short text.
+_FILLER = bytes(64)
 _MAX_MODEL_BYTES = 64 << 20
 
 
 def train_dictionaries(
-    docs: DataFrame, max_examples: int = 1000, dictionary_bytes: int = 64 << 10
+    docs: DataFrame, max_examples: int = 1000, dictionary_bytes: int = 32 << 10
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each ``lang`` of (doc_id, text, lang).
 
@@ -62,9 +63,9 @@ def identify_language(
 ) -> Column:
     """A struct of the likeliest ``lang``, its ``margin``, and whether that is ``rejected``.
 
-    The whole text is compressed, in lower case, with every dictionary. The margin, from 0 to 1, is
-    the share of bytes that the best one saves over the second best, or over no dictionary if there
-    is only one. A margin below ``min_margin`` is rejected; ties go to the first language by name.
+    All words of the text are compressed with every dictionary. The margin, from 0 to 1, is the
+    share of bytes that the best one saves over the second best, or over no dictionary if there is
+    only one. A margin below ``min_margin`` is rejected; ties go to the first language by name.
 
     A text that is null or has no letter, or any text if there is no dictionary, is ``und`` with
     margin 0, and rejected.
@@ -75,7 +76,7 @@ def identify_language(
     def identify(texts: pa.Array) -> pa.Array:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         is_judged = has_letter & bool(languages)
-        sizes = _compressed_sizes(pc.utf8_lower(texts.filter(is_judged)), contents)
+        sizes = _compressed_sizes(_bare_words(texts.filter(is_judged)), contents)
         best, second = np.sort(sizes, axis=0)[:2]
         choice, margin = np.full(len(texts), len(languages)), np.zeros(len(texts))
         choice[is_judged] = sizes[: max(len(languages), 1)].argmin(axis=0)
@@ -97,29 +98,42 @@ def drop_unidentified(
     return docs.where(~identify_language(dictionaries, min_margin=min_margin)["rejected"])
 
 
+def _bare_words(texts: pa.Array) -> pa.Array:
+    """Each text's words in lower case. Signs, digits and stammering say nothing of its language."""
+    letters = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM ]+", " ")
+    pieces = pc.ascii_split_whitespace(letters)
+    words, offsets = pieces.flatten(), pieces.offsets.to_numpy()
+    is_new = np.ones(len(words), bool)
+    is_new[1:] = pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
+    is_new[offsets[:-1]] = True
+    return pc.binary_join(lists_of(words.filter(is_new), offsets_of(is_new)[offsets]), " ")
+
+
 def _compressed_sizes(texts: pa.Array, contents: list[bytes]) -> np.ndarray:
-    """The compressed bytes of each text, in one row per dictionary."""
+    """The compressed bytes of each text without framing, in one row per dictionary."""
     owners, blocks = [], []
-    for number, text in enumerate(texts.cast(pa.binary()).to_pylist()):
+    for number, words in enumerate(texts.cast(pa.binary()).to_pylist()):
+        text = b" %b " % words.strip()
         for start in range(0, len(text), _BLOCK_BYTES):
             owners.append(number)
-            blocks.append(text[start : start + _BLOCK_BYTES])
+            blocks.append(text[start : start + _BLOCK_BYTES] + _FILLER)
 
     sizes = np.zeros((len(contents), len(texts)))
     for row, content in zip(sizes, contents):
         compress = _compressor(content).compress
-        np.add.at(row, owners, [len(compress(block)) for block in blocks])
-    return sizes
+        framing = len(compress(b" " + _FILLER)) - 1
+        np.add.at(row, owners, [len(compress(block)) - framing for block in blocks])
+    return np.maximum(sizes, 1)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """One that writes as little framing as it can, since framing would dilute the margins."""
+    """A negative level leaves unmatched bytes uncoded, so that only matches make a text smaller."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL,
+        -1,
         source_size=_BLOCK_BYTES,
         dict_size=len(content),
-        min_match=4,
-        format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        hash_log=16,
+        min_match=5,
         write_content_size=False,
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)

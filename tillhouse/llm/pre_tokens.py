@@ -53,9 +53,11 @@ def split_pre_tokens(texts: pa.Array, special: list[str]) -> Terms:
 
     # The last white character before a word leaves its run. If it is a space, it joins the word.
     is_white = kinds == _WHITE
-    leads_word = is_white[:-1] & ~is_white[1:] & ~is_edge[1:-1]
-    is_start[:-2] |= leads_word
-    is_start[1:-1] &= ~(leads_word & (data[:-1] == ord(" ")))
+    before_word = np.flatnonzero(is_white[:-1] & ~is_white[1:] & ~is_edge[1:-1])
+    is_start[before_word + 1] = data[before_word] != ord(" ")
+    while (is_inside_character := data[before_word] >> 6 == 0b10).any():
+        before_word -= is_inside_character
+    is_start[before_word] = True
 
     contractions = [
         (start, end)

@@ -144,8 +144,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.min("page_id").alias("original"), F.count("*").alias("copies")
     )
     copied = lookup_side(groups.where("copies > 1").drop("copies"), row_bytes=128)
-    revisits = lookup_side(contents.join(copied, "content").where("page_id > original"), 128)
-    return rows.join(revisits, ["page_id", "content"], "left")
+    revisits = contents.join(copied, "content").where("page_id > original").distinct()
+    return rows.join(lookup_side(revisits, row_bytes=128), ["page_id", "content"], "left")
 
 
 def _page_records(page: dict, date: str, segment_bytes: int) -> Iterator[bytes]:

@@ -65,6 +65,20 @@ def test_the_forecast_beats_last_week(spark, large_archive):
     assert np.abs(forecast - actual).mean() < 0.9 * np.abs(naive - actual).mean()
 
 
+def test_old_sales_move_the_forecast_but_a_stray_date_does_not(spark):
+    start = date(2026, 2, 1)
+
+    def forecast(sales_by_age: dict[int, int]) -> set[float]:
+        rows = [(1, datetime(2026, 2, 1) - timedelta(age), n, 1) for age, n in sales_by_age.items()]
+        schema = "store_code long, transaction_date timestamp_ntz, unit_price long, quantity long"
+        days = forecast_store_sales(literal_rows(spark, rows, schema), start)
+        return {round(value) for (value,) in tuples(days, "forecast")}
+
+    last_26_weeks = dict.fromkeys(range(1, 183), 100)
+    assert forecast(last_26_weeks | {40_000: 5}) == {100}
+    assert forecast(last_26_weeks | dict.fromkeys(range(183, 1000), 300)) == {300}
+
+
 def test_recommendations_beat_popularity(spark, large_archive):
     owned = {row[:2] for row in exact(large_archive, _PURCHASES.format("<"))}
     later = {row[:2] for row in exact(large_archive, _PURCHASES.format(">="))}

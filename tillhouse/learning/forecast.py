@@ -1,8 +1,8 @@
 """Forecast each store's daily sales from its level and its weekday pattern.
 
 Daily sales are spiky and one bulk order can dwarf a month, so the model is built on medians, which
-also minimise the absolute error. A small store's own pattern is noisy, and is blended with the
-chain's.
+also minimise the absolute error; recent days weigh more. A small store's own pattern is noisy, and
+is blended with the chain's.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_amount, sale_day, total
 
-HISTORY_WEEKS = 26
+# A day this many weeks back counts half as much as yesterday. No day is too old to count.
+HALF_WEIGHT_WEEKS = 26
 OWN_PATTERN_WEIGHT = 0.25
 
 
@@ -24,28 +25,11 @@ def forecast_store_sales(lines: DataFrame, start: date, days: int = 14) -> DataF
     Beside each ``forecast`` stand the ``actual`` sales, and as a ``naive`` yardstick those of the
     same weekday in the last week of history.
     """
-    history_days = 7 * HISTORY_WEEKS
-    # Older days only show that a store was already open, so they are folded into one.
-    offset = F.greatest(F.datediff(sale_day(), F.lit(start)), F.lit(-history_days - 1))
-    stores = (
-        lines.dropna(subset=["store_code", "transaction_date"])
-        .groupBy("store_code", offset.alias("offset"))
-        .agg(total(line_amount()).alias("sales"))
-        .where(F.col("offset") < days)
-        .groupBy("store_code")
-        .agg(
-            F.min("offset").alias("opened"),
-            F.expr("map_from_entries(collect_list((offset, sales))) AS traded"),
-        )
-        .where("opened < 0")
-    )
-    first = f"least(greatest(opened, -{history_days}), -7)"
-    every_day = f"explode(sequence({first}, {days - 1})) AS offset"
-    calendar = stores.selectExpr("*", every_day).selectExpr(
-        "store_code", "offset", "pmod(offset, 7) AS weekday", "zeroifnull(traded[offset]) AS sales"
-    )
+    calendar = _calendar(lines, start, days).withColumn("weekday", F.expr("pmod(offset, 7)"))
+    weight = f"ceil(1000 / (1 - least(offset, 0) / {7 * HALF_WEIGHT_WEEKS}))"
+    median = f"percentile(sales, 0.5, {weight}) FILTER (WHERE offset < 0)"
     weekdays = calendar.groupBy("store_code", "weekday").agg(
-        F.expr("greatest(median(sales) FILTER (WHERE offset < 0), 0) AS typical"),
+        F.expr(f"greatest({median}, 0) AS typical"),
         F.expr("max(sales) FILTER (WHERE offset BETWEEN -7 AND -1) AS naive"),
         F.expr("collect_list((offset, sales AS actual)) FILTER (WHERE offset >= 0) AS ahead"),
     )
@@ -57,6 +41,34 @@ def forecast_store_sales(lines: DataFrame, start: date, days: int = 14) -> DataF
     )
 
 
+def _calendar(lines: DataFrame, start: date, days: int) -> DataFrame:
+    """Each store's ``sales`` by ``offset`` from the start, idle days included.
+
+    That covers the last week, the days ahead, and every earlier month in which the store traded,
+    from its first sale on. So one stray date adds a month of idle days, not decades of them.
+    """
+    origin = f"DATE '{start}'"
+    stores = (
+        lines.dropna(subset=["store_code", "transaction_date"])
+        .groupBy("store_code", sale_day().alias("day"))
+        .agg(total(line_amount()).alias("sales"))
+        .where(f"day < {origin} + {days}")
+        .groupBy("store_code")
+        .agg(
+            F.min("day").alias("opened"),
+            F.expr(f"collect_set(trunc(day, 'month')) FILTER (WHERE day < {origin}) AS months"),
+            F.expr("map_from_entries(collect_list((day, sales))) AS traded"),
+        )
+        .where(f"opened < {origin}")
+    )
+    its_days = f"month -> sequence(greatest(month, opened), least(last_day(month), {origin} - 1))"
+    near_start = f"sequence({origin} - 7, {origin} + {days - 1})"
+    every_day = f"array_union(flatten(transform(months, {its_days})), {near_start})"
+    return stores.selectExpr("*", f"explode({every_day}) AS day").selectExpr(
+        "store_code", f"datediff(day, {origin}) AS offset", "zeroifnull(traded[day]) AS sales"
+    )
+
+
 def _with_forecast(weekdays: DataFrame) -> DataFrame:
     """Blend each store's typical weekday with its level times the chain's factor for that day."""
     levelled = weekdays.withColumn("level", F.avg("typical").over(Window.partitionBy("store_code")))

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import sale_day
+from tillhouse.operators.ordered import with_running_totals
+from tillhouse.operators.skew import with_group_aggregates
 from tillhouse.sources.scratch import materialize
 
 # Every card is assumed to have bought this many further products in the average mix.
@@ -67,10 +69,6 @@ def _shelves(owned: DataFrame) -> DataFrame:
     shelved = products.selectExpr(
         "jan_code", "buyers", f"explode(array({department}, '{_WHOLE_RANGE}')) AS shelf"
     )
-    shelf = Window.partitionBy("shelf")
-    return shelved.withColumns(
-        {
-            "rank": F.row_number().over(shelf.orderBy(F.desc("buyers"), "jan_code")),
-            "shelf_share": F.try_divide(F.sum("buyers").over(shelf), F.lit(owned.count())),
-        }
-    )
+    ranked = with_running_totals(shelved, ["shelf"], [F.desc("buyers"), "jan_code"], rank=F.lit(1))
+    sized = with_group_aggregates(materialize(ranked), ["shelf"], {"bought": (F.sum, "buyers")})
+    return sized.withColumn("shelf_share", F.try_divide("bought", F.lit(owned.count())))

@@ -3,61 +3,77 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.measures import line_amount
+from tillhouse.operators.ordered import with_running_totals
 from tillhouse.sources.scratch import materialize
 
 _SEEDS = range(5)
 
 
 def segment_cards(lines: DataFrame, segments: int = 6) -> DataFrame:
-    """Each card's ``spend``, ``segment``, and squared ``distance`` from that segment's mean."""
+    """Each card's ``spend``, ``segment``, and squared ``distance`` from that segment's mean.
+
+    Profiles are sparse, so dirty department codes cost no more than the rows that have them.
+    """
     profiles = _profiles(lines)
     # A run of k-means can end with an empty segment; it is then repeated from another start.
     for seed in _SEEDS:
-        assigned = _assign(profiles, segments, seed)
-        means = _mean_profiles(assigned)
-        if len(means) == segments:
+        assigned = materialize(_assign(profiles, segments, seed))
+        if assigned.select("segment").distinct().count() in (0, segments):
             break
-    mean = F.lit([means.get(segment, [0.0]) for segment in range(segments)])[F.col("segment")]
-    squares = F.zip_with("profile", mean, lambda own, usual: (own - usual) * (own - usual))
-    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
-    return assigned.select("card_number", "spend", "segment", distance.alias("distance"))
+    return _with_distances(assigned)
 
 
 def _profiles(lines: DataFrame) -> DataFrame:
-    """Each card's shares of its positive department sums, as an array over all departments."""
-    cards = materialize(
+    """Each card's ``shares`` of its positive department sums, on those departments' ``axes``."""
+    sums = materialize(
         lines.dropna(subset=["card_number", "department_code"])
         .groupBy("card_number", "department_code")
         .agg(F.sum(line_amount()).alias("spend"))
         .where("spend > 0")
+    )
+    departments = sums.select("department_code").distinct()
+    axes = materialize(with_running_totals(departments, [], ["department_code"], axis=F.lit(1)))
+    cards = (
+        sums.join(axes, "department_code")
         .groupBy("card_number")
         .agg(
-            F.expr("map_from_entries(collect_list((department_code, spend))) AS spends"),
+            F.expr("sort_array(collect_list((axis, spend))) AS parts"),
             F.sum("spend").alias("spend"),
         )
     )
-    departments = cards.select(F.explode(F.map_keys("spends"))).distinct().collect()
-    axes = F.lit(sorted(department for (department,) in departments)).cast("array<bigint>")
-    profile = F.transform(axes, lambda axis: F.zeroifnull(F.col("spends")[axis]) / F.col("spend"))
-    return cards.select("card_number", "spend", profile.alias("profile"))
+    shares = "transform(parts, part -> part.spend / spend) AS shares"
+    profiles = cards.selectExpr("card_number", "spend", "parts.axis AS axes", shares)
+    # Spark has no expression that makes a sparse vector, but it reads one from JSON.
+    sparse = F.expr(f"(0 AS type, {axes.count() + 1} AS size, axes AS indices, shares AS values)")
+    vectors = F.from_json(F.to_json(F.array(sparse)), ArrayType(VectorUDT()))
+    return materialize(profiles.withColumn("features", vectors[0]))
 
 
 def _assign(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+        return profiles.drop("features").withColumn("segment", F.lit(0))
     kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, predictionCol="segment")
-    return kmeans.fit(points).transform(points).drop("features")
+    return kmeans.fit(profiles).transform(profiles).drop("features")
 
 
-def _mean_profiles(assigned: DataFrame) -> dict[int, list[float]]:
-    shares = assigned.selectExpr("segment", "posexplode(profile) AS (axis, share)")
-    means: dict[int, list[float]] = {}
-    for segment, _, mean in sorted(shares.groupBy("segment", "axis").avg("share").collect()):
-        means.setdefault(segment, []).append(mean)
-    return means
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """The distance is the mean's own squared length, corrected on the axes that the card has."""
+    card = ["card_number", "spend", "segment"]
+    shares = assigned.selectExpr(*card, "inline(arrays_zip(axes, shares)) AS (axis, share)")
+    sums = shares.groupBy("segment", "axis").agg(F.sum("share").alias("sum"))
+    sized = sums.join(assigned.groupBy("segment").count(), "segment")
+    means = materialize(sized.selectExpr("segment", "axis", "sum / count AS mean"))
+    one_row_per_segment = means.groupBy("segment").agg(F.expr("sum(mean * mean) AS length"))
+    return (
+        shares.join(means, ["segment", "axis"])
+        .groupBy(*card)
+        .agg(F.expr("sum(share * (share - 2 * mean)) AS correction"))
+        .join(F.broadcast(one_row_per_segment), "segment")
+        .selectExpr(*card, "greatest(length + correction, 0) AS distance")
+    )

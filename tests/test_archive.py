@@ -9,7 +9,7 @@ from tillhouse.queries.catalog import QUERIES
 from tillhouse.queries.cross_check import statement
 from tillhouse.schemas import MEMBERS, MERGED_COLLECTIONS
 from tillhouse.sources.archive import Archive
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MEMBER_EXPORTS, Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -19,6 +19,7 @@ def root(spark, awkward_archive, tmp_path_factory) -> str:
     for loaded_at in archive.load_times(MEMBERS):
         export = archive.bronze(MEMBERS).where(F.col("loaded_at") == loaded_at)
         warehouse.bronze(MEMBERS).overwrite(export)
+        warehouse.table(MEMBER_EXPORTS).append(export)
     for collection in MERGED_COLLECTIONS:
         warehouse.bronze(collection).append(archive.bronze(collection))
         full_refresh(warehouse.batch.silver(collection), archive.bronze(collection), collection)

@@ -1,6 +1,7 @@
 """The landing folder and loads into Bronze. The cut-off lines are made up for the tests."""
 
 import time
+from pathlib import Path
 
 import pytest
 
@@ -17,14 +18,25 @@ from tests.support import (
     write_archive,
     write_gzip,
 )
+from tillhouse.analytics.marts import MEMBER_PURCHASES
 from tillhouse.parallel import side_by_side
 from tillhouse.plans.bronze import load_all, load_collection
+from tillhouse.plans.models import build_models
+from tillhouse.plans.nightly import advance_stream_path
 from tillhouse.plans.silver import MEMBERS_VIEW, expose_members, refresh_members
+from tillhouse.quality.monitoring import check_volumes
 from tillhouse.queries.loading import landing_file_inventory
-from tillhouse.schemas import MEMBERS, SUMMARIES, TRANSACTIONS
+from tillhouse.queries.members import member_history_snapshot
+from tillhouse.schemas import BRONZE_SCHEMA, MEMBERS, SUMMARIES, TRANSACTIONS
 from tillhouse.sources.archive import Archive
 from tillhouse.sources.landing import LandingFolder, export_path
-from tillhouse.sources.warehouse import LOAD_LOG, QUARANTINE
+from tillhouse.sources.warehouse import (
+    LOAD_LOG,
+    MEMBER_EXPORTS,
+    QUALITY_LOG,
+    QUARANTINE,
+    plain_table,
+)
 from tillhouse.streaming.ingest import ingest_counts, ingest_landing
 
 CUT_OFF = '{"_id": "cut'
@@ -75,7 +87,7 @@ def test_a_malformed_line_fails_the_load_and_ends_the_day(warehouse, landing):
     assert bag(warehouse.read(LOAD_LOG), "collection_name", "status", "table_rows") == bag(
         [("members", "SUCCESS", 1), ("transactions", "FAILED", 0)]
     )
-    assert warehouse.bronze(TRANSACTIONS).version == warehouse.bronze(SUMMARIES).version == 0
+    assert warehouse.bronze(TRANSACTIONS).writes == warehouse.bronze(SUMMARIES).writes == 0
 
 
 def test_a_failed_full_load_keeps_the_old_rows(warehouse, landing):
@@ -102,16 +114,16 @@ def test_files_after_a_failed_one_leave_no_trace(warehouse, landing, folder):
 
     assert [result.status for result in load_all(warehouse, landing, feb(15))] == ["FAILED"]
     assert tuples(warehouse.read(LOAD_LOG), "collection_name") == [("members",)]
-    assert warehouse.bronze(TRANSACTIONS).version == 0
+    assert warehouse.bronze(TRANSACTIONS).writes == 0
 
 
 def test_an_export_may_come_in_pieces_and_go_to_another_table(warehouse, landing, folder):
     for n in range(3):
         write_gzip(folder / export_path("members", feb(17)) / f"part-{n}.gz", [member(str(n))])
-    target = warehouse.declare("bronze.trial", warehouse.bronze(MEMBERS).schema, "load_date")
+    target = warehouse.declare("bronze.trial", plain_table(BRONZE_SCHEMA, "load_date"))
 
     assert load_collection(warehouse, landing, "members", "DAILY", feb(17), target).table_rows == 3
-    assert warehouse.bronze(MEMBERS).version == 0
+    assert warehouse.bronze(MEMBERS).writes == 0
 
 
 def test_members_follow_each_load(spark, warehouse, landing):
@@ -119,7 +131,7 @@ def test_members_follow_each_load(spark, warehouse, landing):
     for day, expected in ((15, [("1",), ("2",)]), (16, [("3",)])):
         load_collection(warehouse, landing, "members", "FULL", feb(day))
         assert bag(spark.table(MEMBERS_VIEW), "member_id") == bag(expected)
-        assert refresh_members(warehouse) and not refresh_members(warehouse)
+        assert refresh_members(warehouse.stream) and not refresh_members(warehouse.stream)
         assert bag(warehouse.stream.silver(MEMBERS).read(), "member_id") == bag(expected)
 
 
@@ -131,6 +143,53 @@ def test_the_inventory_can_be_limited_to_a_day(landing):
     )
 
 
+def test_the_inventory_counts_the_lines_of_hidden_strays(landing, folder):
+    (folder / "_manifest.txt").write_text("one\ntwo\n")
+    (folder / "ym=202602/.hidden").write_text("one\n\nthree")
+    (folder / "transactions.json.gz._COPYING_").write_text("one")
+    write_gzip(folder / "_old.gz", "1234")
+    assert dict(tuples(landing.inventory().where("NOT is_export"), "file_path", "line_count")) == {
+        "_manifest.txt": 2,
+        "ym=202602/.hidden": 3,
+        "transactions.json.gz._COPYING_": 1,
+        "_old.gz": 4,
+    }
+
+
+def test_member_exports_are_kept_once_each_and_need_no_replaced_file(spark, warehouse, landing):
+    for day in (15, 15, 16):
+        load_collection(warehouse, landing, "members", "FULL", feb(day), now=night(day))
+    assert warehouse.bronze(MEMBERS).discard_replaced() == []
+
+    assert bag(warehouse.read(MEMBER_EXPORTS), "load_date") == {(feb(15),): 2, (feb(16),): 1}
+    assert member_history_snapshot(spark, warehouse.root).count() == 3
+
+
+def test_a_night_counts_no_stored_bronze_row(warehouse, landing, folder):
+    load_all(warehouse, landing, feb(15), night(15))
+    for stored in Path(warehouse.bronze(TRANSACTIONS).path).rglob("part-*"):
+        stored.write_text("made unreadable by the test")
+    land(folder, 16, transactions=[line("b")])
+
+    assert load_all(warehouse, landing, feb(16), night(16))[1].table_rows == 3
+    check_volumes(warehouse)
+    assert bag(warehouse.read(QUALITY_LOG), "row_count") == bag([(1,), (3,), (1,)])
+
+
+def test_after_ingestion_both_paths_take_only_the_latest_members(spark, warehouse, folder):
+    for day in (15, 16, 17):
+        land(folder, day, members=[member("1", updated=f"02-{day}")])
+    land(folder, 15, daily_member_summary=[summary(1, "02-10")])
+    ingest_landing(warehouse, LandingFolder(spark, str(folder)))
+    advance_stream_path(warehouse)
+    build_models(warehouse)
+
+    for path in (warehouse.stream, warehouse.batch):
+        assert tuples(path.gold(MEMBER_PURCHASES).read(), "total_days") == [(1,)]
+    stamps = tuples(warehouse.read(MEMBER_EXPORTS), "loaded_at")
+    assert sorted(stamps) == [(night(day),) for day in (15, 16, 17)]
+
+
 def test_a_restored_folder_lists_every_file_with_all_its_lines(spark, awkward_archive):
     expected = exact(
         awkward_archive,
@@ -150,7 +209,7 @@ def test_restoring_refuses_a_path_that_leaves_the_folder(spark, tmp_path):
 def test_continuous_ingestion_survives_stops(warehouse, landing, folder, with_stops):
     write_gzip(folder / "ym=202603/ymd=20260216/members.json.gz", [member("stray")])
     (folder / "ym=202602/ymd=20260216/copy of 12:30.gz").write_text("not gzip")
-    assert with_stops(lambda: ingest_landing(warehouse, landing, max_files_per_batch=4)) == 4
+    assert with_stops(lambda: ingest_landing(warehouse, landing, max_files_per_batch=4)) == 5
     land(folder, 14, members=[member("late")])
     ingest_landing(warehouse, landing)
 

@@ -4,10 +4,11 @@ import json
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bronze, line, member, tuples
 from tillhouse.functions.dates import previous_day, resolve_now, run_time
-from tillhouse.functions.fields import document_field, is_blank, is_json_value
+from tillhouse.functions.fields import document_field, is_blank, is_json_value, period_keys
 from tillhouse.functions.measures import line_amount, member_number
 from tillhouse.functions.sql_helpers import register_sql_functions
 from tillhouse.operators.conform import FAULTS, conform
@@ -24,6 +25,13 @@ CONVERSIONS = {
         "1e3": 1000,
         "12345678.5": 12345679,
         "0.00001": 0,
+        "1e-999999999": 0,
+        "9007199254740993.0": 2**53 + 1,
+        "9.007199254740993e15": 2**53 + 1,
+        "2.49999999999999999": 2,
+        '"2.49999999999999999"': 2,
+        "1.0E3": 1000,
+        **dict.fromkeys(['"1.0E3"', '"1E3"', '{"E": 1}', "1e999999999"]),
         "9223372036854775807": 2**63 - 1,
         "-9223372036854775808": -(2**63),
         **dict.fromkeys(
@@ -31,7 +39,8 @@ CONVERSIONS = {
         ),
     },
     Kind.DOUBLE: {
-        "0.25": 0.25, "3": 3.0, '"-1.5"': -1.5, "1e-7": 1e-7, '"NaN"': None, '"1d"': None
+        **{"0.25": 0.25, "3": 3.0, '"-1.5"': -1.5, "1e-7": 1e-7},
+        **dict.fromkeys(['"NaN"', '"1d"', '"1.0E3"']),
     },
     Kind.BOOL: {"true": True, '"false"': False, '"TRUE"': None, "1": None, '"yes"': None},
     Kind.TEXT: {
@@ -70,6 +79,17 @@ def test_values_convert_by_their_kind(spark, kind):
     assert dict(tuples(typed)) == cases
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["12345678.5", "0.0001", "1.50", "1e3", "-0", "1e400", "2E+2", "1.0000000000"]
+    documents = [(n, rf'{{"a": "\\\" 1.5", "x": {{"in": {n}}}, "y": "{n}"}}') for n in numbers]
+    typed = literal_rows(spark, documents, "number string, doc string").select(
+        "number",
+        document_field("doc", Field("x", Kind.TEXT, 10, exported_as="x.in")),
+        document_field("doc", Field("y", Kind.TEXT)),
+    )
+    assert tuples(typed) == [(n, n if len(n) <= 10 else None, n) for n in numbers]
+
+
 def test_one_odd_field_leaves_the_others_intact(spark):
     documents = [
         line("a", _id={"$binary": "a"}, transaction_date=[{"$date": 1}], jan_code=4, quantity=2),
@@ -90,6 +110,7 @@ def test_faults_name_unfit_values_but_not_missing_ones(spark):
         gender="not answered",
         email={"at": 1},
         birth_year="x",
+        total_points="1.0E3",
         zip_code=None,
         last_visit_at="bare",
     )
@@ -98,6 +119,7 @@ def test_faults_name_unfit_values_but_not_missing_ones(spark):
         "email": "not_convertible",
         "gender": "too_long",
         "birth_year": "not_convertible",
+        "total_points": "not_convertible",
     }
 
 
@@ -127,6 +149,21 @@ def test_sql_helpers_work_on_any_column_and_field(spark):
     assert tuples(result) == [(datetime(2026, 2, 1), "202602", "20260201")]
 
 
+def test_the_time_helpers_take_a_zone(spark):
+    register_sql_functions(spark)
+    document = json.dumps({"at": {"$date": "2026-07-01T03:59:59Z"}})
+    zone = "America/New_York"
+    result = literal_rows(spark, [(document,)], "doc string").select(
+        document_field("doc", Field("at", Kind.TIME, zone=zone)),
+        F.expr(f"local_time(parse_json(doc), 'at', '{zone}')"),
+        *period_keys("doc", "at", zone),
+        F.expr(f"local_ym(parse_json(doc), 'at', '{zone}')"),
+        F.expr("local_ymd(parse_json(doc), 'at')"),
+    )
+    summer = datetime(2026, 6, 30, 23, 59, 59)
+    assert tuples(result) == [(summer, summer, "202606", "20260630", "202606", "20260701")]
+
+
 def test_yesterday_follows_the_business_calendar():
     assert previous_day(datetime(2026, 2, 15, 14, 59, tzinfo=UTC)) == date(2026, 2, 14)
     assert previous_day(run_time(date(2026, 2, 15))) == date(2026, 2, 15)

@@ -37,8 +37,8 @@ def test_history_by_timestamp(spark, warehouse, deliveries):
     assert select_versions(history.read(), "member_id", "1").count() == 2
     assert select_versions(history.read(), "member_id", open_only=True).count() == 3
 
-    version = history.version
-    assert snapshot_members(warehouse, bronze(spark, EXPORTS)).version == version
+    writes = history.writes
+    assert snapshot_members(warehouse, bronze(spark, EXPORTS)).writes == writes
 
 
 def test_history_by_columns(spark, warehouse, deliveries):
@@ -58,5 +58,5 @@ def test_history_by_columns(spark, warehouse, deliveries):
             ("4", "Aoi", "REGULAR", night(16), None),
         ]
     )
-    version = history.version
-    assert snapshot_member_columns(warehouse, bronze(spark, EXPORTS), compared).version == version
+    writes = history.writes
+    assert snapshot_member_columns(warehouse, bronze(spark, EXPORTS), compared).writes == writes

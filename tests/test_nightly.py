@@ -1,6 +1,7 @@
 """Two nights through real files and checkpoints, with results that were worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, feb, land, line, member, night, summary, tuples
 from tillhouse.analytics.marts import MEMBER_PURCHASES, MONTHLY_ACTIVE, MONTHLY_SALES
@@ -86,7 +87,7 @@ def test_the_stream_path_survives_a_stop_after_every_write(spark, warehouse, lan
     stops = with_stops(
         lambda: run_stream_night(Warehouse(spark, warehouse.root), landing, now=night(16))
     )
-    assert stops == 11
+    assert stops == 12
     assert_marts_after_two_nights(warehouse.stream, sales=580)
 
 
@@ -96,15 +97,39 @@ def test_the_batch_path_survives_a_stop_after_every_write(spark, warehouse, land
     stops = with_stops(
         lambda: run_batch_night(Warehouse(spark, warehouse.root), landing, now=night(16))
     )
-    assert stops == 11
+    assert stops == 12
     assert_marts_after_two_nights(warehouse.batch, sales=2310)
     assert bag(warehouse.read(MEMBER_HISTORY), "is_open") == {(True,): 4, (False,): 1}
 
 
+def test_a_batch_night_parses_each_member_once(spark, warehouse, landing, monkeypatch):
+    parses = spark.sparkContext.accumulator(0)
+
+    def counted(document: str) -> str:
+        parses.add(1)
+        return document
+
+    def spy(bronze):
+        return bronze.withColumn("raw_data", F.udf(counted, useArrow=False)("raw_data"))
+
+    export = Warehouse.latest_member_export
+    monkeypatch.setattr(Warehouse, "latest_member_export", lambda self: spy(export(self)))
+    run_batch_night(warehouse, landing, now=night(15))
+    assert parses.value == len(FIRST_NIGHT["members"])
+
+
+def test_a_live_warehouse_is_judged_by_the_clock(spark, warehouse, folder):
+    land(folder, 15, members=[], transactions=[line("june", "06-01"), line("july", "07-01")])
+    run_initial_load(warehouse, LandingFolder(spark, str(folder)), feb(15))
+    query = ["query", "future_dated_transactions", "--data", warehouse.root, "--store", "future"]
+    assert main([*query, "--now", "2026-06-15T00:00Z"]) == 0
+    assert tuples(warehouse.read("models.future"), "_id_str") == [("july",)]
+
+
 def test_merges_wait_for_a_night_without_a_failed_load(warehouse, landing, folder):
     land(folder, 14, members=[member("1")], transactions=[line("early")])
     assert statuses(run_stream_night(warehouse, landing, feb(14), night(14)))[-1] == "FAILED"
-    assert warehouse.stream.silver(TRANSACTIONS).version == 0
+    assert warehouse.stream.silver(TRANSACTIONS).writes == 0
     assert bag(warehouse.read(QUALITY_LOG), "table_name", "status") == bag(
         [
             ("BRONZE.MEMBERS", "OK"),
@@ -130,7 +155,7 @@ def test_a_failed_assertion_holds_back_only_its_dependents(warehouse, landing, f
         "monthly_active_members": "pass",
         "member_purchase_summary": "pass",
     }
-    assert warehouse.batch.gold(MONTHLY_SALES).version == 1
+    assert warehouse.batch.gold(MONTHLY_SALES).writes == 1
 
 
 def test_the_command_line_runs_both_paths(warehouse, landing, capsys):
@@ -153,10 +178,11 @@ def test_the_command_line_runs_both_paths(warehouse, landing, capsys):
     assert "Renn" in run("history", "--member", "2", "--open-only")
     assert "Yui" in run("sql", "SELECT member_name FROM current_members")
     assert "202601" in run("sql", "SELECT ym_key(registered_at) FROM silver_members")
-    assert "bronze/members/version=1" in run("superseded", "--keep-versions", "1")
+    assert "unchanged=3" in run("snapshot")
     assert "refreshed: member_purchase_summary" in run("merge")
     assert "refreshed: nothing" in run("merge")
-    assert "monitoring.load_log" in run("compact", "--max-folders", "1")
+    assert "folded: silver.transactions" in run("fold")
+    assert "OK: members (FULL) for 2026-02-16" in run("backfill", *at(16))
     assert "refused: nothing" in run("strict-refresh")
     assert "monthly_sales_summary: pass" in run("build", "--now", night(16).isoformat())
     assert "live/card_trips" in run("live")

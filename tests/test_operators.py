@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, tuples
+from tillhouse.operators.bloom import KeyFilter
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.intervals import validity_timeline
-from tillhouse.operators.itemsets import frequent_itemsets, frequent_pairs
+from tillhouse.operators.itemsets import _each_item, frequent_itemsets, frequent_pairs
 from tillhouse.operators.ordered import as_of_join, with_running_totals
 from tillhouse.operators.skew import repeat_rows, with_group_aggregates
 from tillhouse.sources.scratch import literal_rows
@@ -125,3 +126,19 @@ def test_itemsets_of_every_size_are_found(spark, rng):
 
     assert max(len(subset) for subset, _ in expected) > 4
     assert bag(frequent_itemsets(contents(spark, baskets), 5)) == bag(expected)
+
+
+def test_one_huge_basket_is_shared_by_all_cores(spark):
+    basket = spark.sql("SELECT sequence(1, 6000) AS items")
+    tasks = _each_item(basket).groupBy(F.spark_partition_id()).agg(F.sum(F.size("items")))
+    work, cores = dict(tuples(tasks)).values(), spark.sparkContext.defaultParallelism
+    assert sum(work) == 6000 * 5999 // 2
+    assert max(work) < 3 * sum(work) / min(cores, 16)
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others(spark):
+    rows = spark.range(100_000).selectExpr("nullif(string(id), '1') AS key")
+    keys = rows.where("int(key) % 20 = 0")
+    known = KeyFilter(keys, "key", 5000)
+    assert known.possible(keys).count() == 5000
+    assert 94_700 < known.impossible(rows).count() == 100_000 - known.possible(rows).count()

@@ -1,11 +1,14 @@
 """Properties of the physical plans that matter only at scale."""
 
+import re
+
 import pytest
 
 from tests.support import bronze, line
 from tillhouse.analytics.marts import monthly_sales_summary
+from tillhouse.operators.bloom import MAX_BLOCKS, KeyFilter
 from tillhouse.operators.versions import after_high_water
-from tillhouse.plans.silver import full_refresh
+from tillhouse.plans.silver import full_refresh, increment
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.sources.archive import Archive
@@ -48,7 +51,20 @@ def test_filters_and_columns_reach_the_stored_tables(spark, warehouse, plan_of):
     raw.append(bronze(spark, {15: [line("a")]}))
     full_refresh(silver, raw.read(), TRANSACTIONS)
 
-    assert "GreaterThan(loaded_at" in plan_of(after_high_water(raw.read(), silver.read()))
+    assert "GreaterThan(loaded_at" in plan_of(after_high_water(raw.read(), silver.high_water))
     mart = plan_of(monthly_sales_summary(silver.read()).where("ym = '202602'"))
-    assert "PartitionFilters: [isnotnull(ym" in mart
+    assert "PartitionFilters: [isnotnull(folder" in mart
     assert "ReadSchema: struct<card_number:string,unit_price:bigint,quantity:bigint>" in mart
+
+
+def test_stored_keys_meet_a_bounded_filter_before_any_shuffle(spark, warehouse, capsys):
+    silver = warehouse.batch.silver(TRANSACTIONS)
+    for day in (15, 16):
+        increment(silver, bronze(spark, {day: [line("a"), line(f"own {day}")]}), TRANSACTIONS)
+    huge_batch = KeyFilter(spark.range(9).selectExpr("string(id) _id_str"), "_id_str", 10**12)
+
+    silver.look_up(huge_batch).select("_id_str", "updated_at").explain()
+    plan = capsys.readouterr().out
+    steps = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan)
+    assert steps[:3] == ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"]
+    assert str(MAX_BLOCKS) in plan and "product_name" not in plan

@@ -3,17 +3,23 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, bronze, feb, line, member, summary, tuples
+from tests.support import bag, bronze, feb, line, member, night, summary, tuples
+from tillhouse.operators.bloom import KeyFilter
 from tillhouse.operators.upsert import UpsertRule, upsert
 from tillhouse.operators.versions import comparable_versions, merge_candidates
-from tillhouse.plans import merge, silver
-from tillhouse.plans.merge import MergeCounts
-from tillhouse.schemas import BRONZE_SCHEMA, MEMBERS, SUMMARIES, TRANSACTIONS
+from tillhouse.plans import silver
+from tillhouse.queries.catalog import QUERIES
+from tillhouse.schemas import BRONZE_SCHEMA, MEMBERS, MERGED_COLLECTIONS, SUMMARIES, TRANSACTIONS
+from tillhouse.sources.archive import Archive
+from tillhouse.sources.keyed_table import MergeCounts
 from tillhouse.sources.scratch import literal_rows
+from tillhouse.sources.warehouse import plain_table
 from tillhouse.streaming.merge import merge_change_feed, merge_new_loads
+from tillhouse.streaming.runner import appended_rows
 
 SCHEMA = "id string, updated_at bigint, value string"
 TARGET = [(key, 5, "old") for key in ("newer", "equal", "older", "to_null", "kept", None)]
@@ -44,13 +50,12 @@ def test_upsert_overwrites_only_listed_columns(spark):
         upserted(spark, UpsertRule("id", update_columns=["valeu"]))
 
 
-@pytest.fixture(params=["small table", "small batch", "both large"])
+@pytest.fixture(params=["roomy filter", "overfull filter"])
 def any_size(request, monkeypatch):
-    """Make a merge of a few rows take each of the plans that larger ones would."""
-    if request.param != "small table":
-        monkeypatch.setattr(merge, "SMALL_TABLE_BYTES", 0)
-    if request.param == "both large":
-        monkeypatch.setattr(merge, "BROADCAST_LIMIT_BYTES", 0)
+    """Also merge a few rows as a huge batch would be, whose filter lets every stored row pass."""
+    if request.param == "overfull filter":
+        monkeypatch.setattr(KeyFilter, "possible", lambda _, rows: rows)
+        monkeypatch.setattr(KeyFilter, "impossible", lambda _, rows: rows.limit(0))
 
 
 def merged_by_hand(loads: dict[int, list[tuple]]) -> list[tuple]:
@@ -100,19 +105,54 @@ def test_nothing_is_written_without_new_rows_or_on_replay(spark, warehouse):
     assert merge_new_loads(warehouse, TRANSACTIONS) == MergeCounts()
     replayed = comparable_versions(load, TRANSACTIONS)
     assert silver.merge_loads(table, replayed, "_id_str") == MergeCounts()
-    assert (table.version, table.read().count()) == (1, 3)
+    assert (table.writes, table.read().count()) == (1, 3)
 
 
-def test_a_merge_rewrites_only_months_that_lose_a_row(spark, warehouse):
+def test_a_merge_rewrites_nothing_and_a_fold_only_corrected_months(spark, warehouse):
     table = warehouse.batch.silver(TRANSACTIONS)
-    loads = {15: [line("moves", "01-10"), line("stays", "02-10")]}
+    loads = {15: [line("moves", "01-10"), line("stays", "03-10")]}
     silver.increment(table, bronze(spark, loads), TRANSACTIONS)
-    february = set(table.read({"202602"}).inputFiles())
+    first_files = set(table.read().inputFiles())
 
-    loads[16] = [line("moves", "02-11"), line("late", "02-01")]
+    loads[16] = [line("moves", "04-11"), line("late", "02-01")]
     assert silver.increment(table, bronze(spark, loads), TRANSACTIONS) == MergeCounts(1, 1)
-    assert table.partitions == {"202602"}
-    assert february < set(table.read().inputFiles())
+    loads[17] = [line("moves", "02-11")]
+    assert silver.increment(table, bronze(spark, loads), TRANSACTIONS) == MergeCounts(0, 1)
+    assert first_files < set(table.read().inputFiles())
+    assert table.read({"202601", "202604"}).isEmpty() and table.read({"202602"}).count() == 2
+
+    before = bag(table.read())
+    assert table.fold() == {"202601", "202602", "202604"} and table.fold() == set()
+    assert bag(table.read()) == before and table.stored.partitions == {"202602", "202603"}
+    assert set(table.read({"202603"}).inputFiles()) < first_files
+    assert table.high_water == night(17)
+
+
+@pytest.mark.parametrize("collection", MERGED_COLLECTIONS, ids=lambda c: c.name)
+def test_a_daily_load_writes_just_the_rows_that_it_accepts(spark, warehouse, data_root, collection):
+    archive, table = Archive(spark, data_root / "sf0.1"), warehouse.batch.silver(collection)
+    for number, loaded_at in enumerate(archive.load_times(collection), 1):
+        arrived = archive.bronze(collection).where(F.col("loaded_at") <= loaded_at)
+        accepted = silver.increment(table, arrived, collection)
+        files = Path(table.path, f"write={number}").rglob("part-*")
+        written = sum(pq.read_metadata(file).num_rows for file in files)
+        assert written == accepted.inserted + accepted.updated
+        assert accepted.updated or number == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "folder"),
+    [
+        ("stream_merge_transactions", "folder=corrections"),
+        ("stream_merge_daily_summaries", "folder=corrections"),
+        ("upsert_listed_columns", "folder=corrections"),
+        ("member_history_snapshot", "is_open=false"),
+        ("member_history_by_columns", "is_open=false"),
+    ],
+)
+def test_a_replayed_merge_updates_rows_that_were_stored_before(spark, data_root, name, folder):
+    files = QUERIES[name](spark, str(data_root / "sf0.001")).inputFiles()
+    assert any(f"write=2/{folder}" in file for file in files)
 
 
 def test_lines_move_between_months_at_any_size(spark, warehouse, many_partitions, any_size):
@@ -145,7 +185,7 @@ def test_increments_continue_from_a_full_refresh_and_from_an_emptied_table(spark
     silver.full_refresh(table, bronze(spark, {15: loads[15]}), TRANSACTIONS)
     assert silver.increment(table, bronze(spark, loads), TRANSACTIONS) == MergeCounts(updated=1)
     assert silver.increment(table, bronze(spark, loads), TRANSACTIONS) == MergeCounts()
-    assert (table.version, bag(table.read(), "_id_str", "unit_price")) == (2, expected)
+    assert (table.writes, bag(table.read(), "_id_str", "unit_price")) == (2, expected)
 
     silver.full_refresh(table, bronze(spark, {}), TRANSACTIONS)
     silver.increment(table, bronze(spark, loads), TRANSACTIONS)
@@ -162,7 +202,7 @@ def test_a_nightly_increment_opens_only_new_bronze_files(spark, warehouse):
     raw.append(bronze(spark, {14: [line("below the mark")], 16: [line("b")]}))
     for _ in range(2):
         table = silver.update_batch_silver(warehouse, TRANSACTIONS, rebuild=False)
-    assert (table.version, bag(table.read(), "_id_str")) == (2, bag([("a",), ("b",)]))
+    assert (table.writes, bag(table.read(), "_id_str")) == (2, bag([("a",), ("b",)]))
 
 
 def test_tied_versions_have_the_same_winner_in_any_order(spark, warehouse):
@@ -184,7 +224,7 @@ def test_a_recount_changes_only_listed_columns_of_a_stored_row(spark, warehouse)
 
 
 def test_a_change_feed_deletes_nothing_and_is_applied_once(spark, warehouse, with_stops):
-    feed = warehouse.declare("bronze.feed", f"{BRONZE_SCHEMA}, change_action string")
+    feed = warehouse.declare("bronze.feed", plain_table(f"{BRONZE_SCHEMA}, change_action string"))
     warehouse.bronze(TRANSACTIONS).append(
         bronze(spark, {15: [line("purged"), line("fixed"), line(None)]})
     )
@@ -195,7 +235,7 @@ def test_a_change_feed_deletes_nothing_and_is_applied_once(spark, warehouse, wit
     for action, documents in changes.items():
         feed.append(bronze(spark, {15: documents}).withColumn("change_action", F.lit(action)))
 
-    assert with_stops(lambda: merge_change_feed(warehouse, TRANSACTIONS, feed.read_stream())) == 1
+    assert with_stops(lambda: merge_change_feed(warehouse, TRANSACTIONS, appended_rows(feed))) == 1
     assert bag(warehouse.stream.silver(TRANSACTIONS).read(), "_id_str", "unit_price") == bag(
         [("purged", 100), ("fixed", 5), (None, 100), (None, 100)]
     )

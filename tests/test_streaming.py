@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bronze, duck, line, member, tuples
+from tests.support import assert_same_rows, bag, bronze, duck, line, member, tuples
 from tillhouse.queries.cross_check import statement
 from tillhouse.schemas import MEMBERS, TRANSACTIONS
 from tillhouse.sources.archive import Archive
 from tillhouse.streaming.distinct_versions import collect_line_versions
 from tillhouse.streaming.hourly_sales import track_hourly_sales
 from tillhouse.streaming.rank_changes import track_rank_changes
+from tillhouse.streaming.runner import appended_rows
 from tillhouse.streaming.trips import track_trips
 from tillhouse.streaming.unknown_cards import track_unknown_cards
 
@@ -31,8 +32,8 @@ def check(warehouse, archive, with_stops):
         source = warehouse.bronze(collection)
         for rows in deliveries:
             source.append(rows)
-            assert with_stops(lambda: job(warehouse, source.read_stream(), *inputs))
-        result = job(warehouse, source.read_stream(), *inputs).read().drop("ym")
+            assert with_stops(lambda: job(warehouse, appended_rows(source), *inputs))
+        result = job(warehouse, appended_rows(source), *inputs).read().drop("ym", "trip_id")
         expected = duck(archive.folder).sql(statement(query)).to_arrow_table()
         assert_same_rows(tuples(result), tuples(expected))
 
@@ -75,16 +76,41 @@ def test_a_late_receipt_bridges_two_trips_across_a_month_end(spark, warehouse):
     sizes = []
     for day, times in deliveries.items():
         source.append(bronze(spark, {day: [line(sold, sold, transaction_id=1) for sold in times]}))
-        trips = track_trips(warehouse, source.read_stream()).read().orderBy("trip_start")
+        trips = track_trips(warehouse, appended_rows(source)).read().orderBy("trip_start")
         sizes.append([checkouts for (checkouts,) in tuples(trips, "checkouts")])
     assert sizes == [[1, 1, 1], [3, 1]]
 
 
+def test_a_very_late_receipt_rewrites_only_its_own_nearby_trips(spark, warehouse):
+    source = warehouse.bronze(TRANSACTIONS)
+    year = [(card, f"{month:02}-10 03:00") for card in ("C1", "C2") for month in range(1, 13)]
+    for day, checkouts in {15: [*year, ("C1", "01-10 05:00")], 16: [("C1", "01-10 02:30")]}.items():
+        lines = [line(card + sold, sold, card=card, transaction_id=1) for card, sold in checkouts]
+        source.append(bronze(spark, {day: lines}))
+        trips = track_trips(warehouse, appended_rows(source))
+
+    written = trips.stored.read(after=1).withColumn("minute", F.minute("trip_start"))
+    assert bag(written, "card_number", "minute", "checkouts") == bag([("C1", 30, 2), ("C1", 0, 0)])
+    assert bag(trips.read(), "checkouts") == {(1,): 24, (2,): 1}
+    assert trips.fold() == {"202601"} and bag(trips.read(), "checkouts") == {(1,): 24, (2,): 1}
+
+
+def test_hourly_sales_leave_untouched_months_alone(spark, warehouse):
+    source = warehouse.bronze(TRANSACTIONS)
+    loads = {15: [line("moves", "01-10"), line("stays", "03-10")], 16: [line("moves", price=7)]}
+    for day, lines in loads.items():
+        source.append(bronze(spark, {day: lines}))
+        sales = track_hourly_sales(warehouse, appended_rows(source))
+
+    assert sorted(sales.folders) == [(1, "202603"), (2, "202602")]
+    assert bag(sales.read(), "line_count", "sales") == bag([(1, 100), (1, 7)])
+
+
 def test_a_card_stops_being_unknown_once_a_member_holds_it(spark, warehouse):
     source, exports, unknown = warehouse.bronze(TRANSACTIONS), {}, []
     for day, held in ((15, "old"), (16, "new")):
         exports[day] = [member("1", card_number=held)]
         source.append(bronze(spark, {day: [line("a", card="new" if day == 15 else "old")]}))
-        cards = track_unknown_cards(warehouse, source.read_stream(), bronze(spark, exports))
+        cards = track_unknown_cards(warehouse, appended_rows(source), bronze(spark, exports))
         unknown.append(tuples(cards.read(), "card_number", "formerly_listed"))
     assert unknown == [[("new", False)], [("old", True)]]

@@ -8,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag
+from tillhouse.operators.upsert import UpsertRule
+from tillhouse.plans.merge import merge_into
 from tillhouse.plans.refresh import refresh, refresh_by_month
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import literal_rows, materialize, scratch_root, staged
 from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import TABLES
+from tillhouse.sources.warehouse import TABLES, Warehouse
 
 SCHEMA = "ym string, n bigint"
 
@@ -40,7 +43,7 @@ def test_replacing_partitions_leaves_the_files_of_others_alone(table, rows):
 
     assert bag(table.read()) == bag([("000101", 1), ("202603", 5)])
     assert table.read({"000101"}).inputFiles() == untouched
-    assert table.changed_partitions(since=1) == {"202602", "202603", None}
+    assert bag(table.read(after=1)) == bag([("202603", 5)])
 
 
 def test_a_table_can_be_overwritten_from_itself_while_it_is_read(table):
@@ -50,12 +53,10 @@ def test_a_table_can_be_overwritten_from_itself_while_it_is_read(table):
     assert before.count() == 3
 
 
-def test_a_pinned_table_ignores_later_writes_and_cannot_overwrite_them(table, rows):
-    pinned = table.pinned()
-    table.append(rows(("202603", 5)))
-    assert (pinned.version, pinned.read().count()) == (1, 3)
+def test_of_two_writers_only_the_first_publishes(spark, table, rows):
+    rival = Table(spark, table.path, SCHEMA, partition_by="ym")
     with pytest.raises(FileExistsError):
-        pinned.overwrite(rows())
+        table.overwrite(rows(), audit=lambda: rival.append(rows(("202603", 5))))
     assert table.read().count() == 4
 
 
@@ -64,8 +65,8 @@ def test_a_failed_or_refused_write_leaves_no_trace(table, rows):
         table.overwrite(table.read().withColumn("n", F.raise_error("broken row")))
     assert not table.overwrite(rows(("202603", 5)), marks={"batch": 5}, audit=lambda: False)
 
-    assert (table.version, table.marks, table.read().count()) == (1, {"batch": 4}, 3)
-    assert [entry.name for entry in Path(table.path).iterdir()] == ["version=1"]
+    assert (table.writes, table.marks, table.read().count()) == (1, {"batch": 4}, 3)
+    assert [entry.name for entry in Path(table.path).iterdir()] == ["write=1"]
 
 
 def test_rows_that_lack_a_column_are_refused(table, rows):
@@ -73,30 +74,32 @@ def test_rows_that_lack_a_column_are_refused(table, rows):
         table.append(rows(("202603", 5)).drop("n"))
 
 
-def test_compaction_rewrites_only_scattered_partitions(table, rows):
-    for n in range(3):
-        table.append(rows(("202602", n)))
-    before, untouched = bag(table.read()), table.read({None}).inputFiles()
+def test_only_replaced_files_of_the_same_run_are_discarded(spark, table, rows):
+    later_run = Table(spark, table.path, SCHEMA, partition_by="ym")
+    for n in (8, 9):
+        later_run.write(rows(("202602", n)), replace={"202602"})
 
-    assert table.compact(max_folders=2) == {"202602"}
-    assert table.compact(max_folders=2) == set()
-    assert bag(table.read()) == before and table.marks == {"batch": 4}
-    assert len(table.read({"202602"}).inputFiles()) == 1
-    assert table.read({None}).inputFiles() == untouched
+    [left] = later_run.discard_replaced()
+    assert left.endswith("write=1/ym=202602/part-*")
+    assert len(glob.glob(f"{table.path}/write=*/ym=202602/part-*")) == 2
+    assert bag(table.read()) == bag([("000101", 1), ("202602", 9), (None, 3)])
 
 
-def test_superseded_files_are_exactly_those_that_no_kept_version_reads(table, rows):
-    table.write(rows(("202602", 9)), replace={"202602"})
-    assert table.superseded_files(keep_versions=2) == []
+def test_a_later_process_reads_a_stored_result_by_name(spark, warehouse, rows):
+    warehouse.store("models.numbers", rows(("202602", 1)))
+    warehouse.store("models.numbers", rows(("202603", 2)).selectExpr("n AS `new name`"))
 
-    [pattern] = table.superseded_files(keep_versions=1)
-    expired = glob.glob(pattern)
-    assert expired and "version=1/ym=202602" in pattern
-    assert not any(file.endswith(path) for file in table.read().inputFiles() for path in expired)
+    later = Warehouse(spark, warehouse.root)
+    later.expose_tables()
+    assert bag(spark.sql("SELECT `new name` FROM numbers")) == bag([(2,)])
+    with pytest.raises(LookupError):
+        later.read("models.unknown")
+    with pytest.raises(ValueError, match="no free table name"):
+        later.store("silver.members", rows())
 
 
 def test_an_exposed_view_follows_writes(spark, table, rows):
-    table.expose("large_numbers", lambda stored: stored.where("n > 2"))
+    table.expose("large_numbers", lambda: table.read().where("n > 2"))
     table.append(rows(("202602", 7)))
     assert bag(spark.table("large_numbers"), "n") == bag([(3,), (7,)])
 
@@ -108,7 +111,9 @@ def test_a_new_warehouse_has_empty_typed_tables(spark, warehouse):
     assert all(Path(warehouse.table(name).path, "_schema.json").exists() for name in TABLES)
 
 
-def test_refresh_by_month_reads_only_changed_months(spark, tmp_path, table, rows):
+def test_refresh_by_month_reads_only_changed_months(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, key="n")
+    table.overwrite(rows(("000101", 1), ("202602", 2), (None, 3)))
     totals, months_read = Table(spark, str(tmp_path / "totals"), SCHEMA), []
 
     def build(source):
@@ -117,19 +122,21 @@ def test_refresh_by_month_reads_only_changed_months(spark, tmp_path, table, rows
 
     assert refresh_by_month(totals, table, build)
     assert not refresh_by_month(totals, table, build)
-    table.append(rows(("202602", 5)))
-    table.write(rows(), replace={None})
+    merge_into(table, rows(("202602", 3)), UpsertRule("n"))
     assert refresh_by_month(totals, table, build)
+    assert table.fold() == {"202602", None} and not refresh_by_month(totals, table, build)
 
     assert months_read[1:] == [{"202602"}]
-    assert bag(totals.read()) == bag([("000101", 1), ("202602", 7)])
+    assert bag(totals.read()) == bag([("000101", 1), ("202602", 5)])
+    table.overwrite(rows())
+    assert refresh_by_month(totals, table, build) and totals.read().isEmpty()
 
 
 def test_refresh_runs_only_after_a_source_has_changed(spark, tmp_path, table, rows):
     copy = Table(spark, str(tmp_path / "copy"), SCHEMA)
-    ran = [refresh(copy, [table], lambda source: source) for _ in range(2)]
+    ran = [refresh(copy, [table], table.read) for _ in range(2)]
     table.append(rows(("202602", 5)))
-    assert [*ran, refresh(copy, [table], lambda source: source)] == [True, False, True]
+    assert [*ran, refresh(copy, [table], table.read)] == [True, False, True]
 
 
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark, rows):

@@ -6,24 +6,30 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from inspect import signature
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics.marts import MARTS
 from tillhouse.functions.dates import previous_day, resolve_now
-from tillhouse.functions.sql_helpers import register_sql_functions
 from tillhouse.operators.history import select_versions
 from tillhouse.plans import bronze, models, nightly
-from tillhouse.plans.silver import expose_members, publish_strictly
+from tillhouse.plans.erasure import erase_members
+from tillhouse.plans.migration import add_columns
+from tillhouse.plans.silver import publish_strictly
+from tillhouse.plans.snapshots import run_snapshot
+from tillhouse.plans.sql_models import build_sql_models, prepare_sql
+from tillhouse.plans.zones import period_shifts, rebuild_in_zone
 from tillhouse.quality.assertions import ERROR, outcome_table, overall_status
 from tillhouse.quality.monitoring import freshness, layer_counts
 from tillhouse.quality.reconcile import SilverPaths, mart_differences
 from tillhouse.quality.suite import SUITE, check_tables
 from tillhouse.queries.catalog import QUERIES
-from tillhouse.schemas import COLLECTIONS, MEMBERS, MERGED_COLLECTIONS
+from tillhouse.schemas import COLLECTIONS, MEMBERS, MERGED_COLLECTIONS, Field, Kind
 from tillhouse.session import build_session
+from tillhouse.sources.archive import is_warehouse
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.warehouse import MEMBER_HISTORY, TABLES, Warehouse
+from tillhouse.sources.warehouse import MEMBER_HISTORY, MODELS_LAYER, Warehouse
 from tillhouse.streaming.ingest import ingest_counts, ingest_landing
 from tillhouse.streaming.live import update_live_tables
 
@@ -35,6 +41,15 @@ def zoned_time(text: str) -> datetime:
     return resolve_now(datetime.fromisoformat(text))
 
 
+def new_column(text: str) -> Field:
+    """A column as ``NAME:KIND``, or in full as ``NAME=FIELD.INNER:KIND:MAX_LENGTH``."""
+    names, kind, *bound = text.split(":")
+    name, _, exported_as = names.partition("=")
+    if kind.upper() not in Kind.__members__:
+        raise ValueError(f"there is no kind {kind}")
+    return Field(name, Kind[kind.upper()], *map(int, bound), exported_as=exported_as or None)
+
+
 _OPTIONS: dict[str, dict] = {
     "--warehouse": dict(required=True, help="the warehouse's root folder"),
     "--landing": dict(required=True, help="the folder in which exports land"),
@@ -48,14 +63,18 @@ _OPTIONS: dict[str, dict] = {
     "--table": dict(action="append", choices=list(SUITE), help="check only this table"),
     "--member": dict(help="a member id"),
     "--open-only": dict(action="store_true", help="leave out the closed versions"),
-    "--keep-versions": dict(type=int, default=7, help="how many table versions stay readable"),
-    "--max-folders": dict(type=int, default=16, help="how many folders a partition may have"),
+    "--store": dict(metavar="NAME", help="keep the result in the warehouse as the model NAME"),
     "--rows": dict(type=int, default=50, help="how many rows to print"),
     "--data": dict(required=True, help="a warehouse's root folder, or an archive"),
     "--every": dict(help="keep running, and look for new files at an interval such as '1 minute'"),
     "--output": dict(help="write the result to this new Parquet folder instead of printing it"),
     "mart": dict(choices=list(MARTS)),
     "name": dict(choices=list(QUERIES), metavar="QUERY"),
+    "members": dict(nargs="*", metavar="MEMBER_ID", help="by default, the closed accounts"),
+    "table": dict(choices=[collection.name for collection in MERGED_COLLECTIONS]),
+    "columns": dict(nargs="+", type=new_column, help="such as coupon_code=coupon.code:text:1000"),
+    "zone": dict(help="a time zone such as America/New_York"),
+    "files": dict(nargs="+", type=Path, metavar="NAME.sql"),
     "statement": dict(help="SQL over tables such as silver_transactions"),
 }
 
@@ -95,6 +114,12 @@ def _load(args: Arguments) -> bool:
     return _report_loads([result])
 
 
+def _backfill(args: Arguments) -> bool:
+    """Load a missed day, and bring it into the Silver tables of both paths."""
+    day = args.day or previous_day(args.now)
+    return _report_loads(nightly.load_into_both_paths(args.warehouse, args.landing, day, args.now))
+
+
 def _ingest(args: Arguments) -> bool:
     """Append every export file not yet seen to Bronze, and quarantine malformed lines."""
     ingest_landing(args.warehouse, args.landing, every=args.every)
@@ -126,6 +151,12 @@ def _build(args: Arguments) -> bool:
     return _report_models(models.build_models(args.warehouse, args.now, args.full_refresh))
 
 
+def _snapshot(args: Arguments) -> bool:
+    """Bring only the member history up to date with Bronze."""
+    print(run_snapshot(args.warehouse, args.day or previous_day(args.now)))
+    return True
+
+
 def _strict_refresh(args: Arguments) -> bool:
     """Rebuild the batch path's Silver, but refuse any table that has an unfit value."""
     gate = publish_strictly(args.warehouse.batch, _bronze_tables(args.warehouse))
@@ -136,7 +167,7 @@ def _strict_refresh(args: Arguments) -> bool:
 def _live(args: Arguments) -> bool:
     """Update line versions, hourly sales, trips, unknown cards and rank changes from Bronze."""
     for table in update_live_tables(args.warehouse):
-        print(f"{table.path}: version {table.version}")
+        print(f"{table.path}: {table.writes} writes")
     return True
 
 
@@ -192,33 +223,64 @@ def _history(args: Arguments) -> bool:
 
 def _sql(args: Arguments) -> bool:
     """Run a SQL statement over the warehouse's tables."""
-    args.warehouse.expose_tables()
-    expose_members(args.warehouse)
-    register_sql_functions(args.spark)
+    prepare_sql(args.warehouse)
     return _deliver(args.spark.sql(args.statement), args)
 
 
-def _compact(args: Arguments) -> bool:
-    """Merge the small files that nightly appends leave in Silver, history and the logs."""
-    print(f"compacted: {', '.join(args.warehouse.compact(args.max_folders)) or 'nothing'}")
+def _models(args: Arguments) -> bool:
+    """Rebuild your own SQL models, each as a stored table with the name of its file."""
+    queries = {file.stem: file.read_text(encoding="utf-8") for file in args.files}
+    print(f"built: {', '.join(build_sql_models(args.warehouse, queries))}")
     return True
 
 
-def _superseded(args: Arguments) -> bool:
-    """List the data files that a retention job may expire."""
-    for name in TABLES:
-        for pattern in args.warehouse.table(name).superseded_files(args.keep_versions):
-            print(pattern)
+def _fold(args: Arguments) -> bool:
+    """Move the corrections that merges have set aside into their months."""
+    print(f"folded: {', '.join(nightly.fold_corrections(args.warehouse)) or 'nothing'}")
     return True
 
 
+def _add_columns(args: Arguments) -> bool:
+    """Add columns to a Silver table on both paths, and fill them from Bronze."""
+    collection = COLLECTIONS[args.table]
+    documents = args.warehouse.bronze(collection).read()
+    for path in (args.warehouse.stream, args.warehouse.batch):
+        added = add_columns(path.silver(collection), documents, collection, args.columns)
+        print(f"{path.prefix}silver.{args.table}: {len(added)} columns added")
+    return True
+
+
+def _rebuild_zone(args: Arguments) -> bool:
+    """Store Silver and the marts for another time zone, and show which rows change their day."""
+    tables = rebuild_in_zone(args.warehouse, _bronze_tables(args.warehouse), args.zone)
+    for name, collection in COLLECTIONS.items():
+        print(name)
+        _show(period_shifts(tables[name], collection).orderBy("tokyo_ym", "ym"), args.rows)
+    return True
+
+
+def _erase(args: Arguments) -> bool:
+    """Erase members from all tables. Fails until the replaced files that it lists are removed."""
+    erasure = erase_members(args.warehouse, args.members or None)
+    print(f"rewritten: {', '.join(erasure.rewritten) or 'nothing'}")
+    for pattern in erasure.files_to_expire:
+        print(f"still to remove: {pattern}")
+    return not erasure.files_to_expire
+
+
 def _query(args: Arguments) -> bool:
-    """Run a report, or replay a job, on a warehouse or an archive."""
-    query = QUERIES[args.name]
-    if args.day and "day" not in signature(query).parameters:
+    """Run a report or replay a job, on an archive or on a warehouse as of yesterday."""
+    query, is_live = QUERIES[args.name], is_warehouse(args.spark, args.data)
+    takes_day = "day" in signature(query).parameters
+    if args.day and not takes_day:
         raise SystemExit(f"{args.name} does not depend on a day")
-    options = {"day": args.day} if args.day else {}
-    return _deliver(query(args.spark, args.data, **options), args)
+    if args.store and not is_live:
+        raise SystemExit("only a warehouse can store a result")
+    day = args.day or (previous_day(args.now) if takes_day and is_live else None)
+    rows = query(args.spark, args.data, **({"day": day} if day else {}))
+    if args.store:
+        rows = Warehouse(args.spark, args.data).store(f"{MODELS_LAYER}.{args.store}", rows).read()
+    return _deliver(rows, args)
 
 
 def _queries(args: Arguments) -> bool:
@@ -236,9 +298,11 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], bool], tuple[str, ...]]] = {
     "batch-night": (_batch_night, (*_LOADING, "--full-refresh")),
     "load-day": (_load_day, _LOADING),
     "load": (_load, (*_LOADING, "--collection", "--load-type", "--target")),
+    "backfill": (_backfill, _LOADING),
     "ingest": (_ingest, ("--warehouse", "--landing", "--every", "--rows")),
     "merge": (_merge, ("--warehouse",)),
     "build": (_build, ("--warehouse", "--now", "--full-refresh")),
+    "snapshot": (_snapshot, ("--warehouse", "--day", "--now")),
     "strict-refresh": (_strict_refresh, ("--warehouse", "--rows")),
     "live": (_live, ("--warehouse",)),
     "files": (_files, ("--landing", "--day", "--rows")),
@@ -248,9 +312,12 @@ _COMMANDS: dict[str, tuple[Callable[[Arguments], bool], tuple[str, ...]]] = {
     "mart": (_mart, ("mart", "--warehouse", "--path", "--rows")),
     "history": (_history, ("--warehouse", "--member", "--open-only", "--rows")),
     "sql": (_sql, ("statement", "--warehouse", "--output", "--rows")),
-    "compact": (_compact, ("--warehouse", "--max-folders")),
-    "superseded": (_superseded, ("--warehouse", "--keep-versions")),
-    "query": (_query, ("name", "--data", "--day", "--output", "--rows")),
+    "models": (_models, ("files", "--warehouse")),
+    "fold": (_fold, ("--warehouse",)),
+    "add-columns": (_add_columns, ("table", "columns", "--warehouse")),
+    "rebuild-zone": (_rebuild_zone, ("zone", "--warehouse", "--rows")),
+    "erase": (_erase, ("members", "--warehouse")),
+    "query": (_query, ("name", "--data", "--day", "--now", "--store", "--output", "--rows")),
     "queries": (_queries, ()),
 }
 
@@ -279,7 +346,8 @@ def _report_models(results: Sequence[models.ModelResult]) -> bool:
 
 
 def _bronze_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {name: warehouse.bronze(collection).read() for name, collection in COLLECTIONS.items()}
+    merged = {source.name: warehouse.bronze(source).read() for source in MERGED_COLLECTIONS}
+    return {MEMBERS.name: warehouse.latest_member_export(), **merged}
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> bool:

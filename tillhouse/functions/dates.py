@@ -43,6 +43,11 @@ def run_time(day: date) -> datetime:
     return due.astimezone(UTC)
 
 
+def run_time_of(day: str) -> Column:
+    """``run_time`` for a column of days."""
+    return F.expr(f"timestamp(concat(date_add({day}, 1), ' {NIGHTLY_RUN_AT} {BUSINESS_ZONE}'))")
+
+
 def start_of_day(day: date) -> datetime:
     """The instant at which a business day begins."""
     return datetime.combine(day, time(), ZoneInfo(BUSINESS_ZONE))
@@ -60,6 +65,11 @@ def wall_micros(column: str) -> Column:
     return F.expr(f"CAST({seconds} * 1000000 AS BIGINT)")
 
 
+def zone_sql(zone: str) -> str:
+    """SQL for the name of a time zone; an unknown one is refused."""
+    return f"'{ZoneInfo(zone).key}'"
+
+
 def ym_sql(moment: str) -> str:
     """SQL for the month key, YYYYMM, of a wall time or date."""
     return f"date_format(CAST({moment} AS DATE), 'yyyyMM')"

@@ -4,23 +4,30 @@ A document is parsed once, with every wanted leaf read as text, and each rule th
 text. A missing field or wrapper gives null. So does an *unfit* value, one that is present but
 breaks its rule; ``fault_sql`` tells the two apart.
 
+That reading loses two things: whether a leaf was a string, and the exact digits of a number with a
+fraction or exponent. Only the rare leaves for which they matter pay for a second look.
+
 The rules are SQL text, so that DataFrame jobs and the helpers for SQL authors share them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import BUSINESS_ZONE
-from tillhouse.schemas import Field
+from tillhouse.functions.dates import BUSINESS_ZONE, ym_sql, ymd_sql, zone_sql
+from tillhouse.schemas import Field, Kind
 
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# The exponent is there because the JSON reader respells large and small fractions as 1.25E7.
-_DECIMAL_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+(?:E-?[0-9]+)?)?\z"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+_DECIMAL_NUMBER = r"^[+-]?[0-9]+(?:\.[0-9]+)?\z"
+# How the JSON reader spells the numbers that it does not keep as they were written.
+_RESPELLED_NUMBER = r'^(?:0|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?|"-?Infinity")\z'
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _UTC_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?Z\z"
 
 
@@ -47,17 +54,12 @@ def is_json_object(value: str) -> Column:
 
 def parse_sql(document: str, fields: Iterable[Field]) -> str:
     """SQL that parses just ``fields`` out of a JSON text; other fields are skipped undecoded."""
-    schema = ", ".join(_leaf_schema(field.path) for field in fields)
-    return f"from_json({document}, 'struct<{schema}>', {_STRICT_JSON})"
+    return f"from_json({document}, '{_leaf_types([f.path for f in fields])}', {_STRICT_JSON})"
 
 
 def value_sql(field: Field, parsed: str, document: str) -> str:
     """SQL for the typed value of ``field``, given the result of ``parse_sql`` on ``document``."""
-    text = _leaf_sql(field, parsed)
-    if field.kind.sql_type != "string":
-        return _CONVERSIONS[field.kind.sql_type](text)
-    fits = "true" if field.max_length is None else f"length({text}) <= {field.max_length}"
-    return f"IF({fits} AND {_is_scalar_sql(field, text, document)}, {text}, NULL)"
+    return _CONVERSIONS[field.kind.sql_type](field, _leaf_sql(field, parsed), document)
 
 
 def fault_sql(field: Field, parsed: str, document: str) -> str:
@@ -74,48 +76,96 @@ def document_field(document: str, field: Field) -> Column:
     return F.expr(value_sql(field, parse_sql(document, [field]), document)).alias(field.name)
 
 
-def local_time_sql(text: str) -> str:
-    """SQL that reads an ISO time in UTC as a business wall time."""
+def period_keys(document: str, name: str, zone: str = BUSINESS_ZONE) -> list[Column]:
+    """The ``ym`` and ``ymd`` of a document's time field, on the calendar of ``zone``."""
+    field = Field(name, Kind.TIME, zone=zone)
+    moment = value_sql(field, parse_sql(document, [field]), document)
+    return [F.expr(f"{ym_sql(moment)} AS ym"), F.expr(f"{ymd_sql(moment)} AS ymd")]
+
+
+def local_time_sql(text: str, zone: str) -> str:
+    """SQL that reads an ISO time in UTC as a wall time; ``zone`` is SQL as well."""
     moment = f"try_cast(substring_index({text}, 'Z', 1) AS TIMESTAMP_NTZ)"
-    local = f"convert_timezone('UTC', '{BUSINESS_ZONE}', {moment})"
-    return f"IF({text} RLIKE r'{_UTC_TIME}', {local}, NULL)"
+    return f"IF({text} RLIKE r'{_UTC_TIME}', convert_timezone('UTC', {zone}, {moment}), NULL)"
+
+
+def with_null_field(document: str, name: str) -> Column:
+    """The document with null for the scalar under ``name``, however that key is escaped."""
+    key = "".join(rf"(?:{re.escape(c)}|(?i:\\u{ord(c):04x}))" for c in name)
+    member = rf'([{{,]\s*"{key}"\s*:\s*)(?:"{_STRING_CONTENT}"|[\w.+-]++)'
+    return F.regexp_replace(document, member, "$1null")
+
 
+def _text_sql(field: Field, text: str, document: str) -> str:
+    exact = f"IF({text} RLIKE r'{_RESPELLED_NUMBER}', {_token_sql(field, document)}, {text})"
+    fits = "true" if field.max_length is None else f"length(exact) <= {field.max_length}"
+    bounded = f"get(filter(array({exact}), exact -> {fits}), 0)"
+    return f"IF({_is_scalar_sql(field, text, document)}, {bounded}, NULL)"
 
-def _integer_sql(text: str) -> str:
-    # DECIMAL rounds a fraction half away from zero.
-    rounded = f"try_cast(try_cast({text} AS DECIMAL(19, 0)) AS BIGINT)"
-    integer = f"IF(contains({text}, '.'), {rounded}, try_cast({text} AS BIGINT))"
-    return f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', {integer}, NULL)"
 
+def _integer_sql(field: Field, text: str, document: str) -> str:
+    # DECIMAL rounds half away from zero. It is spared tiny values, whose exponent can be huge.
+    digits = f"IF(try_cast({text} AS DOUBLE) = 0D, '0', {_token_sql(field, document)})"
+    rounded = f"try_cast(try_cast({digits} AS DECIMAL(19, 0)) AS BIGINT)"
+    fraction = f"IF({_is_number_sql(field, text, document)}, {rounded}, NULL)"
+    return f"IF({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS BIGINT), {fraction})"
 
-def _double_sql(text: str) -> str:
-    return f"IF({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS DOUBLE), NULL)"
 
+def _double_sql(field: Field, text: str, document: str) -> str:
+    return f"IF({_is_number_sql(field, text, document)}, try_cast({text} AS DOUBLE), NULL)"
 
-def _boolean_sql(text: str) -> str:
+
+def _boolean_sql(field: Field, text: str, document: str) -> str:
     return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
+def _time_sql(field: Field, text: str, document: str) -> str:
+    return local_time_sql(text, zone_sql(field.zone))
+
+
 _CONVERSIONS = {
+    "string": _text_sql,
     "bigint": _integer_sql,
     "double": _double_sql,
     "boolean": _boolean_sql,
-    "timestamp_ntz": local_time_sql,
+    "timestamp_ntz": _time_sql,
 }
 
 
+def _is_number_sql(field: Field, text: str, document: str) -> str:
+    """A bare number may have an exponent; one in a string may not."""
+    is_decimal = f"{text} RLIKE r'{_DECIMAL_NUMBER}'"
+    return f"IF(contains({text}, 'E'), NOT {_is_string_sql(field, document)}, {is_decimal})"
+
+
 def _is_scalar_sql(field: Field, text: str, document: str) -> str:
-    # Read as text, a nested object looks like a string that starts with a bracket. Only such
-    # rare values pay for a second, typed look at the document.
-    path = "$" + "".join(f'["{key}"]' for key in field.path)
-    json_type = f"schema_of_variant(try_variant_get(try_parse_json({document}), '{path}'))"
+    """Read as text, a nested object looks like a string that starts with a bracket."""
     bracketed = f"startswith({text}, '{{') OR startswith({text}, '[')"
-    return f"IF({bracketed}, {json_type} = 'STRING', true)"
+    return f"IF({bracketed}, {_is_string_sql(field, document)}, true)"
 
 
-def _leaf_schema(path: tuple[str, ...]) -> str:
-    inner = f"struct<{_leaf_schema(path[1:])}>" if path[1:] else "string"
-    return f"`{path[0]}`: {inner}"
+def _is_string_sql(field: Field, document: str) -> str:
+    path = "$" + "".join(f'["{key}"]' for key in field.path)
+    return f"(schema_of_variant(try_variant_get(try_parse_json({document}), '{path}')) = 'STRING')"
+
+
+def _token_sql(field: Field, document: str) -> str:
+    """The leaf exactly as written, from a copy of the document in which every number is quoted."""
+    string_or_number = f'"({_STRING_CONTENT})"|(-?[0-9][0-9.eE+-]*+)'
+    quoted = f"""regexp_replace({document}, r'{string_or_number}', '"$1$2"')"""
+    path = "$" + "".join(f"['{key}']" for key in field.path)
+    return f'get_json_object({quoted}, "{path}")'
+
+
+def _leaf_types(paths: list[tuple[str, ...]]) -> str:
+    """The nested type that has a string at the end of each path."""
+    if not all(paths):
+        if any(paths):
+            raise ValueError("a field cannot be read both as a value and as an object")
+        return "string"
+    keys = dict.fromkeys(path[0] for path in paths)
+    members = [f"`{k}`: {_leaf_types([path[1:] for path in paths if path[0] == k])}" for k in keys]
+    return f"struct<{', '.join(members)}>"
 
 
 def _leaf_sql(field: Field, parsed: str) -> str:

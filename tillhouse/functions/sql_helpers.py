@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from tillhouse.functions.dates import ym_sql, ymd_sql
+from tillhouse.functions.dates import BUSINESS_ZONE, ym_sql, ymd_sql, zone_sql
 from tillhouse.functions.fields import local_time_sql
 
 _EXPORTED_TIME = """try_variant_get(document, concat('$["', field, '"]["$date"]'), 'string')"""
+_ZONE = f"zone STRING DEFAULT {zone_sql(BUSINESS_ZONE)}"
+_OF_FIELD = f"document VARIANT, field STRING, {_ZONE}"
 
 _DEFINITIONS = (
-    f"business_time(utc_text STRING) RETURNS TIMESTAMP_NTZ RETURN {local_time_sql('utc_text')}",
-    "local_time(document VARIANT, field STRING) RETURNS TIMESTAMP_NTZ "
-    f"RETURN business_time({_EXPORTED_TIME})",
+    f"business_time(utc_text STRING, {_ZONE}) RETURNS TIMESTAMP_NTZ "
+    f"RETURN {local_time_sql('utc_text', 'zone')}",
+    f"local_time({_OF_FIELD}) RETURNS TIMESTAMP_NTZ RETURN business_time({_EXPORTED_TIME}, zone)",
     f"ym_key(moment TIMESTAMP_NTZ) RETURNS STRING RETURN {ym_sql('moment')}",
     f"ymd_key(moment TIMESTAMP_NTZ) RETURNS STRING RETURN {ymd_sql('moment')}",
+    f"local_ym({_OF_FIELD}) RETURNS STRING RETURN ym_key(local_time(document, field, zone))",
+    f"local_ymd({_OF_FIELD}) RETURNS STRING RETURN ymd_key(local_time(document, field, zone))",
 )
 
 
@@ -23,7 +27,10 @@ def register_sql_functions(spark: SparkSession) -> None:
 
     * ``local_time(try_parse_json(raw_data), 'created_at')``: any time field, as a wall time;
     * ``business_time('2026-01-31T15:00:00Z')``: the same for bare text;
-    * ``ym_key(time)`` and ``ymd_key(time)``: its month and day keys.
+    * ``ym_key(time)`` and ``ymd_key(time)``: the month and day keys of a wall time;
+    * ``local_ym(document, field)`` and ``local_ymd(document, field)``: those of a time field.
+
+    All that read exported times take a zone as their last argument, by default ``Asia/Tokyo``.
     """
     for definition in _DEFINITIONS:
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition}")

@@ -37,17 +37,9 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     )
     items = materialize(items.where(f"baskets >= {min_baskets}"))
 
-    # A stripe is a stretch of a basket's items with all that follow, so that many tasks can share
-    # a long basket.
-    stripes = (
-        _weighted_baskets(contents.where(~set_aside), items)
-        .selectExpr("*", f"explode(sequence(1, size(items) - 1, {_ITEMS_PER_STRIPE})) AS start")
-        .selectExpr("slice(items, start, size(items)) AS items", "weight")
-        .transform(fan_out, "items")
-    )
     proposed = (
-        stripes.selectExpr("*", f"posexplode(slice(items, 1, {_ITEMS_PER_STRIPE})) AS (at, item_a)")
-        .selectExpr("item_a", "explode(slice(items, at + 2, size(items))) AS item_b", "weight")
+        _each_item(_weighted_baskets(contents.where(~set_aside), items))
+        .selectExpr("item AS item_a", "explode(items) AS item_b", "weight")
         .groupBy("item_a", "item_b")
         .agg(F.sum("weight").alias("weight"))
     )
@@ -68,28 +60,27 @@ def frequent_itemsets(contents: DataFrame, min_baskets: int) -> DataFrame:
     """Every ``itemset``, as a sorted array, that at least ``min_baskets`` ``baskets`` contain.
 
     Sets grow by one item per pass. Each frequent set keeps only the remainders of the baskets that
-    contain it, so the work shrinks as the sets get longer.
+    contain it, and of those only the items that extend it to a frequent set. Every pass starts from
+    what the one before wrote down, so the work shrinks as the sets get longer.
     """
     singles = contents.groupBy("item").agg(F.count("*").alias("baskets"))
     singles = materialize(singles.where(f"baskets >= {min_baskets}"))
-    levels = [singles.selectExpr("array(item) AS itemset", "baskets")]
-    remainders = materialize(
-        _weighted_baskets(contents, singles).selectExpr("slice(items, 1, 0) AS itemset", "*")
+    found = [singles.selectExpr("array(item) AS itemset", "baskets")]
+    remainders = _weighted_baskets(contents, singles).withColumn("prefix", F.slice("items", 1, 0))
+    level = frequent_pairs(contents, min_baskets).selectExpr(
+        "array(item_a) AS prefix", "item_b AS item", "pair_baskets AS baskets"
     )
-    if len(remainders.inputFiles()) < contents.sparkSession.sparkContext.defaultParallelism:
-        remainders = fan_out(remainders, "items")
-    while True:
-        remainders = _extend(remainders, levels[-1])
-        counts = (
-            remainders.selectExpr("itemset", "explode(items) AS item", "weight")
-            .groupBy("itemset", "item")
+    while not (level := materialize(level)).isEmpty():
+        found.append(level.selectExpr("array_append(prefix, item) AS itemset", "baskets"))
+        remainders = materialize(_pruned(_extended(remainders), level))
+        level = (
+            _extended(remainders)
+            .selectExpr("prefix", "explode(items) AS item", "weight")
+            .groupBy("prefix", "item")
             .agg(F.sum("weight").alias("baskets"))
             .where(f"baskets >= {min_baskets}")
         )
-        level = materialize(counts.selectExpr("array_append(itemset, item) AS itemset", "baskets"))
-        if level.isEmpty():
-            return union_all(levels)
-        levels.append(level)
+    return union_all(found)
 
 
 def _weighted_baskets(contents: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -99,9 +90,33 @@ def _weighted_baskets(contents: DataFrame, frequent: DataFrame) -> DataFrame:
     return baskets.where("size(items) > 1").groupBy("items").agg(F.count("*").alias("weight"))
 
 
-def _extend(remainders: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Move one item from each remainder into its set, wherever that gives a frequent set."""
-    grown = remainders.selectExpr("*", "posexplode(slice(items, 1, size(items) - 1)) AS (at, item)")
-    grown = grown.withColumn("itemset", F.expr("array_append(itemset, item)"))
-    kept = grown.join(frequent.select("itemset"), "itemset", "left_semi")
-    return kept.selectExpr("itemset", "slice(items, at + 2, size(items)) AS items", "weight")
+def _each_item(baskets: DataFrame) -> DataFrame:
+    """One row per ``item`` but the last of a sorted array, with the ``items`` that follow it.
+
+    The arrays are first dealt out in stripes, so that many tasks share a long one.
+    """
+    stripes = (
+        baskets.selectExpr("*", f"explode(sequence(1, size(items) - 1, {_ITEMS_PER_STRIPE})) AS at")
+        .withColumn("items", F.expr("slice(items, at, size(items))"))
+        .drop("at")
+        .transform(fan_out, "items")
+    )
+    each = stripes.selectExpr("*", f"posexplode(slice(items, 1, {_ITEMS_PER_STRIPE})) (at, item)")
+    following = each.withColumn("items", F.expr("slice(items, at + 2, size(items))"))
+    return following.where("size(items) > 0").drop("at")
+
+
+def _extended(remainders: DataFrame) -> DataFrame:
+    """Move each item of a remainder in turn into its prefix."""
+    moved = _each_item(remainders)
+    return moved.selectExpr("array_append(prefix, item) AS prefix", "items", "weight")
+
+
+def _pruned(remainders: DataFrame, level: DataFrame) -> DataFrame:
+    """Keep the items that are frequent with their prefix, and merge the remainders that agree."""
+    extensions = materialize(level.groupBy("prefix").agg(F.collect_list("item").alias("frequent")))
+    kept = remainders.join(extensions, "prefix").selectExpr(
+        "prefix", "array_intersect(items, frequent) AS items", "weight"
+    )
+    merged = kept.where("size(items) > 1").groupBy("prefix", "items")
+    return merged.agg(F.sum("weight").alias("weight"))

@@ -1,7 +1,7 @@
 """Upserts, in two steps: decide which source rows are accepted, then apply them.
 
-The decision reads only the key, the version and the partition of the target. It also tells which
-partitions lose a row, so that a stored table need rewrite no others.
+The decision reads only the key, the version and the partition of the target, so a stored table can
+take the accepted rows without rewriting any others.
 """
 
 from __future__ import annotations
@@ -39,8 +39,8 @@ def accepted_changes(
 ) -> DataFrame:
     """The rows that the upsert writes. The rule must accept at most one per non-null key.
 
-    ``is_update`` tells whether a row replaces one of the target, and ``old_partition`` where that
-    one lies.
+    ``is_update`` tells whether a row replaces one of the target. That one is the struct
+    ``replaced``, and lies in ``old_partition``.
     """
     key, columns = rule.key, target.columns
     overwritten = set(columns if rule.update_columns is None else rule.update_columns)
@@ -61,16 +61,12 @@ def accepted_changes(
         *map(written, columns),
         f"{is_update} AS is_update",
         f"CAST({old_partition} AS STRING) AS old_partition",
+        "struct(target.*) AS replaced",
     )
 
 
-def replaced_keys(changes: DataFrame, key: str) -> DataFrame:
-    """The keys of the target rows that ``accepted_changes`` replaces."""
-    return changes.where("is_update").select(key)
-
-
 def upsert(target: DataFrame, source: DataFrame, rule: UpsertRule) -> DataFrame:
     """``target`` after the upsert."""
     changes = accepted_changes(target, source, rule)
-    kept = target.join(replaced_keys(changes, rule.key), rule.key, "left_anti")
+    kept = target.join(changes.where("is_update").select(rule.key), rule.key, "left_anti")
     return changes.selectExpr(*target.columns).unionByName(kept)

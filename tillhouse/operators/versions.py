@@ -58,12 +58,11 @@ def high_water(rows: DataFrame) -> datetime | None:
     return None if micros is None else from_micros(micros)
 
 
-def after_high_water(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The source rows loaded after everything in ``target``; all of them if that is empty.
+def after_high_water(source: DataFrame, mark: datetime | None) -> DataFrame:
+    """The source rows loaded after a target's high-water mark; all of them if it has none.
 
     The mark is passed as a literal, which lets Parquet skip the older loads unread.
     """
-    mark = high_water(target)
     return source if mark is None else source.where(F.col("loaded_at") > mark)
 
 
@@ -107,8 +106,12 @@ def load_winners(
 
     A key then has at most one row per load, so windows over a key are small whatever the skew.
     """
-    keyed = comparable_versions(bronze, collection, columns).where(f"{collection.key} IS NOT NULL")
-    return first_per_key(keyed, [collection.key, "loaded_at"], newest_first())
+    return winners_among(comparable_versions(bronze, collection, columns), collection.key)
+
+
+def winners_among(versions: DataFrame, key: str) -> DataFrame:
+    """Like ``load_winners``, for rows that ``comparable_versions`` has typed already."""
+    return first_per_key(versions.where(f"{key} IS NOT NULL"), [key, "loaded_at"], newest_first())
 
 
 def with_merge_outcome(winners: DataFrame, key: str) -> DataFrame:

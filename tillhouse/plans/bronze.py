@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import from_micros, resolve_now
 from tillhouse.functions.fields import is_json_value
 from tillhouse.parallel import run_together, side_by_side
-from tillhouse.schemas import COLLECTIONS
+from tillhouse.schemas import COLLECTIONS, MEMBERS
 from tillhouse.sources.landing import LandingFolder, export_path
 from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import LOAD_LOG, Warehouse
+from tillhouse.sources.warehouse import LOAD_LOG, MEMBER_EXPORTS, Warehouse
 
 FULL = "FULL"
 DAILY = "DAILY"
@@ -96,7 +96,7 @@ def load_collection(
     """
     request = LoadRequest(collection_name, load_type, day, resolve_now(now))
     table = target or _own_table(warehouse, collection_name)
-    result = _with_size(_attempt(landing, request, table), table)
+    result = _completed(warehouse, _attempt(landing, request, table), table)
     _record(warehouse, [result])
     return result
 
@@ -111,18 +111,17 @@ def load_all(
     """
     now = resolve_now(now)
     attempts: list[Future[LoadResult]] = []
+    results = []
     with side_by_side(warehouse.spark) as start:
         for name, collection in COLLECTIONS.items():
             request = LoadRequest(name, FULL if collection.full_export else DAILY, day, now)
             in_turn = partial(_all_succeed, tuple(attempts))
             table = warehouse.bronze(collection)
             attempts.append(start(partial(_attempt, landing, request, table, in_turn)))
-    counts = [
-        partial(_with_size, attempts[n].result(), warehouse.bronze(collection))
-        for n, collection in enumerate(COLLECTIONS.values())
-        if _all_succeed(attempts[:n])
-    ]
-    results = run_together(warehouse.spark, counts)
+        for attempt, collection in zip(attempts, COLLECTIONS.values(), strict=True):
+            results.append(_completed(warehouse, attempt.result(), warehouse.bronze(collection)))
+            if not results[-1].succeeded:
+                break
     _record(warehouse, results)
     return results
 
@@ -137,7 +136,8 @@ def serve_load_calls(warehouse: Warehouse, landing: LandingFolder, calls: DataFr
         queues.setdefault(_own_table(warehouse, name), []).append(request)
 
     def serve(table: Table | None) -> list[LoadResult]:
-        return [_with_size(_attempt(landing, request, table), table) for request in queues[table]]
+        attempts = (_attempt(landing, request, table) for request in queues[table])
+        return [_completed(warehouse, attempt, table) for attempt in attempts]
 
     served = run_together(warehouse.spark, [partial(serve, table) for table in queues])
     _record(warehouse, list(chain(*served)))
@@ -152,6 +152,13 @@ def stamp_load(lines: DataFrame, day: date, now: datetime) -> DataFrame:
     )
 
 
+def bronze_rows(table: Table) -> int:
+    """The size of a Bronze table. Loads carry it forward, so only other writes cause a count."""
+    if table.marks.get("counted_writes", 0) == table.writes:
+        return table.marks.get("rows", 0)
+    return table.read().count()
+
+
 def _own_table(warehouse: Warehouse, collection_name: str | None) -> Table | None:
     collection = COLLECTIONS.get(collection_name)
     return collection and warehouse.bronze(collection)
@@ -181,8 +188,14 @@ def _attempt(
         return LoadResult(request, failure=failure)
 
 
-def _with_size(result: LoadResult, table: Table | None) -> LoadResult:
-    return replace(result, table_rows=table and table.read().count())
+def _completed(warehouse: Warehouse, result: LoadResult, table: Table | None) -> LoadResult:
+    """Add the table's size, and keep a new member export for good."""
+    if result.rows_loaded and table is warehouse.bronze(MEMBERS):
+        exports = warehouse.table(MEMBER_EXPORTS)
+        day, now = result.request.day.isoformat(), result.request.now.isoformat()
+        if now not in (kept := exports.marks.get(day, [])):
+            exports.append(table.read({day}), marks={day: [*kept, now]})
+    return replace(result, table_rows=table and bronze_rows(table))
 
 
 def _copy_export(
@@ -202,8 +215,12 @@ def _copy_export(
     rows = stamp_load(landing.read_export(name, day), day, request.now).observe(
         seen, F.count("*").alias("lines"), F.count_if(~is_json_value("raw_data")).alias("malformed")
     )
-    write = target.overwrite if in_full else target.append
-    published = write(rows, audit=lambda: not seen.get["malformed"] and may_publish())
+    rows_kept = 0 if in_full else bronze_rows(target)
+    published = (target.overwrite if in_full else target.append)(
+        rows,
+        marks=lambda: {"rows": rows_kept + seen.get["lines"], "counted_writes": target.writes + 1},
+        audit=lambda: not seen.get["malformed"] and may_publish(),
+    )
     if malformed := seen.get["malformed"]:
         raise LoadRefused(f"{export_path(name, day)} has {malformed} malformed lines")
     return seen.get["lines"] if published else 0

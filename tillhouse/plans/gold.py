@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
 from itertools import compress
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics.marts import MARTS, Mart
 from tillhouse.parallel import run_together
 from tillhouse.plans.refresh import refresh, refresh_by_month
-from tillhouse.sources.warehouse import Layers, Warehouse
+from tillhouse.sources.warehouse import Layers
 
 
 def rebuild_mart(layers: Layers, mart: Mart, silver: Mapping[str, DataFrame]) -> DataFrame:
@@ -20,26 +20,15 @@ def rebuild_mart(layers: Layers, mart: Mart, silver: Mapping[str, DataFrame]) ->
     return layers.gold(mart).read()
 
 
-def refresh_step(layers: Layers, mart: Mart) -> Callable[[], bool]:
-    """A step that brings a stored mart up to date with Silver as it is at this call.
-
-    Merges may go on meanwhile. The step returns whether the mart was behind.
-    """
-    sources = [layers.silver(collection).pinned() for collection in mart.reads]
+def refresh_mart(layers: Layers, mart: Mart) -> bool:
+    """Bring a stored mart up to date with its path's Silver; return whether it was behind."""
+    sources = [layers.silver(collection) for collection in mart.reads]
     if mart.is_monthly:
-        return partial(refresh_by_month, layers.gold(mart), *sources, mart.query)
-    return partial(refresh, layers.gold(mart), sources, mart.query)
+        return refresh_by_month(layers.gold(mart), *sources, mart.query)
+    return refresh(layers.gold(mart), sources, lambda: mart.query(*[s.read() for s in sources]))
 
 
 def refresh_marts(layers: Layers) -> list[str]:
     """Refresh all marts side by side; return the names of those that were behind."""
-    steps = [refresh_step(layers, mart) for mart in MARTS.values()]
+    steps = [partial(refresh_mart, layers, mart) for mart in MARTS.values()]
     return list(compress(MARTS, run_together(layers.warehouse.spark, steps)))
-
-
-def publish_report(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Store any further query as the table ``gold.NAME``, and return it as stored."""
-    schema = ", ".join(f"{column} {sql_type}" for column, sql_type in rows.dtypes)
-    table = warehouse.declare(f"gold.{name}", schema)
-    table.overwrite(rows)
-    return table.read()

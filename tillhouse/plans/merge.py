@@ -1,98 +1,37 @@
-"""Upsert into a stored table, rewriting only the partitions that lose a row."""
+"""Upsert into a stored table, shuffling and writing no more than the batch calls for."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.upsert import UpsertRule, accepted_changes, replaced_keys
+from tillhouse.operators.bloom import KeyFilter
+from tillhouse.operators.upsert import UpsertRule, accepted_changes
+from tillhouse.sources.keyed_table import KeyedTable, MergeCounts, as_inserts
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.table import Marks, Table
-
-# Keys are broadcast up to this measured size, which spares the table a shuffle. In a hash table, a
-# key takes about twice its length plus an overhead, and a 64-bit fingerprint a fixed amount.
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
-_OVERHEAD_PER_KEY = 80
-_BYTES_PER_FINGERPRINT = 64
-
-# Shuffling the keys of a table below this size costs less than preparing to avoid it.
-SMALL_TABLE_BYTES = 256 * 1024 * 1024
-
-
-@dataclass(frozen=True)
-class MergeCounts:
-    """How many rows a merge inserted and updated."""
-
-    inserted: int = 0
-    updated: int = 0
-
-    def __add__(self, other: MergeCounts) -> MergeCounts:
-        return MergeCounts(self.inserted + other.inserted, self.updated + other.updated)
+from tillhouse.sources.table import Marks
 
 
 def merge_into(
-    table: Table, source: DataFrame, rule: UpsertRule, marks: Marks | None = None
+    table: KeyedTable, source: DataFrame, rule: UpsertRule, marks: Marks | None = None
 ) -> MergeCounts:
-    """Upsert ``source`` by ``rule``, and publish the result in one step if anything changed.
+    """Upsert ``source`` by ``rule``, and publish the accepted rows in one step if there are any.
 
-    ``source`` is computed once. A partition that only gains rows gets new files, and is not read
-    beyond its keys and versions.
+    ``source`` is computed once. Of the table, only the columns that the rule needs are scanned, and
+    only the rows that pass a Bloom filter of the source's keys go on to the join.
     """
-    if not table.partitions:
-        return _fill(table, source.alias("source").where(rule.insert_if), marks)
-    if table.stored_bytes <= SMALL_TABLE_BYTES:
-        return _merge(table, table.read(), source, rule, marks)
-    with staged(source) as batch:
-        return _merge(table, _narrowed(table.read(), batch, rule.key), batch, rule, marks)
-
-
-def _fill(table: Table, rows: DataFrame, marks: Marks | None) -> MergeCounts:
-    seen = Observation()
-    counted = table.clustered(rows).observe(seen, F.expr("count(*) AS inserted"))
-    table.append(counted, marks=marks, audit=lambda: seen.get["inserted"] > 0)
-    return MergeCounts(seen.get["inserted"])
-
-
-def _narrowed(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """If the batch is small enough, drop the rows that it cannot match while they are scanned."""
-    if batch.count() * _BYTES_PER_FINGERPRINT > BROADCAST_LIMIT_BYTES:
-        return target
-    offered = F.broadcast(batch.select(F.xxhash64(key).alias("_offered")))
-    return target.join(offered, F.xxhash64(key) == F.col("_offered"), "left_semi")
+    if table.is_empty:
+        return table.apply(as_inserts(source.alias("source").where(rule.insert_if)), marks)
+    with staged_with_filter(source, rule.key) as (batch, keys):
+        return table.apply(accepted_changes(table.look_up(keys), batch, rule, "ym"), marks)
 
 
-def _merge(
-    table: Table, target: DataFrame, source: DataFrame, rule: UpsertRule, marks: Marks | None
-) -> MergeCounts:
+@contextmanager
+def staged_with_filter(rows: DataFrame, key: str) -> Iterator[tuple[DataFrame, KeyFilter]]:
+    """For the ``with`` block, ``rows`` written down and a filter of their keys, sized to fit."""
     seen = Observation()
-    key_bytes = f"2 * octet_length(CAST({rule.key} AS STRING)) + {_OVERHEAD_PER_KEY}"
-    changes = accepted_changes(target, source, rule, table.partition_by).observe(
-        seen,
-        F.expr("count_if(NOT is_update) AS inserted"),
-        F.expr("count_if(is_update) AS updated"),
-        F.expr(f"sum(IF(is_update, {key_bytes}, 0)) AS key_bytes"),
-        # The array lets the null partition into the set.
-        F.expr("collect_set(IF(is_update, array(old_partition), NULL)) AS losing"),
-    )
-    with staged(changes) as accepted:
-        measured = seen.get
-        counts = MergeCounts(measured["inserted"], measured["updated"])
-        if counts != MergeCounts():
-            losing = {partition for (partition,) in measured["losing"]}
-            rows = _rewritten(table, table.read(losing), accepted, rule.key, measured["key_bytes"])
-            table.write(rows, replace=losing, marks=marks)
-    return counts
-
-
-def _rewritten(
-    table: Table, before: DataFrame, accepted: DataFrame, key: str, key_bytes: int
-) -> DataFrame:
-    """The accepted rows, and those of ``before`` that they do not replace."""
-    replaced = replaced_keys(accepted, key)
-    if key_bytes <= BROADCAST_LIMIT_BYTES:
-        kept = before.join(F.broadcast(replaced), key, "left_anti")
-        return table.clustered(accepted).unionByName(kept)
-    kept = before.join(replaced, key, "left_anti")
-    return table.clustered(accepted.unionByName(kept, allowMissingColumns=True))
+    with staged(rows.observe(seen, F.expr("count(*) AS rows"))) as batch:
+        yield batch, KeyFilter(batch, key, seen.get["rows"])

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.marts import MARTS
+from tillhouse.operators.versions import comparable_versions
 from tillhouse.parallel import run_together
 from tillhouse.plans import silver
 from tillhouse.plans.gold import rebuild_mart
-from tillhouse.plans.snapshots import snapshot_members
-from tillhouse.quality.assertions import ERROR, overall_status
-from tillhouse.quality.suite import check_tables
-from tillhouse.schemas import COLLECTIONS, MEMBERS
-from tillhouse.sources.warehouse import Layers, Warehouse
+from tillhouse.plans.snapshots import snapshot_typed_members
+from tillhouse.quality.assertions import ERROR, Scope, assess_table, overall_status
+from tillhouse.quality.suite import SUITE
+from tillhouse.schemas import COLLECTIONS, MEMBERS, Collection
+from tillhouse.sources.scratch import staged
+from tillhouse.sources.warehouse import MEMBER_HISTORY, Layers, Warehouse
 
 SKIPPED = "skipped"
 HISTORY_MODEL = "member_history"
@@ -48,42 +52,47 @@ def build_models(
     A model is skipped, and keeps its rows, if one that it is built from has failed an error
     assertion. ``full_refresh`` rebuilds Silver from all of Bronze instead of upserting new loads.
     """
-    layers, bronze_members = warehouse.batch, warehouse.bronze(MEMBERS).read()
     silver.expose_members(warehouse)
-    models = {MEMBERS.name: silver.typed_members(bronze_members)}
+    models: dict[str, DataFrame] = {}
 
-    def build_silver(name: str) -> ModelResult:
-        collection = COLLECTIONS[name]
-        if not collection.full_export:
-            models[name] = silver.update_batch_silver(warehouse, collection, full_refresh).read()
-        return _assess(name, models, now)
+    def build_silver(collection: Collection, cleanup: ExitStack) -> None:
+        if collection.full_export:
+            # The checks, the history and a mart all read the members, who are typed only once.
+            typed = comparable_versions(warehouse.latest_member_export(), collection)
+            models[collection.name] = cleanup.enter_context(staged(typed))
+        else:
+            table = silver.update_batch_silver(warehouse, collection, full_refresh)
+            models[collection.name] = table.read()
 
     def build_dependent(name: str, failed: set[str]) -> ModelResult:
         if failed.intersection(BUILT_FROM[name]):
             return ModelResult(name, SKIPPED)
         if name == HISTORY_MODEL:
-            models[name] = snapshot_members(warehouse, bronze_members).read()
+            snapshot_typed_members(warehouse, models[MEMBERS.name])
+            models[name] = warehouse.read(MEMBER_HISTORY)
         else:
-            models[name] = rebuild_mart(layers, MARTS[name], models)
+            models[name] = rebuild_mart(warehouse.batch, MARTS[name], models)
         return _assess(name, models, now)
 
-    results = run_together(warehouse.spark, [partial(build_silver, name) for name in COLLECTIONS])
-    failed = {result.model for result in results if result.status == ERROR}
-    dependents = [partial(build_dependent, name, failed) for name in BUILT_FROM]
-    return results + run_together(warehouse.spark, dependents)
+    together = partial(run_together, warehouse.spark)
+    with ExitStack() as cleanup:
+        together([partial(build_silver, source, cleanup) for source in COLLECTIONS.values()])
+        results = together([partial(_assess, name, models, now) for name in COLLECTIONS])
+        failed = {result.model for result in results if result.status == ERROR}
+        return results + together([partial(build_dependent, name, failed) for name in BUILT_FROM])
 
 
 def stored_models(layers: Layers) -> dict[str, DataFrame]:
     """One path's Silver and Gold as they now stand, by the names that the assertions use."""
     models = {name: layers.silver(collection).read() for name, collection in COLLECTIONS.items()}
     if layers is layers.warehouse.batch:
-        models[MEMBERS.name] = silver.typed_members(layers.warehouse.bronze(MEMBERS).read())
+        models[MEMBERS.name] = silver.typed_members(layers.warehouse)
     return models | {name: layers.gold(mart).read() for name, mart in MARTS.items()}
 
 
 def _assess(name: str, models: Mapping[str, DataFrame], now: datetime | None) -> ModelResult:
-    control_total = f"sum({MARTS[name].control_total})" if name in MARTS else "NULL"
-    totals = models[name].selectExpr("count(*)", control_total)
-    check = partial(check_tables, models, only=[name], now=now)
-    outcomes, [(row_count, total)] = run_together(totals.sparkSession, [check, totals.collect])
+    control_total = f"sum({MARTS[name].control_total})" if name in MARTS else "bigint(NULL)"
+    outcomes, (row_count, total) = assess_table(
+        name, SUITE.get(name, []), Scope(models, now), [F.count("*"), F.expr(control_total)]
+    )
     return ModelResult(name, overall_status(outcomes), row_count, total)

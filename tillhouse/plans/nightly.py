@@ -1,4 +1,4 @@
-"""The jobs that a scheduler starts: the first load, and one night on either path.
+"""The jobs that a scheduler starts: the first load, one night on either path, and upkeep.
 
 Every step publishes atomically and knows what it has already done, so after a stop the same night
 is simply run again.
@@ -15,11 +15,12 @@ from tillhouse.parallel import run_together
 from tillhouse.plans.bronze import LoadResult, load_all
 from tillhouse.plans.gold import refresh_marts
 from tillhouse.plans.models import MODELS, SKIPPED, ModelResult, build_models
-from tillhouse.plans.silver import refresh_members
+from tillhouse.plans.silver import refresh_members, update_batch_silver
 from tillhouse.quality.monitoring import check_volumes
 from tillhouse.schemas import MERGED_COLLECTIONS
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.warehouse import BUILD_LOG, Warehouse
+from tillhouse.sources.warehouse import BUILD_LOG, TABLES, Warehouse
 from tillhouse.streaming.merge import merge_new_loads
 
 
@@ -60,7 +61,7 @@ def advance_stream_path(warehouse: Warehouse, merge: bool = True) -> list[str]:
 
     Without ``merge``, only members follow Bronze.
     """
-    steps = [partial(refresh_members, warehouse)]
+    steps = [partial(refresh_members, warehouse.stream)]
     if merge:
         steps += [partial(merge_new_loads, warehouse, source) for source in MERGED_COLLECTIONS]
     run_together(warehouse.spark, steps)
@@ -86,3 +87,29 @@ def run_batch_night(
         results = [ModelResult(model, SKIPPED) for model in MODELS]
     warehouse.log(BUILD_LOG, [(day, now, *astuple(result)) for result in results])
     return results
+
+
+def load_into_both_paths(
+    warehouse: Warehouse, landing: LandingFolder, day: date, now: datetime | None = None
+) -> list[LoadResult]:
+    """Load any day, such as a missed one, and bring what was loaded into both paths' Silver.
+
+    Nothing is asserted, and the marts follow with the next night. A late old export takes the batch
+    path back to its stale versions, and it replaces the members of both paths.
+    """
+    loads = load_all(warehouse, landing, day, now)
+    steps = [partial(refresh_members, path) for path in (warehouse.stream, warehouse.batch)]
+    for source in MERGED_COLLECTIONS:
+        steps.append(partial(merge_new_loads, warehouse, source))
+        steps.append(partial(update_batch_silver, warehouse, source, rebuild=False))
+    run_together(warehouse.spark, steps)
+    return loads
+
+
+def fold_corrections(warehouse: Warehouse) -> list[str]:
+    """Move the corrections that merges have set aside into their months, which speeds up reading.
+
+    Run it now and then, between two nights. Returns the tables that had any.
+    """
+    keyed = [name for name in TABLES if isinstance(warehouse.table(name), KeyedTable)]
+    return [name for name in keyed if warehouse.table(name).fold()]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.marts import Mart
 from tillhouse.functions.dates import from_micros
 from tillhouse.operators.versions import comparable_versions
-from tillhouse.parallel import run_together, side_by_side
-from tillhouse.plans.gold import refresh_step
+from tillhouse.parallel import run_together
+from tillhouse.plans.gold import refresh_mart
 from tillhouse.plans.silver import merge_loads
 from tillhouse.schemas import Collection
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, silver_table
 
 _MERGE_COLUMNS = ("updated_at", "ym", "load_date", "loaded_at")
 
@@ -28,7 +28,6 @@ def replay_loads(
     """The stored mart after each load of its sources, by ``loaded_at`` and in order.
 
     The replay has a warehouse of its own, whose Silver holds only what the merge and the mart read.
-    Each refresh runs while the next load is being merged.
     """
     warehouse = Warehouse.temporary(spark)
     layers = warehouse.stream
@@ -36,24 +35,20 @@ def replay_loads(
     def typed_loads(source: Collection) -> dict[datetime, DataFrame]:
         needed = (source.key, *mart.reads[source], *_MERGE_COLUMNS)
         columns = [column for column in source.columns if column in needed]
-        warehouse.declare(f"silver.{source.name}", source.schema(columns), source.partition_by)
+        warehouse.declare(f"silver.{source.name}", silver_table(source, columns))
         return _by_load(comparable_versions(bronze[source.name], source, columns))
 
-    def refreshed(refresh: Callable[[], bool]) -> DataFrame:
-        refresh()
-        return layers.gold(mart).read()
-
     typed = run_together(spark, [partial(typed_loads, source) for source in mart.reads])
     states = {}
-    with side_by_side(spark, at_once=1) as start:
-        for loaded_at in sorted(set().union(*typed)):
-            for source, loads in zip(mart.reads, typed, strict=True):
-                if loaded_at in loads and source.full_export:
-                    layers.silver(source).overwrite(loads[loaded_at])
-                elif loaded_at in loads:
-                    merge_loads(layers.silver(source), loads[loaded_at], source.key)
-            states[loaded_at] = start(partial(refreshed, refresh_step(layers, mart)))
-    return {loaded_at: state.result() for loaded_at, state in states.items()}
+    for loaded_at in sorted(set().union(*typed)):
+        for source, loads in zip(mart.reads, typed, strict=True):
+            if loaded_at in loads and source.full_export:
+                layers.silver(source).overwrite(loads[loaded_at])
+            elif loaded_at in loads:
+                merge_loads(layers.silver(source), loads[loaded_at], source.key)
+        refresh_mart(layers, mart)
+        states[loaded_at] = layers.gold(mart).read()
+    return states
 
 
 def _by_load(rows: DataFrame) -> dict[datetime, DataFrame]:

@@ -21,92 +21,94 @@ from tillhouse.operators.versions import (
     overlay_loads,
 )
 from tillhouse.parallel import run_together
-from tillhouse.plans.merge import MergeCounts, merge_into
+from tillhouse.plans.merge import merge_into
+from tillhouse.plans.migration import as_stored
 from tillhouse.plans.refresh import refresh
 from tillhouse.schemas import COLLECTIONS, MEMBERS, Collection
+from tillhouse.sources.keyed_table import KeyedTable, MergeCounts
 from tillhouse.sources.scratch import literal_rows, staged
-from tillhouse.sources.table import Marks, Table
+from tillhouse.sources.table import Marks
 from tillhouse.sources.warehouse import Layers, Warehouse
 
 MEMBERS_VIEW = "current_members"
 
-_BRONZE_VERSION = "bronze_version"
+_BRONZE_WRITES = "bronze_writes"
 
 
-def typed_members(bronze: DataFrame) -> DataFrame:
-    """Silver members: every Bronze row, typed. Nothing is filtered or merged."""
-    return conform(bronze, MEMBERS)
+def typed_members(warehouse: Warehouse, columns: Sequence[str] = ()) -> DataFrame:
+    """Silver members: every row of the latest export, typed. Nothing is filtered or merged."""
+    return conform(warehouse.latest_member_export(), MEMBERS, columns)
 
 
-def refresh_members(warehouse: Warehouse) -> bool:
-    """Make the stored Silver members equal to Bronze, unless Bronze is unchanged."""
-    return refresh(warehouse.stream.silver(MEMBERS), [warehouse.bronze(MEMBERS)], typed_members)
+def refresh_members(layers: Layers) -> bool:
+    """Make a path's stored Silver members equal to Bronze, unless Bronze is unchanged."""
+    bronze = layers.warehouse.bronze(MEMBERS)
+    return refresh(layers.silver(MEMBERS), [bronze], partial(typed_members, layers.warehouse))
 
 
 def expose_members(warehouse: Warehouse, view: str = MEMBERS_VIEW) -> None:
     """Name the typed Bronze members for SQL. The view stores nothing and shows a load at once."""
-    warehouse.bronze(MEMBERS).expose(view, typed_members)
+    warehouse.bronze(MEMBERS).expose(view, partial(typed_members, warehouse))
 
 
-def merge_loads(silver: Table, versions: DataFrame, key: str) -> MergeCounts:
+def merge_loads(silver: KeyedTable, versions: DataFrame, key: str) -> MergeCounts:
     """Merge the ``comparable_versions`` of whole loads, accepting only strictly newer ones.
 
     The result is that of merging the loads one after the other, but however long the backlog,
-    Silver is rewritten once. Merging a load again changes nothing: its versions are no longer
+    Silver is searched once. Merging a load again changes nothing: its versions are no longer
     newer, and its keyless rows are known by their load stamps.
     """
-    if silver.partitions:
+    if not silver.is_empty:
         stamps = f"IF({key} IS NULL, (load_date, loaded_at), NULL) AS keyless_load"
         # One row per load.
-        merged = F.broadcast(silver.read().where(f"{key} IS NULL").selectExpr(stamps).distinct())
+        merged = F.broadcast(silver.read_keyless().selectExpr(stamps).distinct())
         versions = versions.selectExpr("*", stamps).join(merged, "keyless_load", "left_anti")
         versions = versions.drop("keyless_load")
     return merge_into(silver, merge_candidates(versions, key), candidate_rule(key))
 
 
-def merge_batch(silver: Table, versions: DataFrame, key: str, marks: Marks) -> MergeCounts:
+def merge_batch(silver: KeyedTable, versions: DataFrame, key: str, marks: Marks) -> MergeCounts:
     """Like ``merge_loads``, but all rows count as one batch, whatever their load stamps say."""
     newest = merge_candidates(versions, key, in_turn=False)
     return merge_into(silver, newest, candidate_rule(key), marks)
 
 
 def full_refresh(
-    silver: Table, bronze: DataFrame, collection: Collection, marks: Marks | None = None
+    silver: KeyedTable, bronze: DataFrame, collection: Collection, marks: Marks | None = None
 ) -> None:
     """Replace Silver, whatever it held, by the most recently loaded version of each key."""
-    silver.overwrite(silver.clustered(current_rows(bronze, collection)), marks=marks)
+    silver.overwrite(current_rows(bronze, as_stored(collection, silver)), marks)
 
 
 def increment(
-    silver: Table, bronze: DataFrame, collection: Collection, marks: Marks | None = None
+    silver: KeyedTable, bronze: DataFrame, collection: Collection, marks: Marks | None = None
 ) -> MergeCounts:
     """Upsert the Bronze rows above Silver's high-water mark; the latest load always wins.
 
-    The mark is read from Silver itself, so it advances exactly when the rows are published.
+    The mark is published with the rows, so it advances exactly when they do and needs no scan.
     """
-    if silver.partitions:
-        bronze = after_high_water(bronze, silver.read())
-    return merge_into(silver, current_rows(bronze, collection), UpsertRule(collection.key), marks)
+    rows = current_rows(after_high_water(bronze, silver.high_water), as_stored(collection, silver))
+    return merge_into(silver, rows, UpsertRule(collection.key), marks)
 
 
-def update_batch_silver(warehouse: Warehouse, collection: Collection, rebuild: bool) -> Table:
+def update_batch_silver(warehouse: Warehouse, collection: Collection, rebuild: bool) -> KeyedTable:
     """Increment the batch path's Silver from stored Bronze, or ``rebuild`` it.
 
     Bronze writes that an earlier run has seen hold nothing above the high-water mark, so an
     increment does not open their files.
     """
     silver, bronze = warehouse.batch.silver(collection), warehouse.bronze(collection)
-    seen = silver.marks.get(_BRONZE_VERSION, 0) if silver.partitions else 0
-    marks = {_BRONZE_VERSION: bronze.version}
+    seen = 0 if silver.is_empty else silver.marks.get(_BRONZE_WRITES, 0)
+    marks = {_BRONZE_WRITES: bronze.writes}
     if rebuild:
         full_refresh(silver, bronze.read(), collection, marks)
-    elif marks[_BRONZE_VERSION] > seen:
-        increment(silver, bronze.read(since=seen), collection, marks)
+    elif marks[_BRONZE_WRITES] > seen:
+        increment(silver, bronze.read(after=seen), collection, marks)
     return silver
 
 
 def upsert_columns(
-    table: Table, bronze: DataFrame, collection: Collection, key: str, columns: Sequence[str]
+    table: KeyedTable, bronze: DataFrame, collection: Collection, key: str, columns: Sequence[str]
 ) -> MergeCounts:
     """Upsert loads as if in turn, overwriting only ``columns`` of known keys; skip keyless rows."""
     keyed = comparable_versions(bronze, collection).where(F.isnotnull(key))
@@ -129,13 +131,13 @@ def publish_strictly(layers: Layers, bronze: Mapping[str, DataFrame]) -> GateRes
     """
 
     def gate(name: str) -> list[tuple]:
-        collection = COLLECTIONS[name]
-        table = layers.silver(collection)
+        table = layers.silver(COLLECTIONS[name])
+        collection = as_stored(COLLECTIONS[name], table)
         with staged(current_rows(bronze[name], collection, [*collection.columns, FAULTS])) as rows:
             counts = rows.select(F.inline(FAULTS)).groupBy("column_name", "reason").count()
             faults = [(name, *fault) for fault in counts.collect()]
             if not faults:
-                table.overwrite(table.clustered(rows))
+                table.overwrite(rows)
         return faults
 
     spark = layers.warehouse.spark

@@ -7,16 +7,21 @@ those that it closes, so the cost does not grow with the length of the history.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_micros
+from tillhouse.functions.measures import total
+from tillhouse.operators.changes import union_all
 from tillhouse.operators.history import ChangeRule, build_versions
-from tillhouse.operators.versions import load_winners
+from tillhouse.operators.versions import comparable_versions, load_winners, winners_among
 from tillhouse.schemas import MEMBERS
+from tillhouse.sources.scratch import staged
 from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import MEMBER_HISTORY, Warehouse
+from tillhouse.sources.warehouse import MEMBER_HISTORY, SNAPSHOT_LOG, Warehouse, plain_table
 
 _OPEN = {"true"}
 
@@ -30,19 +35,75 @@ def apply_exports(history: Table, exports: DataFrame, rule: ChangeRule) -> int:
     versions = build_versions(exports, rule, history.read(_OPEN))
     versions = versions.withColumn("is_open", F.isnull("valid_to"))
     versions = versions.observe(seen, F.count_if("is_new").alias("opened"))
-    history.write(versions, replace=_OPEN, audit=lambda: seen.get["opened"] > 0)
+    history.write(versions, _OPEN, audit=lambda: seen.get["opened"] > 0, schema=history.schema)
     return seen.get["opened"]
 
 
 def snapshot_members(warehouse: Warehouse, bronze: DataFrame) -> Table:
     """Apply the member exports in ``bronze``, in order, opening a version per newer update time."""
-    history = warehouse.table(MEMBER_HISTORY)
+    snapshot_typed_members(warehouse, comparable_versions(bronze, MEMBERS))
+    return warehouse.table(MEMBER_HISTORY)
+
+
+def snapshot_typed_members(warehouse: Warehouse, members: DataFrame) -> int:
+    """Like ``snapshot_members``, for their ``comparable_versions``; return the versions opened."""
     version_id = F.sha2(F.concat_ws("|", MEMBERS.key, wall_micros("updated_at")), 256)
-    exports = load_winners(bronze, MEMBERS).withColumns(
+    exports = winners_among(members, MEMBERS.key).withColumns(
         {"scd_id": version_id, "scd_updated_at": F.col("updated_at")}
     )
-    apply_exports(history, exports, ChangeRule.by_timestamp(MEMBERS.key))
-    return history
+    history = warehouse.table(MEMBER_HISTORY)
+    return apply_exports(history, exports, ChangeRule.by_timestamp(MEMBERS.key))
+
+
+@dataclass(frozen=True)
+class SnapshotCounts:
+    """What one snapshot found and did.
+
+    Of the ``rows_in``, some are ``unusable`` for lack of an id or update time. The members of the
+    others are ``added``, ``changed`` or ``unchanged``; ``absent`` ones are only in the history. The
+    last two are the size of the history afterwards.
+    """
+
+    rows_in: int
+    unusable: int
+    added: int
+    changed: int
+    unchanged: int
+    absent: int
+    versions: int
+    open_versions: int
+
+
+def run_snapshot(warehouse: Warehouse, day: date) -> SnapshotCounts:
+    """Bring the member history up to date with Bronze, build nothing else, and log it for ``day``.
+
+    No assertion holds it back, and the batch path continues the same history.
+    """
+    history = warehouse.table(MEMBER_HISTORY)
+    known = history.read(_OPEN).selectExpr(MEMBERS.key, "true AS is_known")
+    with staged(comparable_versions(warehouse.latest_member_export(), MEMBERS)) as members:
+        is_usable = "member_id IS NOT NULL AND updated_at IS NOT NULL AS is_usable"
+        both = union_all([members.selectExpr(MEMBERS.key, is_usable), known])
+        by_member = both.groupBy(MEMBERS.key).agg(
+            F.expr("count(is_usable) AS listed"),
+            F.expr("count_if(is_usable) AS usable"),
+            F.expr("count(is_known) > 0 AS is_known"),
+        )
+        rows_in, unusable, offered, added, absent = by_member.agg(
+            total("listed"),
+            total(F.expr("listed - usable")),
+            F.expr("count_if(usable > 0)"),
+            F.expr("count_if(usable > 0 AND NOT is_known)"),
+            F.expr("count_if(listed = 0)"),
+        ).first()
+        opened = snapshot_typed_members(warehouse, members)
+
+    sizes = history.read().selectExpr("count(*)", "count_if(is_open)").first()
+    counts = SnapshotCounts(
+        rows_in, unusable, added, opened - added, offered - opened, absent, *sizes
+    )
+    warehouse.log(SNAPSHOT_LOG, [(day, *astuple(counts))])
+    return counts
 
 
 def snapshot_member_columns(
@@ -54,10 +115,8 @@ def snapshot_member_columns(
     """
     rule = ChangeRule.by_columns(MEMBERS.key, compared)
     values = MEMBERS.schema([MEMBERS.key, *compared])
-    history = warehouse.declare(
-        f"snapshots.members_by_{'_'.join(compared)}",
-        f"{values}, valid_from timestamp, valid_to timestamp, is_open boolean",
-        partition_by="is_open",
-    )
+    schema = f"{values}, valid_from timestamp, valid_to timestamp, is_open boolean"
+    name = f"snapshots.members_by_{'_'.join(compared)}"
+    history = warehouse.declare(name, plain_table(schema, partition_by="is_open"))
     apply_exports(history, load_winners(bronze, MEMBERS, compared), rule)
     return history

@@ -139,6 +139,19 @@ def run_assertions(suite: Mapping[str, Sequence[Assertion]], scope: Scope) -> li
     ]
 
 
+def assess_table(
+    table: str, assertions: Sequence[Assertion], scope: Scope, totals: Sequence[Column]
+) -> tuple[list[Outcome], list[int | None]]:
+    """One table's outcomes, and integer ``totals`` that share the scan of its row assertions."""
+    counts = _failure_counts(scope.tables[table], assertions, scope, totals)
+    values = [value for _, value in sorted(union_all(counts).collect())]
+    outcomes = [
+        Outcome(table, rule.column, rule.name, failures, rule.severity)
+        for rule, failures in zip(assertions, values)
+    ]
+    return outcomes, values[len(assertions) :]
+
+
 def overall_status(outcomes: Iterable[Outcome]) -> str:
     """``error`` if an error assertion failed, ``warn`` if only warnings did, else ``pass``."""
     statuses = (outcome.status for outcome in outcomes)
@@ -156,10 +169,17 @@ def outcome_table(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame
 
 
 def _failure_counts(
-    rows: DataFrame, assertions: Sequence[Assertion], scope: Scope
+    rows: DataFrame, assertions: Sequence[Assertion], scope: Scope, totals: Sequence[Column] = ()
 ) -> list[DataFrame]:
-    """Queries that together give the ``failures`` of each assertion, by its ``number``."""
-    queries, row_counts = [], []
+    """Queries that together give the ``failures`` of each assertion, by its ``number``.
+
+    Any ``totals`` are numbered on after the assertions.
+    """
+    queries = []
+    row_counts = [
+        F.struct(F.lit(position).alias("number"), value.alias("failures"))
+        for position, value in enumerate(totals, len(assertions))
+    ]
     for position, assertion in enumerate(assertions):
         number = F.lit(position).alias("number")
         if isinstance(assertion, RowAssertion):

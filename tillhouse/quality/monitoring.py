@@ -12,6 +12,7 @@ from tillhouse.analytics.marts import MARTS
 from tillhouse.functions.dates import resolve_now
 from tillhouse.functions.measures import total
 from tillhouse.operators.changes import union_all
+from tillhouse.plans.bronze import bronze_rows
 from tillhouse.schemas import COLLECTIONS
 from tillhouse.sources.scratch import literal_rows
 from tillhouse.sources.warehouse import QUALITY_LOG, Warehouse
@@ -42,7 +43,8 @@ def layer_counts(warehouse: Warehouse) -> DataFrame:
 
 def check_volumes(warehouse: Warehouse, now: datetime | None = None) -> None:
     """Log the size of each Bronze table. An empty one raises an ALERT there, and stops nothing."""
-    counts = row_counts({name: warehouse.bronze(c).read() for name, c in COLLECTIONS.items()})
+    sizes = [(name, bronze_rows(warehouse.bronze(c))) for name, c in COLLECTIONS.items()]
+    counts = literal_rows(warehouse.spark, sizes, "table_name string, row_count bigint").coalesce(1)
     _log_volumes(warehouse, counts.withColumn("checked_at", F.lit(resolve_now(now))))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.entities import card_holders
 from tillhouse.analytics.marts import Mart
 from tillhouse.functions.dates import ym_sql
-from tillhouse.functions.measures import member_number, sale_day, total
+from tillhouse.functions.measures import line_amount, member_number, sale_day, total
 from tillhouse.operators.changes import union_all
 from tillhouse.operators.conform import DOCUMENT_HASH, conform
 from tillhouse.operators.versions import (
@@ -23,7 +23,7 @@ from tillhouse.operators.versions import (
     with_merge_outcome,
 )
 from tillhouse.quality.monitoring import row_counts
-from tillhouse.schemas import Collection
+from tillhouse.schemas import SUMMARIES, TRANSACTIONS, Collection
 from tillhouse.sources.scratch import materialize
 
 
@@ -93,6 +93,34 @@ class SilverPaths:
         return compared.where("differing_columns != ''")
 
 
+def path_sizes(bronze: DataFrame, collection: Collection) -> DataFrame:
+    """Silver's ``row_count`` on each ``path``, which differ only in their keyless rows.
+
+    The ``stream`` keeps them all, the ``batch`` path one per load, and a ``full_refresh`` one.
+    """
+    key = collection.key
+    slots = conform(bronze, collection, [key, "loaded_at"]).groupBy(
+        key, F.when(F.isnull(key), F.col("loaded_at"))
+    )
+    sizes = slots.count().selectExpr(
+        f"zeroifnull(sum(IF({key} IS NULL, count, 1))) AS stream",
+        "count(*) AS batch",
+        f"count({key}) + least(count_if({key} IS NULL), 1) AS full_refresh",
+    )
+    return sizes.unpivot([], None, "path", "row_count")
+
+
+def with_went_back(after: DataFrame, before: DataFrame, collection: Collection) -> DataFrame:
+    """A Silver table in brief, and whether each row's key had a greater ``updated_at`` before."""
+    key = F.col(collection.key).alias("row_key")
+    amounts = {TRANSACTIONS: line_amount(), SUMMARIES: F.col("purchase_amount")}
+    amount = amounts.get(collection, F.expr("bigint(NULL)")).alias("amount")
+    rows = after.select(key, "ym", "updated_at", "load_date", amount)
+    newest = before.groupBy(key).agg(F.max("updated_at").alias("newest"))
+    went_back = "coalesce(newest > updated_at, newest IS NOT NULL) AS went_back"
+    return rows.join(newest, "row_key", "left").selectExpr(*rows.columns, went_back)
+
+
 def mart_differences(stream: DataFrame, batch: DataFrame, mart: Mart) -> DataFrame:
     """One row per mart row and ``measure`` that the paths disagree on; a missing row is null."""
     sides = [

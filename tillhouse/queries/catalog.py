@@ -7,11 +7,21 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.queries import estimates, gold, loading, members, quality, reports, silver, streams
+from tillhouse.queries import (
+    estimates,
+    gold,
+    loading,
+    members,
+    quality,
+    reports,
+    silver,
+    streams,
+    upkeep,
+)
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
-    for topic in (loading, silver, gold, members, quality, reports, streams, estimates)
+    for topic in (loading, silver, gold, members, upkeep, quality, reports, streams, estimates)
     for name, query in getmembers(topic, isfunction)
     if query.__module__ == topic.__name__ and not name.startswith("_")
 }

@@ -12,7 +12,6 @@ from tillhouse.learning.lapse import predict_lapses
 from tillhouse.learning.misuse import misuse_scores
 from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.segments import segment_cards
-from tillhouse.plans.gold import publish_report
 from tillhouse.queries.inputs import AMOUNT, lines, members, per_table, summaries
 from tillhouse.queries.reporting_period import FORECAST_START, LAPSE_CUTOFF, NEW_YEAR
 from tillhouse.schemas import TRANSACTIONS
@@ -25,7 +24,7 @@ _RECEIPT = ("transaction_id", "transaction_date", "store_code", *AMOUNT)
 def approx_buyer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct buyers by month, store, both and neither, from stored sketches."""
     buyers = sketches.buyer_sketches(lines(spark, data_dir, "ym", "store_code", "card_number"))
-    stored = publish_report(Warehouse.temporary(spark), "buyer_sketches", buyers)
+    stored = Warehouse.temporary(spark).store("models.buyer_sketches", buyers).read()
     return sketches.buyer_rollup(stored)
 
 

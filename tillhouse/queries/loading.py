@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from tillhouse.analytics.marts import MARTS
 from tillhouse.functions.dates import run_time
 from tillhouse.operators.changes import union_all
 from tillhouse.plans import bronze, nightly
+from tillhouse.plans.snapshots import run_snapshot
 from tillhouse.quality.documents import problem_lines
 from tillhouse.quality.monitoring import layer_counts
+from tillhouse.schemas import MEMBERS
 from tillhouse.sources.archive import open_archive
-from tillhouse.sources.warehouse import BUILD_LOG, LOAD_LOG, Warehouse
+from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.warehouse import BUILD_LOG, LOAD_LOG, SNAPSHOT_LOG, Warehouse
 from tillhouse.streaming.ingest import ingest_counts, ingest_landing
 
 _OUTCOME = ("status", "rows_loaded", "table_rows")
@@ -50,6 +54,16 @@ def bronze_load_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select("load_date", "collection_name", "load_type", *_OUTCOME, "executed_at")
 
 
+def snapshot_only_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only each day's members and update only their history; return what each run did."""
+
+    def night(warehouse: Warehouse, landing: LandingFolder, day: date, now: datetime) -> None:
+        bronze.load_collection(warehouse, landing, MEMBERS.name, bronze.FULL, day, now=now)
+        run_snapshot(warehouse, day)
+
+    return _run_every_night(spark, data_dir, night).read(SNAPSHOT_LOG)
+
+
 def bronze_load_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the operators' load requests; return what each achieved."""
     archive, warehouse = open_archive(spark, data_dir), Warehouse.temporary(spark)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from tillhouse.queries.inputs import member_history, members
 from tillhouse.queries.reporting_period import NEW_YEAR
 from tillhouse.schemas import MEMBERS
 from tillhouse.sources.archive import open_archive
+from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 
 TRACKED_COLUMNS = ("member_name", "zip_code", "member_rank")
@@ -21,15 +24,13 @@ TRACKED_COLUMNS = ("member_name", "zip_code", "member_rank")
 
 def member_history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored member history, with a version for every newer update time."""
-    exports = open_archive(spark, data_dir).bronze(MEMBERS)
-    return snapshot_members(Warehouse.temporary(spark), exports).read().drop("is_open")
+    return _stored_history(spark, data_dir, snapshot_members)
 
 
 def member_history_by_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored member history, with a version for every change of name, postal code or rank."""
-    exports = open_archive(spark, data_dir).bronze(MEMBERS)
-    history = snapshot_member_columns(Warehouse.temporary(spark), exports, TRACKED_COLUMNS)
-    return history.read().drop("is_open")
+    snapshot = partial(snapshot_member_columns, compared=TRACKED_COLUMNS)
+    return _stored_history(spark, data_dir, snapshot)
 
 
 def member_reload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +67,13 @@ def member_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that belong to one person or household."""
     documents = open_archive(spark, data_dir).typed(MEMBERS, "member_id", "email", "card_number")
     return membership.identity_clusters(documents)
+
+
+def _stored_history(
+    spark: SparkSession, data_dir: str, snapshot: Callable[[Warehouse, DataFrame], Table]
+) -> DataFrame:
+    """Store the first export, and let the later ones close and open versions in that table."""
+    archive, warehouse = open_archive(spark, data_dir), Warehouse.temporary(spark)
+    for arrived in archive.first_and_later_loads(MEMBERS).values():
+        history = snapshot(warehouse, archive.bronze(MEMBERS).where(arrived))
+    return history.read().drop("is_open")

@@ -165,14 +165,9 @@ def reconcile_silver_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_path_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many Silver rows each path holds, per table."""
+    """How many Silver rows each path holds per table, and how many a full refresh would leave."""
     archive = open_archive(spark, data_dir)
-
-    def sizes(collection: Collection) -> DataFrame:
-        bronze = archive.bronze(collection)
-        return reconcile.SilverPaths.replayed(bronze, collection, [collection.key]).row_counts()
-
-    return per_table(sizes, MERGED_COLLECTIONS)
+    return per_table(lambda c: reconcile.path_sizes(archive.bronze(c), c), MERGED_COLLECTIONS)
 
 
 def reconcile_gold_paths(spark: SparkSession, data_dir: str) -> DataFrame:

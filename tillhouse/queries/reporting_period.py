@@ -1,4 +1,7 @@
-"""The days that queries report on, unless they are given another ``day``."""
+"""The days that queries report on for an archive, unless they are given another ``day``.
+
+On a live warehouse, the command line passes yesterday instead.
+"""
 
 from __future__ import annotations
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import activity, cards, products, sales
 from tillhouse.analytics.marts import MEMBER_PURCHASES, MONTHLY_ACTIVE, MONTHLY_SALES
-from tillhouse.plans.gold import publish_report
 from tillhouse.queries.inputs import AMOUNT, lines, mart_sources, member_history, members, summaries
 from tillhouse.queries.reporting_period import REPORTING_DAY
 from tillhouse.sources.warehouse import Warehouse
@@ -29,7 +28,7 @@ def receipt_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored mart with one row per receipt."""
     columns = ("store_code", "jan_code", "discount_amount", "amount_include_tax")
     receipts = sales.receipt_mart(lines(spark, data_dir, *columns, *_CHECKOUT, *AMOUNT))
-    return publish_report(Warehouse.temporary(spark), "receipts", receipts)
+    return Warehouse.temporary(spark).store("models.receipts", receipts).read()
 
 
 def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

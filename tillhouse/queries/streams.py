@@ -35,7 +35,7 @@ def stream_member_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's checkouts, grouped into shopping trips."""
     stream = open_archive(spark, data_dir).bronze_stream(TRANSACTIONS)
-    return track_trips(Warehouse.temporary(spark), stream).read().drop("ym")
+    return track_trips(Warehouse.temporary(spark), stream).read().drop("ym", "trip_id")
 
 
 def stream_unknown_cards(spark: SparkSession, data_dir: str) -> DataFrame:

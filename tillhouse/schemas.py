@@ -6,9 +6,13 @@ these declarations, so a new field is added here and nowhere else.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 from enum import Enum
 
+from tillhouse.functions.dates import BUSINESS_ZONE
+
 BRONZE_SCHEMA = "raw_data string, load_date date, loaded_at timestamp"
 
 # The loyalty ranks, from lowest to highest.
@@ -33,17 +37,28 @@ class Kind(Enum):
 
 @dataclass(frozen=True)
 class Field:
-    """One typed column. Text has a bound, ``max_length``, counted in code points."""
+    """One typed column.
+
+    Text has a bound, ``max_length``, counted in code points, and a time is read as the wall time of
+    a ``zone``. If the document has the value elsewhere than under ``name``, ``exported_as`` names
+    the field, with dots between nested ones.
+    """
 
     name: str
     kind: Kind
     max_length: int | None = None
     exported_as: str | None = None
+    zone: str = BUSINESS_ZONE
+
+    def __post_init__(self) -> None:
+        is_plain = all(re.fullmatch(r"[\w$ -]+", key) for key in self.path)
+        if not is_plain or not self.name.isidentifier():
+            raise ValueError(f"{self.name!r} from {self.path} is no plain field")
 
     @property
     def path(self) -> tuple[str, ...]:
         """The JSON keys that lead from the document to the value."""
-        return (self.exported_as or self.name, *self.kind.wrapper)
+        return (*(self.exported_as or self.name).split("."), *self.kind.wrapper)
 
 
 @dataclass(frozen=True)
@@ -67,11 +82,6 @@ class Collection:
     def key(self) -> str:
         return self.key_field.name
 
-    @property
-    def partition_by(self) -> str | None:
-        """The partition column in Silver. A table that is always replaced whole needs none."""
-        return None if self.full_export else "ym"
-
     @property
     def field_names(self) -> list[str]:
         return [field.name for field in self.fields]
@@ -96,6 +106,19 @@ class Collection:
         types = self.column_types
         return ", ".join(f"{name} {types[name]}" for name in columns or types)
 
+    def with_fields(self, added: Iterable[Field]) -> Collection:
+        """The collection with further fields, whose names must be new."""
+        wider = self
+        for field in added:
+            if field.name.lower() in map(str.lower, [*wider.columns, "raw_data", "loaded_at"]):
+                raise ValueError(f"{self.name} already has a column {field.name}")
+            wider = replace(wider, fields=(*wider.fields, field))
+        return wider
+
+    def in_zone(self, zone: str) -> Collection:
+        """The collection with all its times, and so its period keys, read in another zone."""
+        return replace(self, fields=tuple(replace(field, zone=zone) for field in self.fields))
+
 
 # The exported fields of each collection, in Silver order, with the length bounds of text.
 MEMBERS = Collection(

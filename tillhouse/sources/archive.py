@@ -17,7 +17,7 @@ from datetime import datetime
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.conform import conform
@@ -28,7 +28,9 @@ from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import new_scratch_folder
 from tillhouse.sources.splits import spread
-from tillhouse.sources.warehouse import LOAD_LOG, Warehouse
+from tillhouse.sources.table import Table
+from tillhouse.sources.warehouse import LOAD_LOG, MEMBER_EXPORTS, Warehouse
+from tillhouse.streaming.runner import appended_rows
 
 RAW_TABLES = {
     "members": "raw_members",
@@ -54,10 +56,13 @@ SCHEMAS = {
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    return FileSystem(spark, str(folder)).exists(f"{folder}/bronze")
+
+
 def open_archive(spark: SparkSession, folder: str) -> Archive:
     """The archive in ``folder``, which may also be the root of a warehouse."""
-    is_warehouse = FileSystem(spark, str(folder)).exists(f"{folder}/bronze")
-    return WarehouseArchive(spark, folder) if is_warehouse else Archive(spark, folder)
+    return (WarehouseArchive if is_warehouse(spark, folder) else Archive)(spark, folder)
 
 
 class Archive:
@@ -94,6 +99,11 @@ class Archive:
     def load_times(self, collection: Collection) -> list[datetime]:
         return load_times(self.table(RAW_TABLES[collection.name]))
 
+    def first_and_later_loads(self, collection: Collection) -> dict[str, Column]:
+        """Conditions for replaying a job in two runs: one that fills its table, one that merges."""
+        loaded_at, first = F.col("loaded_at"), min(self.load_times(collection), default=None)
+        return {"first_load": loaded_at == first, "later_loads": loaded_at > first}
+
     def typed(self, collection: Collection, *columns: str) -> DataFrame:
         """Every version of every document, typed."""
         return conform(self.bronze(collection), collection, columns)
@@ -146,28 +156,27 @@ class WarehouseArchive(Archive):
     def table(self, name: str) -> DataFrame:
         if name == "load_log":
             return self._warehouse.read(LOAD_LOG)
-        collection = self._collection(name)
-        bronze = self._warehouse.bronze(collection)
-        return bronze.read_every_write() if collection.full_export else bronze.read()
+        return self._all_loads(name).read()
 
     def table_stream(self, name: str) -> DataFrame:
-        return self._warehouse.bronze(self._collection(name)).read_stream()
+        return appended_rows(self._all_loads(name))
 
     def bronze(self, collection: Collection) -> DataFrame:
         return self.table(RAW_TABLES[collection.name])
 
     def current(self, collection: Collection, *columns: str) -> DataFrame:
         if collection.full_export:
-            return current_rows(self._warehouse.bronze(collection).read(), collection, columns)
+            return conform(self._warehouse.latest_member_export(), collection, columns)
         for layers in (self._warehouse.batch, self._warehouse.stream):
-            if layers.silver(collection).version:
+            if layers.silver(collection).writes:
                 return layers.silver(collection).read().select(*columns or collection.columns)
         return super().current(collection, *columns)
 
-    def _collection(self, table: str) -> Collection:
-        for name, raw_table in RAW_TABLES.items():
-            if raw_table == table:
-                return COLLECTIONS[name]
+    def _all_loads(self, table: str) -> Table:
+        for name, collection in COLLECTIONS.items():
+            if RAW_TABLES[name] == table:
+                stored = MEMBER_EXPORTS if collection.full_export else f"bronze.{name}"
+                return self._warehouse.table(stored)
         raise LookupError(f"a warehouse has no {table}; this query needs an archive")
 
 

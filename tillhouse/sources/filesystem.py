@@ -6,8 +6,12 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs as arrow_fs
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def escape_glob(path: str) -> str:
@@ -15,12 +19,30 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def count_lines(location: Column) -> Column:
+    """The lines in the file at each URI, counted on the executors without Spark's readers."""
+
+    def count(uri: str) -> int:
+        files, path = arrow_fs.FileSystem.from_uri(quote(uri, safe="/:@"))
+        lines, last = 0, b"\n"
+        with files.open_input_stream(path) as stream:
+            while block := stream.read(1 << 20):
+                lines, last = lines + block.count(b"\n"), block[-1:]
+        return lines + (last != b"\n")
+
+    def count_each(uris: pa.Array) -> pa.Array:
+        return pa.array(map(count, uris.to_pylist()), pa.int64())
+
+    return F.arrow_udf(count_each, "long")(location)
+
+
 class FileSystem:
     """The file system that holds ``root``, configured as the session's executors are."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def qualify(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -29,9 +51,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.isDirectory(self._path(path))
-
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -43,6 +62,16 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def entries(self, folder: str) -> dict[str, int | None]:
+        """Like ``names``, with the size of each file and None for each folder."""
+        listed = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
+        return {e.getPath().getName(): None if e.isDirectory() else e.getLen() for e in listed}
+
+    def glob(self, pattern: str) -> list[str]:
+        """The absolute paths that match a pattern."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return [match.getPath().toString() for match in matches]
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -66,6 +95,13 @@ class FileSystem:
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
+        if source in self._own_folders:
+            self._own_folders.add(self.qualify(target))
+
+    def remove_own(self, file: str) -> bool:
+        """Remove a file only if it was written in one of this object's working folders."""
+        is_own = any(file.startswith(f"{folder}/") for folder in list(self._own_folders))
+        return is_own and self._fs.delete(self._path(file), False)
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that goes away when the application ends."""
@@ -78,7 +114,9 @@ class FileSystem:
     def working_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """A fresh, uniquely named path below ``parent``, removed afterwards if still there."""
         path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self._own_folders.add(path)
         try:
             yield path
         finally:
+            self._own_folders.discard(path)
             self._fs.delete(self._path(path), True)

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import is_blank
 from tillhouse.schemas import COLLECTIONS
-from tillhouse.sources.filesystem import FileSystem, escape_glob
+from tillhouse.sources.filesystem import FileSystem, count_lines, escape_glob
 from tillhouse.sources.scratch import literal_rows
 from tillhouse.sources.splits import spread
 
 # Its groups are the month, the day and the collection.
 _EXPORT_PATH = rf"ym=([0-9]{{6}})/ymd=(\1[0-9]{{2}})/({'|'.join(COLLECTIONS)})\.json\.gz"
+# The names that Spark's readers pass over, even when they are asked for.
+_HIDDEN_NAME = re.compile(r"[_.].*|.*\._COPYING_", re.DOTALL)
 
 
 def day_folder(day: date) -> str:
@@ -50,9 +52,11 @@ class LandingFolder:
         self.root = self._files.qualify(root)
 
     def days(self) -> list[date]:
-        """The days that have at least one export file, in order."""
-        exports = (re.fullmatch(_EXPORT_PATH, path) for path in self._walk(""))
-        return sorted({day for match in exports if match and (day := _real_date(match[2]))})
+        """The days that have at least one export file, in order. No day's folder is listed."""
+        months = [name for name in self._files.names(self.root) if name.startswith("ym=")]
+        folders = (name for month in months for name in self._files.names(f"{self.root}/{month}"))
+        days = {_real_date(name.removeprefix("ymd=")) for name in folders} - {None}
+        return sorted(day for day in days if any(self.has_export(c, day) for c in COLLECTIONS))
 
     def has_export(self, collection_name: str, day: date) -> bool:
         return self._files.exists(f"{self.root}/{export_path(collection_name, day)}")
@@ -79,19 +83,26 @@ class LandingFolder:
         return with_export_columns(lines).dropna(subset="load_date").where(~is_blank("line_text"))
 
     def inventory(self, day: date | None = None) -> DataFrame:
-        """Every file, or those of one day: its lines, its size and whether it is an export."""
-        paths = list(self._walk(f"{day_folder(day)}/" if day else ""))
-        sizes = [(path, self._files.size(f"{self.root}/{path}")) for path in paths]
-        files = literal_rows(self.spark, sizes, "file_path string, size_bytes bigint")
+        """Every file, or those of one day: its lines, its size and whether it is an export.
 
-        locations = [escape_glob(f"{self.root}/{path}") for path in paths]
-        lines = self.spark.read.text(locations, lineSep="\n", recursiveFileLookup=True)
+        Spark's own listing would miss hidden strays, so the folders are listed one by one.
+        """
+        listed = list(self._walk(day_folder(day) if day else ""))
+        schema = "file_path string, size_bytes bigint, is_hidden boolean"
+        files = literal_rows(self.spark, listed, schema)
+
+        visible = [escape_glob(f"{self.root}/{path}") for path, _, hidden in listed if not hidden]
+        lines = self.spark.read.text(visible, lineSep="\n", recursiveFileLookup=True)
         pieces = lines.groupBy(F.col("_metadata.file_path").alias("uri")).count()
         # A piece counts for its own path and its folder's; the listing has exactly one of the two.
         piece = self._piece_path("uri")
         owners = F.array_distinct(F.array(piece, F.regexp_replace(piece, r"/[^/]*\z", "")))
         counts = pieces.select(F.explode(owners).alias("file_path"), "count")
         counts = counts.groupBy("file_path").agg(F.sum("count").alias("line_count"))
+        if len(visible) < len(listed):
+            location = F.concat(F.lit(f"{self.root}/"), "file_path")
+            hidden = files.where("is_hidden").select("file_path", count_lines(location))
+            counts = counts.union(hidden)
 
         return with_export_columns(files.join(counts, "file_path", "left")).selectExpr(
             "file_path",
@@ -107,21 +118,20 @@ class LandingFolder:
         decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
         return F.substr(decoded, F.lit(len(self.root) + 2))
 
-    def _walk(self, prefix: str) -> Iterator[str]:
-        """The relative paths of all files below ``prefix``; a folder of pieces counts as one."""
-        for name in self._files.names(f"{self.root}/{prefix}"):
-            if self._is_one_file(f"{self.root}/{prefix}{name}"):
-                yield prefix + name
-            else:
-                yield from self._walk(f"{prefix}{name}/")
-
-    def _is_one_file(self, path: str) -> bool:
-        if path.endswith(".gz") or not self._files.is_folder(path):
-            return True
-        names = [name for name in self._files.names(path) if not name.startswith(("_", "."))]
-        if not names or not all(name.startswith("part-") for name in names):
-            return False
-        return not self._files.is_folder(f"{path}/{names[0]}")
+    def _walk(self, folder: str) -> Iterator[tuple[str, int, bool]]:
+        """The relative path and size of each file, and whether its name hides it from Spark.
+
+        A folder of pieces counts as one file.
+        """
+        entries = self._files.entries(f"{self.root}/{folder}")
+        shown = {name: size for name, size in entries.items() if not _HIDDEN_NAME.fullmatch(name)}
+        pieces = [name for name in shown if name.startswith("part-") and shown[name] is not None]
+        if folder.endswith(".gz") or (folder and pieces and len(pieces) == len(shown)):
+            yield folder, self._files.size(f"{self.root}/{folder}"), False
+            return
+        for name, size in entries.items():
+            path = f"{folder}/{name}".removeprefix("/")
+            yield from self._walk(path) if size is None else [(path, size, name not in shown)]
 
 
 def _real_date(digits: str) -> date | None:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,7 @@ def scratch_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    return _folder_on_this_machine()
 
 
 def new_scratch_folder(spark: SparkSession, label: str) -> str:
@@ -56,13 +56,24 @@ def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFr
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows, such as log entries, as a local relation that needs no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = parse_schema(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     if not records:
         return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@cache
+def parse_schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
+@cache
+def _folder_on_this_machine() -> str:
+    """In local mode, the only executor shares the process's own disk."""
+    return tempfile.mkdtemp(prefix="tillhouse-")
+
+
 def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -1,157 +1,118 @@
-"""A Parquet table that is changed by write, audit and publish.
+"""A Parquet table that is changed by a staged write and one rename.
 
 Overwriting Parquet in place destroys the table if the job dies, or if it reads what it replaces.
-So every write goes to a hidden folder and is published by one rename, to ``version=N``. A small
-manifest inside it lists the folders that make up the table from then on. Readers see all of a
-write or none of it, untouched partitions are never copied, and nothing published is ever deleted.
+So Spark writes into a hidden folder, which is then renamed to ``write=N``. A pointer file in the
+last such folder names the table's current folders and the position that its job had reached.
 
 This needs one writer per table and a file system that renames folders atomically.
 """
 
 from __future__ import annotations
 
-import copy
 import json
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.sources.filesystem import FileSystem, escape_glob
-from tillhouse.sources.scratch import literal_rows
+from tillhouse.sources.scratch import literal_rows, parse_schema
 
 Partition = str | None
-Marks = Mapping[str, int]
-Transform = Callable[[DataFrame], DataFrame]
+Marks = Mapping[str, Any]
 
-_MANIFEST = "_manifest.json"
+_POINTER = "_current.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """A table's content at one version.
+class Table:
+    """A stored table, optionally partitioned by one column.
 
-    ``folders`` are pairs of the version that wrote a folder and its partition. ``marks`` record
-    how far the writer had read its sources. They are published with the rows, which is what lets
-    a restarted job tell whether its last write took effect.
+    Its schema is the declared one, until a write brings another, which is then stored with it.
     """
 
-    folders: frozenset[tuple[int, Partition]] = frozenset()
-    marks: Marks = field(default_factory=dict)
-
-
-class Table:
-    """A stored table with a declared schema, optionally partitioned by one column."""
-
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
+        self, spark: SparkSession, path: str, schema: str | None, partition_by: str | None = None
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
-        self.partition_by = partition_by
-        self._struct = StructType.fromDDL(schema)
+        self._declared = (schema, partition_by)
         self._files = FileSystem(spark, path)
-        self._manifests = {0: Manifest()}
-        self._views: dict[str, Transform] = {}
-        published = [name for name in self._files.names(path) if name.startswith("version=")]
-        self._known_version = max((int(name.split("=")[1]) for name in published), default=0)
-        self._is_pinned = False
+        self._views: dict[str, Callable[[], DataFrame]] = {}
+        self._last_pointer = {"writes": 0, "folders": [], "marks": {}, "shape": None}
+
+    @property
+    def schema(self) -> str:
+        return (self._pointer()["shape"] or self._declared)[0]
+
+    @property
+    def partition_by(self) -> str | None:
+        return (self._last_pointer["shape"] or self._declared)[1]
 
     @property
     def columns(self) -> list[str]:
-        return list(self._struct.names)
+        return list(parse_schema(self.schema).names)
 
     @property
-    def version(self) -> int:
+    def writes(self) -> int:
         """The number of writes published so far, by this process or another."""
-        version = self._known_version
-        while not self._is_pinned and self._files.exists(self._version_path(version + 1)):
-            version += 1
-        self._known_version = version
-        return version
+        return self._pointer()["writes"]
 
     @property
     def marks(self) -> Marks:
-        return self._manifest(self.version).marks
+        """How far the writer had come, which tells a restarted job what has taken effect."""
+        return self._pointer()["marks"]
+
+    @property
+    def folders(self) -> list[tuple[int, Partition]]:
+        """The current folders, each as the number of its write and its partition value."""
+        return [tuple(folder) for folder in self._pointer()["folders"]]
 
     @property
     def partitions(self) -> set[Partition]:
         """The partition values that hold rows, as text."""
-        return {partition for _, partition in self._manifest(self.version).folders}
+        return {partition for _, partition in self.folders}
 
     @property
-    def stored_bytes(self) -> int:
-        """The size of the table's folder, superseded files included."""
-        return self._files.size(self.path) if self.version else 0
-
-    def pinned(self) -> Table:
-        """The table as it is now, for a reader that runs while the writer goes on."""
-        view = copy.copy(self)
-        view._known_version, view._is_pinned = self.version, True
-        return view
-
-    def changed_partitions(self, since: int) -> set[Partition]:
-        """The partitions that were added to, replaced or emptied after version ``since``."""
-        changed = self._manifest(since).folders ^ self._manifest(self.version).folders
-        return {partition for _, partition in changed}
-
-    def superseded_files(self, keep_versions: int) -> list[str]:
-        """Patterns for the data files that none of the last ``keep_versions`` versions reads.
-
-        A retention job may expire them. The manifests beside them are tiny, and must stay.
-        """
-        if keep_versions < 1:
-            raise ValueError("the current version must be kept")
-        oldest_kept = max(self.version - keep_versions + 1, 0)
-        written = {folder for v in range(oldest_kept) for folder in self._manifest(v).folders}
-        unread = written - self._manifest(oldest_kept).folders
-        return sorted(f"{self._folder_path(*folder)}/part-*" for folder in unread)
+    def layout(self) -> StructType:
+        """The schema as Spark finds it below ``path``: the folders' columns come last."""
+        struct = parse_schema(self.schema)
+        stored = [column for column in struct if column.name != self.partition_by]
+        discovered = [column for column in struct if column.name == self.partition_by]
+        return StructType([*stored, StructField("write", LongType()), *discovered])
 
     def create(self) -> None:
         """Make the table's folder and record its schema, unless that was done before."""
         if not self._files.exists(f"{self.path}/_schema.json"):
-            self._files.write_text(f"{self.path}/_schema.json", self._struct.json())
+            self._files.write_text(f"{self.path}/_schema.json", parse_schema(self.schema).json())
 
-    def read(self, partitions: Collection[Partition] | None = None, since: int = 0) -> DataFrame:
-        """The current rows, those of some partitions, or those written after version ``since``.
+    def read(self, partitions: Collection[Partition] | None = None, after: int = 0) -> DataFrame:
+        """The current rows, those of some partitions, or those that came ``after`` so many writes.
 
-        Other folders are not even listed. Later writes leave the result as it is.
+        Other folders are not even listed.
         """
         paths = sorted(
-            escape_glob(self._folder_path(version, partition))
-            for version, partition in self._manifest(self.version).folders
-            if version > since and (partitions is None or partition in partitions)
+            escape_glob(self._folder_path(write, partition))
+            for write, partition in self.folders
+            if write > after and (partitions is None or partition in partitions)
         )
         if not paths:
             return literal_rows(self.spark, [], self.schema)
-        return self._load(self.spark.read, paths)
-
-    def read_every_write(self) -> DataFrame:
-        """All rows ever written, replaced ones included, as far as their files have been kept."""
-        return self._load(self.spark.read, self._every_version()) if self.version else self.read()
+        rows = self.spark.read.load(paths, "parquet", self.layout, basePath=self.path)
+        return rows.to(parse_schema(self.schema))
 
-    def read_stream(self) -> DataFrame:
-        """The change feed: the rows of every write, as a stream. A write arrives in one batch."""
-        self.create()
-        # By default Spark ignores files that are a week older than the newest one it has seen.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        return self._load(reader, self._every_version())
-
-    def expose(self, view: str, transform: Transform = lambda rows: rows) -> None:
+    def expose(self, view: str, query: Callable[[], DataFrame] | None = None) -> None:
         """Name the table, or a query over it, for SQL. The view follows this object's writes."""
-        self._views[view] = transform
-        transform(self.read()).createOrReplaceTempView(view)
+        self._views[view] = query or self.read
+        self._views[view]().createOrReplaceTempView(view)
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, shuffled so that a partition gets few, well-sized files.
 
         A partition that is too large for one task is split over several.
         """
-        return self._fitted(rows).hint("rebalance", *filter(None, [self.partition_by]))
+        return self._fitted(rows, self.schema).hint("rebalance", *filter(None, [self.partition_by]))
 
     def append(self, rows: DataFrame, **options) -> bool:
         """Add rows. For the options and the result, see ``write``."""
@@ -161,63 +122,67 @@ class Table:
         """Replace all rows; ``rows`` may be computed from the table itself."""
         return self.write(rows, replace=self.partitions, **options)
 
-    def compact(self, max_folders: int) -> set[Partition]:
-        """Rewrite the partitions that appends have spread over more folders, and return them.
-
-        The rows stay the same, but a reader of the change feed would get them a second time.
-        """
-        folders = Counter(partition for _, partition in self._manifest(self.version).folders)
-        scattered = {partition for partition, count in folders.items() if count > max_folders}
-        if scattered:
-            self.write(self.clustered(self.read(scattered)), replace=scattered)
-        return scattered
-
     def write(
         self,
         rows: DataFrame,
         replace: Collection[Partition],
-        marks: Marks | None = None,
+        marks: Marks | Callable[[], Marks] | None = None,
         audit: Callable[[], bool] = lambda: True,
+        schema: str | None = None,
     ) -> bool:
         """In one step, drop the partitions in ``replace``, add ``rows`` and record ``marks``.
 
-        ``audit`` runs once the files are written and before anyone can see them. If it returns
-        False, or the write fails, the table stays as it was. Returns whether it was published.
+        ``audit`` runs once the files are written and before anyone can see them, and so does a
+        function given for ``marks``. If the audit returns False, or the write fails, the table
+        stays as it was. Returns whether the write was published.
         """
-        version = self.version + 1
-        before = self._manifest(version - 1)
+        before = self._pointer()
+        number = before["writes"] + 1
+        fitted = self._fitted(rows, schema or self.schema)
         with self._files.working_folder(self.path, "_staging-") as staging:
-            self._fitted(rows).write.parquet(staging, partitionBy=self.partition_by)
+            fitted.write.parquet(staging, partitionBy=self.partition_by)
             if not audit():
                 return False
-            kept = [folder for folder in before.folders if folder[1] not in replace]
-            added = [(version, partition) for partition in self._partitions_in(staging)]
-            manifest = {"folders": kept + added, "marks": {**before.marks, **(marks or {})}}
-            self._files.write_text(f"{staging}/{_MANIFEST}", json.dumps(manifest))
-            self._files.rename(staging, self._version_path(version))
-        for view, transform in list(self._views.items()):
-            self.expose(view, transform)
+            kept = [folder for folder in before["folders"] if folder[1] not in replace]
+            pointer = {
+                "writes": number,
+                "folders": kept + [(number, value) for value in self._partitions_in(staging)],
+                "marks": {**before["marks"], **(marks() if callable(marks) else marks or {})},
+                "shape": (schema, self.partition_by) if schema else before["shape"],
+            }
+            self._files.write_text(f"{staging}/{_POINTER}", json.dumps(pointer))
+            self._files.rename(staging, f"{self.path}/write={number}")
+        self._last_pointer = pointer
+        for view, query in list(self._views.items()):
+            self.expose(view, query)
         return True
 
-    def _fitted(self, rows: DataFrame) -> DataFrame:
-        if missing := set(self.columns) - set(rows.columns):
+    def discard_replaced(self) -> list[str]:
+        """Remove the files of replaced rows that this object wrote itself.
+
+        Files of earlier runs are never removed; the patterns of those that are left are returned.
+        """
+        current = {self._files.qualify(self._folder_path(*folder)) for folder in self.folders}
+        every_folder = f"{escape_glob(self.path)}/write=*" + ("/*" if self.partition_by else "")
+        left = set()
+        for file in self._files.glob(f"{every_folder}/part-*"):
+            folder = file.rpartition("/")[0]
+            if folder not in current and not self._files.remove_own(file):
+                left.add(f"{folder}/part-*")
+        return sorted(left)
+
+    def _pointer(self) -> dict:
+        if self._files.exists(f"{self.path}/write={self._last_pointer['writes'] + 1}"):
+            names = [name for name in self._files.names(self.path) if name.startswith("write=")]
+            last = max(names, key=lambda name: int(name.removeprefix("write=")))
+            self._last_pointer = json.loads(self._files.read_text(f"{self.path}/{last}/{_POINTER}"))
+        return self._last_pointer
+
+    def _fitted(self, rows: DataFrame, schema: str) -> DataFrame:
+        struct = parse_schema(schema)
+        if missing := set(struct.names) - set(rows.columns):
             raise ValueError(f"the rows for {self.path} lack the columns {sorted(missing)}")
-        return rows.to(self._struct)
-
-    def _load(self, reader, paths: str | list[str]) -> DataFrame:
-        # Partition columns come last, in folder order, as Spark discovers them.
-        stored = [column for column in self._struct if column.name != self.partition_by]
-        discovered = [column for column in self._struct if column.name == self.partition_by]
-        layout = StructType([*stored, StructField("version", LongType()), *discovered])
-        rows = reader.load(paths, format="parquet", schema=layout, basePath=self.path)
-        return rows.to(self._struct)
-
-    def _manifest(self, version: int) -> Manifest:
-        if version not in self._manifests:
-            stored = json.loads(self._files.read_text(f"{self._version_path(version)}/{_MANIFEST}"))
-            folders = frozenset(tuple(folder) for folder in stored["folders"])
-            self._manifests[version] = Manifest(folders, stored["marks"])
-        return self._manifests[version]
+        return rows.to(struct)
 
     def _partitions_in(self, folder: str) -> list[Partition]:
         if not self.partition_by:
@@ -226,13 +191,6 @@ class Table:
         values = [n.removeprefix(prefix) for n in self._files.names(folder) if n.startswith(prefix)]
         return [None if value == _NULL_PARTITION else value for value in values]
 
-    def _every_version(self) -> str:
-        return f"{escape_glob(self.path)}/version=*"
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def _folder_path(self, version: int, partition: Partition) -> str:
-        if not self.partition_by:
-            return self._version_path(version)
-        return f"{self._version_path(version)}/{self.partition_by}={partition or _NULL_PARTITION}"
+    def _folder_path(self, write: int, partition: Partition) -> str:
+        below = f"/{self.partition_by}={partition or _NULL_PARTITION}" if self.partition_by else ""
+        return f"{self.path}/write={write}{below}"

@@ -7,7 +7,8 @@ Both read the same Bronze, so they can run side by side and be reconciled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,85 +17,118 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics.marts import MARTS, Mart
 from tillhouse.parallel import run_together
 from tillhouse.schemas import BRONZE_SCHEMA, COLLECTIONS, MEMBERS, TRANSACTIONS, Collection
+from tillhouse.sources.filesystem import FileSystem, escape_glob
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import literal_rows, new_scratch_folder
 from tillhouse.sources.table import Table
 
+MEMBER_EXPORTS = "bronze.member_exports"
 QUARANTINE = "bronze.quarantine"
 MEMBER_HISTORY = "snapshots.member_history"
 LOAD_LOG = "monitoring.load_log"
 QUALITY_LOG = "monitoring.quality_log"
 BUILD_LOG = "monitoring.build_log"
+SNAPSHOT_LOG = "monitoring.snapshot_log"
+ERASURE_LIST = "state.erasure_list"
+MODELS_LAYER = "models"
 
 _PATH_PREFIXES = ("", "batch_")
 
-# Table name -> schema and partition column.
-TABLES: dict[str, tuple[str, str | None]] = {
-    **{f"bronze.{name}": (BRONZE_SCHEMA, "load_date") for name in COLLECTIONS},
+# Opens a table, given the session and the table's folder.
+Declaration = Callable[[SparkSession, str], Table | KeyedTable]
+
+
+def plain_table(schema: str | None, partition_by: str | None = None) -> Declaration:
+    return partial(Table, schema=schema, partition_by=partition_by)
+
+
+def silver_table(collection: Collection, columns: list[str] | None = None) -> Declaration:
+    """A full export is replaced whole; the other collections are merged by key."""
+    if collection.full_export:
+        return plain_table(collection.schema(columns))
+    return partial(KeyedTable, schema=collection.schema(columns), key=collection.key)
+
+
+TABLES: dict[str, Declaration] = {
+    **{f"bronze.{name}": plain_table(BRONZE_SCHEMA, "load_date") for name in COLLECTIONS},
     **{
-        f"{prefix}silver.{name}": (collection.schema(), collection.partition_by)
+        f"{prefix}silver.{name}": silver_table(collection)
         for prefix in _PATH_PREFIXES
         for name, collection in COLLECTIONS.items()
     },
     **{
-        f"{prefix}gold.{name}": (mart.schema, None)
+        f"{prefix}gold.{name}": plain_table(mart.schema)
         for prefix in _PATH_PREFIXES
         for name, mart in MARTS.items()
     },
-    QUARANTINE: (
+    # Bronze members are replaced every night; this table keeps each export that they ever held.
+    MEMBER_EXPORTS: plain_table(BRONZE_SCHEMA, "load_date"),
+    QUARANTINE: plain_table(
         "file_path string, line_text string, collection_name string, load_date date, "
         "loaded_at timestamp",
         "load_date",
     ),
-    MEMBER_HISTORY: (
+    MEMBER_HISTORY: plain_table(
         f"{MEMBERS.schema()}, scd_id string, scd_updated_at timestamp_ntz, "
         "valid_from timestamp_ntz, valid_to timestamp_ntz, is_open boolean",
         "is_open",
     ),
-    LOAD_LOG: (
+    LOAD_LOG: plain_table(
         "collection_name string, load_type string, load_date date, status string, "
         "executed_at timestamp, rows_loaded bigint, table_rows bigint, error string, "
-        "call_id bigint, message string",
-        None,
+        "call_id bigint, message string"
     ),
-    QUALITY_LOG: ("table_name string, row_count bigint, status string, checked_at timestamp", None),
-    BUILD_LOG: (
+    QUALITY_LOG: plain_table(
+        "table_name string, row_count bigint, status string, checked_at timestamp"
+    ),
+    BUILD_LOG: plain_table(
         "load_date date, executed_at timestamp, model string, status string, row_count bigint, "
-        "total bigint",
-        None,
+        "total bigint"
+    ),
+    SNAPSHOT_LOG: plain_table(
+        "load_date date, rows_in bigint, unusable bigint, added bigint, changed bigint, "
+        "unchanged bigint, absent bigint, versions bigint, open_versions bigint"
     ),
+    ERASURE_LIST: plain_table("kind string, value string", "kind"),
     # What the live jobs publish, and what they remember from one batch to the next.
-    "live.line_versions": (TRANSACTIONS.schema([*TRANSACTIONS.field_names, "ym"]), "ym"),
-    "live.store_hourly_sales": (
+    "live.line_versions": plain_table(TRANSACTIONS.schema([*TRANSACTIONS.field_names, "ym"]), "ym"),
+    "live.store_hourly_sales": plain_table(
         "ym string, store_code bigint, hour_start timestamp_ntz, line_count bigint, sales bigint",
-        None,
-    ),
-    "live.card_trips": (
-        "card_number string, trip_start timestamp_ntz, trip_end timestamp_ntz, checkouts bigint, "
-        "ym string",
         "ym",
     ),
-    "live.unknown_cards": (
+    "live.card_trips": partial(
+        KeyedTable,
+        schema="card_number string, trip_start timestamp_ntz, trip_end timestamp_ntz, "
+        "checkouts bigint, ym string, trip_id string",
+        key="trip_id",
+        removed_if="checkouts = 0",
+    ),
+    "live.unknown_cards": plain_table(
         "card_number string, sightings bigint, first_used timestamp_ntz, last_used timestamp_ntz, "
-        "formerly_listed boolean",
-        None,
+        "formerly_listed boolean"
     ),
-    "live.rank_changes": (
-        "member_id string, loaded_at timestamp, old_rank string, new_rank string, direction string",
-        None,
+    "live.rank_changes": plain_table(
+        "member_id string, loaded_at timestamp, old_rank string, new_rank string, direction string"
     ),
-    "state.line_contributions": (
-        "line_key string, loaded_at timestamp, updated_at timestamp_ntz, document_hash bigint, "
-        "store_code bigint, hour_start timestamp_ntz, amount bigint, ym string",
-        "ym",
+    "state.line_contributions": partial(
+        KeyedTable,
+        schema="line_key string, loaded_at timestamp, updated_at timestamp_ntz, "
+        "document_hash bigint, store_code bigint, hour_start timestamp_ntz, amount bigint, "
+        "ym string",
+        key="line_key",
     ),
-    "state.checkouts": (
-        TRANSACTIONS.schema(["card_number", "transaction_id", "transaction_date", "ym"]),
-        "ym",
+    "state.checkouts": plain_table(
+        TRANSACTIONS.schema(["card_number", "transaction_id", "transaction_date", "ym"]), "ym"
     ),
-    "state.last_ranks": ("member_id string, loaded_at timestamp, member_rank string", None),
+    "state.last_ranks": plain_table("member_id string, loaded_at timestamp, member_rank string"),
 }
 
 
+def view_name(table: str) -> str:
+    """How SQL names a table: ``silver.members`` as ``silver_members``, a model by its own name."""
+    return table.removeprefix(f"{MODELS_LAYER}.").replace(".", "_")
+
+
 class Warehouse:
     """The tables below ``root``, which may be any URI that the executors can reach."""
 
@@ -102,24 +136,44 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.stream, self.batch = (Layers(self, prefix) for prefix in _PATH_PREFIXES)
-        self._tables: dict[str, Table] = {}
+        self._tables: dict[str, Table | KeyedTable] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in scratch space, for replays and trials."""
         return cls(spark, new_scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str) -> Table:
-        """A table by its name, such as ``silver.transactions``. It is empty until written to."""
-        return self._tables.get(name) or self.declare(name, *TABLES[name])
+    def table(self, name: str) -> Table | KeyedTable:
+        """A standard table such as ``silver.transactions``, or any that ``store`` has made.
+
+        A standard table is empty until it is written to.
+        """
+        table = self.declare(name, TABLES.get(name, plain_table(None)))
+        if table.schema is None:
+            raise LookupError(f"the warehouse has no table {name}")
+        return table
 
-    def declare(self, name: str, schema: str, partition_by: str | None = None) -> Table:
-        """A table beyond the standard ones, for a job that owns its own."""
+    def declare(self, name: str, declaration: Declaration) -> Table | KeyedTable:
+        """Open a table in a job's own way, unless it is open already."""
         if name not in self._tables:
             path = f"{self.root}/{name.replace('.', '/')}"
-            self._tables.setdefault(name, Table(self.spark, path, schema, partition_by))
+            self._tables.setdefault(name, declaration(self.spark, path))
         return self._tables[name]
 
+    def store(self, name: str, rows: DataFrame) -> Table:
+        """Make or replace a further table ``LAYER.NAME``, which any later process can read."""
+        if name in TABLES or not re.fullmatch(r"[a-z]\w*\.[a-z]\w*", name):
+            raise ValueError(f"{name!r} is no free table name of the form LAYER.NAME")
+        table = self.declare(name, plain_table(None))
+        table.overwrite(rows, schema=rows.schema.toNullable().toDDL())
+        return table
+
+    def stored_names(self) -> list[str]:
+        """The names of all tables that have been written to."""
+        files = FileSystem(self.spark, self.root)
+        first_writes = files.glob(f"{escape_glob(self.root)}/*/*/write=1")
+        return sorted(".".join(path.split("/")[-3:-1]) for path in first_writes)
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -131,23 +185,19 @@ class Warehouse:
     def bronze(self, collection: Collection) -> Table:
         return self.table(f"bronze.{collection.name}")
 
+    def latest_member_export(self) -> DataFrame:
+        """Bronze members. Where exports were appended, as by ingestion, only the last day's."""
+        bronze = self.bronze(MEMBERS)
+        return bronze.read(sorted(bronze.partitions)[-1:])
+
     def create_tables(self) -> None:
         """Create every standard table that does not exist yet."""
         run_together(self.spark, [self.table(name).create for name in TABLES])
 
     def expose_tables(self) -> None:
-        """Make every published table readable in SQL: ``silver.members`` as ``silver_members``."""
-        names = [name for name in TABLES if not name.startswith("state.")]
-        steps = [partial(self.table(name).expose, name.replace(".", "_")) for name in names]
-        run_together(self.spark, steps)
-
-    def compact(self, max_folders: int = 16) -> list[str]:
-        """Merge the small files that nightly appends leave; return the tables that had any.
-
-        Bronze is left alone, because its files are the change feed.
-        """
-        names = [name for name in TABLES if not name.startswith("bronze.")]
-        return [name for name in names if self.table(name).compact(max_folders)]
+        """Make every table but the jobs' own state readable in SQL, under its ``view_name``."""
+        names = [n for n in {*TABLES, *self.stored_names()} if not n.startswith("state.")]
+        run_together(self.spark, [partial(self.table(n).expose, view_name(n)) for n in names])
 
 
 @dataclass(frozen=True)
@@ -157,7 +207,7 @@ class Layers:
     warehouse: Warehouse
     prefix: str
 
-    def silver(self, collection: Collection) -> Table:
+    def silver(self, collection: Collection) -> Table | KeyedTable:
         return self.warehouse.table(f"{self.prefix}silver.{collection.name}")
 
     def gold(self, mart: Mart) -> Table:

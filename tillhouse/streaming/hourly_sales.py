@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_amount, total
 from tillhouse.operators.conform import DOCUMENT_HASH
-from tillhouse.operators.upsert import UpsertRule
+from tillhouse.operators.upsert import UpsertRule, accepted_changes
 from tillhouse.operators.versions import current_rows
-from tillhouse.plans.merge import merge_into
-from tillhouse.plans.refresh import refresh_by_month
+from tillhouse.plans.merge import staged_with_filter
 from tillhouse.schemas import TRANSACTIONS
-from tillhouse.sources.table import Table
+from tillhouse.sources.scratch import staged
+from tillhouse.sources.table import Marks, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import MicroBatch, drain
 
@@ -30,15 +30,20 @@ _LATER_VERSION = UpsertRule(
 def track_hourly_sales(warehouse: Warehouse, bronze: DataFrame) -> Table:
     """Keep ``live.store_hourly_sales`` current with a stream of Bronze transactions.
 
-    A narrow table remembers what each line now contributes, and the months in which that has
-    changed are summed again.
+    A narrow table remembers what each line now contributes. A batch adds the contributions that it
+    brings and subtracts those that they replace, in just the months that these lie in.
     """
     contributions = warehouse.table("state.line_contributions")
     sales = warehouse.table("live.store_hourly_sales")
 
     def apply(batch: MicroBatch) -> None:
-        merge_into(contributions, _contributions(batch.rows), _LATER_VERSION)
-        refresh_by_month(sales, contributions, _sum_hours)
+        with staged_with_filter(_contributions(batch.rows), "line_key") as (offered, keys):
+            accepted = accepted_changes(contributions.look_up(keys), offered, _LATER_VERSION, "ym")
+            with staged(accepted) as changes:
+                # The differences depend on the old contributions, so those are replaced last.
+                if batch.is_pending(sales):
+                    _add_differences(sales, changes, batch.marks)
+                contributions.apply(changes)
 
     drain(bronze, sales, "hourly_sales", apply)
     return sales
@@ -57,6 +62,12 @@ def _contributions(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _sum_hours(contributions: DataFrame) -> DataFrame:
-    hours = contributions.dropna(subset="hour_start").groupBy("ym", "store_code", "hour_start")
-    return hours.agg(F.count("*").alias("line_count"), total("amount").alias("sales"))
+def _add_differences(sales: Table, changes: DataFrame, marks: Marks) -> None:
+    hour = ["ym", "store_code", "hour_start"]
+    added = changes.selectExpr(*hour, "1 AS line_count", "amount AS sales")
+    withdrawn = changes.select("replaced.*").selectExpr(*hour, "-1", "-amount")
+    differences = added.union(withdrawn).dropna(subset="hour_start")
+    if months := {row.ym for row in differences.select("ym").distinct().collect()}:
+        hours = sales.read(months).unionByName(differences).groupBy(*hour)
+        sums = hours.agg(F.sum("line_count").alias("line_count"), total("sales").alias("sales"))
+        sales.write(sales.clustered(sums.where("line_count > 0")), replace=months, marks=marks)

@@ -8,14 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import resolve_now
+from tillhouse.functions.dates import resolve_now, run_time_of
 from tillhouse.functions.fields import is_json_value
 from tillhouse.operators.changes import union_all
 from tillhouse.parallel import run_together
-from tillhouse.schemas import COLLECTIONS
+from tillhouse.schemas import COLLECTIONS, MEMBERS
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.warehouse import QUARANTINE, Warehouse
+from tillhouse.sources.warehouse import MEMBER_EXPORTS, QUARANTINE, Warehouse
 from tillhouse.streaming.runner import MicroBatch, drain
 
 
@@ -46,10 +46,14 @@ def ingest_landing(
             run_together(warehouse.spark, [partial(store, batch, lines, name) for name in targets])
 
     def store(batch: MicroBatch, lines: DataFrame, target: str) -> None:
-        table = warehouse.table(target)
-        if batch.is_pending(table):
-            own = lines.where(F.col("target") == target).selectExpr("*", "line_text AS raw_data")
-            table.append(own, marks=batch.marks)
+        own = lines.where(F.col("target") == target).selectExpr("*", "line_text AS raw_data")
+        copies = {target: own}
+        if target == f"bronze.{MEMBERS.name}":
+            # Stamped with its own night, an export is one load however its files are batched.
+            copies[MEMBER_EXPORTS] = own.withColumn("loaded_at", run_time_of("load_date"))
+        for name, rows in copies.items():
+            if batch.is_pending(warehouse.table(name)):
+                warehouse.table(name).append(rows, marks=batch.marks)
 
     exports = landing.stream_exports(max_files_per_batch)
     drain(exports, warehouse.table(QUARANTINE), "landing_ingest", apply, every)

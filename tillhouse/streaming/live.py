@@ -5,24 +5,26 @@ from __future__ import annotations
 from functools import partial
 
 from tillhouse.parallel import run_together
-from tillhouse.schemas import MEMBERS, TRANSACTIONS
+from tillhouse.schemas import TRANSACTIONS
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.table import Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import MEMBER_EXPORTS, Warehouse
 from tillhouse.streaming.distinct_versions import collect_line_versions
 from tillhouse.streaming.hourly_sales import track_hourly_sales
 from tillhouse.streaming.rank_changes import track_rank_changes
+from tillhouse.streaming.runner import appended_rows
 from tillhouse.streaming.trips import track_trips
 from tillhouse.streaming.unknown_cards import track_unknown_cards
 
 
-def update_live_tables(warehouse: Warehouse) -> list[Table]:
+def update_live_tables(warehouse: Warehouse) -> list[Table | KeyedTable]:
     """Bring every ``live`` table up to date. Each keeps its own position in the stream."""
-    lines, members = warehouse.bronze(TRANSACTIONS), warehouse.bronze(MEMBERS)
+    lines, members = warehouse.bronze(TRANSACTIONS), warehouse.table(MEMBER_EXPORTS)
     jobs = [
-        partial(collect_line_versions, warehouse, lines.read_stream()),
-        partial(track_hourly_sales, warehouse, lines.read_stream()),
-        partial(track_trips, warehouse, lines.read_stream()),
-        partial(track_unknown_cards, warehouse, lines.read_stream(), members.read_every_write()),
-        partial(track_rank_changes, warehouse, members.read_stream()),
+        partial(collect_line_versions, warehouse, appended_rows(lines)),
+        partial(track_hourly_sales, warehouse, appended_rows(lines)),
+        partial(track_trips, warehouse, appended_rows(lines)),
+        partial(track_unknown_cards, warehouse, appended_rows(lines), members.read()),
+        partial(track_rank_changes, warehouse, appended_rows(members)),
     ]
     return run_together(warehouse.spark, jobs)

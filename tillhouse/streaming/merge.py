@@ -6,29 +6,33 @@ from pyspark.sql import DataFrame
 
 from tillhouse.operators.changes import inserts_only
 from tillhouse.operators.versions import comparable_versions
-from tillhouse.plans.merge import MergeCounts
+from tillhouse.plans.migration import as_stored
 from tillhouse.plans.silver import merge_batch, merge_loads
 from tillhouse.schemas import Collection
+from tillhouse.sources.keyed_table import MergeCounts
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import MicroBatch, drain
+from tillhouse.streaming.runner import MicroBatch, appended_rows, drain
 
 
 def merge_new_loads(
-    warehouse: Warehouse, collection: Collection, bronze: DataFrame | None = None
+    warehouse: Warehouse,
+    collection: Collection,
+    bronze: DataFrame | None = None,
+    consumer: str = "bronze_loads",
 ) -> MergeCounts:
     """Merge the loads that no earlier run has consumed, in order. Without any, nothing is written.
 
-    ``bronze`` is by default the change feed of the collection's Bronze table. Another stream must
-    also deliver whole loads, and deliver them in order.
+    ``bronze`` is by default the stream of the collection's Bronze table. Another stream must also
+    deliver whole loads in order, and needs a ``consumer`` name of its own if both are used.
     """
     silver, merged = warehouse.stream.silver(collection), []
 
     def apply(batch: MicroBatch) -> None:
-        versions = comparable_versions(batch.rows, collection)
+        versions = comparable_versions(batch.rows, as_stored(collection, silver))
         merged.append(merge_loads(silver, versions, collection.key))
 
-    stream = warehouse.bronze(collection).read_stream() if bronze is None else bronze
-    drain(stream, silver, "bronze_loads", apply)
+    stream = appended_rows(warehouse.bronze(collection)) if bronze is None else bronze
+    drain(stream, silver, consumer, apply)
     return sum(merged, MergeCounts())
 
 
@@ -42,7 +46,7 @@ def merge_change_feed(warehouse: Warehouse, collection: Collection, feed: DataFr
 
     def apply(batch: MicroBatch) -> None:
         if batch.is_pending(silver):
-            versions = comparable_versions(batch.rows, collection)
+            versions = comparable_versions(batch.rows, as_stored(collection, silver))
             merge_batch(silver, versions, collection.key, batch.marks)
 
     drain(inserts_only(feed), silver, "change_feed", apply)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.filesystem import escape_glob
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.table import Marks, Table
 
 
@@ -26,13 +28,26 @@ class MicroBatch:
     def marks(self) -> Marks:
         return {self.consumer: self.number}
 
-    def is_pending(self, table: Table) -> bool:
+    def is_pending(self, table: Table | KeyedTable) -> bool:
         return table.marks.get(self.consumer) != self.number
 
 
+def appended_rows(table: Table) -> DataFrame:
+    """Spark's file stream over the folder of an append-only table. A write arrives in one batch.
+
+    If the table was ever replaced whole, the stream begins with that write.
+    """
+    table.create()
+    first = min((write for write, _ in table.folders), default=table.writes)
+    # By default Spark ignores files that are a week older than the newest one it has seen.
+    reader = table.spark.readStream.options(maxFileAge="36500d", basePath=table.path)
+    files = reader.schema(table.layout).parquet(f"{escape_glob(table.path)}/write=*")
+    return files.where(f"write >= {first}").select(*table.columns)
+
+
 def drain(
     stream: DataFrame,
-    target: Table,
+    target: Table | KeyedTable,
     consumer: str,
     apply: Callable[[MicroBatch], object],
     every: str | None = None,

@@ -6,14 +6,15 @@ still joins a trip, or bridges two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import wall_micros, ym_sql
 from tillhouse.operators.conform import conform
+from tillhouse.plans.merge import staged_with_filter
 from tillhouse.schemas import TRANSACTIONS
+from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.scratch import staged
-from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.memory import rows_new_to
 from tillhouse.streaming.runner import MicroBatch, drain
@@ -23,8 +24,11 @@ TRIP_GAP_MINUTES = 30
 _GAP = f"INTERVAL {TRIP_GAP_MINUTES} MINUTES"
 
 
-def track_trips(warehouse: Warehouse, bronze: DataFrame) -> Table:
-    """Keep ``live.card_trips``, partitioned by the month in which a trip ends, current."""
+def track_trips(warehouse: Warehouse, bronze: DataFrame) -> KeyedTable:
+    """Keep ``live.card_trips``, stored by the month in which a trip ends, current.
+
+    A batch recomputes and writes only the trips that lie within half an hour of its checkouts.
+    """
     counted = warehouse.table("state.checkouts")
     trips = warehouse.table("live.card_trips")
 
@@ -32,12 +36,15 @@ def track_trips(warehouse: Warehouse, bronze: DataFrame) -> Table:
         if not batch.is_pending(counted):
             return
         checkouts = conform(batch.rows, TRANSACTIONS, counted.columns).dropna()
-        with rows_new_to(counted, checkouts) as uncounted, staged(uncounted) as new:
+        with (
+            rows_new_to(counted, checkouts) as uncounted,
+            staged_with_filter(uncounted, "card_number") as (new, cards),
+        ):
             # What is new depends on the counted checkouts, so those are published last.
             if batch.is_pending(trips):
-                months = _months_within_reach(trips, new)
-                extended = extend_trips(trips.read(months), new)
-                trips.write(trips.clustered(extended), replace=months, marks=batch.marks)
+                own_trips = cards.possible(trips.read(_months_within_reach(trips, new)))
+                with staged(_trips_near(own_trips, new)) as near:
+                    trips.apply(_replacements(near, extend_trips(near, new)), batch.marks)
             counted.append(counted.clustered(new), marks=batch.marks)
 
     drain(bronze, trips, "card_trips", apply)
@@ -50,17 +57,21 @@ def extend_trips(trips: DataFrame, checkouts: DataFrame) -> DataFrame:
     Whatever starts within one half-hour slot belongs to one trip, so slots are aggregated first.
     The window then sees at most 48 rows per card and day, even for a house card.
     """
-    spans = trips.drop("ym").union(
+    spans = trips.drop("ym", "trip_id").union(
         checkouts.selectExpr("card_number", "transaction_date", "transaction_date", "1")
     )
-    slot = F.floor(wall_micros("trip_start") / (TRIP_GAP_MINUTES * 60_000_000))
-    slots = _merge_spans(spans.withColumn("part", slot))
+    slots = _merge_spans(spans.withColumn("part", _slot("trip_start")))
 
     in_order = Window.partitionBy("card_number").orderBy("trip_start")
     reached = F.max("trip_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = slots.withColumn("starts_trip", F.col("trip_start") > reached + F.expr(_GAP))
     merged = _merge_spans(marked.withColumn("part", F.count_if("starts_trip").over(in_order)))
-    return merged.selectExpr("*", f"{ym_sql('trip_end')} AS ym")
+    trip_id = F.concat_ws("@", "card_number", wall_micros("trip_start"))
+    return merged.withColumns({"ym": F.expr(ym_sql("trip_end")), "trip_id": trip_id})
+
+
+def _slot(moment: str) -> Column:
+    return F.floor(wall_micros(moment) / (TRIP_GAP_MINUTES * 60_000_000))
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
@@ -72,9 +83,31 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
     return merged.drop("part")
 
 
-def _months_within_reach(trips: Table, checkouts: DataFrame) -> set[str]:
-    """The partitions of the trips that had not long ended when the earliest checkout was made."""
-    if not trips.partitions:
+def _months_within_reach(trips: KeyedTable, checkouts: DataFrame) -> set[str]:
+    """The months of the trips that had not long ended when the earliest checkout was made."""
+    if trips.is_empty:
         return set()
     [(first,)] = checkouts.selectExpr(ym_sql(f"min(transaction_date) - {_GAP}")).collect()
-    return {month for month in trips.partitions if first and int(month) >= int(first)}
+    return {month for month in trips.months_changed(after=0) if first and int(month) >= int(first)}
+
+
+def _trips_near(trips: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """The trips that a checkout joins. They meet by card and day, with at most 48 rows a side."""
+    day = F.expr("CAST(transaction_date AS DATE) AS day")
+    slots = checkouts.groupBy("card_number", day, _slot("transaction_date")).agg(
+        F.expr("min(transaction_date) AS earliest"), F.expr("max(transaction_date) AS latest")
+    )
+    begin, end = f"trip_start - {_GAP}", f"trip_end + {_GAP}"
+    days = f"explode(sequence(CAST({begin} AS DATE), CAST({end} AS DATE))) AS day"
+    met = trips.selectExpr("*", days).join(slots, ["card_number", "day"])
+    return met.where(f"latest >= {begin} AND earliest <= {end}").select(*trips.columns).distinct()
+
+
+def _replacements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes that turn old trips into new ones; a trip that is gone has no checkouts."""
+    withdrawn = old.withColumns({"checkouts": F.lit(0), "old_partition": F.col("ym")})
+    trips = new.unionByName(withdrawn, allowMissingColumns=True).groupBy("trip_id")
+    return trips.agg(
+        F.max_by(F.struct(*new.columns), "checkouts").alias("trip"),
+        F.max("old_partition").alias("old_partition"),
+    ).selectExpr("trip.*", "old_partition IS NOT NULL AS is_update", "old_partition")

@@ -4,13 +4,14 @@ Plain banding needs fresh minhashes for every table. Here a document gets two sm
 half keys, and each pair of a left and a right half is the key of one table (Andoni and Indyk,
 2006). So 256 tables of six minhashes cost 96 minhashes instead of 1,536.
 
-The components are exactly those that comparing all pairs in every bucket would give, but a bucket
-is never expanded into all its pairs:
+No link that comparing all pairs in every bucket would find is lost, yet a bucket is never expanded
+into its pairs:
 
 1. Documents with equal sets are reduced to one of them.
-2. Each member of a bucket is compared with the bucket's most typical member.
-3. If a bucket still spans several components, counting shared shingles rules out the members that
-   cannot link outside their own, and the rest are compared across components.
+2. In a few of the tables, each member of a bucket is compared with the bucket's most typical one.
+   That joins up families of copies, however large, at a constant cost per member.
+3. In all tables, the components that still meet in a bucket are candidates. Their documents are
+   compared across components, as far as the shingles that they share leave a link possible.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, lists_of, map_texts, offsets_of, reduce_runs, rows_of
@@ -74,12 +75,12 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         equal_sets.agg(F.min("doc_id").alias("node"), F.first("halves").alias("halves"))
     )
 
-    members = _bucket_members(originals)
-    compared = lookup_side(members.select(F.col("node").alias("doc_id")).distinct())
-    sets = materialize(_full_sets(texts.join(compared, "doc_id", "semi"), similarity))
-    to_leaders = members.where("node != leader").select("node", F.col("leader").alias("other"))
-    components = connected_components(_confirmed(to_leaders, sets, similarity))
-    further = _pairs_across_components(members, components, sets, similarity)
+    sharing = _shared_halves(originals)
+    compared = lookup_side(sharing.select(F.col("node").alias("doc_id")))
+    sets = materialize(_full_sets(texts.join(compared, "doc_id", "semi"), similarity).distinct())
+    components = connected_components(_confirmed(_pairs_with_leaders(sharing), sets, similarity))
+    candidates = sets.join(lookup_side(_colliding_nodes(sharing, components)), "node")
+    further = _pairs_across_components(candidates, similarity)
     bridges = materialize(_confirmed(further, sets, similarity))
     if not bridges.isEmpty():
         components = connected_components(components.union(bridges))
@@ -121,7 +122,7 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's size, a digest of it, and its half keys, whose lowest bit tells left from right."""
+    """Each set's size, a digest of it, and its half keys, left and right ones in turn."""
     n_halves = 2 * similarity.halves
     orders = odd_constants("minhash", n_halves * similarity.hashes_per_half).reshape(n_halves, -1)
 
@@ -129,11 +130,10 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         shingles, offsets = _shingle_sets(batch["text"], similarity.shingle_words)
         halves = np.zeros((n_halves, len(batch)), np.uint64)
         permuted = np.empty_like(shingles)
-        for number, (half, factors) in enumerate(zip(halves, orders)):
+        for half, factors in zip(halves, orders):
             for factor in factors:
                 minhash = reduce_runs(np.minimum, np.multiply(shingles, factor, permuted), offsets)
                 half[:] = (half ^ minhash) * factor
-            half[:] = half << 1 | number % 2
         return {
             "doc_id": batch["doc_id"],
             "n_shingles": np.diff(offsets),
@@ -154,37 +154,44 @@ def _full_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_texts(texts, expand, "node long, size long, shingles array<long>")
 
 
-def _bucket_members(originals: DataFrame) -> DataFrame:
-    """(bucket, node, leader) for the buckets of several documents; one of those that are alike.
+def _shared_halves(originals: DataFrame) -> DataFrame:
+    """Per ``node``, the half keys that others have too, since only those can make keys collide.
 
-    A table key can only collide if both its halves do, so keys are formed from shared halves
-    alone. The leader is the member whose halves are shared most widely, which in a family of
-    edited copies is the one closest to their source.
+    Its ``typicality`` says how widely they are shared. In a family of edited copies it is highest
+    for the one closest to their source.
     """
-    halves = originals.select("node", F.explode("halves").alias("half"))
+    halves = originals.selectExpr("node", "posexplode(halves) AS (slot, half)")
     shared = lookup_side(halves.groupBy("half").count().where("count > 1"))
-    sharing = materialize(
+    return materialize(
         halves.join(shared, "half")
         .groupBy("node")
         .agg(
-            F.expr("collect_list(half) FILTER (WHERE half % 2 = 0) AS left_halves"),
-            F.expr("collect_list(half) FILTER (WHERE half % 2 != 0) AS right_halves"),
+            F.expr("collect_list((slot, half)) FILTER (WHERE slot % 2 = 0) AS lefts"),
+            F.expr("collect_list((slot, half)) FILTER (WHERE slot % 2 = 1) AS rights"),
             F.expr("sum(count) + pmod(xxhash64(node), 1000000) / 1000000 AS typicality"),
         )
+        .where("size(lefts) > 0 AND size(rights) > 0")
     )
-    keys = (
-        sharing.withColumn("left_half", F.explode("left_halves"))
-        .withColumn("right_half", F.explode("right_halves"))
-        .select(F.xxhash64("left_half", "right_half").alias("bucket"), "node", "typicality")
+
+
+def _table_keys(sharing: DataFrame) -> DataFrame:
+    """One row per pair of halves, as a ``bucket``. The ``is_diagonal`` tables share no half."""
+    pairs = sharing.withColumn("l", F.explode("lefts")).withColumn("r", F.explode("rights"))
+    return pairs.selectExpr(
+        *sharing.drop("lefts", "rights").columns,
+        "xxhash64(l.half, r.half) AS bucket",
+        "l.slot + 1 = r.slot AS is_diagonal",
     )
-    buckets = keys.groupBy("bucket").agg(
-        F.count("*").alias("members"),
-        F.bit_xor(F.xxhash64("node")).alias("membership"),
-        F.max_by("node", "typicality").alias("leader"),
+
+
+def _pairs_with_leaders(sharing: DataFrame) -> DataFrame:
+    """(node, other) for each member of a diagonal table's bucket and its most typical member."""
+    members = _table_keys(sharing).where("is_diagonal")
+    buckets = members.groupBy("bucket").agg(
+        F.max_by("node", "typicality").alias("other"), F.count("*").alias("size")
     )
-    alike = buckets.where("members > 1").groupBy("membership", "leader")
-    leaders = lookup_side(alike.agg(F.min("bucket").alias("bucket")).drop("membership"))
-    return materialize(keys.join(leaders, "bucket").select("bucket", "node", "leader"))
+    leaders = lookup_side(buckets.where("size > 1").drop("size"))
+    return members.join(leaders, "bucket").where("node != other").select("node", "other")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -196,48 +203,50 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     return both.where(is_link).select("node", "other")
 
 
-def _pairs_across_components(
-    members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The pairs (node, other) that share a bucket but no component, and might still link."""
-    mixed = _in_mixed_buckets(_with_component(members.drop("leader"), components))
-    unsettled = sets.join(lookup_side(mixed.select("node", "component").distinct()), "node")
-    bounded = materialize(mixed.join(lookup_side(_foreign_shingles(unsettled)), "node"))
+def _colliding_nodes(sharing: DataFrame, components: DataFrame) -> DataFrame:
+    """(node, standing) for the components that share a bucket of any table with another.
 
-    # No partner is smaller than the smallest member that could link at all.
-    able = bounded.where(100 * F.col("foreign") >= similarity.min_percent * F.col("size"))
-    parts = able.groupBy("bucket", "component").agg(
-        F.count("*").alias("members"), F.min("size").alias("smallest")
+    The standing is a number of the component's own, and is higher for much larger components.
+    """
+    nodes = materialize(_with_component(sharing, components))
+    visits = materialize(_table_keys(nodes).select("bucket", "component").distinct())
+    crowded = lookup_side(visits.groupBy("bucket").count().where("count > 1"))
+    colliding = visits.join(crowded, "bucket", "semi").select("component").distinct()
+    standing = "shiftleft(ceil(log2(count)), 57) | shiftrightunsigned(xxhash64(component), 7)"
+    sizes = nodes.groupBy("component").count().join(colliding, "component")
+    standings = lookup_side(sizes.selectExpr("component", f"{standing} AS standing"))
+    return nodes.join(standings, "component").select("node", "standing")
+
+
+def _pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (node, other) of different components that might link.
+
+    A document looks only for partners of a higher standing, so a large family does not search at
+    all. It orders the shingles that such partners have from rare to common. If one of these is the
+    first that it shares with a partner, they share at most those from there on, which soon rules
+    out even the smallest partner (Xiao et al., 2008). So common shingles are hardly ever joined on.
+    """
+    shingles = sets.select("node", "size", "standing", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("size").alias("smallest"),
+        F.min("standing").alias("lowest"),
+        F.max("standing").alias("highest"),
     )
-    buckets = parts.groupBy("bucket").agg(
-        F.min("smallest").alias("smallest"), F.max_by("component", "members").alias("main")
+    spread = lookup_side(holders.where("lowest < highest").drop("lowest"))
+    at_best = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    easiest_partner = F.greatest("smallest", "at_best")
+    probes = lookup_side(
+        shingles.join(spread, "shingle")
+        .where("standing < highest")
+        .withColumn("at_best", at_best)
+        .where(similarity.is_met(F.col("at_best"), F.col("size"), easiest_partner))
+        .select("shingle", "at_best", "node", "size", "standing")
+        .withColumnsRenamed({"node": "other", "size": "other_size", "standing": "below"})
     )
-    left = materialize(
-        able.join(lookup_side(buckets), "bucket").where(
-            similarity.is_met(F.col("foreign"), F.col("size"), F.col("smallest"))
-        )
-    )
-
-    # Every pair has a member outside the bucket's main component, so that is never self-joined.
-    pairs = left.where("component != main").alias("a").join(left.alias("b"), "bucket")
-    is_across = F.expr("b.component = b.main OR b.component < a.component")
-    at_best = F.least("a.foreign", "b.foreign")
-    possible = pairs.where(is_across & similarity.is_met(at_best, F.col("a.size"), F.col("b.size")))
-    return possible.select(F.col("b.node"), F.col("a.node").alias("other"))
-
-
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    spans = members.groupBy("bucket").agg(F.expr("min(component) != max(component) AS is_mixed"))
-    return materialize(members.join(lookup_side(spans.where("is_mixed")), "bucket", "semi"))
-
-
-def _foreign_shingles(sets: DataFrame) -> DataFrame:
-    """(node, size, foreign): how many of a set's shingles occur in any other component."""
-    shingles = sets.select("node", "size", "component", F.explode("shingles").alias("shingle"))
-    spans = shingles.groupBy("shingle").agg(F.expr("min(component) != max(component) AS spreads"))
-    spread = lookup_side(spans.where("spreads").select("shingle"))
-    foreign = shingles.join(spread, "shingle", "semi")
-    return foreign.groupBy("node", "size").agg(F.count("*").alias("foreign"))
+    is_possible = similarity.is_met(F.least("at_best", "size"), F.col("size"), F.col("other_size"))
+    met = shingles.join(probes, "shingle").where(F.expr("standing > below") & is_possible)
+    return met.select("node", "other")
 
 
 def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:

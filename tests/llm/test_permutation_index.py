@@ -23,7 +23,8 @@ def recall(found: list[tuple], vectors: np.ndarray, k: int) -> float:
         scores = (vectors * vectors[query]).sum(axis=1)
         true = [n for n in np.argsort(-scores, kind="stable") if n != query][:k]
         ranks, ids, own = zip(*sorted(row[1:] for row in found if row[0] == query))
-        assert ranks == tuple(range(1, k + 1)) and own == pytest.approx(scores[list(ids)], rel=1e-12)
+        assert ranks == tuple(range(1, k + 1))
+        assert own == pytest.approx(scores[list(ids)], rel=1e-12)
         assert list(ids) == sorted(ids, key=lambda n: (-scores[n], n)) and query not in ids
         hits.append(len(set(ids) & set(true)) / k)
     return np.mean(hits)

@@ -88,13 +88,16 @@ def map_batches(
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    slice_bytes: int = _SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``compute`` to slices of rows with a ``text`` column. No text is ever cut."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for part in _text_slices(batch["text"]):
+            for part in _text_slices(batch["text"], slice_bytes):
                 yield compute(batch[part])
 
     return map_batches(rows.withColumn("text", whole_text()), run, schema)
@@ -112,5 +115,5 @@ def text_function(
     return F.arrow_udf(run, result_type).asNondeterministic()(whole_text(text))
 
 
-def _text_slices(texts: pa.Array) -> Iterator[slice]:
-    return bounded_slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES)
+def _text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    return bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes)

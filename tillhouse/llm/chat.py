@@ -115,9 +115,9 @@ def learned_texts(text: Column, loss: Column, template: ChatTemplate = ChatTempl
 def digest_conversations(sections: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted sections back, to audit them against their source.
 
-    Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, newline, text and newline of each turn;
-    the ``loss_chars`` and ``loss_sha256`` of all learned text; and ``formatted_chars``. SHA-256
-    cannot be computed in parts, so unlike formatting, this holds a conversation in one row.
+    Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, newline, text and newline of each
+    turn; the ``loss_chars`` and ``loss_sha256`` of all learned text; and ``formatted_chars``.
+    SHA-256 cannot be computed in parts, so unlike formatting, this holds a conversation in one row.
     """
     part = F.struct(F.isnull("section").alias("is_last"), "section", "text", "loss")
     whole = sections.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
@@ -129,11 +129,11 @@ def digest_conversations(sections: DataFrame, template: ChatTemplate = ChatTempl
         F.array_join(F.flatten(learned), "").alias("learned"),
         F.expr("aggregate(parts, 0L, (sum, part) -> sum + length(part.text)) AS formatted_chars"),
     )
-    transcript = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
     return read.selectExpr(
         "conv_id",
         "bigint(size(turns)) AS n_turns",
-        f"sha2({transcript}, 256) AS turns_sha256",
+        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
         "bigint(length(learned)) AS loss_chars",
         "sha2(learned, 256) AS loss_sha256",
         "formatted_chars",
@@ -150,7 +150,8 @@ def _merge_adjacent(turns: Column) -> Column:
         continued = F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer)
         return F.when(last["role"] == turn["role"], continued).otherwise(F.array_append(runs, new))
 
-    return F.aggregate(turns, F.array().cast("array<struct<role string, texts array<string>>>"), add)
+    no_runs = F.array().cast("array<struct<role string, texts array<string>>>")
+    return F.aggregate(turns, no_runs, add)
 
 
 def _fragments(run: Column, template: ChatTemplate) -> Column:
@@ -167,7 +168,8 @@ def _fragments(run: Column, template: ChatTemplate) -> Column:
 
     def marked(text: Column, number: Column) -> Column:
         marker = fragment(F.when(number == 0, opener).otherwise(template.joiner))
-        return F.array(marker, fragment(template.escape(text), run["role"] == template.learned_role))
+        is_learned = run["role"] == template.learned_role
+        return F.array(marker, fragment(template.escape(text), is_learned))
 
     return F.array_append(F.flatten(F.transform(run["texts"], marked)), fragment(closer))
 

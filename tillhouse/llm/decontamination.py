@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,9 @@ from tillhouse.llm.terms import split_plain_words, window_hashes
 _FILTER_SHIFTS = (40, 46, 52, 58)
 _MAX_FILTER_CELLS = 1 << 23
 
+# Where every seed is chosen, their rows are some fifty times the size of the text.
+_SLICE_BYTES = 1 << 20
+
 
 @dataclass(frozen=True)
 class OverlapRule:
@@ -157,19 +161,19 @@ def _seeds(
         starts, seeds = np.concatenate(found, axis=1)
 
         owner = owners[starts]
-        begin, end = words.offsets[owner], words.offsets[owner + 1]
-        near = starts[:, None] + np.array(rule.reach)
-        is_inside = (near >= begin[:, None]) & (near < end[:, None])
-        around = (hashes.take(near, mode="clip").astype(np.int32) | 1) * is_inside
+        word = starts - words.offsets[owner]
+        spaced, text_starts = words.spaced(hashes.astype(np.int32) | 1, rule.window)
+        windows = sliding_window_view(spaced, len(rule.reach))
         return {
             "seed": seeds,
             "id": batch["id"].take(owner),
-            "word": starts - begin,
-            "n_words": end - begin,
-            "around": rows_of(around),
+            "word": word,
+            "n_words": words.lengths[owner],
+            "around": rows_of(windows[text_starts[owner] + word + rule.reach.start]),
         }
 
-    return map_texts(texts, extract, "seed long, id long, word int, n_words int, around array<int>")
+    schema = "seed long, id long, word int, n_words int, around array<int>"
+    return map_texts(texts, extract, schema, _SLICE_BYTES)
 
 
 def _every_seed(seeds: np.ndarray) -> np.ndarray:

@@ -95,8 +95,9 @@ def train_and_score(
     """Train by Baum-Welch on all rows of (doc_id, text) that are not ``held_out``; score all rows.
 
     A text's tokens are its words and one end token. Per row, the scores are: ``doc_id``,
-    ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, ``base_score`` (the
-    log10 probability under an add-one unigram model) and ``score`` (the exact one under this model).
+    ``held_out``, ``n_tokens``, ``n_known`` (seen in training), ``train_tokens``, ``base_score``
+    (the log10 probability under an add-one unigram model) and ``score`` (the exact one under this
+    model).
 
     A null or empty text is just the end token, and a long one is scored whole without underflow.
     Every row is trained on and scored by itself, even if it repeats or its id is null; a null

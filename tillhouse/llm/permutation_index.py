@@ -3,8 +3,8 @@
 Vectors that point the same way see a fixed set of pivots in nearly the same order. So a vector is
 represented by its nearest pivots in order, and posted in each of their inverted files with the
 pivot's position (Amato and Savino, "Approximate Similarity Search in Metric Spaces Using Inverted
-Files", 2008). A query reads only the files of its own nearest pivots, ranks the vectors by Spearman's
-footrule, and reranks the closest by their true inner product.
+Files", 2008). A query reads only the files of its own nearest pivots, ranks the vectors by
+Spearman's footrule, and reranks the closest by their true inner product.
 
 The index is dealt into shards by id, not by pivot, so no popular region can overload a task. One
 task searches one shard for one block of queries.
@@ -159,7 +159,8 @@ def _by_brute_force(shard: _Rows, queries: _Rows, _: int) -> Iterator[tuple[np.n
 def _search(index: PermutationIndex, queries: DataFrame, k: int, strategy: _Strategy) -> DataFrame:
     if k < 1:
         raise ValueError("k must be positive")
-    asked = materialize(_with_permutations(_usable(queries), index.pivots, index.permutation_length))
+    usable = _usable(queries)
+    asked = materialize(_with_permutations(usable, index.pivots, index.permutation_length))
     n_queries, cores = asked.count(), queries.sparkSession.sparkContext.defaultParallelism
     to_fill_cores = min(cores // index.n_shards, n_queries // 64)
     n_blocks = max(math.ceil(n_queries / _BLOCK_QUERIES), to_fill_cores, 1)

@@ -43,6 +43,11 @@ class Terms:
         """Per text, the sum over its occurrences of a weight given for each distinct term."""
         return reduce_runs(np.add, weights[self.codes], self.offsets)
 
+    def spaced(self, values: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+        """A value per occurrence with ``gap`` zeros around each text, and each text's start."""
+        starts = self.offsets[:-1] + gap * np.arange(1, len(self.offsets))
+        return np.insert(values, np.repeat(self.offsets, gap), 0), starts
+
     def only(self, wanted: np.ndarray) -> Terms:
         """The occurrences of the distinct terms that the mask marks."""
         kept = np.flatnonzero(wanted[self.codes])

@@ -86,9 +86,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One row per logical record of the ``.warc`` and ``.warc.gz`` files at or below ``path``.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``captured_at``,
-    ``refers_to_record``, ``http_status``, ``payload``, ``payload_digest`` and ``fault``. The payload
-    of an HTTP response is its body without chunked framing, and that of other records their block.
-    A revisit has no payload, and the digest that it states. Absent fields are null.
+    ``refers_to_record``, ``http_status``, ``payload``, ``payload_digest`` and ``fault``. The
+    payload of an HTTP response is its body without chunked framing, and that of other records their
+    block. A revisit has no payload, and the digest that it states. Absent fields are null.
 
     Segments are grouped by their origin and ordered by number; one that comes twice counts once.
     Damage never fails the job. A record with missing or conflicting segments, a wrong total length

@@ -36,6 +36,7 @@ def loaded(loads: dict[int, list[str]]) -> list[tuple]:
     return [(text, feb(day), night(day)) for day, texts in loads.items() for text in texts]
 
 
+_NEW_YEAR = {"$date": "2025-12-31T15:00:00Z"}
 _AOI = dict(card_number="C1", gender="F", birth_year=1907)
 _REN = dict(card_number="C2", birth_year=1906)
 _FIRST_LINE = dict(points_earned=7, discount_amount=5, amount_include_tax=770, product_name="b")
@@ -56,7 +57,7 @@ TRADE = dict(
         15: [
             member("1", updated="01-01", zip_code="A", **_AOI),
             member("2", "Ren", "GOLD", "02-08", **_REN),
-            member("3", email=" MEMBER1@mail.example", updated_at={"$date": "2025-12-31T15:00:00Z"}),
+            member("3", email=" MEMBER1@mail.example", updated_at=_NEW_YEAR),
         ],
         16: [
             member("1", rank="GOLD", updated="02-06", **_AOI),
@@ -213,7 +214,10 @@ RESENT = dict(
     raw_members={15: [member("1"), member("2", "Ren")], 16: [member("1"), member("2", "Renn")]},
     raw_daily_summaries={
         15: [summary(1, "01-10"), summary(2, "01-10")],
-        16: [summary(1, "01-10", None, updated="02-15"), summary(2, "01-10", False, updated="02-13")],
+        16: [
+            summary(1, "01-10", purchased=None, updated="02-15"),
+            summary(2, "01-10", purchased=False, updated="02-13"),
+        ],
     },
 )
 

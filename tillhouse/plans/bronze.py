@@ -190,10 +190,11 @@ def _attempt(
 
 def _completed(warehouse: Warehouse, result: LoadResult, table: Table | None) -> LoadResult:
     """Add the table's size, and keep a new member export for good."""
-    if result.rows_loaded and table is warehouse.bronze(MEMBERS):
+    if result.succeeded and table is warehouse.bronze(MEMBERS):
         exports = warehouse.table(MEMBER_EXPORTS)
         day, now = result.request.day.isoformat(), result.request.now.isoformat()
-        if now not in (kept := exports.marks.get(day, [])):
+        kept = exports.marks.get(day, [])
+        if not kept or (result.rows_loaded and now not in kept):
             exports.append(table.read({day}), marks={day: [*kept, now]})
     return replace(result, table_rows=table and bronze_rows(table))
 

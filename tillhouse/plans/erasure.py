@@ -52,8 +52,8 @@ def erase_members(warehouse: Warehouse, member_ids: Sequence[str] | None = None)
     card go, in every table that has such a column. The marts are then rebuilt.
 
     Replaced files that this process wrote are removed. Those of earlier runs are not the library's
-    to delete: the erasure is complete once ``files_to_expire`` have been removed. The landing folder
-    and the quarantine of malformed lines are not searched.
+    to delete: the erasure is complete once ``files_to_expire`` have been removed. The landing
+    folder and the quarantine of malformed lines are not searched.
     """
     pending = warehouse.table(ERASURE_LIST)
     with staged(typed_members(warehouse, ["member_id", "card_number", "is_active"])) as members:

@@ -43,7 +43,7 @@ def rebuild_in_zone(
 
 
 def period_shifts(silver: DataFrame, collection: Collection) -> DataFrame:
-    """Per Tokyo month and new month of a rebuilt table: its rows, and how many changed their day."""
+    """Per Tokyo month and new month of a rebuilt table: its rows, and how many changed day."""
     return silver.groupBy("tokyo_ym", "ym").agg(
         F.count("*").alias("row_count"),
         F.expr("count_if(ymd != tokyo_ymd) AS day_changed"),

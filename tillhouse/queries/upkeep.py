@@ -150,7 +150,7 @@ def _filled_warehouse(archive: Archive) -> Warehouse:
 
 
 def _identity_counts(warehouse: Warehouse) -> DataFrame:
-    """Per table: its ``rows``, those ``identified`` by a member or card, and the distinct ``ids``."""
+    """Per table: its ``rows``, those ``identified`` by a member or card, and distinct ``ids``."""
     identities = {
         ("HISTORY", "member_history"): warehouse.read(MEMBER_HISTORY).select("member_id"),
         ("GOLD", MEMBER_PURCHASES.name): warehouse.batch.gold(MEMBER_PURCHASES).read(),

@@ -123,8 +123,8 @@ class KeyedTable:
     def apply(self, changes: DataFrame, marks: Marks | None = None) -> MergeCounts:
         """Publish rows together with ``marks``, unless there are none.
 
-        A row replaces the stored one of its key if ``is_update`` is true, and then ``old_partition``
-        is that one's month. Nothing that is stored is read or rewritten.
+        A row replaces the stored one of its key if ``is_update`` is true, and then
+        ``old_partition`` is that one's month. Nothing that is stored is read or rewritten.
         """
         seen = Observation()
         self.stored.append(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import lists_of, offsets_of, text_function, whole_text
 from tillhouse.llm.joins import lookup_side
+from tillhouse.llm.sampling import is_shortlisted
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.02
@@ -39,11 +40,15 @@ def train_dictionaries(
     labelled = docs.where("lang IS NOT NULL").select(
         F.xxhash64("lang", "doc_id").alias("draw"), "lang", "text"
     )
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select("draw", rank.alias("rank")).where(F.col("rank") <= max_examples)
-    chosen = lookup_side(drawn)
-    if chosen.where("rank = 1").count() * dictionary_bytes > _MAX_MODEL_BYTES:
+    languages = lookup_side(labelled.groupBy("lang").count())
+    if languages.count() * dictionary_bytes > _MAX_MODEL_BYTES:
         raise ValueError("too many languages for dictionaries of this size")
+    shortlist = labelled.join(languages, "lang").where(
+        is_shortlisted(F.col("draw"), max_examples, F.col("count"))
+    )
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    ranked = shortlist.select("draw", rank.alias("rank"))
+    chosen = lookup_side(ranked.where(F.col("rank") <= max_examples))
 
     # Scripts without spaces have long runs of letters, which are taken in pieces.
     pieces = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"\p{L}[\p{L}\p{M}]{0,23}"), 0)

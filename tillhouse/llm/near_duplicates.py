@@ -109,10 +109,10 @@ def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each text's distinct shingles end to end, and each text's offsets."""
     words = split_words(texts)
     # Zeros after each text keep the one shingle of a short text from reaching into the next.
-    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], width - 1), 0)
-    windows = window_hashes(padded, range(width))
+    spaced, starts = words.spaced(words.hashes(), width - 1)
+    windows = window_hashes(spaced, range(width))
     counts = np.maximum(words.lengths - width + 1, words.lengths > 0)
-    starts, offsets = offsets_of(words.lengths + width - 1), offsets_of(counts)
+    offsets = offsets_of(counts)
     shingles = np.concatenate([np.sort(windows[i : i + n]) for i, n in zip(starts, counts)])
 
     is_first = np.ones(len(shingles) + 1, bool)

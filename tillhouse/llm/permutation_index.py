@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_batches, offsets_of, rows_of
+from tillhouse.llm.sampling import bounded_sample
 from tillhouse.sources.scratch import materialize
 
 # Bounds on what one task holds: numbers in a shard, and queries and pivot scores at a time.
@@ -59,12 +60,13 @@ def build_index(
     ignored, and an empty table gives an empty index.
     """
     usable = _usable(vectors)
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(n_pivots).toArrow()
+    n_rows, components = usable.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+    sample = bounded_sample(usable, "vec_id", n_pivots, n_rows).toArrow()
     pivots = np.unique(_directions(_matrix(sample["embedding"]))[0], axis=0)
     length = min(permutation_length, len(pivots))
     entries = materialize(_with_permutations(usable, pivots, length))
-    components = entries.agg(F.sum(F.size("embedding") + length)).first()[0] or 1
-    return PermutationIndex(pivots, length, entries, math.ceil(components / shard_components))
+    n_shards = math.ceil((components + n_rows * length) / shard_components) if n_rows else 1
+    return PermutationIndex(pivots, length, entries, n_shards)
 
 
 def nearest_neighbours(index: PermutationIndex, queries: DataFrame, k: int) -> DataFrame:

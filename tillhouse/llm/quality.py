@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from tillhouse.llm.batches import Columns, bytes_of, map_texts, reduce_runs, rows_of, text_function
+from tillhouse.llm.sampling import bounded_sample
 from tillhouse.llm.terms import Terms, split_lines, split_words, window_hashes
 
 THRESHOLD = 0.7
@@ -43,7 +44,7 @@ def train_quality_model(
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
     by_id = usable.groupBy("doc_id").agg(F.min("quality").alias("label"))
-    chosen = by_id.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = bounded_sample(by_id, "doc_id", max_examples, usable.count())
 
     def describe(batch: pa.RecordBatch) -> Columns:
         features = rows_of(_feature_matrix(batch["text"]))

@@ -2,7 +2,8 @@
 
 Term frequencies are so skewed that a plain join would send a large share of the corpus to a few
 tasks. So the most frequent terms, a set of bounded size, are looked up inside the tasks. Only the
-rare ones are shuffled, once per document that has them, and no rare term can be a hot key.
+others are shuffled, once per document that has them. One that is too long for the set may still be
+a hot key, which adaptive execution then splits.
 """
 
 from __future__ import annotations

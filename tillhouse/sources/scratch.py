@@ -63,6 +63,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def write_privately(rows: DataFrame, path: str, partition_by: str | list[str] | None) -> None:
+    """Write Parquet to a folder that no one else watches, and so needs no marker of success."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=partition_by)
+
+
 @cache
 def parse_schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
@@ -75,5 +81,5 @@ def _folder_on_this_machine() -> str:
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    write_privately(rows, path, list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse.sources.filesystem import FileSystem, escape_glob
-from tillhouse.sources.scratch import literal_rows, parse_schema
+from tillhouse.sources.scratch import literal_rows, parse_schema, write_privately
 
 Partition = str | None
 Marks = Mapping[str, Any]
@@ -140,7 +140,7 @@ class Table:
         number = before["writes"] + 1
         fitted = self._fitted(rows, schema or self.schema)
         with self._files.working_folder(self.path, "_staging-") as staging:
-            fitted.write.parquet(staging, partitionBy=self.partition_by)
+            write_privately(fitted, staging, self.partition_by)
             if not audit():
                 return False
             kept = [folder for folder in before["folders"] if folder[1] not in replace]

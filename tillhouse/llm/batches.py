@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +15,10 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
 # Working arrays are some twenty times the size of the text that they describe.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4_000_000
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -83,7 +86,9 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch({name: columns[name] for name in target.names}).cast(target)
+        pa.default_memory_pool().release_unused()
 
+    _keep_batches_small(rows.sparkSession)
     return rows.mapInArrow(run, struct)
 
 
@@ -111,9 +116,16 @@ def text_function(
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[part]) for part in _text_slices(texts)])
 
+    _keep_batches_small(SparkSession.active())
     # Declared nondeterministic so that a filter on the result does not compute it a second time.
     return F.arrow_udf(run, result_type).asNondeterministic()(whole_text(text))
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Unless the session has chosen a size. Each task holds copies of a batch outside the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def _text_slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes)

@@ -52,7 +52,7 @@ def test_recall_with_many_lengths_a_hot_vector_and_a_tight_cluster(spark):
     vectors[::3] = vectors[0]
     vectors[1::6] = 2 * vectors[1] + rng.normal(0, 0.001, size=(1000, 24))
     rows = table(spark, enumerate(vectors.tolist()), SCHEMA)
-    index, queries = build_index(rows, shard_components=200_000), rows.where("vec_id % 20 = 0")
+    index, queries = build_index(rows, shard_components=250_000), rows.where("vec_id % 20 = 0")
 
     measured = recall(tuples(nearest_neighbours(index, queries, 10)), vectors, 10)
     assert index.n_shards == 3 and measured >= 0.95

@@ -49,7 +49,7 @@ class PermutationIndex:
 def build_index(
     vectors: DataFrame,
     n_pivots: int = 2048,
-    permutation_length: int = 64,
+    permutation_length: int = 96,
     shard_components: int = SHARD_COMPONENTS,
 ) -> PermutationIndex:
     """Index every row of (vec_id, embedding).
@@ -140,7 +140,7 @@ _Strategy = Callable[[_Rows, _Rows, int], Iterator[tuple[np.ndarray, np.ndarray]
 
 
 def _by_footrule(shard: _Rows, queries: _Rows, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rerank in footrule order, until the farther half supplies at most one in 20 of the best."""
+    """Rerank in footrule order, twice as far each time, until the farther half adds nothing."""
     n_pivots = max(shard.permutations.max(), queries.permutations.max()) + 1
     files = InvertedFiles(shard.permutations, n_pivots)
     for vector, permutation in zip(queries.vectors, queries.permutations):
@@ -148,7 +148,7 @@ def _by_footrule(shard: _Rows, queries: _Rows, k: int) -> Iterator[tuple[np.ndar
         scores = shard.scores(order[: max(8 * k, 128)], vector)
         while (nearer := len(scores)) < len(order):
             scores = np.concatenate([scores, shard.scores(order[nearer : 2 * nearer], vector)])
-            if 20 * np.count_nonzero(scores[nearer:] >= np.partition(scores, -k)[-k]) <= k:
+            if scores[nearer:].max() < np.partition(scores, -k)[-k]:
                 break
         yield order[: len(scores)], scores
 

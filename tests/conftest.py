@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from tests.awkward_archive import write_awkward_archive
 from tests.support import write_archive
+from tillhouse.parallel import side_by_side
 from tillhouse.session import build_session
 from tillhouse.sources.table import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -45,6 +47,20 @@ def empty_archive(tmp_path_factory) -> str:
     return write_archive(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def run_ahead(request, spark):
+    """Start a function for each selected case of the module, and give its future by test name.
+
+    A query on a few rows keeps one core busy, so several run at once, each in its own session.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    with side_by_side(spark, at_once=4) as start:
+        yield lambda compute: {
+            case.name: start(partial(compute, spark.newSession(), **case.callspec.params))
+            for case in cases
+        }
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -267,17 +267,25 @@ RESENT_RESULTS = {
     ],
 }
 
-CASES = {
-    query: (tables, expected)
-    for tables, results in ((TRADE, TRADE_RESULTS), (RESENT, RESENT_RESULTS))
-    for query, expected in results.items()
-}
+EXPECTED = TRADE_RESULTS | RESENT_RESULTS
+
+
+@pytest.fixture(scope="module")
+def results(run_ahead, tmp_path_factory) -> dict:
+    trade, resent = (
+        write_archive(tmp_path_factory.mktemp("by-hand"), **{n: loaded(tables[n]) for n in tables})
+        for tables in (TRADE, RESENT)
+    )
+
+    def run(spark, query: str) -> list[tuple]:
+        name, _, condition = query.partition(" WHERE ")
+        archive = trade if query in TRADE_RESULTS else resent
+        return tuples(QUERIES[name](spark, archive).where(condition or "true"))
+
+    return run_ahead(run)
 
 
-@pytest.mark.parametrize("query", CASES, ids=lambda query: query.split()[0])
-def test_the_leading_columns_are_as_worked_out(spark, tmp_path, query):
-    tables, expected = CASES[query]
-    archive = write_archive(tmp_path, **{name: loaded(loads) for name, loads in tables.items()})
-    name, _, condition = query.partition(" WHERE ")
-    rows = tuples(QUERIES[name](spark, archive).where(condition or "true"))
+@pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.split()[0])
+def test_the_leading_columns_are_as_worked_out(request, results, query):
+    expected, rows = EXPECTED[query], results[request.node.name].result()
     assert_same_rows([row[: len(expected[0])] for row in rows], expected)

@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.sql_helpers import register_sql_functions
 from tillhouse.plans.silver import MEMBERS_VIEW, expose_members
@@ -34,18 +35,21 @@ def build_sql_models(warehouse: Warehouse, models: Mapping[str, str]) -> list[st
         warehouse.spark.catalog.dropTempView(name)
 
     built: list[str] = []
-    while waiting := [name for name in models if name not in built]:
-        failures = []
-        for name in waiting:
-            try:
-                rows = warehouse.spark.sql(models[name])
-            except AnalysisException as failure:
-                if failure.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
-                    raise
-                failures.append(failure)
-            else:
-                warehouse.store(f"{MODELS_LAYER}.{name}", rows).expose(name)
-                built.append(name)
-        if len(failures) == len(waiting):
-            raise failures[0]
+    while waiting := {name: sql for name, sql in models.items() if name not in built}:
+        name, rows = _first_resolvable(warehouse.spark, waiting)
+        warehouse.store(f"{MODELS_LAYER}.{name}", rows).expose(name)
+        built.append(name)
     return built
+
+
+def _first_resolvable(spark: SparkSession, waiting: Mapping[str, str]) -> tuple[str, DataFrame]:
+    """Spark logs each failed attempt, so models that mention no waiting one are tried first."""
+    failures = []
+    for name in sorted(waiting, key=lambda name: sum(other in waiting[name] for other in waiting)):
+        try:
+            return name, spark.sql(waiting[name])
+        except AnalysisException as failure:
+            if failure.getCondition() != "TABLE_OR_VIEW_NOT_FOUND":
+                raise
+            failures.append(failure)
+    raise failures[0]

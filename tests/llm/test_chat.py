@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import table
 from tests.support import bag, tuples
-from tillhouse.llm.chat import ChatTemplate, digest_conversations, format_conversations
+from tillhouse.llm.chat import ChatTemplate, digest_conversations, format_conversations, parse_turns
+from tillhouse.sources.scratch import materialize
 
 TURNS = "conv_id long, turn long, role string, text string"
 OTHER_TEMPLATE = ChatTemplate({}, ("<|start|>", "<|sep|>", "<|end|>"), "<|more|>")
@@ -27,7 +28,7 @@ def digests(rows: list[tuple]) -> list[tuple]:
 def test_adjacent_turns_merge_and_only_assistant_texts_are_learned(spark):
     turns = [("user", "😀"), ("assistant", "a</s>"), ("assistant", "b\\"), ("tool", "c")]
     rows = [(1, n, *turn) for n, turn in enumerate(turns)][::-1]
-    [(_, _, text, loss)] = tuples(format_conversations(table(spark, rows, TURNS)))
+    [(*_, text, loss)] = tuples(format_conversations(table(spark, rows, TURNS)))
 
     assert text == r"[INST]😀[/INST]<s>a<\/s>[MORE]b\\</s>[ROLE]tool[SAYS]c[/ROLE]"
     assert [text[span["start"] :][: span["length"]] for span in loss] == [r"a<\/s>", r"b\\"]
@@ -62,5 +63,31 @@ def test_an_endless_conversation_is_spread_out_without_python(spark, many_partit
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas"))
 
 
+@pytest.mark.parametrize("number", ["id % 2", "bigint(NULL)"], ids=["repeated", "absent"])
+def test_sections_stay_bounded_when_turn_numbers_do_not_tell_rows_apart(
+    spark, many_partitions, number
+):
+    columns = ("bigint(NULL) AS conv_id", f"{number} AS turn", "'user' AS role", "'hi' AS text")
+    formatted = format_conversations(spark.range(1050).selectExpr(*columns), section_turns=100)
+    sizes = formatted.select("section", F.size(parse_turns(F.col("text"))))
+    assert bag(sizes) == bag([*((section, 100) for section in range(10)), (10, 50)])
+
+
+def test_a_short_conversation_is_one_example_however_its_turns_are_numbered(spark):
+    rows = [(1, n, "user", text) for n, text in zip([-5000, 7, 1 << 40, None], "abcd")]
+    formatted = format_conversations(table(spark, rows, TURNS), section_turns=4)
+    assert tuples(formatted.drop("loss")) == [(1, 0, False, "[INST]a[MORE]b[MORE]c[MORE]d[/INST]")]
+
+
+def test_whole_conversations_are_digested_where_they_were_formatted(spark, many_partitions):
+    turns = spark.range(600).selectExpr("id div 3 conv_id", "id turn", "'user' role", "'hi' text")
+    stored = materialize(format_conversations(turns).repartitionByRange(4, "conv_id"))
+    places = [
+        bag(rows.select("conv_id", F.spark_partition_id()))
+        for rows in (stored, digest_conversations(stored))
+    ]
+    assert places[0] == places[1]
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert digest_conversations(format_conversations(table(spark, [], TURNS))).isEmpty()

@@ -11,6 +11,10 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.joins import lookup_side
+from tillhouse.operators.ordered import with_running_totals
+from tillhouse.sources.scratch import materialize
+
 _ESCAPE = "\\"
 
 
@@ -62,26 +66,29 @@ class ChatTemplate:
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), section_turns: int = 512
 ) -> DataFrame:
-    """Format rows of (conv_id, turn, role, text) as ``conv_id``, ``section``, ``text``, ``loss``.
+    """Format rows of (conv_id, turn, role, text) as training examples.
 
-    ``loss`` lists the ``start`` (in code points, from 0) and ``length`` of each learned text. A
-    section holds ``section_turns`` consecutive turn numbers and is a training example by itself, so
-    an ordinary conversation is one row, while an endless one is spread over many tasks.
+    The columns are ``conv_id``, ``section``, ``is_split``, ``text`` and ``loss``, which lists the
+    ``start`` (in code points, from 0) and ``length`` of each learned text. A conversation of up to
+    ``section_turns`` rows is one example, section 0, however its turns are numbered. A longer one
+    ``is_split`` into sections of that many rows, which are spread over many tasks.
 
     A null role or text is empty, and a long text is kept whole. Rows with the same turn number are
-    all kept, in order of role and text; those without a number form a last, null section. Null ids
-    count as one conversation. Other columns are ignored, and an empty table gives no rows.
+    all kept, in order of role and text; those without a number come last. Null ids count as one
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
+    if section_turns < 1:
+        raise ValueError("section_turns must be positive")
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    section = F.expr(f"turn div {section_turns}").alias("section")
-    ordered = F.sort_array(F.collect_list(F.struct("turn", role, text)))
-    sections = turns.groupBy("conv_id", section).agg(ordered.alias("turns"))
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", role, text)
+    rows = _with_sections(turns.select("conv_id", turn.alias("turn")), section_turns)
+    keys = ["conv_id", "section", "is_split"]
+    sections = rows.groupBy(*keys).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     runs = _merge_adjacent(F.col("turns"))
     fragments = F.flatten(F.transform(runs, lambda run: _fragments(run, template)))
-    return sections.select("conv_id", "section", fragments.alias("fragments")).select(
-        "conv_id",
-        "section",
+    return sections.select(*keys, fragments.alias("fragments")).select(
+        *keys,
         F.array_join("fragments.text", "").alias("text"),
         _learned_spans(F.col("fragments")).alias("loss"),
     )
@@ -117,29 +124,56 @@ def digest_conversations(sections: DataFrame, template: ChatTemplate = ChatTempl
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over role, newline, text and newline of each
     turn; the ``loss_chars`` and ``loss_sha256`` of all learned text; and ``formatted_chars``.
-    SHA-256 cannot be computed in parts, so unlike formatting, this holds a conversation in one row.
+
+    Each section is parsed where it lies, and only those of split conversations are shuffled. As
+    SHA-256 cannot be computed in parts, their texts are joined into one row to be hashed.
     """
-    part = F.struct(F.isnull("section").alias("is_last"), "section", "text", "loss")
-    whole = sections.groupBy("conv_id").agg(F.sort_array(F.collect_list(part)).alias("parts"))
-    turns = F.transform("parts", lambda part: parse_turns(part["text"], template))
-    learned = F.transform("parts", lambda part: learned_texts(part["text"], part["loss"], template))
-    read = whole.select(
+    parsed = sections.withColumn("turns", parse_turns(F.col("text"), template))
+    lines = F.expr(r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))")
+    read = parsed.select(
         "conv_id",
-        F.flatten(turns).alias("turns"),
-        F.array_join(F.flatten(learned), "").alias("learned"),
-        F.expr("aggregate(parts, 0L, (sum, part) -> sum + length(part.text)) AS formatted_chars"),
+        "section",
+        "is_split",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("text").cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("spoken"),
+        F.array_join(learned_texts(F.col("text"), F.col("loss"), template), "").alias("learned"),
+    )
+
+    def joined(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("section", name)))[name], "")
+
+    split = read.where("is_split").groupBy("conv_id")
+    rejoined = split.agg(
+        *[F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")],
+        *[joined(name).alias(name) for name in ("spoken", "learned")],
     )
-    lines = r"transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n'))"
-    return read.selectExpr(
+    whole = read.where("NOT is_split").select(*rejoined.columns).unionByName(rejoined)
+    return whole.selectExpr(
         "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2(array_join({lines}, ''), 256) AS turns_sha256",
+        "n_turns",
+        "sha2(spoken, 256) AS turns_sha256",
         "bigint(length(learned)) AS loss_chars",
         "sha2(learned, 256) AS loss_sha256",
         "formatted_chars",
     )
 
 
+def _with_sections(turns: DataFrame, section_turns: int) -> DataFrame:
+    """Give rows of (conv_id, turn) their section. Only long conversations are sorted for that."""
+    sizes = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = lookup_side(sizes.where(F.col("count") > section_turns).select("long_id"))
+    is_long = F.expr("conv_id <=> long_id")
+    short = turns.join(long_ids, is_long, "anti")
+
+    # The id tells repeated rows apart, so that even they are numbered by many tasks.
+    long = turns.join(long_ids, is_long, "semi").withColumn("id", F.monotonically_increasing_id())
+    numbered = with_running_totals(materialize(long), ["conv_id"], ["turn", "id"], place=F.lit(1))
+    return short.selectExpr("conv_id", "turn", "0L AS section", "false AS is_split").union(
+        numbered.selectExpr("conv_id", "turn", f"(place - 1) div {section_turns}", "true")
+    )
+
+
 def _merge_adjacent(turns: Column) -> Column:
     """Fold sorted turns into runs of (role, texts)."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_texts, rows_of
-from tillhouse.llm.joins import lookup_side
+from tillhouse.llm.joins import DocumentSet, lookup_side
 from tillhouse.llm.terms import split_plain_words, window_hashes
 
 # A seed's low bits choose one 64-bit cell of the filter, and six bits from each of these places
@@ -137,8 +137,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows whose id has no overlap by ``find_overlaps``, with whatever columns they have."""
     overlaps = find_overlaps(docs, benchmark, rule)
-    found = lookup_side(overlaps.select("doc_id").distinct())
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "anti")
+    return DocumentSet(overlaps.select("doc_id").distinct()).exclude(docs)
 
 
 def _seeds(

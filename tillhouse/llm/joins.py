@@ -1,16 +1,19 @@
-"""Keep texts where they are when the other side of a join has been measured to be small."""
+"""Joins that leave texts where they are, as far as the measured size of the other side allows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import KeyFilter
 from tillhouse.sources.scratch import materialize
 
 BROADCAST_BYTES = 32 << 20
 
+_NARROW_ROW_BYTES = 64
 
-def lookup_side(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
+
+def lookup_side(rows: DataFrame, row_bytes: int = _NARROW_ROW_BYTES) -> DataFrame:
     """Write down rows of at most ``row_bytes`` each, and broadcast them if they are few enough.
 
     More rows are joined by shuffle. As a written table they then enter that join through a plain
@@ -18,3 +21,32 @@ def lookup_side(rows: DataFrame, row_bytes: int = 64) -> DataFrame:
     """
     stored = materialize(rows)
     return F.broadcast(stored) if stored.count() * row_bytes <= BROADCAST_BYTES else stored
+
+
+class DocumentSet:
+    """The ``doc_id`` values of some rows, by which wide rows are selected. Null is an id too.
+
+    Ids that are too many to broadcast are joined by shuffle, but only to the rows that pass a Bloom
+    filter of bounded size. The texts of nearly all other rows stay where they are.
+    """
+
+    def __init__(self, rows: DataFrame):
+        stored = materialize(rows.select("doc_id"))
+        n_ids = stored.count()
+        fits = n_ids * _NARROW_ROW_BYTES <= BROADCAST_BYTES
+        self._ids = F.broadcast(stored) if fits else stored
+        self._filter = None if fits else KeyFilter(stored, "bigint(doc_id)", n_ids)
+
+    def select(self, docs: DataFrame) -> DataFrame:
+        """The rows whose id is in the set."""
+        return self._joined(docs, "semi")
+
+    def exclude(self, docs: DataFrame) -> DataFrame:
+        """The rows that ``select`` leaves out."""
+        cleared = self._joined(docs, "anti")
+        return self._filter.impossible(docs).union(cleared) if self._filter else cleared
+
+    def _joined(self, docs: DataFrame, how: str) -> DataFrame:
+        possible = self._filter.possible(docs) if self._filter else docs
+        same_id = F.expr("docs.doc_id <=> ids.doc_id")
+        return possible.alias("docs").join(self._ids.alias("ids"), same_id, how)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, lists_of, map_texts, offsets_of, reduce_runs, rows_of
-from tillhouse.llm.joins import lookup_side
+from tillhouse.llm.joins import DocumentSet, lookup_side
 from tillhouse.llm.terms import odd_constants, split_words, window_hashes
 from tillhouse.operators.components import connected_components
 from tillhouse.sources.scratch import materialize
@@ -76,8 +76,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     )
 
     sharing = _shared_halves(originals)
-    compared = lookup_side(sharing.select(F.col("node").alias("doc_id")))
-    sets = materialize(_full_sets(texts.join(compared, "doc_id", "semi"), similarity).distinct())
+    compared = DocumentSet(sharing.withColumnRenamed("node", "doc_id")).select(texts)
+    sets = materialize(_full_sets(compared, similarity).distinct())
     components = connected_components(_confirmed(_pairs_with_leaders(sharing), sets, similarity))
     candidates = sets.join(lookup_side(_colliding_nodes(sharing, components)), "node")
     further = _pairs_across_components(candidates, similarity)
@@ -99,10 +99,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     by_id = find_near_duplicates(docs, similarity).groupBy("doc_id")
     fates = by_id.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("copies"))
-    thinned = lookup_side(fates.where("NOT kept OR copies > 1"))
-    repeated = docs.join(thinned.where("kept"), "doc_id", "semi").dropDuplicates(["doc_id", "text"])
-    rows = docs.join(thinned, "doc_id", "anti").unionByName(repeated)
-    return rows.to(docs.schema)
+    thinned = materialize(fates.where("doc_id IS NOT NULL AND (NOT kept OR copies > 1)"))
+    repeated = DocumentSet(thinned.where("kept")).select(docs).dropDuplicates(["doc_id", "text"])
+    return DocumentSet(thinned).exclude(docs).union(repeated)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -50,6 +50,20 @@ def test_overlaps_are_those_of_trying_every_alignment(spark, rng, shuffled_joins
     assert 20 < len({row[0] for row in expected}) < 80
     assert bag(find_overlaps(documents(spark, docs), table(spark, items, ITEMS))) == bag(expected)
 
+    kept = drop_contaminated(documents(spark, docs), table(spark, items, ITEMS))
+    leaked = {row[0] for row in expected}
+    assert bag(kept["doc_id", "text"]) == bag(row for row in docs if row[0] not in leaked)
+
+
+def test_a_passage_that_thousands_of_items_and_documents_share_is_dropped(spark):
+    def framed(side: str) -> str:
+        return f"concat('{side}', id, IF(id < 5000, ' {PASSAGE} ', ' '), '{side}', id) AS text"
+
+    docs = spark.range(15_000).selectExpr("id AS doc_id", framed("doc"))
+    items = spark.range(15_000).selectExpr("id AS item_id", framed("item"))
+    kept = drop_contaminated(docs, items).selectExpr("min(doc_id)", "count(*)")
+    assert tuples(kept) == [(5000, 10_000)]
+
 
 def test_any_two_substitutions_are_tolerated_but_not_three(spark):
     choices = [*combinations(range(13), 2), *combinations(range(13), 3)]

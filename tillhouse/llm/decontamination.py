@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import Columns, map_texts, rows_of
@@ -78,29 +78,16 @@ def find_overlaps(
     once, a null id is an id like any other, and other columns are ignored. If either table is
     empty, so is the result.
     """
-    items = benchmark.select(F.col("item_id").alias("id"), "text")
-    item_seeds = lookup_side(_seeds(items, rule, _every_seed), row_bytes=64 + 4 * len(rule.reach))
-    cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    doc_seeds = _seeds(texts, rule, lambda seeds: _passing(seeds, cells.value))
-
-    places = F.array(*map(F.lit, rule.reach))
-    own, other = F.col("doc.around"), F.col("item.around")
-    hits = doc_seeds.alias("doc").join(item_seeds.alias("item"), "seed")
-    compared = hits.select(
+    doc_seeds, item_seeds = _seed_tables(docs, benchmark, rule)
+    windows = doc_seeds.join(item_seeds, "seed").select(
         F.col("doc.id").alias("doc_id"),
         F.col("item.id").alias("item_id"),
         F.col("doc.word").alias("word"),
         (F.col("item.word") - F.col("doc.word")).alias("shift"),
-        F.least("item.n_words", F.lit(rule.window - rule.substitutions)).alias("needed"),
-        F.filter(places, lambda _, i: (own[i] == other[i]) & (own[i] != 0)).alias("agreeing"),
+        F.inline(_verified_windows(rule)),
     )
-    runs = "transform(agreeing, (first, i) -> struct(first, get(agreeing, i + needed - 1) AS last))"
-    windows = F.expr(f"inline(filter({runs}, run -> run.last - run.first < {rule.window}))")
-    spans = (
-        compared.select("doc_id", "item_id", "word", "shift", windows)
-        .groupBy("doc_id", "item_id", "shift")
-        .agg(F.expr("min(word + first) AS doc_word"), F.expr("max(word + last) AS last_word"))
+    spans = windows.groupBy("doc_id", "item_id", "shift").agg(
+        F.expr("min(word + first) AS doc_word"), F.expr("max(word + last) AS last_word")
     )
     return spans.selectExpr(
         "doc_id",
@@ -135,9 +122,45 @@ def flag_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
 ) -> DataFrame:
-    """The rows whose id has no overlap by ``find_overlaps``, with whatever columns they have."""
-    overlaps = find_overlaps(docs, benchmark, rule)
-    return DocumentSet(overlaps.select("doc_id").distinct()).exclude(docs)
+    """The rows whose id has no overlap by ``find_overlaps``, with whatever columns they have.
+
+    A seed is settled by the first item that confirms it, so a passage that many documents share
+    with many items is not expanded into their pairs.
+    """
+    doc_seeds, item_seeds = _seed_tables(docs, benchmark, rule)
+    is_overlap = F.expr("doc.seed = item.seed") & (F.size(_verified_windows(rule)) > 0)
+    found = doc_seeds.join(item_seeds, is_overlap, "semi")
+    return DocumentSet(found.selectExpr("id AS doc_id").distinct()).exclude(docs)
+
+
+def _seed_tables(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
+) -> tuple[DataFrame, DataFrame]:
+    """As ``doc``, the documents' seeds that the benchmark may have; as ``item``, all of its own."""
+    items = benchmark.select(F.col("item_id").alias("id"), "text")
+    item_seeds = lookup_side(_seeds(items, rule, _every_seed), row_bytes=64 + 4 * len(rule.reach))
+    cells = docs.sparkSession.sparkContext.broadcast(_bloom_filter(item_seeds))
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    doc_seeds = _seeds(texts, rule, lambda seeds: _passing(seeds, cells.value))
+    return doc_seeds.alias("doc"), item_seeds.alias("item")
+
+
+def _verified_windows(rule: OverlapRule) -> Column:
+    """For a hit of ``doc`` and ``item``, the ``first`` and ``last`` place of each overlap by it."""
+    places = F.array(*map(F.lit, rule.reach))
+    own, other = F.col("doc.around"), F.col("item.around")
+    needed = F.least("item.n_words", F.lit(rule.window - rule.substitutions))
+
+    def runs_of(agreeing: Column) -> Column:
+        def run(first: Column, i: Column) -> Column:
+            return F.struct(first.alias("first"), F.get(agreeing, i + needed - 1).alias("last"))
+
+        return F.transform(agreeing, run)
+
+    # Passed through an array of one, so that the words are compared once and not once per run.
+    agreeing = F.array(F.filter(places, lambda _, i: (own[i] == other[i]) & (own[i] != 0)))
+    runs = F.transform(agreeing, runs_of)[0]
+    return F.filter(runs, lambda run: run["last"] - run["first"] < rule.window)
 
 
 def _seeds(

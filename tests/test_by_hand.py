@@ -1,11 +1,13 @@
-"""Reports on a dozen rows, with results worked out by hand for their nulls, ties and boundaries."""
+"""Reports on a few rows, with results worked out by hand for their nulls, ties and boundaries."""
 
-from datetime import date, datetime
+import math
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from tests.support import assert_same_rows, feb, line, member, night, summary, tuples, write_archive
 from tillhouse.queries.catalog import QUERIES
+from tillhouse.sources.landing import export_path
 
 
 def jan(day: int) -> date:
@@ -267,20 +269,112 @@ RESENT_RESULTS = {
     ],
 }
 
-EXPECTED = TRADE_RESULTS | RESENT_RESULTS
+
+def basket(receipt: int | None, *products: int | None, returned: int | None = None) -> list[str]:
+    items = [*((product, 1) for product in products), *([(returned, -1)] if returned else [])]
+    return [
+        sold(f"{receipt}/{n}", receipt, "02-10", None, 1, product, 100, quantity, 1)
+        for n, (product, quantity) in enumerate(items)
+    ]
+
+
+def weekly(product: int, prices_and_units: list[tuple[int, int]]) -> list[str]:
+    """One sale without a receipt on each Monday from 5 January on."""
+    mondays = (f"{jan(5) + timedelta(weeks=n):%m-%d}" for n in range(len(prices_and_units)))
+    return [
+        sold(f"{product}@{day}", None, day, None, 1, product, price, units, 1)
+        for day, (price, units) in zip(mondays, prices_and_units)
+    ]
+
+
+_OFFERS = [("02-01", 80, 3), ("02-01", 100, 1), ("02-02", 80, 1), ("02-02", 100, 1)]
+_VISITS = [("H1", 1, 100), ("H1", 3, 150), ("H1", 2, 150), ("H1", None, 999), ("H2", 2, 50)]
+_LANDED = [line("a"), '{"cut', " \t", "[1]", line(None), '{"cut', "{} {}"]
+
+# Products 1 and 2 share five baskets, and product 3 only four with them. Product 7 sells a quarter
+# as much at twice the price; 8 has too few weeks and 9 one price. Card H1's other stores tie.
+SHOPPING = dict(
+    raw_transactions={
+        15: [
+            *basket(1, 1, 1, 2, 3),
+            *[text for receipt in (2, 3, 4) for text in basket(receipt, 1, 2, 3)],
+            *basket(5, 1, 2, returned=3),
+            *basket(6, 3),
+            *basket(7, 1, None),
+            *basket(8, returned=1),
+            *basket(None, 1, 3),
+            *weekly(7, [(100, 3), *[(200, 1), (100, 4)] * 3, (200, 1), (300, -1)]),
+            sold("late on Sunday", None, "01-11 14:59:59", None, 1, 7, 100, 1, 1),
+            *weekly(8, [(100 + n, 1) for n in range(7)]),
+            *weekly(9, [(100, 1 + n) for n in range(8)]),
+            *[
+                sold(f"offer {n}", None, day, None, 1, 20, price, units, 1, original_price=100)
+                for n, (day, price, units) in enumerate(_OFFERS)
+            ],
+            *[
+                sold(f"visit {n}", None, "02-10", card, store, None, price, 1, 1)
+                for n, (card, store, price) in enumerate(_VISITS)
+            ],
+            line("unfit", price="free"),
+            line("mended", price="free"),
+            line("wiped"),
+        ],
+        16: [line("mended", updated="02-15"), line("wiped", updated="02-15", card=None)],
+    },
+    raw_members={15: [member(str(n), card_number=f"H{n}", home_store_id=n) for n in (1, 2)]},
+    raw_daily_summaries={
+        15: [
+            *[summary(number, "01-31") for number in (1, 2)],
+            summary(2, "01-10"),
+            summary(3, "01-10", purchased=False),
+        ]
+    },
+    landing_lines=[
+        *[(n, export_path(_LINES, feb(15)), text) for n, text in enumerate(_LANDED)],
+        (99, "notes.txt", '{"cut'),
+    ],
+)
+
+SHOPPING_RESULTS = {
+    "product_pair_affinity": [(1, 2, 5, 6, 5, 5 / 6, 7 / 6)],
+    "frequent_baskets": [
+        ((1,), 1, 6, 6 / 7),
+        ((2,), 1, 5, 5 / 7),
+        ((3,), 1, 5, 5 / 7),
+        ((1, 2), 2, 5, 5 / 7),
+    ],
+    "price_elasticity": [(7, 8, -2.0, math.log(40_000))],
+    "promotion_lift": [(20, 1, 1, 60, 4.0, 2.0, 2.0)],
+    "home_store_loyalty": [(1, 400, 100, 2, 150, 0.25), (2, 50, 50, None, None, 1.0)],
+    "active_month_shift": [("202601", 1, 2, 0, 1), ("202602", 2, 0, 2, 0)],
+    "unfit_values_report": [(_LINES, "unfit", "unit_price", "not_convertible", feb(15))],
+    "line_correction_report": [
+        (night(16), "unit_price", 2, 1, 0),
+        (night(16), "card_number", 2, 1, 1),
+        (night(16), "updated_at", 2, 2, 0),
+    ],
+    "landing_malformed_lines": [
+        *[(n, _LINES, feb(15), "malformed", True) for n in (1, 5, 6)],
+        (3, _LINES, feb(15), "not_object", False),
+        (4, _LINES, feb(15), "no_key", False),
+    ],
+}
+
+CASES = [(TRADE, TRADE_RESULTS), (RESENT, RESENT_RESULTS), (SHOPPING, SHOPPING_RESULTS)]
+EXPECTED = TRADE_RESULTS | RESENT_RESULTS | SHOPPING_RESULTS
 
 
 @pytest.fixture(scope="module")
 def results(run_ahead, tmp_path_factory) -> dict:
-    trade, resent = (
-        write_archive(tmp_path_factory.mktemp("by-hand"), **{n: loaded(tables[n]) for n in tables})
-        for tables in (TRADE, RESENT)
-    )
+    archives = {}
+    for tables, queries in CASES:
+        rows = {name: loaded(t) if isinstance(t, dict) else t for name, t in tables.items()}
+        archive = write_archive(tmp_path_factory.mktemp("by-hand"), **rows)
+        archives |= dict.fromkeys(queries, archive)
 
     def run(spark, query: str) -> list[tuple]:
         name, _, condition = query.partition(" WHERE ")
-        archive = trade if query in TRADE_RESULTS else resent
-        return tuples(QUERIES[name](spark, archive).where(condition or "true"))
+        return tuples(QUERIES[name](spark, archives[query]).where(condition or "true"))
 
     return run_ahead(run)
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import table
 from tests.support import bag, tuples
+from tillhouse.llm import warc
 from tillhouse.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from tillhouse.llm.warc import read_archives, resolve_revisits, write_archives
 from tillhouse.llm.warc_format import FormatError, parse_response, payload_digest
@@ -108,6 +109,46 @@ def test_segments_are_reassembled_across_files_and_damage_is_reported(spark, tmp
     assert tuples(orphan, "payload_bytes", "fault") == [(None, "the revisited response is missing")]
 
 
+def test_conflicting_unnumbered_and_nameless_segments_are_reported(spark, tmp_path, shuffled_joins):
+    def stray(name: str, **fields) -> bytes:
+        return record(b"123456789", type="continuation", segment_origin_id=name, **fields)
+
+    shifted = segments("shifted")
+    records = [
+        *segments("copied") * 50,
+        *[*segments("conflict"), stray("conflict", segment_number=3)],
+        *[*segments("unnumbered"), stray("unnumbered")],
+        *[*shifted[:1], *shifted[2:], stray("shifted", segment_number=0)],
+        stray("alone"),
+        *[record(b"lost", type="continuation", segment_number=2)] * 3,
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+
+    damaged = ("conflict", "unnumbered", "shifted", "alone")
+    assert bag(read_archives(spark, str(tmp_path)), "record_id", "payload", "fault") == bag(
+        [
+            ("copied", b"Hello, \r\n world", None),
+            *[(name, None, "missing or conflicting segments") for name in damaged],
+            *[(None, None, "the segment names no origin")] * 3,
+        ]
+    )
+
+
+def test_the_blocks_of_an_origin_that_many_records_claim_are_not_gathered(spark):
+    claimed = spark.range(30_000).selectExpr(
+        "id AS row_id",
+        "IF(id < 10000, 'reused', string(id div 2)) AS origin_id",
+        "id % 2 + 1 AS number",
+        "IF(id % 2 = 1, 16L, NULL) AS total_length",
+        "IF(id % 2 = 0, '{}', NULL) AS fields",
+        "binary(lpad(id, 8, '0')) AS block",
+    )
+    groups = warc._group_segments(claimed).selectExpr("array_size(block) AS n_blocks", "fault")
+    assert bag(groups.groupBy("n_blocks", "fault").count()) == bag(
+        [(2, None, 10_000), (None, "missing or conflicting segments", 1)]
+    )
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n", b"x\r\n"])
 def test_broken_chunks_are_refused(body):
     with pytest.raises(FormatError, match="chunked"):

@@ -1,8 +1,8 @@
 """Write web pages as WARC archives, and read archives back, segmented records included.
 
 Tasks stream the files, so their size does not matter. When reading, only segments are shuffled,
-since those of one record may lie in different files. Paths may name any file system that both
-Spark and Arrow can open.
+since those of one record may lie in different files, and only once their numbers and lengths have
+been verified. Paths may name any file system that both Spark and Arrow can open.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from pyspark.sql.types import StructType
 from tillhouse.llm import warc_format
 from tillhouse.llm.batches import Columns, map_batches
 from tillhouse.llm.joins import lookup_side
+from tillhouse.llm.vocabulary import store_numbered
 from tillhouse.llm.warc_format import FormatError, integer_field
 from tillhouse.sources.filesystem import FileSystem, escape_glob
 from tillhouse.sources.scratch import materialize
@@ -92,13 +93,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
     Segments are grouped by their origin and ordered by number; one that comes twice counts once.
     Damage never fails the job. A record with missing or conflicting segments, a wrong total length
-    or digest, or broken framing has no payload and says why in ``fault``. A file that breaks off
-    gives its records so far, and one row with only a ``fault``. No files give no rows.
+    or digest, or broken framing has no payload and says why in ``fault``, as does each segment that
+    names no origin. A file that breaks off gives its records so far, and one row with only a
+    ``fault``. No files give no rows.
     """
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{warc,warc.gz}"}
     files = spark.read.load(escape_glob(path), format="binaryFile", **options).select("path")
     whole = _flat_map(files, _whole_captures, _CAPTURES)
-    segments = _flat_map(files, _segments, _SEGMENTS)
+    segments = store_numbered(_flat_map(files, _segments, _SEGMENTS))
     return whole.unionByName(_flat_map(_group_segments(segments), _reassemble, _CAPTURES))
 
 
@@ -224,11 +226,17 @@ def _is_segment(fields: dict[str, str]) -> bool:
     return "warc-segment-number" in fields or fields.get("warc-type") == "continuation"
 
 
+def _origin(fields: dict[str, str]) -> str | None:
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+
+
 def _whole_captures(file: dict) -> Iterator[dict]:
     try:
         for fields, block in _read_file(file["path"]):
             if not _is_segment(fields):
                 yield _capture(fields, block)
+            elif not _origin(fields):
+                yield _described(fields) | {"fault": "the segment names no origin"}
     except FormatError as damage:
         yield {"fault": f"{file['path']}: {damage}"}
 
@@ -237,10 +245,10 @@ def _segments(file: dict) -> Iterator[dict]:
     # The pass over the whole records reports a damaged file.
     with suppress(FormatError):
         for fields, block in _read_file(file["path"]):
-            if _is_segment(fields):
+            if _is_segment(fields) and _origin(fields):
                 number = integer_field(fields, "warc-segment-number")
                 yield {
-                    "origin_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
+                    "origin_id": _origin(fields),
                     "number": number,
                     "total_length": integer_field(fields, "warc-segment-total-length"),
                     "fields": json.dumps(fields) if number == 1 else None,
@@ -249,21 +257,42 @@ def _segments(file: dict) -> Iterator[dict]:
 
 
 def _group_segments(segments: DataFrame) -> DataFrame:
-    """Per origin: the first segment's fields, the blocks in order, and any fault.
+    """Per origin: the first segment's fields, and either the blocks in order or a fault.
 
-    Copies collapse before the shuffle, so a group is as large as the one record that it holds.
+    Only one copy of each segment of a sound record is gathered. So however many segments claim an
+    origin, no group is larger than the one record that it makes.
     """
-    segment = F.struct("number", "total_length", "fields", "block")
-    records = segments.groupBy("origin_id").agg(F.sort_array(F.collect_set(segment)).alias("parts"))
-    total = F.element_at("parts", -1)["total_length"]
-    length = F.expr("aggregate(parts, 0L, (sum, part) -> sum + octet_length(part.block))")
-    is_numbered = F.expr("parts.number <=> sequence(1L, size(parts))")
-    fault = (
-        F.when(~is_numbered | total.isNull(), "missing or conflicting segments")
-        .when(length != total, "the segments do not add up to the total length")
-        .alias("fault")
+    content = "xxhash64(string(total_length), fields, block)"
+    places = materialize(
+        segments.groupBy("origin_id", "number").agg(
+            F.expr(f"min({content}) = max({content}) AS copies_agree"),
+            F.expr("min(octet_length(block)) AS length"),
+            *[F.min(name).alias(name) for name in ("row_id", "total_length", "fields")],
+        )
+    )
+    faulty = materialize(_faulty_records(places))
+    needed = places.join(faulty, "origin_id", "anti")
+    spare = lookup_side(segments.select("row_id").join(needed, "row_id", "anti"))
+    records = segments.join(spare, "row_id", "anti").groupBy("origin_id")
+    blocks = F.sort_array(F.collect_list(F.struct("number", "block")))["block"]
+    sound = records.agg(F.min("fields").alias("fields"), blocks.alias("block"))
+    return sound.unionByName(faulty, allowMissingColumns=True)
+
+
+def _faulty_records(places: DataFrame) -> DataFrame:
+    """From one row per origin and segment number, the origins whose segments make no record."""
+    records = places.groupBy("origin_id").agg(
+        F.min("fields").alias("fields"),
+        F.expr("every(copies_agree AND coalesce(number, 0) > 0) AS is_consistent"),
+        F.expr("max(number) = count(*) AS is_gapless"),
+        F.max_by("total_length", "number").alias("total_length"),
+        F.sum("length").alias("length"),
+    )
+    is_complete = F.expr("is_consistent AND is_gapless AND total_length IS NOT NULL")
+    fault = F.when(~is_complete, "missing or conflicting segments").when(
+        F.expr("length != total_length"), "the segments do not add up to the total length"
     )
-    return records.select("origin_id", F.expr("parts[0].fields AS fields"), "parts.block", fault)
+    return records.select("origin_id", "fields", fault.alias("fault")).dropna(subset="fault")
 
 
 def _reassemble(record: dict) -> Iterator[dict]:

@@ -4,12 +4,14 @@ import re
 
 import pytest
 
-from tests.support import bronze, line
+from tests.support import bronze, line, tuples
 from tillhouse.analytics.marts import monthly_sales_summary
 from tillhouse.operators.bloom import MAX_BLOCKS, KeyFilter
 from tillhouse.operators.versions import after_high_water
+from tillhouse.plans.migration import add_columns
 from tillhouse.plans.silver import full_refresh, increment
 from tillhouse.queries.catalog import QUERIES
+from tillhouse.queries.upkeep import PAYMENT_FIELDS
 from tillhouse.schemas import TRANSACTIONS
 from tillhouse.sources.archive import Archive
 
@@ -68,3 +70,20 @@ def test_stored_keys_meet_a_bounded_filter_before_any_shuffle(spark, warehouse,
     steps = re.findall(r"Exchange hashpartitioning|BroadcastHashJoin|FileScan", plan)
     assert steps[:3] == ["Exchange hashpartitioning", "BroadcastHashJoin", "FileScan"]
     assert str(MAX_BLOCKS) in plan and "product_name" not in plan
+
+
+def test_adding_columns_shuffles_the_old_columns_once(spark, warehouse, plan_of, monkeypatch):
+    raw = bronze(spark, {15: [line("a", payment_type="cash")]})
+    silver = warehouse.batch.silver(TRANSACTIONS)
+    full_refresh(silver, raw, TRANSACTIONS)
+    write, shuffled = silver.stored.write, []
+
+    def explain_and_write(rows, **options) -> bool:
+        shuffled.extend(re.findall(r"\) Exchange\nInput (.*)", plan_of(rows)))
+        return write(rows, **options)
+
+    monkeypatch.setattr(silver.stored, "write", explain_and_write)
+    add_columns(silver, raw, TRANSACTIONS, PAYMENT_FIELDS)
+    assert tuples(silver.read(), "_id_str", "payment_type") == [("a", "cash")]
+    assert sum("product_name" in columns for columns in shuffled) == 1
+    assert not any("raw_data" in columns for columns in shuffled)

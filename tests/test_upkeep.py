@@ -12,7 +12,7 @@ from tillhouse.cli import main
 from tillhouse.plans.erasure import erase_members
 from tillhouse.plans.migration import add_columns
 from tillhouse.plans.nightly import advance_stream_path, load_into_both_paths, run_stream_night
-from tillhouse.plans.silver import update_batch_silver
+from tillhouse.plans.silver import full_refresh, update_batch_silver
 from tillhouse.plans.snapshots import SnapshotCounts, run_snapshot
 from tillhouse.plans.sql_models import build_sql_models
 from tillhouse.quality.reconcile import with_went_back
@@ -148,6 +148,47 @@ def test_new_columns_come_from_each_rows_own_document(spark, warehouse, with_sto
         add_columns(table, raw.read(), TRANSACTIONS, [Field("payment_type", Kind.INT)])
 
 
+def test_new_columns_are_as_if_they_had_always_been_there(spark, warehouse, many_partitions):
+    # Each pair is equally new, and differs only in which column is null or in having a value.
+    pairs = [
+        text
+        for n in range(12)
+        for text in (
+            line(f"shifted {n}", tax_category=8, payment_type="category"),
+            line(f"shifted {n}", tax_rate=8, payment_type="rate"),
+            line(f"bare {n}", sold=None),
+            line(f"bare {n}", sold=None, coupon={"code": n}),
+        )
+    ]
+    loads = {
+        15: [*pairs, line("moved", "01-10", payment_type="old"), line(None, payment_type="cash")],
+        16: [*pairs, line("moved", updated="02-15", payment_type="new"), line(None)],
+    }
+    early = Warehouse(spark, f"{warehouse.root}-early")
+    always, migrated = (house.stream.silver(TRANSACTIONS) for house in (early, warehouse))
+    add_columns(always, bronze(spark, {}), TRANSACTIONS, PAYMENT_FIELDS)
+    for house in (early, warehouse):
+        for day, texts in loads.items():
+            house.bronze(TRANSACTIONS).append(bronze(spark, {day: texts}))
+            merge_new_loads(house, TRANSACTIONS)
+    assert migrated.pending_corrections == 1
+
+    for field in PAYMENT_FIELDS:
+        add_columns(migrated, bronze(spark, loads), TRANSACTIONS, [field])
+    assert bag(migrated.read()) == bag(always.read())
+
+
+def test_a_row_without_its_document_takes_nothing_from_a_similar_one(spark, warehouse):
+    table = warehouse.batch.silver(TRANSACTIONS)
+    full_refresh(table, bronze(spark, {15: [line("a", tax_category=8)]}), TRANSACTIONS)
+    others = {
+        15: [line("a", tax_rate=8, payment_type="other column")],
+        16: [line("a", tax_category=8, payment_type="other load")],
+    }
+    add_columns(table, bronze(spark, others), TRANSACTIONS, PAYMENT_FIELDS)
+    assert tuples(table.read(), "_id_str", "payment_type") == [("a", None)]
+
+
 def test_columns_added_by_command_break_ties_as_a_rebuild_does(spark, warehouse):
     tied = [line(key, coupon={"code": n, "yen": n}) for key in ("a", None) for n in range(9)]
     warehouse.bronze(TRANSACTIONS).append(bronze(spark, {15: tied}))

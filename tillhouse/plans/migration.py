@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.changes import union_all
 from tillhouse.operators.conform import DOCUMENT_HASH, conform
 from tillhouse.operators.skew import repeat_rows
+from tillhouse.operators.versions import first_per_key
 from tillhouse.schemas import Collection, Field, Kind
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.table import Table
@@ -32,12 +33,12 @@ def add_columns(
     if new:
         wider = current.with_fields(new)
         names = [field.name for field in new]
-        documents = conform(bronze, wider, [*silver.columns, *names, DOCUMENT_HASH])
         added = wider.fields[len(collection.fields) :]
         silver.overwrite(
-            _filled(silver.read(), documents, names),
+            _filled(silver, bronze, wider, names),
             marks={_ADDED_FIELDS: [asdict(field) | {"kind": field.kind.name} for field in added]},
             schema=f"{silver.schema}, {wider.schema(names)}",
+            clustered=True,
         )
     return new
 
@@ -50,12 +51,54 @@ def as_stored(collection: Collection, silver: Table | KeyedTable) -> Collection:
     )
 
 
-def _filled(stored: DataFrame, documents: DataFrame, names: list[str]) -> DataFrame:
+def _filled(
+    silver: KeyedTable, bronze: DataFrame, wider: Collection, names: list[str]
+) -> DataFrame:
     """Give each stored row the new values of a document that agrees in all the old columns.
 
-    If several do, they are taken in the order in which merges break ties, for as long as there are
-    stored copies of the row. So a keyed row finds its winner, and keyless rows one document each.
-    The stored rows themselves stand last in that order, and supply the nulls.
+    The rows come back gathered by month, so they can be written without a further shuffle.
+    """
+    key, columns = silver.key, [*silver.columns, *names, DOCUMENT_HASH]
+    documents = conform(bronze, wider, columns).where(F.isnotnull(key))
+    keyed = _filled_by_key(silver.read().where(F.isnotnull(key)), documents, key, names)
+    keyless = silver.read_keyless()
+    if keyless.isEmpty():
+        return keyed
+    # This pass types only the key of the other documents.
+    raw = conform(bronze, wider, [key, "raw_data", "load_date", "loaded_at"]).where(F.isnull(key))
+    keyless = _filled_by_copy(keyless, conform(raw.drop(key), wider, columns), names)
+    return keyed.unionByName(keyless.hint("rebalance", "ym"))
+
+
+def _filled_by_key(
+    stored: DataFrame, documents: DataFrame, key: str, names: list[str]
+) -> DataFrame:
+    """Fill rows that have a key. Of the documents that agree, the winner of a merge's tie counts.
+
+    A hash of the old columns tells the versions of one key apart, so documents are shuffled without
+    those columns. The stored rows are shuffled once: they meet their values in ranges of month and
+    key, whereas a join would scatter each month over all tasks.
+    """
+    old = [F.col(name).cast(sql_type) for name, sql_type in stored.dtypes]
+    # Spark's hash skips nulls, and would not notice a value that has moved to the next column.
+    content = F.xxhash64(*old, *map(F.isnull, old)).alias("_content")
+    version = ["ym", key, "_content"]
+    offers = documents.select("ym", key, content, *names, DOCUMENT_HASH)
+    winners = first_per_key(offers, version, [DOCUMENT_HASH])
+    has_value = " OR ".join(f"{name} IS NOT NULL" for name in names)
+    values = winners.where(has_value).select(*version, F.struct(*names).alias("_offered"))
+    together = union_all([stored.select("*", content), values]).repartitionByRange(*version)
+    found = F.first("_offered", ignorenulls=True).over(Window.partitionBy(*version))
+    filled = together.withColumn("_found", found).where("_offered IS NULL")
+    return filled.select(*stored.columns, "_found.*")
+
+
+def _filled_by_copy(stored: DataFrame, documents: DataFrame, names: list[str]) -> DataFrame:
+    """Fill rows that may repeat, as keyless ones do, from one document each.
+
+    The documents that agree are taken in the order in which merges break ties, for as long as there
+    are stored copies of the row. The stored rows themselves stand last in that order, and supply
+    the nulls.
     """
     offers = (
         union_all([documents, stored])
